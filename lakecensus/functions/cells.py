@@ -60,9 +60,10 @@ def cells_sql(schema: T.StructType, cell: CellMaker, *, merge_maps: bool = False
     """SQL for the array of a record's cells; ``None`` if the schema has no place for any.
 
     ``cell`` is asked about every slot and returns ``None`` for those it does not want. Null values
-    are visited too, as are the fields of null structs. Cells of one path come in the order of
-    their array positions. With ``merge_maps`` an array of maps counts as a single map in which
-    each key's last entry wins.
+    are visited too, as are the fields of null structs. Under a map key an empty array counts as
+    one null, so that every slot below the key shows. Cells of one path come in the order of their
+    array positions. With ``merge_maps`` an array of maps counts as a single map in which each
+    key's last entry wins.
     """
     columns = [Place(slot, quote(slot.step)) for slot in column_slots(schema)]
     return _cells_of(columns, cell, merge_maps)
@@ -108,7 +109,8 @@ def _collection_cells(place: Place, cell: CellMaker, merge_maps: bool) -> str |
     item, index = f"_item{len(slot.route)}", f"_index{len(slot.route)}"
     if slot.step is Step.ELEMENT:
         inner = Place(slot, item, place.map_keys, (*place.positions, index))
-        loop = f"{place.value}, ({item}, {index})"
+        padded = f"if(size({place.value}) > 0, {place.value}, array(NULL))"
+        loop = f"{padded if slot.in_map else place.value}, ({item}, {index})"
     else:
         key = text_sql(f"{item}.key", dtype.keyType)
         inner = Place(slot, f"{item}.value", (*place.map_keys, key), place.positions)

@@ -21,6 +21,11 @@ def attribute(path: Column | str) -> Column:
     return F.substring_index(path, ".", -1)
 
 
+def holder(path: Column | str) -> Column:
+    """The segment before the attribute; empty for a top-level field."""
+    return attribute(F.regexp_replace(path, r"(^|[.])[^.]*\z", ""))
+
+
 def term(path: Column | str) -> Column:
     """The attribute free of naming style: ``firstName`` and ``FIRST_NAME`` share a term."""
     return F.translate(F.lower(attribute(path)), "_ ", "")

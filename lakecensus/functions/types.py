@@ -69,7 +69,8 @@ def _float_text_sql(value: str, sql_type: str) -> str:
     which would make samples depend on the cluster's Java version.
     """
     plain = f"CAST({value} AS STRING)"
-    candidates = f"transform(sequence(1, 16), n -> format_string('%.' || n || 'E', {value}))"
-    shortest = f"filter({candidates}, text -> CAST(text AS {sql_type}) = {value})[0]"
+    candidates = f"transform(sequence(1, 16), _n -> format_string('%.' || _n || 'E', {value}))"
+    shortest = f"get(filter({candidates}, _text -> try_cast(_text AS {sql_type}) = {value}), 0)"
     tidy = f"regexp_replace({shortest}, 'E(?:[+]|(-))0?', 'E$1')"
-    return f"if(contains({plain}, 'E'), {tidy}, {plain})"
+    shorter = f"if(length({tidy}) < length({plain}), {tidy}, {plain})"
+    return f"if(contains({plain}, 'E'), {shorter}, {plain})"

@@ -19,8 +19,8 @@ from lakecensus.sources.workspace import materialize
 UNDECIDED = 0.5
 
 _FEATURES = 1 << 16
-_REGULARIZATION = 3e-4
-_ITERATIONS = 25
+_REGULARIZATION = 1e-3
+_ITERATIONS = 15
 
 
 class PathModel:
@@ -71,7 +71,6 @@ class PathModel:
 
 def _with_clues(fields: DataFrame) -> DataFrame:
     """Add ``clues``. The pairs with the holder tell ``.phone.number`` from ``.flight.number``."""
-    holder = paths.attribute(F.regexp_replace("field_path", "(^|[.])[^.]*\\z", ""))
     clues = """
         concat(
             array('term ' || term, 'last ' || coalesce(try_element_at(leaf, -1), '')),
@@ -83,7 +82,7 @@ def _with_clues(fields: DataFrame) -> DataFrame:
     parts = {
         "term": paths.term("field_path"),
         "leaf": paths.words(paths.attribute("field_path")),
-        "holder": paths.words(holder),
+        "holder": paths.words(paths.holder("field_path")),
     }
     return fields.withColumns(parts).select(*fields.columns, F.expr(clues).alias("clues"))
 

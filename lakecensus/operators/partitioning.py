@@ -46,6 +46,12 @@ def estimated_bytes(df: DataFrame) -> int:
     return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
+def input_bytes(df: DataFrame) -> int:
+    """The size of all that a frame reads. Unlike the estimate, joins do not inflate it."""
+    sources = df._jdf.queryExecution().optimizedPlan().collectLeaves()
+    return sum(int(sources.apply(i).stats().sizeInBytes()) for i in range(sources.size()))
+
+
 def shuffle_partitions(df: DataFrame) -> int:
     """The number of tasks that the session gives a shuffle."""
     return df.sparkSession._jconf.numShufflePartitions()
@@ -74,8 +80,11 @@ def join_lookup(
     their lookup rows are copied to each lane.
     """
     keys = list(keys)
-    if estimated_bytes(lookup) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold():
+    small = rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+    if estimated_bytes(lookup) <= small:
         return rows.join(F.broadcast(lookup), keys, how)
+    if input_bytes(rows) <= small:
+        return rows.join(lookup, keys, how)
 
     # Hashed as text, so that an int key and a bigint key of equal value share a class.
     as_text = (F.col(key).cast("string") for key in keys)

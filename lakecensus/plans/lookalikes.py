@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from lakecensus.operators.catalog import path_sets
+from lakecensus.operators.concepts import cluster_attributes
 from lakecensus.operators.set_index import SetIndex
 from lakecensus.operators.similarity import families, similar_pairs
 from lakecensus.plans.tables import read_catalog
@@ -23,3 +24,8 @@ def dataset_families(spark: SparkSession, lake_dir: str) -> DataFrame:
     """Datasets linked by chains of near-identical schemas, so that one review covers a family."""
     index = SetIndex(path_sets(read_catalog(spark, lake_dir)), FAMILY_SIMILARITY)
     return families(index).withColumnsRenamed({"set_id": "dataset_id", "size": "paths"})
+
+
+def attribute_concept_clusters(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """Attribute names that seem to mean the same thing, such as surname and last name."""
+    return cluster_attributes(read_catalog(spark, lake_dir))
