@@ -41,7 +41,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("lakecensus").setLevel(logging.INFO)
 
-    spark = SparkSession.getActiveSession() or SparkSession.builder.getOrCreate()
+    spark = SparkSession.builder.getOrCreate()
     try:
         manifest = load_manifest(spark, path)
     except (FileNotFoundError, ManifestError) as error:

@@ -80,8 +80,11 @@ def merged_map_sql(maps: str) -> str:
 def _cells_of(places: Iterable[Place], cell: CellMaker, merge_maps: bool) -> str | None:
     reached = [inner for place in places for inner in _through_structs(place)]
     own = [sql for sql in map(cell, reached) if sql]
-    nested = (_collection_cells(place, cell, merge_maps) for place in reached)
-    arrays = ([array_of(own)] if own else []) + [sql for sql in nested if sql]
+    nested = [sql for place in reached for sql in _content_cells(place, cell, merge_maps)]
+    return _concat([array_of(own), *nested] if own else nested)
+
+
+def _concat(arrays: list[str]) -> str | None:
     if len(arrays) > 1:
         return "concat(" + ", ".join(arrays) + ")"
     return arrays[0] if arrays else None
@@ -97,28 +100,44 @@ def _through_structs(place: Place) -> list[Place]:
     return reached
 
 
-def _collection_cells(place: Place, cell: CellMaker, merge_maps: bool) -> str | None:
-    dtype = place.slot.dtype
-    if not isinstance(dtype, (T.ArrayType, T.MapType)):
-        return None
-    (slot,) = place.slot.children
-    if merge_maps and slot.step is Step.ELEMENT and isinstance(slot.dtype, T.MapType):
-        merged = replace(place, slot=slot, value=merged_map_sql(place.value))
-        return _collection_cells(merged, cell, merge_maps)
+def _content_cells(place: Place, cell: CellMaker, merge_maps: bool) -> list[str]:
+    """Arrays with the cells inside an array or map; none for other values."""
+    arrays = []
+    if isinstance(place.slot.dtype, T.ArrayType):
+        arrays = _element_cells(place, cell, merge_maps)
+    elif isinstance(place.slot.dtype, T.MapType):
+        arrays = _entry_cells(place, cell, merge_maps)
+    # One null collection would otherwise turn the record's whole array into null.
+    return [f"coalesce({sql}, array())" for sql in arrays]
+
+
+def _element_cells(array: Place, cell: CellMaker, merge_maps: bool) -> list[str]:
+    (slot,) = array.slot.children
+    if merge_maps and isinstance(slot.dtype, T.MapType):
+        merged = replace(array, slot=slot, value=merged_map_sql(array.value))
+        return _entry_cells(merged, cell, merge_maps)
 
     item, index = f"_item{len(slot.route)}", f"_index{len(slot.route)}"
-    if slot.step is Step.ELEMENT:
-        inner = Place(slot, item, place.map_keys, (*place.positions, index))
-        padded = f"if(size({place.value}) > 0, {place.value}, array(NULL))"
-        loop = f"{padded if slot.in_map else place.value}, ({item}, {index})"
-    else:
-        key = text_sql(f"{item}.key", dtype.keyType)
-        inner = Place(slot, f"{item}.value", (*place.map_keys, key), place.positions)
-        loop = f"map_entries({place.value}), {item}"
-
-    body = cell(inner) if slot.is_scalar else _cells_of([inner], cell, merge_maps)
+    arrays = []
+    # An array of structs is walked as one array per field, so the scan skips unwanted fields.
+    for column in _through_structs(replace(array, slot=slot)):
+        element = Place(column.slot, item, array.map_keys, (*array.positions, index))
+        padded = f"if(size({column.value}) > 0, {column.value}, array(NULL))"
+        loop = f"{padded if slot.in_map else column.value}, ({item}, {index})"
+        if own := cell(element):
+            arrays.append(f"transform({loop} -> {own})")
+        if inner := _concat(_content_cells(element, cell, merge_maps)):
+            arrays.append(f"flatten(transform({loop} -> {inner}))")
+    return arrays
+
+
+def _entry_cells(mapping: Place, cell: CellMaker, merge_maps: bool) -> list[str]:
+    (slot,) = mapping.slot.children
+    item = f"_item{len(slot.route)}"
+    key = text_sql(f"{item}.key", mapping.slot.dtype.keyType)
+    entry = Place(slot, f"{item}.value", (*mapping.map_keys, key), mapping.positions)
+    body = cell(entry) if slot.is_scalar else _cells_of([entry], cell, merge_maps)
     if body is None:
-        return None
-    cells = f"transform({loop} -> {body})"
-    # One null collection would otherwise turn the record's whole array into null.
-    return f"coalesce({cells if slot.is_scalar else f'flatten({cells})'}, array())"
+        return []
+    cells = f"transform(map_entries({mapping.value}), {item} -> {body})"
+    return [cells if slot.is_scalar else f"flatten({cells})"]

@@ -45,6 +45,15 @@ class Keywords:
         """The lists under the names that reports use for them."""
         return dict(zip(LIST_KINDS, (self.prefixes, self.suffixes, self.parents)))
 
+    def matches(self, path: str) -> bool:
+        """The rule for a path known while planning, so that scans can leave out whole fields."""
+        lowered = path.lower()
+        last_dot = lowered.rfind(".")
+        has_prefix = any(keyword in lowered for keyword in self.prefixes)
+        has_parent = any(0 <= lowered.find(keyword) < last_dot for keyword in self.parents)
+        searched = lowered if has_prefix else lowered[last_dot:] if has_parent else ""
+        return any(keyword in searched for keyword in self.suffixes)
+
     def personal_sql(self, path_sql: str) -> str:
         """The rule as SQL text over any expression, for use inside larger expressions."""
         lowered = f"lower({path_sql})"
@@ -98,8 +107,8 @@ class Keywords:
         }
         found = {}
         for name, (keywords, occurs) in halves.items():
-            hits = (f"if({occurs(lowered, k)}, {literal(k)}, NULL)" for k in sorted(keywords))
-            found[name] = F.expr(f"array_compact({array_of([*hits, literal(None)])})")
+            hits = (f"if({occurs(lowered, k)}, {literal(k)}, '')" for k in sorted(keywords))
+            found[name] = F.array_remove(F.expr(array_of([*hits, literal("")])), "")
         return found
 
 

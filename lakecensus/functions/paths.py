@@ -16,6 +16,11 @@ def source_element(path: Column | str) -> Column:
     return F.regexp_replace(path, "^[.]", "")
 
 
+def loose_path(path: Column | str) -> Column:
+    """The path as datasets are compared by it: lower-cased and without the leading dot."""
+    return source_element(F.lower(path))
+
+
 def attribute(path: Column | str) -> Column:
     """The text after the last dot, or the whole path if it has none."""
     return F.substring_index(path, ".", -1)

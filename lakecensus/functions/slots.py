@@ -89,7 +89,34 @@ class Slot:
 
     def first_value_sql(self) -> str:
         """SQL for one record's first non-null value in this slot, by position, outermost first."""
-        return _first_along(quote(self.route[0]), self.route[1:])
+        value, loops = self._loops()
+        for items, item in reversed(loops):
+            values = items if value == item else f"transform({items}, {item} -> {value})"
+            value = f"get(array_compact({values}), 0)"
+        return value
+
+    def has_value_sql(self) -> str:
+        """SQL that is true if a record has a non-null value in this slot; else false or null."""
+        value, loops = self._loops()
+        test = f"{value} IS NOT NULL"
+        for items, item in reversed(loops):
+            test = f"exists({items}, {item} -> {test})"
+        return test
+
+    def _loops(self) -> tuple[str, list[tuple[str, str]]]:
+        """The slot's value, and the arrays and variables to loop over for it, outermost first."""
+        value, loops = quote(self.route[0]), []
+        for step in self.route[1:]:
+            if isinstance(step, Step):
+                items = f"map_values({value})" if step is Step.MAP_VALUE else value
+                value = f"_item{len(loops)}"
+                loops.append((items, value))
+            elif loops:
+                # Taking a field from the whole array lets the scan skip the array's other fields.
+                loops[-1] = f"{loops[-1][0]}.{quote(step)}", value
+            else:
+                value = f"{value}.{quote(step)}"
+        return value, loops
 
 
 def column_slots(schema: T.StructType) -> list[Slot]:
@@ -105,16 +132,3 @@ def all_slots(schema: T.StructType) -> list[Slot]:
 def slot_numbers(schema: T.StructType) -> dict[tuple[str | Step, ...], int]:
     """Each slot's place in ``all_slots``, by route. Reports list fields in this order."""
     return {slot.route: number for number, slot in enumerate(all_slots(schema))}
-
-
-def _first_along(value: str, steps: tuple[str | Step, ...]) -> str:
-    if not steps:
-        return value
-    step, rest = steps[0], steps[1:]
-    if isinstance(step, str):
-        return _first_along(f"{value}.{quote(step)}", rest)
-    items = f"map_values({value})" if step is Step.MAP_VALUE else value
-    if rest:
-        item = f"_item{len(rest)}"
-        items = f"transform({items}, {item} -> {_first_along(item, rest)})"
-    return f"get(array_compact({items}), 0)"

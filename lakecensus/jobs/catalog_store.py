@@ -22,11 +22,12 @@ class CatalogStore:
 
     def load(self, records: DataFrame) -> None:
         """Insert the batch's new fields and update the known ones, wholly or not at all."""
+        sample = "struct(scanned_at, record_id, sample_data)"
         facts = records.selectExpr(
             *FIELD_KEY,
             "scanned_at AS first_seen",
             "scanned_at AS last_seen",
-            "if(sample_data != '', struct(scanned_at, record_id, sample_data), NULL) AS best_sample",
+            f"if(sample_data != '', {sample}, NULL) AS best_sample",
         )
         self._table.merge(facts, _combine)
 

@@ -11,8 +11,8 @@ from lakecensus.functions.types import is_orderable
 from lakecensus.jobs.manifest import ALL_ROWS, Dataset, RowOrder
 from lakecensus.operators.field_records import left_out_slots
 from lakecensus.operators.inventory import INVENTORY_COLUMNS, Mode, field_records, label_records
-from lakecensus.operators.sampling import first_rows
-from lakecensus.sources.datasets import read_dataset
+from lakecensus.operators.sampling import MAX_GATHERED_ROWS, first_rows
+from lakecensus.sources.datasets import leading_files, read_dataset
 
 logger = logging.getLogger(__name__)
 
@@ -41,10 +41,12 @@ def scan_dataset(
         raise BadBudget(f"recordsToscan must be {ALL_ROWS!r} or at least 0, not {dataset.budget}")
     if mode == Mode.FIRST_VALUE:
         for slot in left_out_slots(df.schema):
-            logger.warning("%s: %s is left out for its type %s", dataset.path, slot.path, slot.label)
+            logger.warning("%s: left out %s of type %s", dataset.path, slot.path, slot.label)
 
     order_by = _first_column(df) if row_order == RowOrder.FIRST_COLUMN else None
     budget = None if dataset.budget == ALL_ROWS else dataset.budget
+    if order_by is None and budget and budget <= MAX_GATHERED_ROWS:
+        df = leading_files(df, budget)
     rows = first_rows(df, budget, order_by, columnar=dataset.file_type == "parquet")
     return label_records(field_records(rows, order_by, mode), dataset.labels, keywords)
 

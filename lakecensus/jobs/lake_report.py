@@ -10,6 +10,7 @@ from __future__ import annotations
 import hashlib
 import json
 import logging
+import uuid
 from collections.abc import Iterable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
@@ -22,7 +23,7 @@ from pyspark.sql import functions as F
 
 from lakecensus.jobs.dataset_scan import BadBudget, scan_dataset
 from lakecensus.jobs.manifest import Manifest
-from lakecensus.operators.inventory import INVENTORY_COLUMNS, REPORT_COLUMNS, Mode
+from lakecensus.operators.inventory import INVENTORY_COLUMNS, REPORT_COLUMNS, Mode, mask_samples
 from lakecensus.operators.partitioning import constant_frame
 from lakecensus.sources import files
 from lakecensus.sources.csv_report import write_csv
@@ -127,11 +128,11 @@ class LakeRun:
         spark, manifest = self._spark, self._manifest
         dataset = manifest.datasets[entry_no]
         # Every attempt gets a new folder, so what a stopped run left half-written is never read.
-        parent = f"{self._progress}/inventories"
-        target = files.make_unique_folder(spark, parent, f"entry{entry_no}", temporary=False)
+        folder = f"inventories/entry{entry_no}-{uuid.uuid4().hex}"
         try:
-            rows = scan_dataset(spark, dataset, manifest.keywords, manifest.mode, manifest.row_order)
-            rows.withColumn("entry_no", F.lit(entry_no)).write.mode("append").parquet(target)
+            df = scan_dataset(spark, dataset, manifest.keywords, manifest.mode, manifest.row_order)
+            df = mask_samples(df) if manifest.mask_samples else df
+            df.withColumn("entry_no", F.lit(entry_no)).write.parquet(f"{self._progress}/{folder}")
         except FileNotFoundError as error:
             return self._skip(entry_no, "missing", str(error))
         except BadBudget as error:
@@ -141,7 +142,7 @@ class LakeRun:
         except Py4JJavaError as error:
             return self._skip(entry_no, "unreadable", _root_cause(error))
 
-        saved = {"folder": target.removeprefix(f"{self._progress}/"), "finished_in_run": self._run_no}
+        saved = {"folder": folder, "finished_in_run": self._run_no}
         marker = f"{self._progress}/finished/{self._marker_name(entry_no)}"
         files.create_text(spark, marker, json.dumps(saved))
         logger.info("%s: inventory finished", dataset.path)
@@ -156,8 +157,14 @@ class LakeRun:
     def _marker_name(self, entry_no: int) -> str:
         """Named after all that shapes the inventory, so that a changed entry is scanned again."""
         manifest = self._manifest
-        settings = manifest.keywords.by_kind(), manifest.mode, manifest.row_order
-        return f"entry{entry_no}-{_digest(manifest.datasets[entry_no].to_dict(), *settings)}.json"
+        settings = _digest(
+            manifest.datasets[entry_no].to_dict(),
+            manifest.keywords.by_kind(),
+            manifest.mode,
+            manifest.row_order,
+            manifest.mask_samples,
+        )
+        return f"entry{entry_no}-{settings}.json"
 
     def _saved_outcomes(self) -> dict[int, Outcome]:
         folder = f"{self._progress}/finished"

@@ -102,6 +102,7 @@ class Manifest:
     mode: Mode = Mode.FIRST_VALUE
     row_order: RowOrder = RowOrder.FIRST_COLUMN
     progress_path: str | None = None
+    mask_samples: bool = False
 
     def __post_init__(self) -> None:
         if not (self.output_path or "").strip():
@@ -132,6 +133,7 @@ class Manifest:
             mode=_choice(settings, "mode", Mode.FIRST_VALUE),
             row_order=_choice(settings, "rowOrder", RowOrder.FIRST_COLUMN),
             progress_path=_text(settings, "progressPath"),
+            mask_samples=_switch(settings, "maskSamples", default=False),
         )
 
     def to_dict(self) -> dict[str, Any]:
@@ -145,6 +147,7 @@ class Manifest:
             "mode": self.mode.value,
             "rowOrder": self.row_order.value,
             "progressPath": self.progress_path,
+            "maskSamples": self.mask_samples,
         }
 
 

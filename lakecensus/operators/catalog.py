@@ -8,19 +8,37 @@ gathers a dataset's rows in one task.
 
 from __future__ import annotations
 
+import datetime
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakecensus.functions import paths
+from lakecensus.functions.contacts import has_email, has_phone
 from lakecensus.functions.keywords import DEFAULT_KEYWORDS, Keywords
 from lakecensus.functions.types import is_assessed, is_container
-from lakecensus.operators.partitioning import join_lookup
+from lakecensus.operators.inventory import MASK
+from lakecensus.operators.partitioning import constant_frame, join_lookup
 
 FIELD_KEY = ("dataset_id", "field_path", "data_type")
 SCAN_KEY = ("dataset_id", "scanned_at")
-MASK = "***"
+
+
+def catalog_records(
+    inventory: DataFrame, dataset_id: int, scanned_at: datetime.datetime
+) -> DataFrame:
+    """One dataset's inventory as the records of a scan, ready to be appended to a catalog."""
+    fields = inventory.selectExpr(
+        f"{int(dataset_id)}L AS dataset_id",
+        f"TIMESTAMP_NTZ '{scanned_at.isoformat()}' AS scanned_at",
+        "name AS field_path",
+        "parent AS parent_name",
+        "SAMPLE_DATA AS sample_data",
+        "DATA_TYPE AS data_type",
+    )
+    # The id is a hash of the content, so appending a scan twice yields recognizable copies.
+    return fields.select(F.xxhash64(*fields.columns).alias("record_id"), "*")
 
 
 def latest_records(catalog: DataFrame, labels: DataFrame | None = None) -> DataFrame:
@@ -86,6 +104,26 @@ def unassessed_fields(
     return fields.where(~is_assessed() & ~is_container() & keywords.is_personal())
 
 
+def unflagged_contact_samples(
+    catalog: DataFrame, keywords: Keywords = DEFAULT_KEYWORDS
+) -> DataFrame:
+    """The harmless-looking paths whose current samples show an email address or a phone number.
+
+    Masking goes by the path, so these are the samples that even a masked report gives away.
+    """
+    return (
+        current_fields(catalog, with_sample=True)
+        .where(~keywords.is_personal())
+        .groupBy("field_path")
+        .agg(
+            F.count("*").alias("fields"),
+            F.count_if(has_email("sample_data")).alias("email_samples"),
+            F.count_if(has_phone("sample_data")).alias("phone_samples"),
+        )
+        .where("email_samples > 0 OR phone_samples > 0")
+    )
+
+
 def exposure(
     catalog: DataFrame, register: DataFrame, keywords: Keywords = DEFAULT_KEYWORDS
 ) -> DataFrame:
@@ -94,28 +132,28 @@ def exposure(
     Fields are counted per dataset first. A dataset lies in one feed, so all subtotals are then
     plain sums and no distinct count is needed.
     """
+    counts = ["fields", "assessed_fields", "personal_fields", "datasets", "personal_datasets"]
     per_dataset = (
         current_fields(catalog)
         .groupBy("dataset_id")
         .agg(
             F.count("*").alias("fields"),
-            F.count_if(is_assessed()).alias("assessed"),
-            F.count_if(is_assessed() & keywords.is_personal()).alias("personal"),
+            F.count_if(is_assessed()).alias("assessed_fields"),
+            F.count_if(is_assessed() & keywords.is_personal()).alias("personal_fields"),
         )
+        .selectExpr("*", "1 AS datasets", "int(personal_fields > 0) AS personal_datasets")
+        .join(_labels(register, ["source_system", "message_type"]), "dataset_id", "left")
     )
-    totals = (
-        per_dataset.join(register, "dataset_id", "left")
+    # A row of zeros gives the lake its total even when the catalog is empty.
+    zeros = constant_frame(catalog.sparkSession, [[0] * 5], **dict.fromkeys(counts, "bigint"))
+    grain = F.expr("decode(grouping_id(), 0, 'feed', 1, 'system', 'lake') AS grain")
+    return (
+        per_dataset.unionByName(zeros, allowMissingColumns=True)
         .rollup("source_system", "message_type")
-        .agg(
-            F.expr("decode(grouping_id(), 0, 'feed', 1, 'system', 'lake') AS grain"),
-            F.expr("sum(fields) AS fields"),
-            F.expr("sum(assessed) AS assessed_fields"),
-            F.expr("sum(personal) AS personal_fields"),
-            F.expr("count(*) AS datasets"),
-            F.expr("count_if(personal > 0) AS personal_datasets"),
-        )
+        .agg(grain, *(F.sum(name).alias(name) for name in counts))
+        .where("datasets > 0 OR grain = 'lake'")
+        .select("grain", "source_system", "message_type", *counts)
     )
-    return totals.selectExpr("grain", "* EXCEPT (grain)")
 
 
 def container_contents(catalog: DataFrame, keywords: Keywords = DEFAULT_KEYWORDS) -> DataFrame:
@@ -152,5 +190,5 @@ def collapse_identifier_paths(catalog: DataFrame) -> DataFrame:
 
 def path_sets(catalog: DataFrame) -> DataFrame:
     """Each dataset as the set of its current paths: rows of ``set_id`` and ``token``."""
-    token = paths.source_element(F.lower("field_path")).alias("token")
+    token = paths.loose_path("field_path").alias("token")
     return latest_records(catalog).select(F.col("dataset_id").alias("set_id"), token).distinct()

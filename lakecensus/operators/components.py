@@ -14,7 +14,7 @@ from lakecensus.sources.workspace import materialize
 
 
 def connected_components(links: DataFrame, max_task_links: int = ROWS_PER_TASK) -> DataFrame:
-    """Label each ``node`` that occurs in the columns ``a`` and ``b`` with a node of its ``component``.
+    """Label each ``node`` of the columns ``a`` and ``b`` with a node of its ``component``.
 
     The graph is contracted by merging every node into the neighbour with the lowest hash. Fresh
     hashes on each pass shrink even a long chain by a constant factor, so the number of passes is

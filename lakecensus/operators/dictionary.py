@@ -24,7 +24,8 @@ def describe_terms(catalog: DataFrame, keywords: Keywords = DEFAULT_KEYWORDS) ->
     # One pass counts each term's fields three ways; in each row, only one facet is non-null.
     counts = (
         named_leaves(current_fields(catalog))
-        .withColumns({"spelling": paths.attribute("field_path"), "personal": keywords.is_personal()})
+        .withColumn("spelling", paths.attribute("field_path"))
+        .withColumn("personal", keywords.is_personal())
         .groupingSets([["term", facet] for facet in facets], "term", *facets)
         .agg(F.count("*").alias("uses"), F.count_if("personal").alias("personal_uses"))
     )

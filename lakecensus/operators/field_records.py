@@ -39,7 +39,7 @@ def first_value_records(
       and other types nothing (see ``left_out_slots``);
     * an array is represented by its first element, but the keys of an array of maps come from all
       its elements, the last entry winning;
-    * each map key gives a ``StringType`` row, in which a null value stays null;
+    * each map key gives a ``StringType`` row with the text of its value, which may be null;
     * the string fields of a null struct are listed without that struct's path segment.
     """
     anchors = {field.name: f"_anchor{index}" for index, field in enumerate(df.schema.fields)}

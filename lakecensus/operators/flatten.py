@@ -4,16 +4,18 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lakecensus.functions.cells import CellMaker, Place, cells_sql, merged_map_sql
+from lakecensus.functions.keywords import Keywords
 from lakecensus.functions.slots import Step
 from lakecensus.functions.sql_text import literal, quote, struct_of
 from lakecensus.functions.types import ASSESSED_TYPES
 
 STRINGS = (T.StringType,)
+_VALUE_TYPE = "field_path STRING, value_text STRING"
 
 
 def explode_cells(
@@ -59,11 +61,41 @@ def leaf_values(
             return None
         return struct_of(field_path=place.path, value_text=place.text)
 
-    shape = "field_path STRING, value_text STRING"
-    cells = explode_cells(df, cell, shape, keep=keep, skip=skip, merge_maps=merge_maps)
+    cells = explode_cells(df, cell, _VALUE_TYPE, keep=keep, skip=skip, merge_maps=merge_maps)
     return cells.where("value_text IS NOT NULL")
 
 
+def strings_by_flag(df: DataFrame, keywords: Keywords, *, personal: bool) -> DataFrame:
+    """The strings at personal paths, or at all others. Unwanted fields are not even read."""
+
+    def cell(place: Place) -> str | None:
+        value = _value_if_flagged(place, keywords, personal)
+        if value is None or not isinstance(place.slot.dtype, STRINGS):
+            return None
+        return struct_of(field_path=place.path, value_text=value)
+
+    return explode_cells(df, cell, _VALUE_TYPE).where("value_text IS NOT NULL")
+
+
+def personal_value_count(schema: T.StructType, keywords: Keywords) -> Column:
+    """How many strings, ints and bigints a record holds at personal paths, without exploding it."""
+
+    def cell(place: Place) -> str | None:
+        value = _value_if_flagged(place, keywords, personal=True)
+        if value is None or not isinstance(place.slot.dtype, ASSESSED_TYPES):
+            return None
+        return f"{value} IS NOT NULL"
+
+    return F.size(F.array_remove(F.expr(cells_sql(schema, cell) or "array(false)"), False))
+
+
+def _value_if_flagged(place: Place, keywords: Keywords, personal: bool) -> str | None:
+    """SQL for the value where its path has the wanted flag; ``None`` if it never has."""
+    if place.slot.in_map:
+        return f"if({keywords.personal_sql(place.path)} = {personal}, {place.value}, NULL)"
+    return place.value if keywords.matches(place.slot.path) == personal else None
+
+
 def located_values(df: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """``leaf_values`` with each value's ``data_type`` and its array ``positions``, as in "0,2"."""
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from lakecensus.functions.keywords import DEFAULT_KEYWORDS, Keywords
 from lakecensus.functions.types import is_assessed
 from lakecensus.operators.catalog import FIELD_KEY, SCAN_KEY
-from lakecensus.operators.partitioning import join_lookup
+from lakecensus.operators.partitioning import join_lookup, lowest_per_group, number_rows
 
 
 def change_kind(old: str, new: str) -> Column:
@@ -21,41 +21,33 @@ def change_kind(old: str, new: str) -> Column:
     )
 
 
-def _scans(catalog: DataFrame) -> DataFrame:
-    """Each scan with its ``age`` (1 for a dataset's latest) and the time of the ``next_scan``.
+def field_periods(catalog: DataFrame, keywords: Keywords = DEFAULT_KEYWORDS) -> DataFrame:
+    """One row per field and unbroken run of scans that list it; ``valid_to`` is null if current.
 
-    The window sees one row per scan, however many fields a dataset has.
+    Each record opens a period at its scan and closes it at the next. Where one period closes as
+    another opens the two cancel, so only the ends of whole runs are left to be paired.
     """
-    newest_first = Window.partitionBy("dataset_id").orderBy(F.desc("scanned_at"))
-    return (
-        catalog.select(*SCAN_KEY)
-        .distinct()
-        .select(
-            *SCAN_KEY,
-            F.row_number().over(newest_first).alias("age"),
-            F.lag("scanned_at").over(newest_first).alias("next_scan"),
-        )
-    )
-
+    scans = number_rows(_scans(catalog), ["dataset_id"], ["scanned_at"], "scan_no")
+    following = scans.selectExpr("dataset_id", "scan_no - 1 AS scan_no", "scanned_at AS next_scan")
+    scans = scans.join(following, ["dataset_id", "scan_no"], "left")
 
-def field_periods(catalog: DataFrame, keywords: Keywords = DEFAULT_KEYWORDS) -> DataFrame:
-    """One row per field and unbroken run of scans that list it; ``valid_to`` is null if current."""
-    sightings = (
-        join_lookup(catalog, _scans(catalog), SCAN_KEY)
-        .select(*FIELD_KEY, "age", "scanned_at", "next_scan")
-        .distinct()
-    )
-    # Within a run the age and the count of sightings rise together, so their gap names the run.
-    run = F.col("age") - F.row_number().over(Window.partitionBy(*FIELD_KEY).orderBy("age"))
+    marks = "stack(2, true, scan_no, scanned_at, false, scan_no + 1, next_scan)"
+    in_order = Window.partitionBy(*FIELD_KEY).orderBy("scan_no")
     return (
-        sightings.withColumn("run", run)
-        .groupBy(*FIELD_KEY, "run")
-        .agg(
-            F.min("scanned_at").alias("valid_from"),
-            F.min_by("next_scan", "age").alias("valid_to"),
-            F.count("*").cast("int").alias("scans"),
+        join_lookup(catalog, scans, SCAN_KEY)
+        .selectExpr(*FIELD_KEY, f"{marks} AS (opens, scan_no, time)")
+        .groupBy(*FIELD_KEY, "scan_no", "time")
+        .agg(F.expr("int(bool_or(opens)) - int(bool_or(NOT opens)) AS balance"))
+        .where("balance != 0")
+        .select(
+            *FIELD_KEY,
+            "balance",
+            F.col("time").alias("valid_from"),
+            F.lead("time").over(in_order).alias("valid_to"),
+            (F.lead("scan_no").over(in_order) - F.col("scan_no")).cast("int").alias("scans"),
         )
-        .drop("run")
+        .where("balance > 0")
+        .drop("balance")
         .withColumn("personal_data", keywords.path_flag())
     )
 
@@ -63,9 +55,11 @@ def field_periods(catalog: DataFrame, keywords: Keywords = DEFAULT_KEYWORDS) ->
 def latest_changes(catalog: DataFrame, keywords: Keywords = DEFAULT_KEYWORDS) -> DataFrame:
     """The paths whose types differ between a dataset's last two scans, with both flags."""
     compared = (
-        _scans(catalog)
-        .where("age = 2")
-        .selectExpr("dataset_id", "stack(2, scanned_at, 'old', next_scan, 'new') AS (scanned_at, side)")
+        lowest_per_group(_scans(catalog), ["dataset_id"], [F.desc("scanned_at")], 2, "age")
+        .groupBy("dataset_id")
+        .agg(F.min("scanned_at").alias("old"), F.max("scanned_at").alias("new"))
+        .where("old < new")
+        .unpivot("dataset_id", ["old", "new"], "side", "scanned_at")
     )
 
     def summary(side: str) -> list[Column]:
@@ -95,3 +89,7 @@ def latest_changes(catalog: DataFrame, keywords: Keywords = DEFAULT_KEYWORDS) ->
             flag("new"),
         )
     )
+
+
+def _scans(catalog: DataFrame) -> DataFrame:
+    return catalog.select(*SCAN_KEY).distinct()

@@ -40,6 +40,7 @@ REPORT_COLUMNS = (
     "DATA_TYPE",
     "PERSONAL_DATA",
 )
+MASK = "***"
 
 
 class Mode(str, Enum):
@@ -103,3 +104,9 @@ def label_records(records: DataFrame, labels: Labels, keywords: Keywords) -> Dat
         F.expr(f"{literal(labels.source_system)} AS SOURCE_SYSTEM"),
         flag.alias("PERSONAL_DATA"),
     )
+
+
+def mask_samples(rows: DataFrame) -> DataFrame:
+    """An inventory or report in which the non-empty samples of flagged fields read ``MASK``."""
+    masked = f"if(PERSONAL_DATA = 'Y' AND SAMPLE_DATA != '', {literal(MASK)}, SAMPLE_DATA)"
+    return rows.withColumn("SAMPLE_DATA", F.expr(masked))

@@ -44,7 +44,9 @@ class PathModel:
         )
         if not examples.selectExpr("min(label) < max(label)").first()[0]:
             return cls(PipelineModel([]))
-        hasher = HashingTF(inputCol="clues", outputCol="features", numFeatures=_FEATURES, binary=True)
+        hasher = HashingTF(
+            inputCol="clues", outputCol="features", numFeatures=_FEATURES, binary=True
+        )
         regression = LogisticRegression(
             weightCol="weight", regParam=_REGULARIZATION, maxIter=_ITERATIONS, standardization=False
         )

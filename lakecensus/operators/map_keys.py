@@ -37,12 +37,15 @@ def commonest_map_keys(df: DataFrame, id_column: str, limit: int) -> DataFrame:
     """The ``limit`` keys of each map that the most records hold, and how many keys there are."""
     counts = (
         map_entries(with_row_key(df, id_column), [ROW_KEY])
+        .where("map_path IS NOT NULL")
         .groupBy("map_path", "map_key")
         .agg(F.count_distinct(ROW_KEY).alias("records"))
     )
-    ranked = lowest_per_group(counts, ["map_path"], [F.desc("records"), "map_key"], limit, "key_rank")
-    # Counting through ``records`` keeps both branches on one plan, whose shuffle Spark reuses.
+    # The table is scanned once because both branches below need the very same shuffle. That takes
+    # the filter above, which the join would add to one of them, and both reading ``records``.
     totals = counts.groupBy("map_path").agg(F.expr("count_if(records >= 0) AS total_keys"))
+    commonest_first = [F.desc("records"), "map_key"]
+    ranked = lowest_per_group(counts, ["map_path"], commonest_first, limit, "key_rank")
     return ranked.join(totals, "map_path").select(
         "map_path",
         "key_rank",

@@ -14,6 +14,8 @@ from lakecensus.sources.workspace import materialize
 
 # About the most rows that one task should have to rank.
 ROWS_PER_TASK = 2_000_000
+# Files compress, so a stored lookup has to pass this limit too before it is broadcast.
+MAX_BROADCAST_ROWS = 1_000_000
 # The most rows of a settings table, such as keyword lists, that are read into a query plan.
 MAX_SETTINGS_ROWS = 10_000
 # Keys are counted in this many hash classes, which bounds the summary that finds the hot ones.
@@ -46,10 +48,16 @@ def estimated_bytes(df: DataFrame) -> int:
     return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
-def input_bytes(df: DataFrame) -> int:
-    """The size of all that a frame reads. Unlike the estimate, joins do not inflate it."""
+def fits_broadcast(df: DataFrame) -> bool:
+    """Whether the frame's estimated size is within the session's broadcast threshold."""
+    return estimated_bytes(df) <= df.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
+def reads_little(df: DataFrame) -> bool:
+    """Whether all that the frame reads is within that threshold, so no key can swamp a task."""
     sources = df._jdf.queryExecution().optimizedPlan().collectLeaves()
-    return sum(int(sources.apply(i).stats().sizeInBytes()) for i in range(sources.size()))
+    size = sum(int(sources.apply(i).stats().sizeInBytes()) for i in range(sources.size()))
+    return size <= df.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
 def shuffle_partitions(df: DataFrame) -> int:
@@ -75,17 +83,25 @@ def join_lookup(
     """Join ``rows``, whose keys may be hot, to a ``lookup`` that has few rows for each key.
 
     ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``. A lookup under the session's
-    broadcast threshold is broadcast, which leaves ``rows`` in place. Beyond it, a counting pass
-    finds the hot keys. Their rows are dealt into as many lanes as they would fill tasks, and only
-    their lookup rows are copied to each lane.
+    broadcast threshold is broadcast, which leaves ``rows`` in place. Estimates for aggregates are
+    far too high, so a doubtful lookup is stored and measured. A large one gets a salted join.
     """
     keys = list(keys)
-    small = rows.sparkSession._jconf.autoBroadcastJoinThreshold()
-    if estimated_bytes(lookup) <= small:
+    if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), keys, how)
-    if input_bytes(rows) <= small:
+    if reads_little(rows):
         return rows.join(lookup, keys, how)
+    lookup = materialize(lookup, "lookup")
+    if fits_broadcast(lookup) and lookup.count() <= MAX_BROADCAST_ROWS:
+        return rows.join(F.broadcast(lookup), keys, how)
+    return _salted_join(rows, lookup, keys, how)
+
 
+def _salted_join(rows: DataFrame, lookup: DataFrame, keys: list[str], how: str) -> DataFrame:
+    """Deal each hot key's rows into as many lanes as they would fill tasks.
+
+    A counting pass finds the hot keys, and only their lookup rows are copied to every lane.
+    """
     # Hashed as text, so that an int key and a bigint key of equal value share a class.
     as_text = (F.col(key).cast("string") for key in keys)
     key_class = F.pmod(F.hash(*as_text), F.lit(_KEY_CLASSES)).alias("_key_class")
@@ -127,7 +143,7 @@ def lowest_per_group(
         return rows.withColumn(rank, number).where(F.col(rank) <= limit)
 
     lanes_per_task = max(2, ROWS_PER_TASK // max(limit, 1))
-    lanes = shuffle_partitions(df)
+    lanes = 1 if reads_little(df) else shuffle_partitions(df)
     while lanes > 1:
         df = keep_lowest(df.withColumn("_lane", F.spark_partition_id() % lanes), "_lane")
         lanes = math.ceil(lanes / lanes_per_task)
@@ -137,9 +153,13 @@ def lowest_per_group(
 def number_rows(df: DataFrame, keys: Sequence[str], order: Sequence[str], rank: str) -> DataFrame:
     """Number all rows of each group from 1 by ``order``, however large the group is.
 
-    The rows are cut into sorted ranges and numbered within each. Only the last group of a range
-    can continue into the next, so one carried count per range completes the numbering.
+    The rows are cut into sorted ranges and numbered within each. Only the first and last group of
+    a range can reach beyond it, so two broadcast counts per range complete the numbering.
     """
+    if keys and reads_little(df):
+        number = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+        return df.withColumn(rank, number.cast("bigint"))
+
     ranged = df.repartitionByRange(*keys, *order).withColumn("_range", F.spark_partition_id())
     # Range borders come from a sample, so they are fixed by storing the rows.
     ranged = materialize(ranged, "ranges").withColumn("_group", F.struct(F.lit(0), *keys))

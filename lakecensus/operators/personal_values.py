@@ -2,19 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lakecensus.functions.contacts import has_email, has_phone
 from lakecensus.functions.keywords import DEFAULT_KEYWORDS, Keywords
 from lakecensus.functions.sql_text import quote
-from lakecensus.operators.flatten import STRINGS, leaf_values
-
-# What an email address and an international phone number look like anywhere in a text. One
-# character before the @ proves a match; asking for all would rescan long words from every letter.
-EMAIL_PATTERN = "[A-Za-z0-9._+-]@[A-Za-z0-9.-]+[.][A-Za-z]{2}"
-PHONE_PATTERN = "[+][0-9][0-9 -]{6,}[0-9]"
+from lakecensus.operators.flatten import STRINGS, leaf_values, strings_by_flag
 
 # Addresses are summarized in at most this many shapes, which bounds the broadcast of the summary.
 _SHAPES = 1 << 16
@@ -22,14 +16,13 @@ _SHAPES = 1 << 16
 
 def count_contact_patterns(records: DataFrame, keywords: Keywords = DEFAULT_KEYWORDS) -> DataFrame:
     """The paths whose strings contain email addresses or phone numbers, and how many do."""
-    text = F.col("value_text")
     return (
         leaf_values(records, types=STRINGS)
         .groupBy("field_path")
         .agg(
             F.count("*").alias("value_count"),
-            F.count_if(text.contains("@") & text.rlike(EMAIL_PATTERN)).alias("email_values"),
-            F.count_if(text.contains("+") & text.rlike(PHONE_PATTERN)).alias("phone_values"),
+            F.count_if(has_email("value_text")).alias("email_values"),
+            F.count_if(has_phone("value_text")).alias("phone_values"),
         )
         .where("email_values > 0 OR phone_values > 0")
         .withColumn("personal_data", keywords.path_flag())
@@ -46,12 +39,11 @@ def copied_personal_values(
     for being in many records.
     """
 
-    def distinct_values(df: DataFrame, wanted: Column, path: str) -> DataFrame:
-        values = _comparable_values(df).where(wanted)
-        return values.select(F.col("field_path").alias(path), "value").distinct()
+    def distinct_values(values: DataFrame, path: str) -> DataFrame:
+        return _comparable_values(values).selectExpr(f"field_path AS {path}", "value").distinct()
 
-    known = distinct_values(source, keywords.is_personal(), "source_path")
-    found = distinct_values(target, ~keywords.is_personal(), "target_path")
+    known = distinct_values(strings_by_flag(source, keywords, personal=True), "source_path")
+    found = distinct_values(strings_by_flag(target, keywords, personal=False), "target_path")
     shared = (
         found.join(known, "value")
         .groupBy("source_path", "target_path")
@@ -87,10 +79,10 @@ def locate_subjects(
     )
     # Few values have the length of some address and their @ in the same place. Dropping the
     # others where they are read keeps nearly the whole table out of the shuffle.
-    shape = F.expr(f"pmod(hash(length(value), instr(value, '@')), {_SHAPES}) AS _shape")
+    shape = F.expr(f"hash(length(value), instr(value, '@')) & {_SHAPES - 1} AS _shape")
     shapes = F.broadcast(addresses.select(shape).distinct())
     sightings = (
-        _comparable_values(records, [record_id, received_at])
+        _comparable_values(leaf_values(records, [record_id, received_at], types=STRINGS))
         .select("*", shape)
         .join(shapes, "_shape", "left_semi")
         .groupBy("value", "field_path")
@@ -106,9 +98,9 @@ def locate_subjects(
 
 
 def _comparable(text: str) -> Column:
-    return F.lower(F.trim(text))
+    # Never null: a join would otherwise add a filter, and its input could no longer be shared.
+    return F.lower(F.trim(F.coalesce(text, F.lit(""))))
 
 
-def _comparable_values(df: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-    values = leaf_values(df, keep, types=STRINGS)
-    return values.withColumn("value", _comparable("value_text")).where("trim(value_text) != ''")
+def _comparable_values(values: DataFrame) -> DataFrame:
+    return values.where("trim(value_text) != ''").withColumn("value", _comparable("value_text"))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from lakecensus.functions.keywords import DEFAULT_KEYWORDS, Keywords
 from lakecensus.functions.sql_text import quote
-from lakecensus.operators.flatten import STRINGS, filled_paths, leaf_values
+from lakecensus.operators.flatten import STRINGS, filled_paths, leaf_values, strings_by_flag
 
 # The frequent-items sketch errs by at most this factor times the values over the items it tracks.
 _SKETCH_ERROR_FACTOR = 3.5
@@ -136,8 +136,7 @@ def frequent_values(
     tracked = math.ceil(_SKETCH_ERROR_FACTOR / margin)
     most = math.ceil(1 / (share - tolerance))
     return (
-        leaf_values(df, types=STRINGS)
-        .where(~keywords.is_personal())
+        strings_by_flag(df, keywords, personal=False)
         .groupBy("field_path")
         .agg(
             F.count("*").alias("value_count"),

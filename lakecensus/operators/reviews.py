@@ -13,8 +13,8 @@ from lakecensus.functions import paths
 from lakecensus.functions.keywords import DEFAULT_KEYWORDS, Keywords
 from lakecensus.functions.sql_text import array_of, literal
 from lakecensus.functions.types import is_container
-from lakecensus.operators.catalog import FIELD_KEY, current_fields
-from lakecensus.operators.partitioning import constant_frame
+from lakecensus.operators.catalog import FIELD_KEY, current_fields, latest_records
+from lakecensus.operators.partitioning import constant_frame, join_lookup
 from lakecensus.sources.workspace import materialize
 
 _MIN_WORD_LENGTH = 3
@@ -50,6 +50,44 @@ def apply_verdicts(
     )
 
 
+def inherit_verdicts(catalog: DataFrame, reviews: DataFrame, families: DataFrame) -> DataFrame:
+    """Unreviewed current leaves, with the verdicts on the same path elsewhere in their family.
+
+    ``families`` gives each ``dataset_id`` its ``family_id``. Paths match whatever their case and
+    leading dot. ``suggested_flag`` follows the majority, and a tie counts as personal.
+    """
+    families = families.select("dataset_id", "family_id")
+    verdicts = latest_verdicts(reviews)
+
+    def in_family(fields: DataFrame) -> DataFrame:
+        joined = join_lookup(fields, families, ["dataset_id"])
+        return joined.withColumn("loose_path", paths.loose_path("field_path"))
+
+    votes = (
+        in_family(verdicts)
+        .groupBy("family_id", "loose_path")
+        .agg(
+            F.expr("count_if(verdict) AS personal_verdicts"),
+            F.expr("count_if(NOT verdict) AS harmless_verdicts"),
+        )
+    )
+    unreviewed = (
+        latest_records(catalog)
+        .where(~is_container())
+        .select("dataset_id", "field_path")
+        .distinct()
+        .join(verdicts, ["dataset_id", "field_path"], "left_anti")
+    )
+    return join_lookup(in_family(unreviewed), votes, ["family_id", "loose_path"]).selectExpr(
+        "dataset_id",
+        "field_path",
+        "family_id",
+        "personal_verdicts",
+        "harmless_verdicts",
+        "if(personal_verdicts >= harmless_verdicts, 'Y', 'N') AS suggested_flag",
+    )
+
+
 def score_rule(
     reviews: DataFrame, register: DataFrame, keywords: Keywords = DEFAULT_KEYWORDS
 ) -> DataFrame:

@@ -17,11 +17,13 @@ from lakecensus.functions.sql_text import array_of, constant_rows, quote, struct
 from lakecensus.functions.types import ASSESSED_TYPES, is_orderable, text_sql
 from lakecensus.operators.partitioning import lowest_per_group, number_rows
 
-ROW_KEY = "_row_key"
+ROW_KEY = "_census_row_key"
 # Larger budgets are met by a filter, as a limit would gather their rows in one task.
 MAX_GATHERED_ROWS = 10_000
 # Up to this many leaves are sampled by one aggregate each; more make the plan slow to compile.
 MAX_AGGREGATED_LEAVES = 100
+# A cluster that allocates executors on demand reports few cores until it is given work.
+_MIN_TOP_K_TASKS = 2000
 
 
 def with_row_key(df: DataFrame, order_by: str | None) -> DataFrame:
@@ -49,7 +51,13 @@ def first_rows(
         return _up_to_rank(df, budget, order_by)
     if columnar:
         df = _up_to_rank(df, budget, order_by)
-    return df.orderBy(quote(order_by)).limit(budget)
+    return _lowest(df, budget, order_by)
+
+
+def _lowest(df: DataFrame, count: int, order_by: str) -> DataFrame:
+    """A top-k in which the number of cores, not of files, bounds what the last task merges."""
+    tasks = 4 * df.sparkSession.sparkContext.defaultParallelism
+    return df.coalesce(max(tasks, _MIN_TOP_K_TASKS)).orderBy(quote(order_by)).limit(count)
 
 
 def _up_to_rank(df: DataFrame, rank: int, order_by: str) -> DataFrame:
@@ -64,7 +72,7 @@ def _up_to_rank(df: DataFrame, rank: int, order_by: str) -> DataFrame:
         distinct = keys.withColumn("copy", F.monotonically_increasing_id())
         lowest = number_rows(distinct, [], ["key", "copy"], "rank").where(F.col("rank") <= rank)
     else:
-        lowest = keys.orderBy("key").limit(rank)
+        lowest = _lowest(keys, rank, "key")
     return df.where(key.isNull() | (key <= lowest.agg(F.max("key")).scalar()))
 
 

@@ -62,7 +62,7 @@ def version_changes(usable: DataFrame, keywords: Keywords = DEFAULT_KEYWORDS) ->
         numbered.join(before, ["topic_name", "place"])
         .join(usable.selectExpr("schema_id AS previous_id", f"{types} AS old"), "previous_id")
         .join(usable.selectExpr("schema_id", f"{types} AS new"), "schema_id")
-        .selectExpr("schema_id", "topic_name", "previous_id", f"explode({both}) AS (field_path, types)")
+        .selectExpr("*", f"explode({both}) AS (field_path, types)")
         .selectExpr("*", "types[0] AS old_type", "types[1] AS new_type")
         .where("old_type IS DISTINCT FROM new_type")
         .select(

@@ -42,8 +42,9 @@ class SetIndex:
         members = materialize(members, "set-members")
         self.sets = materialize(_find_twins(members), "sets")
         self._pieces = materialize(self._cut_into_pieces(members), "set-pieces")
-        self.postings = self._pieces.selectExpr(
-            "explode(transform(slice(tokens, 1, prefix), token -> xxhash64(token, cuts))) AS bucket",
+        rarest = self._pieces.withColumn("token", F.expr("explode(slice(tokens, 1, prefix))"))
+        self.postings = rarest.selectExpr(
+            "xxhash64(token, cuts) AS bucket",
             "set_id",
             "struct(cuts, is_own_cut, piece_size, low_bits, high_bits) AS piece",
         )
@@ -67,7 +68,9 @@ class SetIndex:
             left.alias("l")
             .join(right.alias("r"), wanted & F.expr(plausible))
             .selectExpr(
-                "least(l.set_id, r.set_id) AS a", "greatest(l.set_id, r.set_id) AS b", "l.piece.cuts"
+                "least(l.set_id, r.set_id) AS a",
+                "greatest(l.set_id, r.set_id) AS b",
+                "l.piece.cuts",
             )
             .distinct()
         )

@@ -17,7 +17,7 @@ _TRIAL_SIZES = (4, 32, 256)
 
 
 def similar_pairs(index: SetIndex, block_sets: int = BLOCK_SETS) -> DataFrame:
-    """Every pair of sets ``a`` < ``b`` that reaches the index's threshold, with its ``similarity``."""
+    """Every pair of sets ``a`` < ``b`` that reaches the threshold, with its ``similarity``."""
     buckets = _Buckets(index, block_sets)
     among_twins = index.sets.where("set_id = original AND twins > 1").selectExpr(
         "set_id AS a", "set_id AS b", "1D AS similarity"
@@ -114,7 +114,8 @@ class _Buckets:
             f"coalesce(ceil(outsiders / {self._block_sets}), 1) AS height",
             f"coalesce(ceil(crowd / {self._block_sets}), 1) AS width",
         ).where("height > 0")
-        row_start, column = "pmod(xxhash64(set_id), height) * width", "pmod(xxhash64(set_id), width)"
+        row_start = "pmod(xxhash64(set_id), height) * width"
+        column = "pmod(xxhash64(set_id), width)"
         along_row = F.expr(f"explode(sequence({row_start}, {row_start} + width - 1))")
         down_column = F.expr(f"explode(sequence({column}, height * width - 1, width))")
         return self._meet(grid.withColumn("cell", along_row), grid.withColumn("cell", down_column))

@@ -89,12 +89,13 @@ def _count_filled(
 
     All items are counted side by side in one hash aggregate, so the rows are never exploded.
     """
-    tests = (any_of(f"{slot.first_value_sql()} IS NOT NULL" for slot in item) for item in items)
+    tests = (any_of(slot.has_value_sql() for slot in item) for item in items)
     counts = array_of(f"count_if({test})" for test in tests)
+    counts = F.expr(f"CAST({counts} AS ARRAY<BIGINT>) AS _counts")
     groups = [quote(name) for name in group_by]
     return (
         df.groupBy(*groups)
-        .agg(F.count("*").alias("group_rows"), F.expr(f"CAST({counts} AS ARRAY<BIGINT>) AS _counts"))
+        .agg(F.count("*").alias("group_rows"), counts)
         .selectExpr("*", f"posexplode({described}) AS (_item_no, _item)")
         .selectExpr(*groups, "_item.*", "_counts[_item_no] AS filled_rows", "group_rows")
     )

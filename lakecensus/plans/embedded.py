@@ -16,7 +16,7 @@ def json_payload_inventory(
     """The fields in the kiosks' payloads. Payloads that are no JSON object go to a quarantine."""
     checkins = read_table(spark, lake_dir, "checkin_records")
     fields, rejected = inventory_json(checkins, "checkin_id", "kiosk_payload")
-    _quarantine(rejected, output_dir or output_folder(spark, "payload-quarantine"))
+    _quarantine(rejected, output_dir or output_folder(spark, "payloads"))
     return fields
 
 
@@ -25,7 +25,7 @@ def schema_text_flatten(
 ) -> DataFrame:
     """The flagged fields of every registered schema. Unusable schemas go to a quarantine."""
     usable, rejected = parse_schemas(read_table(spark, lake_dir, "schema_versions"))
-    _quarantine(rejected, output_dir or output_folder(spark, "schema-quarantine"))
+    _quarantine(rejected, output_dir or output_folder(spark, "schemas"))
     return schema_fields(usable)
 
 
@@ -34,5 +34,5 @@ def schema_version_changes(spark: SparkSession, lake_dir: str) -> DataFrame:
     return version_changes(parse_schemas(read_table(spark, lake_dir, "schema_versions")).usable)
 
 
-def _quarantine(rejected: DataFrame, path: str) -> None:
-    rejected.write.mode("overwrite").parquet(path)
+def _quarantine(rejected: DataFrame, folder: str) -> None:
+    rejected.hint("rebalance").write.parquet(f"{folder}/quarantine")

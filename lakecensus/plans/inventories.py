@@ -11,8 +11,8 @@ from lakecensus.operators.field_records import first_value_records
 from lakecensus.operators.inventory import Labels, Mode, inventory
 from lakecensus.operators.partitioning import union_all
 from lakecensus.operators.sampling import first_rows
-from lakecensus.plans.tables import FEED, read_messages, read_table, table_path
-from lakecensus.sources.datasets import write_dataset
+from lakecensus.plans.manifests import export_as_avro, whole_tables
+from lakecensus.plans.tables import DATASETS, FEED, read_messages, read_table, table_path
 from lakecensus.sources.workspace import output_folder, scratch_folder
 
 ROW_BUDGET = 100
@@ -37,11 +37,10 @@ def avro_dataset_inventory(spark: SparkSession, lake_dir: str) -> DataFrame:
     return union_all(inventory_dataset(spark, exported(table)) for table in tables)
 
 
-def export_as_avro(spark: SparkSession, lake_dir: str, table: str) -> str:
-    """Copy a whole table into an Avro folder that lasts for this run, and return its path."""
-    path = f"{scratch_folder(spark, 'export')}/{table}.avro"
-    write_dataset(read_table(spark, lake_dir, table), "avro", path)
-    return path
+def lake_inventory(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """The first-value inventories of all four datasets in one frame, with no row budget."""
+    datasets = whole_tables(lake_dir, DATASETS)
+    return union_all(inventory_dataset(spark, dataset) for dataset in datasets)
 
 
 def frame_inventory(spark: SparkSession, lake_dir: str) -> DataFrame:

@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lakecensus.operators.catalog import path_sets
 from lakecensus.operators.concepts import cluster_attributes
+from lakecensus.operators.reviews import inherit_verdicts
 from lakecensus.operators.set_index import SetIndex
 from lakecensus.operators.similarity import families, similar_pairs
-from lakecensus.plans.tables import read_catalog
+from lakecensus.plans.tables import read_catalog, read_reviews
 
 COPY_SIMILARITY = 0.6
 FAMILY_SIMILARITY = 0.8
@@ -26,6 +27,12 @@ def dataset_families(spark: SparkSession, lake_dir: str) -> DataFrame:
     return families(index).withColumnsRenamed({"set_id": "dataset_id", "size": "paths"})
 
 
+def family_verdicts(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """Suggested flags for unreviewed fields, from the verdicts on their dataset's near copies."""
+    catalog, reviews = read_catalog(spark, lake_dir), read_reviews(spark, lake_dir)
+    return inherit_verdicts(catalog, reviews, dataset_families(spark, lake_dir))
+
+
 def attribute_concept_clusters(spark: SparkSession, lake_dir: str) -> DataFrame:
     """Attribute names that seem to mean the same thing, such as surname and last name."""
     return cluster_attributes(read_catalog(spark, lake_dir))

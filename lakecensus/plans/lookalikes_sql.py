@@ -1,6 +1,6 @@
 """The plans in ``lookalikes`` that SQL can state, for DuckDB. They compare by brute force."""
 
-from lakecensus.plans.shared_sql import CURRENT_FIELDS, SOURCE_ELEMENT
+from lakecensus.plans.shared_sql import CURRENT_FIELDS, IS_CONTAINER, SOURCE_ELEMENT, VERDICTS
 
 _OVERLAPS = f"""{CURRENT_FIELDS},
 members AS (
@@ -33,3 +33,22 @@ SELECT dataset_id, paths, min(other) AS family_id, count(*) AS family_size
 FROM reached
 GROUP BY dataset_id, paths
 """
+
+FAMILY_VERDICTS = f"""
+WITH families AS ({DATASET_FAMILIES}), {CURRENT_FIELDS}, {VERDICTS},
+judged AS (
+    SELECT family_id, lower({SOURCE_ELEMENT}) AS token, verdict
+    FROM verdicts JOIN families USING (dataset_id)
+),
+unreviewed AS (
+    SELECT DISTINCT dataset_id, field_path, lower({SOURCE_ELEMENT}) AS token
+    FROM current_fields ANTI JOIN verdicts USING (dataset_id, field_path)
+    WHERE NOT {IS_CONTAINER}
+)
+SELECT dataset_id, field_path, family_id,
+       count(*) FILTER (verdict) AS personal_verdicts,
+       count(*) FILTER (NOT verdict) AS harmless_verdicts,
+       if(personal_verdicts >= harmless_verdicts, 'Y', 'N') AS suggested_flag
+FROM unreviewed JOIN families USING (dataset_id) JOIN judged USING (family_id, token)
+GROUP BY dataset_id, field_path, family_id
+"""

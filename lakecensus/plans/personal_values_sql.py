@@ -1,15 +1,20 @@
 """The plans in ``personal_values``, for DuckDB."""
 
-from lakecensus.plans.shared_sql import BOOKING_VALUES, MEMBER_VALUES, is_personal, path_flag
+from lakecensus.plans.shared_sql import (
+    BOOKING_VALUES,
+    EMAIL,
+    MEMBER_VALUES,
+    PHONE,
+    is_personal,
+    path_flag,
+)
 
 VALUE_PATTERN_CHECK = f"""
 WITH {BOOKING_VALUES}
 SELECT field_path,
        count(*) AS value_count,
-       count(*) FILTER (
-           regexp_matches(value_text, '[A-Za-z0-9._+-]+@[A-Za-z0-9.-]+[.][A-Za-z]{{2,}}')
-       ) AS email_values,
-       count(*) FILTER (regexp_matches(value_text, '[+][0-9][0-9 -]{{6,}}[0-9]')) AS phone_values,
+       count(*) FILTER (regexp_matches(value_text, {EMAIL})) AS email_values,
+       count(*) FILTER (regexp_matches(value_text, {PHONE})) AS phone_values,
        {path_flag()} AS personal_data
 FROM booking_strings
 GROUP BY field_path

@@ -2,25 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
-from functools import cache
-
 from pyspark.sql import DataFrame, SparkSession
 
 from lakecensus.functions.keywords import Keywords
 from lakecensus.jobs.lake_report import LakeReport, run_manifest
-from lakecensus.jobs.manifest import ALL_ROWS, Dataset, Manifest, load_manifest, save_manifest
+from lakecensus.jobs.manifest import Manifest, load_manifest, save_manifest
 from lakecensus.operators.catalog import catalog_report, masked_fields
-from lakecensus.operators.inventory import REPORT_COLUMNS, Labels, Mode
-from lakecensus.operators.partitioning import collect_settings
-from lakecensus.plans.inventories import export_as_avro
-from lakecensus.plans.tables import DATASETS, read_catalog, read_register, read_table, table_path
+from lakecensus.operators.inventory import REPORT_COLUMNS
+from lakecensus.plans.manifests import full_report_manifest, scheduled_datasets, whole_tables
+from lakecensus.plans.tables import read_catalog, read_register
 from lakecensus.sources.csv_report import read_csv, write_csv, write_csv_folders
-from lakecensus.sources.datasets import FILE_TYPES
-from lakecensus.sources.workspace import output_folder, scratch_folder
-
-# The datasets that a ``modelled_path`` in the table ``scan_manifest`` can name.
-SCHEDULED_DATASETS = ("booking_messages", "loyalty_members", "flight_holds")
+from lakecensus.sources.workspace import materialize, output_folder, scratch_folder
 
 # The flat tables that other teams share in the lake, and keywords that suit their column names.
 SHARED_TABLES = (
@@ -50,7 +42,9 @@ def lake_report_job(spark: SparkSession, lake_dir: str, output_dir: str | None =
     return _submit(spark, Manifest(datasets, output_dir or output_folder(spark, "report"))).report
 
 
-def lake_report_full(spark: SparkSession, lake_dir: str, output_dir: str | None = None) -> DataFrame:
+def lake_report_full(
+    spark: SparkSession, lake_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """The report on every row, type, array element and map key of the four datasets."""
     manifest = full_report_manifest(lake_dir, output_dir or output_folder(spark, "full-report"))
     return _submit(spark, manifest).report
@@ -87,53 +81,11 @@ def masked_report_by_system(
 ) -> DataFrame:
     """One CSV folder per source system with its current fields, personal samples hidden."""
     fields = masked_fields(read_catalog(spark, lake_dir), read_register(spark, lake_dir))
+    fields = materialize(fields, "masked-fields")
     write_csv_folders(fields, output_dir or output_folder(spark, "masked-report"), "source_system")
     return fields
 
 
-def scheduled_datasets(spark: SparkSession, lake_dir: str) -> dict[int, Dataset]:
-    """The entries of ``scan_manifest`` that have a known format, by ``entry_id``.
-
-    The lake keeps its tables as Parquet, so an Avro entry is served from an export.
-    """
-
-    @cache
-    def locate(file_type: str, name: str | None) -> str | None:
-        if name not in SCHEDULED_DATASETS:
-            return name and f"{lake_dir}/_unscheduled"
-        if file_type == "avro":
-            return export_as_avro(spark, lake_dir, name)
-        return table_path(lake_dir, name)
-
-    rows = collect_settings(read_table(spark, lake_dir, "scan_manifest"))
-    return {
-        row.entry_id: Dataset(
-            row.file_type,
-            Labels(row.satellite_table, row.message_type, row.modelled_path, row.source_system),
-            row.records_to_scan,
-            locate(row.file_type, row.modelled_path),
-        )
-        for row in sorted(rows, key=lambda row: row.entry_id)
-        if row.file_type in FILE_TYPES
-    }
-
-
-def whole_tables(lake_dir: str, names: Iterable[str]) -> tuple[Dataset, ...]:
-    """Manifest entries for tables of the lake, with no row budget."""
-    return tuple(
-        Dataset("parquet", Labels(name, "raw", name, "lake"), ALL_ROWS, table_path(lake_dir, name))
-        for name in names
-    )
-
-
-def full_report_manifest(
-    lake_dir: str, output_dir: str, progress_dir: str | None = None
-) -> Manifest:
-    """The manifest of the full report; with a ``progress_dir`` its runs can be resumed."""
-    datasets = whole_tables(lake_dir, DATASETS)
-    return Manifest(datasets, output_dir, mode=Mode.FULL, progress_path=progress_dir)
-
-
 def _submit(spark: SparkSession, manifest: Manifest) -> LakeReport:
     """Run a manifest from its YAML file, just as the command line does."""
     path = f"{scratch_folder(spark, 'manifest')}/manifest.yaml"

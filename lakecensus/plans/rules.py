@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lakecensus.functions.keywords import DEFAULT_KEYWORDS, Keywords
 from lakecensus.operators import rules
-from lakecensus.operators.catalog import unassessed_fields
+from lakecensus.operators.catalog import unassessed_fields, unflagged_contact_samples
 from lakecensus.plans.tables import read_catalog, read_register, read_table
 
 
@@ -53,3 +53,8 @@ def near_miss_attributes(spark: SparkSession, lake_dir: str) -> DataFrame:
 def unassessed_personal_fields(spark: SparkSession, lake_dir: str) -> DataFrame:
     """Fields that escape the rule only by their type, such as a birth date stored as a date."""
     return unassessed_fields(read_catalog(spark, lake_dir), read_register(spark, lake_dir))
+
+
+def unflagged_sample_leaks(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """Unflagged paths whose stored samples hold contact details, which masking would not hide."""
+    return unflagged_contact_samples(read_catalog(spark, lake_dir))

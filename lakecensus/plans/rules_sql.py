@@ -3,10 +3,12 @@
 from lakecensus.plans.shared_sql import (
     ATTRIBUTE,
     CURRENT_FIELDS,
+    EMAIL,
     FIELD_FLAG,
     IS_ASSESSED,
     IS_CONTAINER,
     PARENTS,
+    PHONE,
     PREFIXES,
     SOURCE_ELEMENT,
     SUFFIXES,
@@ -166,3 +168,14 @@ SELECT dataset_id, field_path, data_type, source_system, modelled_path
 FROM current_fields LEFT JOIN lake_datasets USING (dataset_id)
 WHERE {is_personal()} AND NOT {IS_ASSESSED} AND NOT {IS_CONTAINER}
 """
+
+UNFLAGGED_SAMPLE_LEAKS = f"""
+WITH {CURRENT_FIELDS}
+SELECT field_path, count(*) AS fields,
+       count(*) FILTER (regexp_matches(sample_data, {EMAIL})) AS email_samples,
+       count(*) FILTER (regexp_matches(sample_data, {PHONE})) AS phone_samples
+FROM current_fields
+WHERE NOT {is_personal()}
+GROUP BY field_path
+HAVING email_samples > 0 OR phone_samples > 0
+"""

@@ -11,6 +11,10 @@ PREFIXES = "first|last|middle|full|pass|doc|con|pax|date|email|dob"
 SUFFIXES = "nam|num|birth|email|dob"
 PARENTS = "passport|passenger|contact|phone"
 
+# An email address and an international phone number.
+EMAIL = "'[A-Za-z0-9._+-]+@[A-Za-z0-9.-]+[.][A-Za-z]{2,}'"
+PHONE = "'[+][0-9][0-9 -]{6,}[0-9]'"
+
 ASSESSED_LABELS = "('StringType', 'IntegerType', 'LongType')"
 IS_ASSESSED = f"data_type IN {ASSESSED_LABELS}"
 IS_CONTAINER = "regexp_matches(data_type, '^(Struct|Array|Map)Type')"

@@ -16,7 +16,9 @@ from lakecensus.streaming.records import DailyPersonalCounts, LiveInventory
 _SCAN_COLUMNS = ("dataset_id", "scanned_at", "field_path", "data_type")
 
 
-def stream_inventory(spark: SparkSession, lake_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_inventory(
+    spark: SparkSession, lake_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Each source system's paths with their first samples, kept up to date as messages arrive."""
     folder = output_dir or output_folder(spark, "live-inventory")
     job = LiveInventory(spark, folder, "msg_id", "source_system")

@@ -42,6 +42,16 @@ def read_dataset(
         raise
 
 
+def leading_files(dataset: DataFrame, rows: int) -> DataFrame:
+    """An opened dataset narrowed to the files that its first ``rows`` rows come from.
+
+    A limit inside a larger plan still starts a task for every file. Taking only the rows' file
+    names stops at the first files that have enough rows.
+    """
+    file = dataset.metadataColumn("_metadata")["file_path"]
+    return dataset.where(file.isin({row[0] for row in dataset.select(file).take(rows)}))
+
+
 def write_dataset(df: DataFrame, file_type: str, path: str) -> None:
     """Store a frame as a new dataset folder."""
     df.write.format(_data_source(file_type)).save(path)

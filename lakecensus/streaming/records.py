@@ -5,11 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakecensus.functions.cells import Place, cells_sql
 from lakecensus.functions.keywords import DEFAULT_KEYWORDS, Keywords
 from lakecensus.functions.sql_text import quote
-from lakecensus.functions.types import ASSESSED_TYPES
-from lakecensus.operators.flatten import leaf_values
+from lakecensus.operators.flatten import leaf_values, personal_value_count
 from lakecensus.operators.partitioning import use_all_cores
 from lakecensus.sources.batch_log import BatchLog
 from lakecensus.sources.stored_table import StoredTable
@@ -80,13 +78,12 @@ class DailyPersonalCounts(StreamJob):
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         # Counting within the row first means that only a few numbers per message are shuffled.
-        hits = cells_sql(stream.schema, self._is_personal_value) or "array(false)"
-        return stream.selectExpr(
-            f"{self._id} AS id",
-            f"to_date({self._time}) AS event_day",
+        return stream.select(
+            F.col(self._id).alias("id"),
+            F.to_date(self._time).alias("event_day"),
             self._group,
-            f"size(array_remove({hits}, false)) AS personal",
-            f"if({self._time} IS NULL, struct(*), NULL) AS undated",
+            personal_value_count(stream.schema, self._keywords).alias("personal"),
+            F.when(F.isnull(self._time), F.struct("*")).alias("undated"),
         ).dropDuplicates(["id"])
 
     def store(self, batch: DataFrame, batch_no: int) -> None:
@@ -109,11 +106,6 @@ class DailyPersonalCounts(StreamJob):
     def read(self) -> DataFrame:
         return self._table.read()
 
-    def _is_personal_value(self, place: Place) -> str | None:
-        if not isinstance(place.slot.dtype, ASSESSED_TYPES):
-            return None
-        return f"({place.value} IS NOT NULL AND {self._keywords.personal_sql(place.path)})"
-
     def _add_up(self, counts: DataFrame) -> DataFrame:
         sums = (F.sum(name).alias(name) for name in self._COUNTS)
         return counts.groupBy("event_day", self._group).agg(*sums)

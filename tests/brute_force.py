@@ -46,6 +46,14 @@ def as_text(value, dtype):
     return format(value, "f") if isinstance(value, Decimal) else str(value)
 
 
+def whole_text(value, dtype):
+    """``as_text``, but a struct of scalars is spelled out."""
+    if value is None or not isinstance(dtype, T.StructType):
+        return as_text(value, dtype)
+    texts = (as_text(value[field.name], field.dataType) for field in dtype)
+    return "{" + ", ".join("null" if text is None else text for text in texts) + "}"
+
+
 def _float_text(value):
     if not math.isfinite(value):
         return {"nan": "NaN", "inf": "Infinity", "-inf": "-Infinity"}[str(value)]
@@ -121,7 +129,7 @@ def first_value_records(rows, schema):
                 content = merged(value)
         if isinstance(element, T.MapType):
             for key, item in (content or {}).items():
-                text = as_text(item, element.valueType)
+                text = whole_text(item, element.valueType)
                 records.append((f"{path}.{key}", names[-1], text, "StringType"))
         if isinstance(element, T.StructType):
             is_null = element is dtype and value is None

@@ -9,7 +9,7 @@ from tests.support import assert_same_rows, csv_rows, session_settings
 
 def test_any_text_survives_the_round_trip(spark, tmp_path):
     rng = random.Random(3)
-    pieces = ['"', "\\", ";", ",", "\n", "\r", "\r\n", " ", "\t", "#", "a", "é", "😀", "﻿", "\0"]
+    pieces = [*'"\\;,\n\r \t#aé😀\ufeff\0', "\r\n"]
     texts = ["".join(rng.choices(pieces, k=rng.randrange(6))) for _ in range(6000)]
     rows = [*zip(texts[::2], texts[1::2]), ("x" * 100_000, "null"), ("a", "b"), ("\\N", '""')]
     frame = spark.createDataFrame([*rows, (None, None)], "a string, b string")

@@ -42,7 +42,8 @@ def test_frequent_values(spark, lake, medium_lake):
         schema, messages = load_table(folder, "booking_messages")
         counts = Counter(v for row in messages for v in slow.values(row, schema, T.StringType))
         totals = Counter(path for path, _ in counts.elements())
-        found = {row[:2]: row[2] for row in profiles.approx_frequent_values(spark, folder).collect()}
+        result = profiles.approx_frequent_values(spark, folder).collect()
+        found = {(path, text): count for path, text, count in result}
 
         personal = {path for path in totals if slow.is_personal(path)}
         share = {key: n / totals[key[0]] for key, n in counts.items() if key[0] not in personal}

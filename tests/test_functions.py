@@ -65,7 +65,8 @@ def test_default_rule(spark):
 
 def test_only_strings_ints_and_bigints_are_assessed(spark):
     labels = ["StringType", "IntegerType", "LongType", "DateType", "ArrayType(StringType,true)"]
-    fields = spark.createDataFrame([(".dob", label) for label in labels], ["field_path", "data_type"])
+    rows = [(".dob", label) for label in labels]
+    fields = constant_frame(spark, rows, field_path="string", data_type="string")
     flags = [row[0] for row in fields.select(DEFAULT_KEYWORDS.field_flag()).collect()]
     assert flags == ["Y", "Y", "Y", "-", "-"]
 
@@ -84,10 +85,12 @@ def test_keywords_match_literally(spark, keywords):
     texts = {"".join(rng.choices("aAbc..%(*_", k=rng.randrange(9))) for _ in range(2000)}
     expected = {text: slow.is_personal(text, keywords) for text in texts}
     assert apply(spark, keywords.is_personal(), texts) == expected
+    assert {text: keywords.matches(text) for text in texts} == expected
 
 
 def test_rule_at_word_starts(spark):
-    at_starts = [".firstName", ".FIRST_NAME", ".eMail", ".x2dob", ".conference.numbers", "phone.num"]
+    at_starts = [".firstName", ".FIRST_NAME", ".eMail", ".x2dob", "phone.num"]
+    at_starts += [".conference.numbers"]
     inside = [".secondName", ".adobeBuild", ".firstname", ".FIRSTNAME", ".telephone.num"]
     expected = dict.fromkeys(at_starts, True) | dict.fromkeys(inside, False)
     assert apply(spark, DEFAULT_KEYWORDS.is_personal_at_word_starts(), expected) == expected

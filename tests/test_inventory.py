@@ -25,7 +25,7 @@ def container(name, parent=""):
 
 def listed(spark, schema, rows, **options):
     result = inventory(spark.createDataFrame(rows, schema), **options)
-    return [(r["name"], r["parent"], r["SAMPLE_DATA"], r["PERSONAL_DATA"]) for r in result.collect()]
+    return [(r.name, r.parent, r.SAMPLE_DATA, r.PERSONAL_DATA) for r in result.collect()]
 
 
 FIRST_VALUE_CASES = {
@@ -251,7 +251,8 @@ def test_a_wide_table_is_sampled_like_a_narrow_one(spark):
     width = sampling.MAX_AGGREGATED_LEAVES + 20
     cells = (f"if(id % 100 = {j}, id, NULL) AS `c.{j}`" for j in range(width))
     summary = leaf_summary(spark.range(250).selectExpr("id", *cells), "id").collect()
-    assert [row.sample_data for row in summary] == ["0", *map(str, range(100)), *[""] * (width - 100)]
+    samples = ["0", *map(str, range(100)), *[""] * (width - 100)]
+    assert [row.sample_data for row in summary] == samples
     assert [row.filled_rows for row in summary[:101]] == [250, *[3] * 50, *[2] * 50]
 
 

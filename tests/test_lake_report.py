@@ -81,7 +81,15 @@ def test_failing_entries_are_logged_and_skipped(spark, datasets, tmp_path, caplo
     assert_same_rows(counts, [("reported", 3)] + [("skipped", 0)] * 6)
     assert len(csv_rows(tmp_path / "report")[1]) == 3
     assert caplog.text.count("skipped as") == 6
-    assert ".height is left out for its type DoubleType" in caplog.text
+    assert "left out .height of type DoubleType" in caplog.text
+
+
+def test_masked_samples_reach_neither_the_report_nor_the_progress(spark, datasets, tmp_path):
+    report, progress = str(tmp_path / "report"), str(tmp_path / "progress")
+    run_manifest(spark, Manifest(datasets, report, progress_path=progress, mask_samples=True))
+    assert [row[6] for row in csv_rows(report)[1]] == ["1", "", "***"] * 2
+    saved = spark.read.parquet(f"{progress}/inventories/*")
+    assert {row.SAMPLE_DATA for row in saved.collect()} == {"1", "", "***"}
 
 
 def test_no_usable_entry_gives_an_empty_report(spark, tmp_path):

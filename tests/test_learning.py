@@ -30,7 +30,8 @@ def test_held_out_accuracy(spark, medium_lake, tmp_path):
     assert all(row.predicted == (row.score >= 0.5) for row in rows)
     assert len({(row.field_path, row.score) for row in rows}) == len({r.field_path for r in rows})
 
-    unseen = constant_frame(spark, [[""], ["."], [".氏名"], [".never.seenBefore"]], field_path="string")
+    odd_paths = [[""], ["."], [".氏名"], [".never.seenBefore"]]
+    unseen = constant_frame(spark, odd_paths, field_path="string")
     scores = PathModel.load(str(tmp_path / "model")).score(unseen).collect()
     assert all(0 <= row.score <= 1 for row in scores)
 
@@ -60,7 +61,7 @@ def test_review_queue(spark, medium_lake, tmp_path):
     assert area_under_roc([(r["is_personal"], scores.get(r["field_path"])) for r in reviews]) >= 0.9
     queue = [row for row in rows if row.score >= 0.5 and not row.reviewed and not row.rule_hit]
     assert queue and queue == [row for row in rows if row.queued]
-    written = spark.read.parquet(str(tmp_path)).select("field_path", "score")
+    written = spark.read.parquet(str(tmp_path / "queue")).select("field_path", "score")
     assert_same_rows(written, [(row.field_path, row.score) for row in queue])
 
 
@@ -84,7 +85,9 @@ def test_concepts_on_made_up_fields(spark):
         ".guest.": ["x"],
     }
     rows = [(n, path, text) for path, texts in samples.items() for n, text in enumerate(texts)]
-    catalog = constant_frame(spark, rows, dataset_id="long", field_path="string", sample_data="string")
+    catalog = constant_frame(
+        spark, rows, dataset_id="long", field_path="string", sample_data="string"
+    )
     concepts = cluster_attributes(catalog.selectExpr("*", "'StringType' AS data_type"))
     assert_same_rows(
         concepts.select("term", "context", "concept"),

@@ -43,7 +43,8 @@ def test_defaults():
 
 
 def test_a_saved_manifest_reads_back(spark, tmp_path):
-    dataset = Dataset("avro", Labels('a, "b"', "null", "1.10", " é "), 0, "/x", merge_schemas=False)
+    labels = Labels('a, "b"', "null", "1.10", " é ")
+    dataset = Dataset("avro", labels, 0, "/x", merge_schemas=False)
     manifest = Manifest((dataset,), "/out", "\t", Keywords(), Mode.FULL, progress_path="/progress")
     save_manifest(spark, manifest, path := str(tmp_path / "manifest.yaml"))
     assert load_manifest(spark, path) == manifest

@@ -8,6 +8,8 @@ from lakecensus.operators import partitioning
 from lakecensus.operators.partitioning import join_lookup, lowest_per_group, number_rows
 from tests.support import assert_same_rows, physical_plan, session_settings, without_broadcasts
 
+FIXED_TASKS = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
+
 
 @pytest.fixture
 def skewed(spark):
@@ -30,8 +32,7 @@ def test_a_salted_join_equals_a_plain_one(spark, skewed, lookup, how):
 
 
 def test_a_salted_join_splits_the_hot_key(spark, skewed, lookup):
-    fixed_tasks = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
-    with without_broadcasts(spark), session_settings(spark, fixed_tasks):
+    with without_broadcasts(spark), session_settings(spark, FIXED_TASKS):
         joined = join_lookup(skewed, lookup, ["key"]).withColumn("task", F.spark_partition_id())
         assert len({row.task for row in joined.collect() if row.key == 0}) >= 3
 
@@ -42,17 +43,19 @@ def test_a_small_lookup_is_broadcast(skewed, lookup):
 
 
 @pytest.mark.parametrize("limit", [1, 30, 1500])
-def test_lowest_per_group(skewed, limit, monkeypatch):
+def test_lowest_per_group(spark, skewed, limit, monkeypatch):
     monkeypatch.setattr(partitioning, "ROWS_PER_TASK", 100)
     ranked = skewed.withColumn("n", F.row_number().over(Window.partitionBy("key").orderBy("id")))
-    lowest = lowest_per_group(skewed, ["key"], ["id"], limit, "n")
+    with without_broadcasts(spark):
+        lowest = lowest_per_group(skewed, ["key"], ["id"], limit, "n")
+    assert "_lane" in physical_plan(lowest)
     assert_same_rows(lowest, ranked.where(F.col("n") <= limit))
 
 
 @pytest.mark.parametrize("keys", [["key"], []])
 def test_number_rows_carries_counts_across_ranges(spark, skewed, keys):
     expected = skewed.withColumn("n", F.row_number().over(Window.partitionBy(*keys).orderBy("id")))
-    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+    with without_broadcasts(spark), session_settings(spark, FIXED_TASKS):
         assert_same_rows(number_rows(skewed, keys, ["id"], "n"), expected)
 
 

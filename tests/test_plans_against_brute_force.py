@@ -9,6 +9,7 @@ from pyspark.sql import types as T
 
 from lakecensus.functions.types import type_label
 from lakecensus.plans import budgets, embedded, inventories, reports, reviews, streams, structure
+from lakecensus.plans.manifests import SCHEDULED_DATASETS
 from lakecensus.plans.tables import CUSTOMER_DATASETS, DATASETS, FEED
 from tests import brute_force as slow
 from tests.support import assert_same_rows, csv_rows, load_table
@@ -37,6 +38,14 @@ def test_avro_dataset_inventory(spark, lake):
     assert_same_rows(inventories.avro_dataset_inventory(spark, lake), expected)
 
 
+def test_lake_inventory(spark, lake):
+    expected = []
+    for table in DATASETS:
+        records = first_records(lake, table, None)
+        expected += slow.inventory_rows(records, table, "raw", table, "lake")
+    assert_same_rows(inventories.lake_inventory(spark, lake), expected)
+
+
 def test_frame_inventory(spark, lake):
     message_schema, messages = load_table(lake, "booking_messages")
     member_schema, members = load_table(lake, "loyalty_members")
@@ -70,7 +79,7 @@ def test_lake_report_job(spark, lake, tmp_path):
     expected = []
     for entry in load_table(lake, "scan_manifest")[1]:
         table, budget = entry["modelled_path"], entry["records_to_scan"]
-        known = entry["file_type"] in ("avro", "parquet") and table in reports.SCHEDULED_DATASETS
+        known = entry["file_type"] in ("avro", "parquet") and table in SCHEDULED_DATASETS
         if known and budget is not None and budget >= 0:
             labels = entry["satellite_table"], entry["message_type"], table, entry["source_system"]
             expected += slow.report_rows(first_records(lake, table, budget), *labels)
@@ -118,10 +127,11 @@ def declared(dtype, path="", parent=""):
 
 
 def test_schema_flatten(spark, small_lake):
+    schemas = {table: load_table(small_lake, table)[0] for table in DATASETS}
     expected = [
         (table, number, path, parent, type_label(dtype))
-        for table in DATASETS
-        for number, (path, parent, dtype) in enumerate(declared(load_table(small_lake, table)[0]), 1)
+        for table, schema in schemas.items()
+        for number, (path, parent, dtype) in enumerate(declared(schema), start=1)
     ]
     assert_same_rows(structure.schema_flatten(spark, small_lake), expected)
     assert (".travel_docs.*.expiry", ".travel_docs", "DateType") in [row[2:] for row in expected]
@@ -131,11 +141,10 @@ def test_unsupported_fields(spark, lake):
     expected = []
     for table in DATASETS:
         schema, rows = load_table(lake, table)
-        filled = Counter(
-            item
-            for row in rows
-            for item in {(p, type_label(t)) for p, t, v, *_ in slow.nodes(row, schema) if v is not None}
-        )
+        filled = Counter()
+        for row in rows:
+            found = slow.nodes(row, schema)
+            filled.update({(p, type_label(t)) for p, t, value, *_ in found if value is not None})
         for path, _, dtype in declared(schema):
             place, known = "field", slow.SAMPLED + slow.NESTED
             if isinstance(dtype, T.ArrayType):
@@ -195,7 +204,8 @@ def test_sample_blind_spots(spark, lake):
         records = first_records(lake, table, 100)
         listed = {name for name, _, _, label in records if slow.flag(name, label) != "-"}
         sampled = {name for name, _, sample, _ in records if sample}
-        holders = {(p, r[schema[0].name]) for r in rows for p, text in slow.values(r, schema) if text}
+        key = schema[0].name
+        holders = {(p, row[key]) for row in rows for p, text in slow.values(row, schema) if text}
         for path, count in Counter(path for path, _ in holders).items():
             if path not in sampled:
                 kind = "unsampled" if path in listed else "unlisted"
@@ -208,14 +218,15 @@ def test_keyword_greedy_cover(spark, lake):
     for row in sorted(load_table(lake, "field_reviews")[1], key=lambda row: row["reviewed_at"]):
         if row["is_personal"] is not None and not slow.is_personal(row["field_path"]):
             verdicts[row["dataset_id"], row["field_path"]] = row["is_personal"]
-    pool = [
-        ({word.lower() for word in re.findall("[A-Z]*[a-z]+|[A-Z]+", path) if len(word) > 2}, verdict)
-        for (_, path), verdict in verdicts.items()
-    ]
+    pool = []
+    for (_, path), verdict in verdicts.items():
+        words = re.findall("[A-Z]*[a-z]+|[A-Z]+", path)
+        pool.append(({word.lower() for word in words if len(word) > 2}, verdict))
     expected = []
     for number in range(1, 21):
         counts = Counter((word, verdict) for words, verdict in pool for word in words)
-        loss, word = min(((counts[w, False] - counts[w, True], w) for w, _ in counts), default=(0, ""))
+        losses = [(counts[word, False] - counts[word, True], word) for word, _ in counts]
+        loss, word = min(losses, default=(0, ""))
         if loss >= 0:
             break
         expected.append((number, word, counts[word, True], counts[word, False]))
@@ -267,7 +278,7 @@ def test_json_payload_inventory(spark, lake, tmp_path):
         for (path, kind), ids in holders.items()
     ]
     assert_same_rows(embedded.json_payload_inventory(spark, lake, str(tmp_path)), expected)
-    assert_same_rows(spark.read.parquet(str(tmp_path)), rejected)
+    assert_same_rows(spark.read.parquet(str(tmp_path / "quarantine")), rejected)
 
 
 def avro_fields(definition, path="", depth=1):
@@ -290,7 +301,8 @@ def avro_fields(definition, path="", depth=1):
 
 
 def usable_schemas(lake):
-    parsed = ((row, parse_object(row["schema_json"])) for row in load_table(lake, "schema_versions")[1])
+    versions = load_table(lake, "schema_versions")[1]
+    parsed = ((row, parse_object(row["schema_json"])) for row in versions)
     return [
         {**row, "fields": avro_fields(schema)[1]}
         for row, schema in parsed
@@ -306,7 +318,7 @@ def test_schema_text_flatten(spark, lake, tmp_path):
         for path, (kind, depth) in row["fields"].items()
     ]
     assert_same_rows(embedded.schema_text_flatten(spark, lake, str(tmp_path)), expected)
-    quarantined = pq.read_table(tmp_path)["schema_id"].to_pylist()
+    quarantined = pq.read_table(tmp_path / "quarantine")["schema_id"].to_pylist()
     everything = [row["schema_id"] for row in load_table(lake, "schema_versions")[1]]
     assert sorted(quarantined + [row["schema_id"] for row in usable]) == everything
 

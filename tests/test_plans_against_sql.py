@@ -43,6 +43,7 @@ PLANS = {
     inventories.daily_partition_inventory: inventories_sql.DAILY_PARTITION_INVENTORY,
     lookalikes.approx_similar_datasets: lookalikes_sql.SIMILAR_DATASETS,
     lookalikes.dataset_families: lookalikes_sql.DATASET_FAMILIES,
+    lookalikes.family_verdicts: lookalikes_sql.FAMILY_VERDICTS,
     personal_values.personal_value_spread: personal_values_sql.PERSONAL_VALUE_SPREAD,
     personal_values.subject_data_locator: personal_values_sql.SUBJECT_DATA_LOCATOR,
     personal_values.value_pattern_check: personal_values_sql.VALUE_PATTERN_CHECK,
@@ -60,6 +61,7 @@ PLANS = {
     rules.pii_classify: rules_sql.PII_CLASSIFY,
     rules.pii_rule_evidence: rules_sql.PII_RULE_EVIDENCE,
     rules.unassessed_personal_fields: rules_sql.UNASSESSED_PERSONAL_FIELDS,
+    rules.unflagged_sample_leaks: rules_sql.UNFLAGGED_SAMPLE_LEAKS,
     streams.stream_catalog_current: streams_sql.DATASET_STATUS,
     streams.stream_daily_personal_counts: streams_sql.DAILY_PERSONAL_COUNTS,
     streams.stream_inventory: streams_sql.FIRST_SAMPLES_BY_SYSTEM,

@@ -8,8 +8,10 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from lakecensus import inventory
 from lakecensus.jobs.catalog_store import CatalogStore
 from lakecensus.jobs.daily_inventory import DailyInventory
+from lakecensus.operators.catalog import catalog_records
 from lakecensus.sources.batch_log import BatchLog
 from lakecensus.sources.stored_table import StoredTable
 from lakecensus.sources.workspace import materialize, shared_folder
@@ -94,6 +96,19 @@ def test_the_catalog_store_does_not_depend_on_arrival_order(spark, tmp_path):
     )
 
 
+def test_inventories_feed_the_catalog(spark, tmp_path):
+    store = CatalogStore(spark, str(tmp_path))
+    store.load(catalog_records(inventory(spark.sql("SELECT 1 AS id, 1980 AS dob")), 7, day(1)))
+    store.load(catalog_records(inventory(spark.sql("SELECT 2 AS id")), 7, day(2)))
+    assert_same_rows(
+        store.read(),
+        [
+            (7, ".id", "IntegerType", day(1), day(2), "2", True),
+            (7, ".dob", "IntegerType", day(1), day(1), "1980", False),
+        ],
+    )
+
+
 def test_one_day_is_redone_without_touching_the_others(spark, tmp_path):
     def records(*rows):
         return spark.createDataFrame(rows, "id long, at timestamp_ntz, dob int")
