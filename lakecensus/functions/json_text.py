@@ -107,7 +107,7 @@ def _list_avro_fields(schema: dict) -> list[tuple[str, str, int]] | None:
 def _resolve(avro_type: Any) -> tuple[str | None, dict]:
     """A type's name and the object that defines it, seeing through unions with null.
 
-    A reference to a named type has no definition here, so a recursive schema ends.
+    A type that is only named has no definition here, so a recursive schema ends.
     """
     definition: dict = {}
     while isinstance(avro_type, (list, dict)):

@@ -5,12 +5,13 @@ from __future__ import annotations
 import datetime
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lakecensus.functions.keywords import DEFAULT_KEYWORDS, Keywords
 from lakecensus.functions.sql_text import quote
+from lakecensus.operators.partitioning import drop_copies
 from lakecensus.operators.profiles import count_values
 from lakecensus.sources import files
 
@@ -62,10 +63,10 @@ class DailyInventory:
         return T.StructType([*self.schema.fields, T.StructField(DAY, T.DateType())])
 
     def _inventory(self, records: DataFrame) -> DataFrame:
-        distinct = records.dropDuplicates([DAY, self.id_column])
+        distinct = drop_copies(records, [self.id_column, DAY])
         return count_values(distinct, self.id_column, [DAY], self.keywords)
 
 
-def _by_day(df: DataFrame):
+def _by_day(df: DataFrame) -> DataFrameWriter:
     """A writer that gives a quiet day one file and splits a busy day over several tasks."""
     return df.hint("rebalance", DAY).write.partitionBy(DAY)

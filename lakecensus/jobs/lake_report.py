@@ -23,8 +23,8 @@ from pyspark.sql import functions as F
 
 from lakecensus.jobs.dataset_scan import BadBudget, scan_dataset
 from lakecensus.jobs.manifest import Manifest
+from lakecensus.operators.frames import constant_frame
 from lakecensus.operators.inventory import INVENTORY_COLUMNS, REPORT_COLUMNS, Mode, mask_samples
-from lakecensus.operators.partitioning import constant_frame
 from lakecensus.sources import files
 from lakecensus.sources.csv_report import write_csv
 from lakecensus.sources.workspace import scratch_folder

@@ -17,7 +17,7 @@ from lakecensus.functions.sql_text import any_of, array_of, literal, quote, stru
 from lakecensus.functions.types import is_container
 from lakecensus.operators.field_records import first_value_records
 from lakecensus.operators.flatten import filled_paths
-from lakecensus.operators.partitioning import join_lookup, use_all_cores
+from lakecensus.operators.partitioning import drop_copies, join_lookup, use_all_cores
 from lakecensus.operators.sampling import first_rows, first_rows_per_group
 
 
@@ -124,13 +124,13 @@ def blind_spots(
     ``gap_kind`` is ``unsampled`` if that inventory at least lists the path, else ``unlisted``.
     """
     listed = (
-        first_value_records(first_rows(df, budget, id_column), id_column)
+        first_value_records(first_rows(df, budget, id_column, columnar=True), id_column)
         .where(~is_container())
         .groupBy(F.col("name").alias("field_path"))
         .agg(F.expr("count_if(sample_data != '') > 0 AS sampled"))
     )
     filled = (
-        filled_paths(df.dropDuplicates([id_column]), empty_fills=False)
+        filled_paths(drop_copies(df, [id_column]), empty_fills=False)
         .groupBy("field_path")
         .agg(F.count("*").alias("records"))
     )

@@ -18,8 +18,9 @@ from lakecensus.functions import paths
 from lakecensus.functions.contacts import has_email, has_phone
 from lakecensus.functions.keywords import DEFAULT_KEYWORDS, Keywords
 from lakecensus.functions.types import is_assessed, is_container
+from lakecensus.operators.frames import constant_frame
 from lakecensus.operators.inventory import MASK
-from lakecensus.operators.partitioning import constant_frame, join_lookup
+from lakecensus.operators.partitioning import join_lookup
 
 FIELD_KEY = ("dataset_id", "field_path", "data_type")
 SCAN_KEY = ("dataset_id", "scanned_at")

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from lakecensus.functions.keywords import DEFAULT_KEYWORDS, Keywords
 from lakecensus.functions.sql_text import quote
 from lakecensus.operators.flatten import STRINGS, filled_paths, leaf_values, strings_by_flag
+from lakecensus.operators.partitioning import drop_copies
 
 # The frequent-items sketch errs by at most this factor times the values over the items it tracks.
 _SKETCH_ERROR_FACTOR = 3.5
@@ -60,7 +61,7 @@ def draw_records(df: DataFrame, id_column: str, probability: float, seed: int =
     The draw is a hash of the id, so it does not depend on the file layout or on task retries.
     """
     draw = F.pmod(F.xxhash64(F.lit(seed), quote(id_column)), F.lit(_HASH_RANGE))
-    return df.where(draw < round(probability * _HASH_RANGE)).dropDuplicates([id_column])
+    return drop_copies(df.where(draw < round(probability * _HASH_RANGE)), [id_column])
 
 
 def count_values(

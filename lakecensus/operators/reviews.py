@@ -14,7 +14,8 @@ from lakecensus.functions.keywords import DEFAULT_KEYWORDS, Keywords
 from lakecensus.functions.sql_text import array_of, literal
 from lakecensus.functions.types import is_container
 from lakecensus.operators.catalog import FIELD_KEY, current_fields, latest_records
-from lakecensus.operators.partitioning import constant_frame, join_lookup
+from lakecensus.operators.frames import constant_frame
+from lakecensus.operators.partitioning import join_lookup
 from lakecensus.sources.workspace import materialize
 
 _MIN_WORD_LENGTH = 3

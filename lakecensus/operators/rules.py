@@ -12,7 +12,7 @@ from lakecensus.functions.keywords import DEFAULT_KEYWORDS, LIST_KINDS, Keywords
 from lakecensus.functions.sql_text import array_of, literal
 from lakecensus.functions.types import is_assessed
 from lakecensus.operators.catalog import FIELD_KEY, current_fields
-from lakecensus.operators.partitioning import collect_settings, constant_frame
+from lakecensus.operators.frames import collect_settings, constant_frame
 
 # The columns of a table of proposed keyword sets that hold the three comma-separated lists.
 _LIST_COLUMNS = ("prfx_set", "sfx_set", "par_att_set")

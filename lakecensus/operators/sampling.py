@@ -8,20 +8,27 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lakecensus.functions.slots import Slot, all_slots, slot_numbers
 from lakecensus.functions.sql_text import array_of, constant_rows, quote, struct_of
 from lakecensus.functions.types import ASSESSED_TYPES, is_orderable, text_sql
-from lakecensus.operators.partitioning import lowest_per_group, number_rows
+from lakecensus.operators.flatten import leaf_values
+from lakecensus.operators.partitioning import (
+    join_lookup,
+    lowest_per_group,
+    number_rows,
+    use_all_cores,
+)
+from lakecensus.operators.sizes import reads_little
 
 ROW_KEY = "_census_row_key"
 # Larger budgets are met by a filter, as a limit would gather their rows in one task.
 MAX_GATHERED_ROWS = 10_000
-# Up to this many leaves are sampled by one aggregate each; more make the plan slow to compile.
-MAX_AGGREGATED_LEAVES = 100
+# Up to this many leaves are sampled by one aggregate each; beyond it, one over all is faster.
+MAX_AGGREGATED_LEAVES = 40
 # A cluster that allocates executors on demand reports few cores until it is given work.
 _MIN_TOP_K_TASKS = 2000
 
@@ -89,8 +96,28 @@ def first_value_sql(value: str, dtype: T.DataType) -> str:
     Rows with equal keys yield their smallest value, if values of the type can be compared.
     """
     pair = struct_of(key=ROW_KEY, value=value)
-    first = f"min({pair})" if is_orderable(dtype) else f"min_by({pair}, struct({ROW_KEY}))"
-    return f"{first} FILTER (WHERE {value} IS NOT NULL)"
+    if is_orderable(dtype):
+        return f"min(if({value} IS NULL, NULL, {pair}))"
+    return f"min_by({pair}, if({value} IS NULL, NULL, struct({ROW_KEY})))"
+
+
+def first_samples(df: DataFrame, id_column: str, group_by: Sequence[str] = ()) -> DataFrame:
+    """Per group and filled path, map keys included, the ``sample`` with the lowest non-null id.
+
+    A sample is a struct of ``id``, ``cell_no`` and ``value_text``, so the samples of several
+    batches combine by ``min``. In an array of maps only a key's last entry counts.
+    """
+    row_id, keys = quote(id_column), ["field_path", *map(quote, group_by)]
+
+    def by_path(rows: DataFrame) -> GroupedData:
+        return leaf_values(rows, [*group_by, id_column], merge_maps=True).groupBy(*keys)
+
+    if not reads_little(df):
+        # A minimum over text sorts its input, so the few rows that matter are found first by id.
+        firsts = by_path(df).agg(F.min(row_id).alias(id_column)).select(row_id).distinct()
+        df = join_lookup(df, firsts, [id_column], "left_semi")
+    sample = F.expr(f"min(struct({row_id} AS id, cell_no, value_text)) AS sample")
+    return by_path(use_all_cores(df)).agg(sample)
 
 
 def leaf_samples(df: DataFrame, order_by: str | None = None) -> DataFrame:

@@ -8,7 +8,6 @@ from __future__ import annotations
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from lakecensus.functions.json_text import avro_fields
 from lakecensus.functions.keywords import DEFAULT_KEYWORDS, Keywords

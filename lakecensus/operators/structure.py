@@ -12,7 +12,7 @@ from lakecensus.functions.keywords import DEFAULT_KEYWORDS, Keywords
 from lakecensus.functions.slots import Slot, all_slots
 from lakecensus.functions.sql_text import any_of, array_of, constant_rows, quote
 from lakecensus.operators.field_records import left_out_slots
-from lakecensus.operators.partitioning import constant_frame
+from lakecensus.operators.frames import constant_frame
 from lakecensus.operators.sampling import sample_slots
 
 

@@ -8,8 +8,8 @@ from lakecensus.jobs.daily_inventory import DailyInventory
 from lakecensus.jobs.dataset_scan import inventory_dataset
 from lakecensus.jobs.manifest import Dataset
 from lakecensus.operators.field_records import first_value_records
+from lakecensus.operators.frames import union_all
 from lakecensus.operators.inventory import Labels, Mode, inventory
-from lakecensus.operators.partitioning import union_all
 from lakecensus.operators.sampling import first_rows
 from lakecensus.plans.manifests import export_as_avro, whole_tables
 from lakecensus.plans.tables import DATASETS, FEED, read_messages, read_table, table_path

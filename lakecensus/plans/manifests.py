@@ -9,8 +9,8 @@ from urllib.parse import quote
 from pyspark.sql import SparkSession
 
 from lakecensus.jobs.manifest import ALL_ROWS, Dataset, Manifest
+from lakecensus.operators.frames import collect_settings
 from lakecensus.operators.inventory import Labels, Mode
-from lakecensus.operators.partitioning import collect_settings
 from lakecensus.plans.tables import DATASETS, read_table, table_path
 from lakecensus.sources.datasets import FILE_TYPES, write_dataset
 from lakecensus.sources.workspace import scratch_folder

@@ -5,12 +5,14 @@ Each plan starts a job in a new ``output_dir`` and returns its result once it ha
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
-from lakecensus.plans.tables import read_catalog, read_messages, read_register
+from lakecensus.plans.tables import read_register, read_table, table_path
 from lakecensus.sources.workspace import output_folder
 from lakecensus.streaming.catalog import DatasetStatus, NewFieldAlerts
-from lakecensus.streaming.job import backfill
+from lakecensus.streaming.job import StreamJob, backfill
 from lakecensus.streaming.records import DailyPersonalCounts, LiveInventory
 
 _SCAN_COLUMNS = ("dataset_id", "scanned_at", "field_path", "data_type")
@@ -22,7 +24,7 @@ def stream_inventory(
     """Each source system's paths with their first samples, kept up to date as messages arrive."""
     folder = output_dir or output_folder(spark, "live-inventory")
     job = LiveInventory(spark, folder, "msg_id", "source_system")
-    return backfill(job, read_messages(spark, lake_dir))
+    return _catch_up(job, lake_dir, "booking_messages")
 
 
 def stream_daily_personal_counts(
@@ -31,7 +33,7 @@ def stream_daily_personal_counts(
     """How much personal data enters the lake per event day and source system."""
     folder = output_dir or output_folder(spark, "daily-personal-counts")
     job = DailyPersonalCounts(spark, folder, "msg_id", "event_ts", "source_system")
-    return backfill(job, read_messages(spark, lake_dir))
+    return _catch_up(job, lake_dir, "booking_messages")
 
 
 def stream_new_field_alerts(
@@ -40,7 +42,7 @@ def stream_new_field_alerts(
     """One alert for each personal field of each dataset, raised when it first shows up."""
     folder = output_dir or output_folder(spark, "new-field-alerts")
     job = NewFieldAlerts(spark, folder, read_register(spark, lake_dir))
-    return backfill(job, read_catalog(spark, lake_dir).select(*_SCAN_COLUMNS))
+    return _catch_up(job, lake_dir, "field_catalog", _SCAN_COLUMNS)
 
 
 def stream_catalog_current(
@@ -48,4 +50,11 @@ def stream_catalog_current(
 ) -> DataFrame:
     """Each dataset's field counts as of its newest scan, though scans arrive out of order."""
     job = DatasetStatus(spark, output_dir or output_folder(spark, "dataset-status"))
-    return backfill(job, read_catalog(spark, lake_dir).select(*_SCAN_COLUMNS))
+    return _catch_up(job, lake_dir, "field_catalog", _SCAN_COLUMNS)
+
+
+def _catch_up(
+    job: StreamJob, lake_dir: str, table: str, columns: Sequence[str] = ("*",)
+) -> DataFrame:
+    schema = read_table(job.spark, lake_dir, table).select(*columns).schema
+    return backfill(job, table_path(lake_dir, table), schema)

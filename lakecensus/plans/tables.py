@@ -7,7 +7,8 @@ from collections.abc import Callable, Iterable
 from pyspark.sql import DataFrame, SparkSession
 
 from lakecensus.functions.sql_text import literal
-from lakecensus.operators.partitioning import union_all
+from lakecensus.operators.frames import union_all
+from lakecensus.operators.partitioning import drop_copies
 from lakecensus.sources.datasets import read_dataset
 
 # The datasets to be inventoried. The first column of each orders its rows and identifies copies.
@@ -52,7 +53,7 @@ def read_messages(spark: SparkSession, lake_dir: str) -> DataFrame:
 
 def read_distinct_messages(spark: SparkSession, lake_dir: str) -> DataFrame:
     """Each booking message once."""
-    return read_messages(spark, lake_dir).dropDuplicates(["msg_id"])
+    return drop_copies(read_messages(spark, lake_dir), ["msg_id"])
 
 
 def read_catalog(spark: SparkSession, lake_dir: str) -> DataFrame:

@@ -64,23 +64,21 @@ class StoredTable:
 
         A ``batch_no`` that is not above the last one merged is a replay and is passed over. Give
         one if merging the same rows twice would change the result, as it does for sums.
+        ``changes`` is read twice, so cache it if it is costly or comes out of a stream's state.
         """
         previous = self._last_commit()
         bucket = F.pmod(F.xxhash64(*self._bucket_by), F.lit(previous.buckets)).cast("string")
-        changes.persist()
-        try:
-            # This also reads a replayed batch to its end, which a stream needs to save its state.
-            touched = [row[0] for row in changes.select(bucket).distinct().collect()]
-            if batch_no is not None and batch_no <= previous.batch_no:
-                return
-            rows = changes
-            if old := [previous.folders[name] for name in touched if name in previous.folders]:
-                stored = self._read_folders(previous, old)
-                rows = stored.select(*map(quote, changes.columns)).unionByName(changes)
-            merged = combine(rows)
-            written = self._write(merged.withColumn("bucket", bucket), previous.version + 1)
-        finally:
-            changes.unpersist()
+        # This also reads a replayed batch to its end, which a stream needs to save its state.
+        touched = [row[0] for row in changes.select(bucket).distinct().collect()]
+        if batch_no is not None and batch_no <= previous.batch_no:
+            return
+
+        rows = changes
+        if old := [previous.folders[name] for name in touched if name in previous.folders]:
+            stored = self._read_folders(previous, old)
+            rows = stored.select(*map(quote, changes.columns)).unionByName(changes)
+        merged = combine(rows)
+        written = self._write(merged.withColumn("bucket", bucket), previous.version + 1)
 
         kept = {name: folder for name, folder in previous.folders.items() if name not in touched}
         commit = _Commit(

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -43,3 +45,12 @@ def materialize(df: DataFrame, purpose: str) -> DataFrame:
     path = scratch_folder(spark, purpose)
     df.write.mode("append").parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+@contextmanager
+def cached(df: DataFrame) -> Iterator[DataFrame]:
+    """Keep a frame on the executors while it is read several times; lost parts are recomputed."""
+    try:
+        yield df.persist()
+    finally:
+        df.unpersist()

@@ -11,6 +11,7 @@ from lakecensus.operators.catalog import FIELD_KEY, SCAN_KEY
 from lakecensus.operators.partitioning import join_lookup
 from lakecensus.sources.batch_log import BatchLog
 from lakecensus.sources.stored_table import DEFAULT_BUCKETS, StoredTable
+from lakecensus.sources.workspace import cached
 from lakecensus.streaming.job import StreamJob
 
 
@@ -40,11 +41,8 @@ class NewFieldAlerts(StreamJob):
         )
 
     def store(self, batch: DataFrame, batch_no: int) -> None:
-        batch.persist()
-        try:
+        with cached(batch):
             self._log.append(join_lookup(batch, self._systems, ["dataset_id"], "left"), batch_no)
-        finally:
-            batch.unpersist()
 
     def read(self) -> DataFrame:
         return self._log.read()
@@ -76,7 +74,8 @@ class DatasetStatus(StreamJob):
             F.count("*").alias("fields"),
             F.count_if(is_assessed() & self._keywords.is_personal()).alias("personal_fields"),
         )
-        self._table.merge(counts, _newest_scan_totals, batch_no)
+        with cached(counts):
+            self._table.merge(counts, _newest_scan_totals, batch_no)
 
     def read(self) -> DataFrame:
         return self._table.read().withColumnRenamed("scanned_at", "last_scan")

@@ -2,18 +2,24 @@
 
 from __future__ import annotations
 
+import posixpath
+import re
 from abc import ABC, abstractmethod
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from lakecensus.sources import files
 from lakecensus.sources.workspace import scratch_folder
 
 # Bounds a batch, and with it the share of a backlog that one hot key can send to one task.
-MAX_BATCH_BYTES = 64 << 30
+MAX_BATCH_FILES = 512
+# By default a stream passes over files that are a week older than the newest it has seen.
+_ANY_AGE = "36500d"
+# The fewest batches in the second run of a backfill, and the files that a small table is cut into.
+_BACKFILL_BATCHES = 2
+_COPY_FILES = 8
 
 
 class StreamJob(ABC):
@@ -51,30 +57,37 @@ class StreamJob(ABC):
 
 
 def file_stream(
-    spark: SparkSession, inbox: str, schema: T.StructType, max_batch_bytes: int = MAX_BATCH_BYTES
+    spark: SparkSession,
+    folder: str,
+    schema: T.StructType,
+    files_per_batch: int = MAX_BATCH_FILES,
+    name_pattern: str = "*",
 ) -> DataFrame:
-    """The Parquet files that appear anywhere under ``inbox``, as a stream."""
-    options = {"recursiveFileLookup": True, "maxBytesPerTrigger": max_batch_bytes}
-    return spark.readStream.schema(schema).options(**options).parquet(inbox)
+    """The Parquet files in ``folder`` and those yet to come, as a stream."""
+    reader = spark.readStream.schema(schema).options(
+        maxFilesPerTrigger=files_per_batch, pathGlobFilter=name_pattern, maxFileAge=_ANY_AGE
+    )
+    return reader.parquet(folder)
 
 
-def backfill(job: StreamJob, history: DataFrame, deliveries: int = 3) -> DataFrame:
-    """Feed rows from before the stream began through ``job``, and return its result.
+def backfill(job: StreamJob, path: str, schema: T.StructType) -> DataFrame:
+    """Feed a stored Parquet table through ``job`` in several batches, and return its result.
 
-    The rows are dealt into deliveries regardless of time or key. The job stops after each one and
-    resumes from its saved progress for the next.
+    A first run takes a single file, so that a wrong schema or setting fails at once. A second run
+    resumes from its saved progress and takes the rest. The files are read where they lie, unless
+    there are too few to make batches of; then a copy in more files is streamed.
     """
     spark = job.spark
-    folder = scratch_folder(spark, "backfill")
-    staged, inbox = f"{folder}/staged", f"{folder}/inbox"
-    dealt = history.withColumn("delivery", F.monotonically_increasing_id() % deliveries)
-    dealt.write.partitionBy("delivery").parquet(staged)
-    if not files.list_names(spark, staged):
-        history.write.parquet(f"{staged}/delivery=0")
-
-    files.make_folder(spark, inbox)
-    stream = file_stream(spark, inbox, history.schema)
-    for number, name in enumerate(files.list_names(spark, staged)):
-        files.move(spark, f"{staged}/{name}", f"{inbox}/{number}")
-        job.start(stream).awaitTermination()
+    table = spark.read.schema(schema).parquet(path)
+    if len(table_files := table.inputFiles()) <= _BACKFILL_BATCHES:
+        path = f"{scratch_folder(spark, 'backfill')}/files"
+        table.repartition(_COPY_FILES).write.parquet(path)
+        table_files = spark.read.schema(schema).parquet(path).inputFiles()
+
+    first_name = unquote(posixpath.basename(min(table_files)))
+    only_first = re.sub(r"(\W)", r"\\\1", first_name)
+    job.start(file_stream(spark, path, schema, name_pattern=only_first)).awaitTermination()
+
+    files_per_batch = min(max(len(table_files) // _BACKFILL_BATCHES, 1), MAX_BATCH_FILES)
+    job.start(file_stream(spark, path, schema, files_per_batch)).awaitTermination()
     return job.read()

@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from lakecensus.functions.keywords import DEFAULT_KEYWORDS, Keywords
 from lakecensus.functions.sql_text import quote
-from lakecensus.operators.flatten import leaf_values, personal_value_count
-from lakecensus.operators.partitioning import use_all_cores
+from lakecensus.operators.flatten import personal_value_count
+from lakecensus.operators.sampling import first_samples
 from lakecensus.sources.batch_log import BatchLog
 from lakecensus.sources.stored_table import StoredTable
+from lakecensus.sources.workspace import cached
 from lakecensus.streaming.job import StreamJob
 
 
@@ -34,9 +35,8 @@ class LiveInventory(StreamJob):
         self._table = StoredTable(spark, f"{folder}/inventory", [group_column, "field_path"])
 
     def store(self, batch: DataFrame, batch_no: int) -> None:
-        values = leaf_values(use_all_cores(batch), [self._group, self._id], merge_maps=True)
-        sample = F.expr(f"struct({quote(self._id)} AS id, cell_no, value_text)")
-        self._table.merge(self._first(values.withColumn("sample", sample)), self._first, batch_no)
+        with cached(first_samples(batch, self._id, [self._group])) as samples:
+            self._table.merge(samples, self._first, batch_no)
 
     def read(self) -> DataFrame:
         return self._table.read().select(
@@ -87,8 +87,7 @@ class DailyPersonalCounts(StreamJob):
         ).dropDuplicates(["id"])
 
     def store(self, batch: DataFrame, batch_no: int) -> None:
-        batch.persist()
-        try:
+        with cached(batch):
             counts = (
                 batch.where("event_day IS NOT NULL")
                 .groupBy("event_day", self._group)
@@ -100,8 +99,6 @@ class DailyPersonalCounts(StreamJob):
             )
             self._table.merge(counts, self._add_up, batch_no)
             self.quarantine.append(batch.where("event_day IS NULL").select("undated.*"), batch_no)
-        finally:
-            batch.unpersist()
 
     def read(self) -> DataFrame:
         return self._table.read()

@@ -9,7 +9,7 @@ from lakecensus.functions import paths
 from lakecensus.functions.keywords import DEFAULT_KEYWORDS, Keywords
 from lakecensus.functions.sql_text import literal
 from lakecensus.functions.types import type_label
-from lakecensus.operators.partitioning import constant_frame
+from lakecensus.operators.frames import constant_frame
 from tests import brute_force as slow
 
 

@@ -248,7 +248,8 @@ def test_ties_take_the_smallest_value_and_null_keys_come_first(spark):
 
 
 def test_a_wide_table_is_sampled_like_a_narrow_one(spark):
-    width = sampling.MAX_AGGREGATED_LEAVES + 20
+    width = 120
+    assert width > sampling.MAX_AGGREGATED_LEAVES
     cells = (f"if(id % 100 = {j}, id, NULL) AS `c.{j}`" for j in range(width))
     summary = leaf_summary(spark.range(250).selectExpr("id", *cells), "id").collect()
     samples = ["0", *map(str, range(100)), *[""] * (width - 100)]
@@ -281,6 +282,15 @@ def test_row_order(spark, tmp_path, order, sample):
     assert inventory_dataset(spark, dataset, row_order=order).first().SAMPLE_DATA == sample
 
 
+@pytest.mark.parametrize("order", RowOrder)
+@pytest.mark.parametrize(("budget", "sample"), [(0, ""), (12_000, ""), (12_001, "x")])
+def test_a_dataset_budget_is_exact_in_either_order(spark, tmp_path, order, budget, sample):
+    table = spark.range(0, 15_000, 1, 1).selectExpr("id", "if(id >= 12000, 'x', NULL) AS late")
+    write_dataset(table, "parquet", path := str(tmp_path / "data"))
+    dataset = Dataset("parquet", Labels(modelled_path=path), budget)
+    assert inventory_dataset(spark, dataset, row_order=order).collect()[1].SAMPLE_DATA == sample
+
+
 def test_fields_that_only_some_files_have_are_found(spark, tmp_path):
     spark.sql("SELECT 1 AS id, struct(40 AS age) AS pax").write.parquet(str(tmp_path), "append")
     spark.sql("SELECT 2 AS id, struct('Z1' AS num) AS pax").write.parquet(str(tmp_path), "append")

@@ -4,8 +4,8 @@ import pandas as pd
 import pytest
 
 from lakecensus.operators.concepts import cluster_attributes
+from lakecensus.operators.frames import constant_frame
 from lakecensus.operators.learning import PathModel
-from lakecensus.operators.partitioning import constant_frame
 from lakecensus.plans.lookalikes import attribute_concept_clusters
 from lakecensus.plans.reviews import learned_field_classifier, learned_review_queue
 from lakecensus.plans.shared_sql import CURRENT_FIELDS, IS_CONTAINER, is_personal

@@ -5,6 +5,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from lakecensus.operators import partitioning
+from lakecensus.operators.frames import MAX_SETTINGS_ROWS, collect_settings
 from lakecensus.operators.partitioning import join_lookup, lowest_per_group, number_rows
 from tests.support import assert_same_rows, physical_plan, session_settings, without_broadcasts
 
@@ -37,6 +38,14 @@ def test_a_salted_join_splits_the_hot_key(spark, skewed, lookup):
         assert len({row.task for row in joined.collect() if row.key == 0}) >= 3
 
 
+def test_a_lookup_that_only_seems_large_is_measured_and_broadcast(spark, skewed):
+    totals = spark.range(3_000_000).groupBy(F.expr("id % 50 AS key")).count()
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "20000"}):
+        joined = join_lookup(skewed, totals, ["key"])
+        assert "BroadcastHashJoin" in physical_plan(joined) and "_lane" not in physical_plan(joined)
+    assert_same_rows(joined, skewed.join(totals, "key"))
+
+
 def test_a_small_lookup_is_broadcast(skewed, lookup):
     plan = physical_plan(join_lookup(skewed, lookup, ["key"]))
     assert "BroadcastHashJoin" in plan and "_lane" not in plan
@@ -61,4 +70,4 @@ def test_number_rows_carries_counts_across_ranges(spark, skewed, keys):
 
 def test_an_oversized_settings_table_is_refused(spark):
     with pytest.raises(ValueError, match="settings"):
-        partitioning.collect_settings(spark.range(partitioning.MAX_SETTINGS_ROWS + 1))
+        collect_settings(spark.range(MAX_SETTINGS_ROWS + 1))

@@ -62,8 +62,9 @@ def test_a_budget_skips_the_row_groups_beyond_it(spark, tmp_path):
     assert scan.metrics().apply("numOutputRows").value() == 1000
 
 
-def test_groups_are_cut_to_their_budget_before_the_shuffle(spark, small_lake):
-    steps = executed_plan(budgets.bounded_sample(spark, small_lake)).toString()
+@pytest.mark.parametrize("plan", [budgets.bounded_sample, structure.flatten_map_array])
+def test_surplus_rows_of_a_group_are_dropped_before_the_shuffle(spark, small_lake, plan):
+    steps = executed_plan(plan(spark, small_lake)).toString()
     assert re.search("WindowGroupLimit .* Partial", steps)
 
 

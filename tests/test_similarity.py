@@ -7,7 +7,7 @@ from itertools import combinations
 import pytest
 
 from lakecensus.operators.components import connected_components
-from lakecensus.operators.partitioning import constant_frame
+from lakecensus.operators.frames import constant_frame
 from lakecensus.operators.set_index import SetIndex
 from lakecensus.operators.similarity import families, similar_pairs
 from tests.support import assert_same_rows

@@ -1,6 +1,8 @@
 """Each streaming job survives a stop between storing a batch and saving its progress."""
 
 import datetime
+import os
+import time
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -105,6 +107,15 @@ def test_dataset_status(spark, tmp_path):
     assert_same_rows(job.read(), [(1, MARCH, 2, 1), (2, MARCH, 1, 0), (3, MARCH, 1, 0)])
 
 
-def test_a_backfill_without_rows(spark, tmp_path):
-    job = DatasetStatus(spark, str(tmp_path))
-    assert backfill(job, spark.createDataFrame([], RECORD)).collect() == []
+@pytest.mark.parametrize(("rows", "files"), [(0, 1), (20, 1), (20, 5)])
+def test_a_backfill_takes_every_file_however_old(spark, tmp_path, rows, files):
+    records = [(1, MARCH, f".field{number}", "StringType") for number in range(rows)]
+    table = spark.createDataFrame(records, RECORD)
+    table.repartition(files).write.parquet(path := str(tmp_path / "table"))
+    for years, file in enumerate(sorted(tmp_path.glob("table/*.parquet"))):
+        long_ago = time.time() - years * 365 * 86400
+        os.utime(file.rename(file.with_name(f"{years} [a]+é.parquet")), (long_ago, long_ago))
+
+    result = backfill(DatasetStatus(spark, str(tmp_path / "job")), path, table.schema)
+    assert_same_rows(result, [(1, MARCH, rows, 0)] if rows else [])
+    assert len(list(tmp_path.glob("job/progress/commits/[0-9]"))) == (3 if rows else 1)
