@@ -73,7 +73,7 @@ def join_lookup(
 
 
 def _salted_join(rows: DataFrame, lookup: DataFrame, keys: list[str], how: str) -> DataFrame:
-    """Deal each hot key's rows into as many lanes as they would fill tasks.
+    """Deal each hot key's rows into lanes, the more of them the hotter the key.
 
     A counting pass finds the hot keys, and only their lookup rows are copied to every lane.
     """
@@ -97,10 +97,10 @@ def _salted_join(rows: DataFrame, lookup: DataFrame, keys: list[str], how: str)
 
 
 def _hot_classes(classes: DataFrame) -> list[tuple[int, int]]:
-    """The key classes that would fill more than one task, with the tasks that each would fill."""
+    """The key classes that need several lanes. A lane is half a task, as two may share one."""
     counts = classes.groupBy("_key_class").count()
     share = F.col("count") / F.sum("count").over(Window.partitionBy())
-    lanes = F.ceil(share * shuffle_partitions(classes)).cast("int").alias("_lanes")
+    lanes = F.ceil(2 * share * shuffle_partitions(classes)).cast("int").alias("_lanes")
     return [tuple(row) for row in counts.select("_key_class", lanes).where("_lanes > 1").collect()]
 
 

@@ -56,9 +56,10 @@ def move(spark: SparkSession, source: str, target: str) -> None:
 
 
 def remove(spark: SparkSession, path: str) -> None:
-    """Remove a folder that the caller created earlier in this run."""
+    """Remove a file or folder that the caller created earlier in this run."""
     filesystem, location = locate(spark, path)
     filesystem.delete(location, True)
+    filesystem.cancelDeleteOnExit(location)
 
 
 def read_text(spark: SparkSession, path: str) -> str:

@@ -8,6 +8,7 @@ follow the newest commit, so a merge that stops half-way is invisible. One write
 from __future__ import annotations
 
 import json
+import posixpath
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import asdict, dataclass, field
 
@@ -19,6 +20,8 @@ from lakecensus.functions.sql_text import quote
 from lakecensus.sources import files
 
 DEFAULT_BUCKETS = 8
+# Each task writes a file per bucket. Beyond this many, a shuffle by bucket pays for itself.
+_MAX_UNSORTED_FILES = 1000
 
 
 @dataclass(frozen=True)
@@ -29,6 +32,15 @@ class _Commit:
     schema: dict | None = None
     folders: dict[str, str] = field(default_factory=dict)
 
+    @property
+    def file(self) -> str:
+        return f"commits/{self.version:012d}.json"
+
+    @property
+    def paths(self) -> set[str]:
+        """All that a reader of this commit needs, relative to the table."""
+        return {self.file, *self.folders.values(), *map(posixpath.dirname, self.folders.values())}
+
 
 class StoredTable:
     """The table at ``path``. Rows that are equal in ``bucket_by`` are always merged together.
@@ -45,7 +57,7 @@ class StoredTable:
     ) -> None:
         self._spark, self._path = spark, path
         self._bucket_by, self._buckets = [quote(name) for name in bucket_by], buckets
-        self._own_folders: set[str] = set()
+        self._own_paths: set[str] = set()
 
     def read(self) -> DataFrame:
         """The rows as of the last finished merge."""
@@ -78,7 +90,11 @@ class StoredTable:
             stored = self._read_folders(previous, old)
             rows = stored.select(*map(quote, changes.columns)).unionByName(changes)
         merged = combine(rows)
-        written = self._write(merged.withColumn("bucket", bucket), previous.version + 1)
+        bucketed = merged.withColumn("bucket", bucket)
+        tasks = int(self._spark.conf.get("spark.sql.shuffle.partitions"))
+        if tasks * len(touched) > _MAX_UNSORTED_FILES:
+            bucketed = bucketed.hint("rebalance", "bucket")
+        written = self._write(bucketed, previous.version + 1)
 
         kept = {name: folder for name, folder in previous.folders.items() if name not in touched}
         commit = _Commit(
@@ -88,9 +104,9 @@ class StoredTable:
             schema=merged.schema.jsonValue(),
             folders=kept | written,
         )
-        commit_path = f"{self._path}/commits/{commit.version:012d}.json"
-        files.create_text(self._spark, commit_path, json.dumps(asdict(commit)))
-        self._remove_own_folders(keep={*previous.folders.values(), *commit.folders.values()})
+        files.create_text(self._spark, f"{self._path}/{commit.file}", json.dumps(asdict(commit)))
+        self._own_paths.add(commit.file)
+        self._remove_own_paths(keep=previous.paths | commit.paths)
 
     def _last_commit(self) -> _Commit:
         names = files.list_names(self._spark, f"{self._path}/commits")
@@ -111,11 +127,11 @@ class StoredTable:
         relative = target.removeprefix(f"{self._path}/")
         names = files.list_names(self._spark, target)
         written = {name.removeprefix("bucket="): f"{relative}/{name}" for name in names}
-        self._own_folders.update(written.values())
+        self._own_paths.update([relative, *written.values()])
         return written
 
-    def _remove_own_folders(self, keep: set[str]) -> None:
-        """Free the buckets this object wrote, once no reader of the last two commits needs them."""
-        for folder in self._own_folders - keep:
-            files.remove(self._spark, f"{self._path}/{folder}")
-        self._own_folders &= keep
+    def _remove_own_paths(self, keep: set[str]) -> None:
+        """Free what this object wrote, once no reader of the last two commits needs it."""
+        for path in self._own_paths - keep:
+            files.remove(self._spark, f"{self._path}/{path}")
+        self._own_paths &= keep

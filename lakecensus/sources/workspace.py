@@ -5,11 +5,14 @@ from __future__ import annotations
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from lakecensus.sources import files
 
+_scope_folders: ContextVar[list[str]] = ContextVar("scope_folders")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach. Only a local session may leave it unset."""
@@ -26,7 +29,22 @@ def shared_folder(spark: SparkSession) -> str:
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A new folder for intermediate data. It may hold personal values, so it ends with the run."""
     parent = f"{shared_folder(spark)}/lakecensus/scratch"
-    return files.make_unique_folder(spark, parent, purpose, temporary=True)
+    folder = files.make_unique_folder(spark, parent, purpose, temporary=True)
+    _scope_folders.get([]).append(folder)
+    return folder
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch folders made inside the block at its end, for runs that never end."""
+    folders: list[str] = []
+    outer_scope = _scope_folders.set(folders)
+    try:
+        yield
+    finally:
+        _scope_folders.reset(outer_scope)
+        for folder in folders:
+            files.remove(spark, folder)
 
 
 def output_folder(spark: SparkSession, purpose: str) -> str:

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from lakecensus.sources.workspace import scratch_folder
+from lakecensus.sources.workspace import scratch_folder, scratch_scope
 
 # Bounds a batch, and with it the share of a backlog that one hot key can send to one task.
 MAX_BATCH_FILES = 512
@@ -34,11 +34,16 @@ class StreamJob(ABC):
 
     def start(self, stream: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Take in what has arrived and stop, or with an ``interval`` such as "1 minute", go on."""
+
+        def store(batch: DataFrame, batch_no: int) -> None:
+            with scratch_scope(self.spark):
+                self.store(batch, batch_no)
+
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         return (
             self.prepare(stream)
             .writeStream.option("checkpointLocation", f"{self.folder}/progress")
-            .foreachBatch(self.store)
+            .foreachBatch(store)
             .trigger(**trigger)
             .start()
         )

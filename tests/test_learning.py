@@ -2,6 +2,7 @@
 
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from lakecensus.operators.concepts import cluster_attributes
 from lakecensus.operators.frames import constant_frame
@@ -9,6 +10,7 @@ from lakecensus.operators.learning import PathModel
 from lakecensus.plans.lookalikes import attribute_concept_clusters
 from lakecensus.plans.reviews import learned_field_classifier, learned_review_queue
 from lakecensus.plans.shared_sql import CURRENT_FIELDS, IS_CONTAINER, is_personal
+from lakecensus.plans.tables import read_reviews
 from tests.support import assert_matches_sql, assert_same_rows, load_table
 
 
@@ -36,6 +38,14 @@ def test_held_out_accuracy(spark, medium_lake, tmp_path):
     assert all(0 <= row.score <= 1 for row in scores)
 
 
+def test_later_verdicts_do_not_influence_the_scores(spark, small_lake, tmp_path):
+    flip = F.expr("if(reviewed_at < '2025-04-01', is_personal, NOT is_personal)")
+    flipped = read_reviews(spark, small_lake).withColumn("is_personal", flip)
+    flipped.write.parquet(str(tmp_path / "field_reviews.parquet"))
+    lakes = small_lake, str(tmp_path)
+    assert_same_rows(*(learned_field_classifier(spark, lake).drop("is_personal") for lake in lakes))
+
+
 @pytest.mark.parametrize("verdicts", [[], [None], [True, True, None]])
 def test_a_model_without_both_verdicts_is_undecided(spark, tmp_path, verdicts):
     rows = [(".dob", verdict) for verdict in verdicts]

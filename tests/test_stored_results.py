@@ -12,9 +12,10 @@ from lakecensus import inventory
 from lakecensus.jobs.catalog_store import CatalogStore
 from lakecensus.jobs.daily_inventory import DailyInventory
 from lakecensus.operators.catalog import catalog_records
+from lakecensus.sources import files
 from lakecensus.sources.batch_log import BatchLog
 from lakecensus.sources.stored_table import StoredTable
-from lakecensus.sources.workspace import materialize, shared_folder
+from lakecensus.sources.workspace import materialize, scratch_folder, scratch_scope, shared_folder
 from tests.support import assert_same_rows, file_stamps, session_settings
 
 
@@ -60,7 +61,8 @@ def test_a_table_frees_only_the_old_versions_that_it_wrote_itself(spark, tmp_pat
     for _ in range(3):
         table.merge(ones(spark, 1), add_up)
     versions = {path.parent.name.split("-")[0] for path in tmp_path.glob("data/*/bucket=*")}
-    assert versions == {"v1", "v3", "v4"}
+    assert versions == {"v1", "v3", "v4"} and len(list(tmp_path.glob("data/*"))) == 3
+    assert sorted(int(path.stem) for path in tmp_path.glob("commits/0*")) == [1, 3, 4]
 
 
 def test_a_log_takes_each_batch_once(spark, tmp_path):
@@ -140,6 +142,13 @@ def test_intermediate_tables_go_to_the_shared_folder(spark, tmp_path):
     assert Path(stored.inputFiles()[0].removeprefix("file://")).is_relative_to(tmp_path)
 
 
+def test_a_scope_removes_only_the_scratch_folders_made_inside_it(spark):
+    outside = scratch_folder(spark, "outside")
+    with scratch_scope(spark):
+        inside = scratch_folder(spark, "inside")
+    assert files.exists(spark, outside) and not files.exists(spark, inside)
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
