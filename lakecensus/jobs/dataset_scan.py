@@ -45,10 +45,7 @@ def scan_dataset(
 
     order_by = _first_column(df) if row_order == RowOrder.FIRST_COLUMN else None
     budget = None if dataset.budget == ALL_ROWS else dataset.budget
-    if order_by is None:
-        rows = _first_in_scan_order(df, budget)
-    else:
-        rows = first_rows(df, budget, order_by, columnar=dataset.file_type == "parquet")
+    rows = first_rows(df, budget, order_by) if order_by else _first_in_scan_order(df, budget)
     return label_records(field_records(rows, order_by, mode), dataset.labels, keywords)
 
 

@@ -15,11 +15,17 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lakecensus.functions.cells import Place, merged_map_sql
-from lakecensus.functions.slots import Slot, Step, all_slots, slot_numbers
+from lakecensus.functions.slots import Slot, Step, all_slots, column_slots, slot_numbers
 from lakecensus.functions.sql_text import literal, quote, struct_of
 from lakecensus.functions.types import ASSESSED_TYPES, CONTAINER_TYPES, text_sql
 from lakecensus.operators.flatten import explode_cells
-from lakecensus.operators.sampling import ROW_KEY, first_value_sql, sample_slots, with_row_key
+from lakecensus.operators.sampling import (
+    ROW_KEY,
+    first_value_candidates,
+    first_value_sql,
+    sample_slots,
+    with_row_key,
+)
 
 _RECORD_TYPE = "field_no INT, name STRING, parent STRING, sample_data STRING, data_type STRING"
 # What a first-value inventory can describe, as a field and as the element of an array.
@@ -52,7 +58,8 @@ def first_value_records(
         if _is_reached(slot) and _is_described(slot):
             arrays += _slot_records(slot, field_no, anchors[slot.route[0]])
     groups = [quote(name) for name in group_by]
-    anchored = with_row_key(df, order_by).groupBy(*groups).agg(*firsts)
+    rows = df if groups else first_value_candidates(df, _anchored_columns(df.schema), order_by)
+    anchored = with_row_key(rows, order_by).groupBy(*groups).agg(*firsts)
     return anchored.selectExpr(*groups, f"inline(concat({', '.join(arrays)}))")
 
 
@@ -61,6 +68,10 @@ def left_out_slots(schema: T.StructType) -> list[Slot]:
     return [slot for slot in all_slots(schema) if _is_reached(slot) and not _is_described(slot)]
 
 
+def _anchored_columns(schema: T.StructType) -> list[Slot]:
+    return [column for column in column_slots(schema) if _is_described(column)]
+
+
 def _is_described(slot: Slot) -> bool:
     return isinstance(slot.dtype, _DESCRIBED_FIELDS if slot.is_field else _DESCRIBED_ELEMENTS)
 
@@ -132,10 +143,12 @@ def full_records(df: DataFrame, order_by: str | None = None) -> DataFrame:
     it stays distributed, since a map keyed by identifiers has as many paths as the table has rows.
     """
     declared = [slot for slot in all_slots(df.schema) if _has_full_record(slot)]
-    fixed = sample_slots(df, [slot for slot in declared if not slot.in_map], order_by).selectExpr(
+    outside_maps = [slot for slot in declared if not slot.in_map]
+    rows = first_value_candidates(df, [slot for slot in outside_maps if slot.is_scalar], order_by)
+    fixed = sample_slots(rows, outside_maps, order_by).selectExpr(
         "field_no", "field_path AS name", "parent_path AS parent", "sample_data", "data_type"
     )
-    if not any(slot.in_map for slot in declared):
+    if outside_maps == declared:
         return fixed
     return fixed.unionByName(_map_content_records(df, order_by))
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lakecensus.functions.slots import Slot, all_slots, slot_numbers
-from lakecensus.functions.sql_text import array_of, constant_rows, quote, struct_of
+from lakecensus.functions.sql_text import any_of, array_of, constant_rows, quote, struct_of
 from lakecensus.functions.types import ASSESSED_TYPES, is_orderable, text_sql
 from lakecensus.operators.flatten import leaf_values
 from lakecensus.operators.partitioning import (
@@ -22,13 +22,16 @@ from lakecensus.operators.partitioning import (
     number_rows,
     use_all_cores,
 )
-from lakecensus.operators.sizes import reads_little
+from lakecensus.operators.sizes import is_parquet_scan, reads_little
+from lakecensus.sources.workspace import materialize
 
 ROW_KEY = "_census_row_key"
 # Larger budgets are met by a filter, as a limit would gather their rows in one task.
 MAX_GATHERED_ROWS = 10_000
 # Up to this many leaves are sampled by one aggregate each; beyond it, one over all is faster.
 MAX_AGGREGATED_LEAVES = 40
+# Most fields of a dataset have a value somewhere in this many of its first rows.
+_LEADING_ROWS = 1000
 # A cluster that allocates executors on demand reports few cores until it is given work.
 _MIN_TOP_K_TASKS = 2000
 
@@ -39,14 +42,11 @@ def with_row_key(df: DataFrame, order_by: str | None) -> DataFrame:
     return df.selectExpr("*", f"{key} AS {ROW_KEY}")
 
 
-def first_rows(
-    df: DataFrame, budget: int | None, order_by: str | None = None, *, columnar: bool = False
-) -> DataFrame:
+def first_rows(df: DataFrame, budget: int | None, order_by: str | None = None) -> DataFrame:
     """The first ``budget`` rows, or all for ``None``.
 
     The choice is repeatable if rows that are equal in ``order_by`` are copies. A budget above
-    ``MAX_GATHERED_ROWS`` keeps every copy of its last row, which cannot change an inventory. Set
-    ``columnar`` if ``df`` can read one column cheaply; the others are then read only where needed.
+    ``MAX_GATHERED_ROWS`` keeps every copy of its last row, which cannot change an inventory.
     """
     if budget is None:
         return df
@@ -55,9 +55,9 @@ def first_rows(
     if order_by is None or budget == 0:
         return df.limit(budget)
     if budget > MAX_GATHERED_ROWS:
-        return _up_to_rank(df, budget, order_by)
-    if columnar:
-        df = _up_to_rank(df, budget, order_by)
+        return _up_to(df, _key_at_rank(df, budget, order_by), order_by)
+    if is_parquet_scan(df):
+        df = _up_to(df, _key_at_rank(df, budget, order_by), order_by)
     return _lowest(df, budget, order_by)
 
 
@@ -67,20 +67,21 @@ def _lowest(df: DataFrame, count: int, order_by: str) -> DataFrame:
     return df.coalesce(max(tasks, _MIN_TOP_K_TASKS)).orderBy(quote(order_by)).limit(count)
 
 
-def _up_to_rank(df: DataFrame, rank: int, order_by: str) -> DataFrame:
-    """The rows whose ``order_by`` is no higher than that of the row at ``rank``; nulls are lowest.
-
-    Finding the cut-off reads one column. The comparison with it is pushed into a Parquet scan,
-    which skips every row group that lies beyond it.
-    """
-    key = F.col(quote(order_by))
-    keys = df.select(key.alias("key"))
+def _key_at_rank(df: DataFrame, rank: int, order_by: str) -> DataFrame:
+    """One value: the ``order_by`` of the row at ``rank``, or of the last row. Nulls are lowest."""
+    keys = df.select(F.col(quote(order_by)).alias("key"))
     if rank > MAX_GATHERED_ROWS:
         distinct = keys.withColumn("copy", F.monotonically_increasing_id())
         lowest = number_rows(distinct, [], ["key", "copy"], "rank").where(F.col("rank") <= rank)
     else:
         lowest = _lowest(keys, rank, "key")
-    return df.where(key.isNull() | (key <= lowest.agg(F.max("key")).scalar()))
+    return lowest.agg(F.max("key").alias("key"))
+
+
+def _up_to(df: DataFrame, last_key: DataFrame, order_by: str) -> DataFrame:
+    """The rows up to that key. A Parquet scan skips every row group that lies beyond it."""
+    key = F.col(quote(order_by))
+    return df.where(key.isNull() | (key <= last_key.scalar()))
 
 
 def first_rows_per_group(
@@ -90,6 +91,25 @@ def first_rows_per_group(
     return lowest_per_group(df, group_by, [order_by], budget, "row_no")
 
 
+def first_value_candidates(df: DataFrame, slots: Sequence[Slot], order_by: str | None) -> DataFrame:
+    """A part of ``df`` in which each slot has the same first value as in the whole.
+
+    For a large Parquet table, that is its leading rows, plus all later rows in only those columns
+    that still lack a value. Reading thus stops, column by column, once a first value is certain.
+    """
+    if order_by is None or not slots or not is_parquet_scan(df) or reads_little(df):
+        return df
+    last_key = materialize(_key_at_rank(df, _LEADING_ROWS, order_by), "last-leading-key")
+    leading = _up_to(df, last_key, order_by)
+    filled = leading.selectExpr(*(f"bool_or({slot.has_value_sql()})" for slot in slots)).first()
+    unfilled = [slot for slot, is_filled in zip(slots, filled) if not is_filled]
+    if not unfilled:
+        return leading
+    columns = dict.fromkeys([order_by, *(slot.route[0] for slot in unfilled)])
+    later = df.where(any_of(slot.has_value_sql() for slot in unfilled)).select(*map(quote, columns))
+    return leading.unionByName(later, allowMissingColumns=True)
+
+
 def first_value_sql(value: str, dtype: T.DataType) -> str:
     """An aggregate: the struct ``(key, value)`` of the lowest ``ROW_KEY`` with a non-null value.
 
@@ -131,7 +151,8 @@ def leaf_samples(df: DataFrame, order_by: str | None = None) -> DataFrame:
         for slot in all_slots(df.schema)
         if isinstance(slot.dtype, ASSESSED_TYPES) and not slot.in_map
     ]
-    return sample_slots(df, leaves, order_by).select("field_path", "sample_data", "sample_id")
+    rows = first_value_candidates(df, leaves, order_by)
+    return sample_slots(rows, leaves, order_by).select("field_path", "sample_data", "sample_id")
 
 
 def sample_slots(df: DataFrame, slots: Sequence[Slot], order_by: str | None) -> DataFrame:

@@ -1,4 +1,4 @@
-"""How large a frame is, as far as Spark knows without running it."""
+"""How costly a frame is to read, as far as Spark knows without running it."""
 
 from __future__ import annotations
 
@@ -22,6 +22,14 @@ def reads_little(df: DataFrame) -> bool:
     return size <= df.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
+def is_parquet_scan(df: DataFrame) -> bool:
+    """Whether the frame just projects and filters Parquet, so a second, narrower read is cheap."""
+    step = df._jdf.queryExecution().optimizedPlan()
+    while step.nodeName() in ("Project", "Filter") and step.deterministic():
+        step = step.child()
+    return step.nodeName() == "LogicalRelation" and step.relation().toString() == "parquet"
+
+
 def shuffle_partitions(df: DataFrame) -> int:
     """The number of tasks that the session gives a shuffle."""
     return df.sparkSession._jconf.numShufflePartitions()

@@ -4,10 +4,11 @@ import re
 
 import pytest
 
-from lakecensus.operators.sampling import first_rows
+from lakecensus import Mode, inventory
+from lakecensus.operators.sampling import first_rows, leaf_samples
 from lakecensus.plans import budgets, catalog, personal_values, profiles, rules, structure
 from lakecensus.sources.datasets import leading_files, read_dataset, write_dataset
-from tests.support import physical_plan, session_settings
+from tests.support import assert_same_rows, physical_plan, session_settings, without_broadcasts
 
 
 def executed_plan(df):
@@ -57,11 +58,36 @@ def test_only_needed_fields_are_read(spark, small_lake, plan, needed, unneeded):
 def test_a_budget_skips_the_row_groups_beyond_it(spark, tmp_path):
     table = spark.range(0, 10_000, 1, 10).selectExpr("id", "string(id) AS text")
     write_dataset(table, "parquet", path := str(tmp_path / "data"))
-    first = first_rows(read_dataset(spark, "parquet", path), 100, "id", columnar=True)
+    first = first_rows(read_dataset(spark, "parquet", path), 100, "id")
     scan = executed_plan(first).collectLeaves().head()
     assert scan.metrics().apply("numOutputRows").value() == 1000
 
 
+@pytest.mark.parametrize(
+    "sample",
+    [
+        lambda df: leaf_samples(df, "id"),
+        lambda df: inventory(df, order_by="id"),
+        lambda df: inventory(df, order_by="id", mode=Mode.FULL),
+    ],
+)
+def test_a_large_table_is_read_on_only_in_columns_without_a_first_value(spark, tmp_path, sample):
+    table = spark.range(0, 9000, 1, 3).selectExpr(
+        "nullif(id DIV 7, 3) AS id",
+        "string(-id) AS early",
+        "if(id >= 999, -id, NULL) AS tied",
+        "array(struct(id AS a, if(id > 8000, id, NULL) AS b)) AS late",
+        "CAST(NULL AS STRING) AS never",
+    )
+    write_dataset(table, "parquet", path := str(tmp_path / "data"))
+    df = read_dataset(spark, "parquet", path)
+    with without_broadcasts(spark):
+        narrowed = sample(df)
+    leading, later = (scan for scan in columns_read(narrowed).split() if "never" in scan)
+    assert "early" in leading and "early" not in later
+    assert_same_rows(narrowed, sample(df))
+
+
 @pytest.mark.parametrize("plan", [budgets.bounded_sample, structure.flatten_map_array])
 def test_surplus_rows_of_a_group_are_dropped_before_the_shuffle(spark, small_lake, plan):
     steps = executed_plan(plan(spark, small_lake)).toString()

@@ -3,8 +3,10 @@
 import json
 import re
 from collections import Counter
+from contextlib import nullcontext
 
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import types as T
 
 from lakecensus.functions.types import type_label
@@ -12,7 +14,14 @@ from lakecensus.plans import budgets, embedded, inventories, reports, reviews, s
 from lakecensus.plans.manifests import SCHEDULED_DATASETS
 from lakecensus.plans.tables import CUSTOMER_DATASETS, DATASETS, FEED
 from tests import brute_force as slow
-from tests.support import assert_same_rows, csv_rows, load_table
+from tests.support import assert_same_rows, csv_rows, load_table, without_broadcasts
+
+
+@pytest.fixture(autouse=True)
+def odd_tables_count_as_large(spark, request):
+    """Send the odd lake down the code paths for tables of which nothing can be broadcast."""
+    with without_broadcasts(spark) if "odd_lake" in request.node.name else nullcontext():
+        yield
 
 
 def first_records(lake, table, budget):
