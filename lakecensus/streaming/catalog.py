@@ -12,7 +12,7 @@ from lakecensus.operators.partitioning import join_lookup
 from lakecensus.sources.batch_log import BatchLog
 from lakecensus.sources.stored_table import DEFAULT_BUCKETS, StoredTable
 from lakecensus.sources.workspace import cached
-from lakecensus.streaming.job import StreamJob
+from lakecensus.streaming.job import StreamJob, first_sightings
 
 
 class NewFieldAlerts(StreamJob):
@@ -34,11 +34,9 @@ class NewFieldAlerts(StreamJob):
         self._log = BatchLog(spark, f"{folder}/alerts")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return (
-            stream.where(is_assessed() & self._keywords.is_personal())
-            .selectExpr("dataset_id", "field_path", "scanned_at AS seen_at")
-            .dropDuplicates(["dataset_id", "field_path"])
-        )
+        personal = stream.where(is_assessed() & self._keywords.is_personal())
+        seen_at = F.min("scanned_at").alias("seen_at")
+        return first_sightings(personal, ["dataset_id", "field_path"], seen_at)
 
     def store(self, batch: DataFrame, batch_no: int) -> None:
         with cached(batch):
@@ -67,7 +65,7 @@ class DatasetStatus(StreamJob):
         self._table = StoredTable(spark, f"{folder}/status", ["dataset_id"], buckets)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return stream.select(*FIELD_KEY, "scanned_at").dropDuplicates()
+        return first_sightings(stream, [*FIELD_KEY, "scanned_at"])
 
     def store(self, batch: DataFrame, batch_no: int) -> None:
         counts = batch.groupBy(*SCAN_KEY).agg(

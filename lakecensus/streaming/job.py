@@ -1,13 +1,15 @@
-"""What the streaming jobs share: a file source, saved progress, and a way to backfill."""
+"""What the streaming jobs share: saved progress, deduplication, a file source and backfills."""
 
 from __future__ import annotations
 
 import posixpath
 import re
 from abc import ABC, abstractmethod
+from collections.abc import Sequence
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
@@ -42,7 +44,8 @@ class StreamJob(ABC):
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         return (
             self.prepare(stream)
-            .writeStream.option("checkpointLocation", f"{self.folder}/progress")
+            .writeStream.outputMode("update")
+            .option("checkpointLocation", f"{self.folder}/progress")
             .foreachBatch(store)
             .trigger(**trigger)
             .start()
@@ -61,6 +64,22 @@ class StreamJob(ABC):
         """The result as of the last stored batch."""
 
 
+def first_sightings(stream: DataFrame, keys: Sequence[str], *summaries: Column) -> DataFrame:
+    """Each value of ``keys`` once, in the batch that first shows it, with that batch's summaries.
+
+    ``dropDuplicates`` would send every copy of a hot key to one task. An aggregate reduces them
+    where they are read. In a stream, ``current_timestamp`` is the batch's start and is restored on
+    a replay, so a key is new exactly if it has met only one such time.
+    """
+    return (
+        stream.withColumn("_batch", F.current_timestamp())
+        .groupBy(*keys)
+        .agg(F.expr("min(_batch) = max(_batch) AS _is_new"), *summaries)
+        .where("_is_new")
+        .drop("_is_new")
+    )
+
+
 def file_stream(
     spark: SparkSession,
     folder: str,

@@ -12,7 +12,7 @@ from lakecensus.operators.sampling import first_samples
 from lakecensus.sources.batch_log import BatchLog
 from lakecensus.sources.stored_table import StoredTable
 from lakecensus.sources.workspace import cached
-from lakecensus.streaming.job import StreamJob
+from lakecensus.streaming.job import StreamJob, first_sightings
 
 
 class LiveInventory(StreamJob):
@@ -56,7 +56,7 @@ class DailyPersonalCounts(StreamJob):
     """Per event day and ``group_column``: the messages, and the personal values in them.
 
     Each id counts once however late a copy arrives, so there is no watermark and the state keeps
-    one id per message. Messages without an event time go to the ``quarantine`` log instead.
+    a small key per message. Rows without an event time go to the ``quarantine`` log instead.
     """
 
     _COUNTS = ("messages", "personal_messages", "personal_values")
@@ -78,13 +78,15 @@ class DailyPersonalCounts(StreamJob):
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         # Counting within the row first means that only a few numbers per message are shuffled.
-        return stream.select(
+        dated = stream.where(F.isnotnull(self._time)).select(
             F.col(self._id).alias("id"),
             F.to_date(self._time).alias("event_day"),
             self._group,
             personal_value_count(stream.schema, self._keywords).alias("personal"),
-            F.when(F.isnull(self._time), F.struct("*")).alias("undated"),
-        ).dropDuplicates(["id"])
+        )
+        undated = stream.where(F.isnull(self._time)).select(F.struct("*").alias("undated"))
+        new = first_sightings(dated, ["id", "event_day", self._group, "personal"])
+        return new.unionByName(undated, allowMissingColumns=True)
 
     def store(self, batch: DataFrame, batch_no: int) -> None:
         with cached(batch):

@@ -8,7 +8,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from lakecensus.streaming.catalog import DatasetStatus, NewFieldAlerts
-from lakecensus.streaming.job import backfill, file_stream
+from lakecensus.streaming.job import backfill, file_stream, first_sightings
 from lakecensus.streaming.records import DailyPersonalCounts, LiveInventory
 from tests.support import assert_same_rows, session_settings
 
@@ -107,6 +107,18 @@ def test_dataset_status(spark, tmp_path):
     assert_same_rows(job.read(), [(1, MARCH, 2, 1), (2, MARCH, 1, 0), (3, MARCH, 1, 0)])
 
 
+def test_copies_are_reduced_before_they_reach_the_state(spark, tmp_path):
+    for keys in (2, 3, 3):
+        rows = spark.range(0, 900, 1, 1).selectExpr(f"id % {keys} AS key")
+        rows.write.parquet(inbox := str(tmp_path / "inbox"), "append")
+    stream = first_sightings(file_stream(spark, inbox, rows.schema, files_per_batch=1), ["key"])
+    writer = stream.writeStream.format("memory").queryName("sightings").outputMode("update")
+    query = writer.trigger(availableNow=True).start(checkpointLocation=str(tmp_path / "progress"))
+    query.awaitTermination()
+    assert_same_rows(spark.table("sightings"), [(0,), (1,), (2,)])
+    assert "partial_min" in query._jsq.explainInternal(False)
+
+
 @pytest.mark.parametrize(("rows", "files"), [(0, 1), (20, 1), (20, 5)])
 def test_a_backfill_takes_every_file_however_old(spark, tmp_path, rows, files):
     records = [(1, MARCH, f".field{number}", "StringType") for number in range(rows)]
