@@ -14,6 +14,7 @@ import uuid
 from collections.abc import Iterable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from functools import partial
 
 from py4j.protocol import Py4JJavaError
 from pyspark import inheritable_thread_target
@@ -34,6 +35,16 @@ logger = logging.getLogger(__name__)
 # Most datasets are too small to fill a cluster, so several are scanned at a time.
 CONCURRENT_SCANS = 8
 
+# What Spark's errors say when the cluster is at fault and not the dataset.
+_CLUSTER_FAULTS = (
+    "ExecutorLostFailure",
+    "FetchFailed",
+    "OutOfMemoryError",
+    "No space left on device",
+    "SPARK_JOB_CANCELLED",
+    "SparkContext was shut down",
+)
+
 _STORED_SCHEMA = ", ".join(
     ["entry_no INT", "field_no INT", *(f"{name} STRING" for name in INVENTORY_COLUMNS)]
 )
@@ -111,9 +122,10 @@ class LakeRun:
         """Scan those entries that are not finished. Failures are not saved: a later run retries."""
         entry_nos = list(entry_nos)
         pending = [entry_no for entry_no in entry_nos if entry_no not in self._outcomes]
-        scan = inheritable_thread_target(self._spark)(self._scan)
+        # Each scan gets its own copy of the caller's job group and other thread properties.
+        scans = [inheritable_thread_target(self._spark)(partial(self._scan, n)) for n in pending]
         with ThreadPoolExecutor(self._concurrent_scans) as pool:
-            self._outcomes.update(zip(pending, pool.map(scan, pending)))
+            self._outcomes.update(zip(pending, pool.map(lambda scan: scan(), scans)))
         return tuple(self._outcomes[entry_no] for entry_no in entry_nos)
 
     def finish(self) -> LakeReport:
@@ -137,9 +149,10 @@ class LakeRun:
             return self._skip(entry_no, "missing", str(error))
         except BadBudget as error:
             return self._skip(entry_no, "bad_budget", str(error))
-        except PySparkException as error:
-            return self._skip(entry_no, "unreadable", str(error))
-        except Py4JJavaError as error:
+        except (PySparkException, Py4JJavaError) as error:
+            # Skipping a sound dataset would publish a report that only looks complete.
+            if any(fault in str(error) for fault in _CLUSTER_FAULTS):
+                raise
             return self._skip(entry_no, "unreadable", _root_cause(error))
 
         saved = {"folder": folder, "finished_in_run": self._run_no}
@@ -202,7 +215,9 @@ def _digest(*parts: object) -> str:
     return hashlib.sha256(json.dumps(parts).encode()).hexdigest()[:16]
 
 
-def _root_cause(error: Py4JJavaError) -> str:
+def _root_cause(error: Exception) -> str:
+    if not isinstance(error, Py4JJavaError):
+        return str(error)
     cause = error.java_exception
     while cause.getCause() is not None:
         cause = cause.getCause()

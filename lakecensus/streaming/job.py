@@ -13,9 +13,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from lakecensus.sources.workspace import scratch_folder, scratch_scope
+from lakecensus.sources import files
+from lakecensus.sources.workspace import scratch_scope
 
-# Bounds a batch, and with it the share of a backlog that one hot key can send to one task.
+# Bounds a batch, and with it the work that a stop can cost.
 MAX_BATCH_FILES = 512
 # By default a stream passes over files that are a week older than the newest it has seen.
 _ANY_AGE = "36500d"
@@ -33,6 +34,7 @@ class StreamJob(ABC):
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark, self.folder = spark, folder
+        self.progress_folder = f"{folder}/progress"
 
     def start(self, stream: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Take in what has arrived and stop, or with an ``interval`` such as "1 minute", go on."""
@@ -45,7 +47,7 @@ class StreamJob(ABC):
         return (
             self.prepare(stream)
             .writeStream.outputMode("update")
-            .option("checkpointLocation", f"{self.folder}/progress")
+            .option("checkpointLocation", self.progress_folder)
             .foreachBatch(store)
             .trigger(**trigger)
             .start()
@@ -97,21 +99,31 @@ def file_stream(
 def backfill(job: StreamJob, path: str, schema: T.StructType) -> DataFrame:
     """Feed a stored Parquet table through ``job`` in several batches, and return its result.
 
-    A first run takes a single file, so that a wrong schema or setting fails at once. A second run
-    resumes from its saved progress and takes the rest. The files are read where they lie, unless
-    there are too few to make batches of; then a copy in more files is streamed.
+    The files are read where they lie. If they are too few to make batches of, a copy in more files
+    is kept in the job's folder until the end. Calling this again after a stop resumes it.
     """
     spark = job.spark
     table = spark.read.schema(schema).parquet(path)
-    if len(table_files := table.inputFiles()) <= _BACKFILL_BATCHES:
-        path = f"{scratch_folder(spark, 'backfill')}/files"
-        table.repartition(_COPY_FILES).write.parquet(path)
-        table_files = spark.read.schema(schema).parquet(path).inputFiles()
+    copy = f"{job.folder}/history"
+    if len(table.inputFiles()) > _BACKFILL_BATCHES:
+        _stream_folder(job, path, schema)
+    elif files.exists(spark, copy):
+        _stream_folder(job, copy, schema)
+    else:
+        draft = files.make_unique_folder(spark, job.folder, "draft", temporary=True)
+        table.repartition(_COPY_FILES).write.mode("append").parquet(draft)
+        files.move(spark, draft, copy)
+        _stream_folder(job, copy, schema)
+        files.remove(spark, copy)
+    return job.read()
 
-    first_name = unquote(posixpath.basename(min(table_files)))
-    only_first = re.sub(r"(\W)", r"\\\1", first_name)
-    job.start(file_stream(spark, path, schema, name_pattern=only_first)).awaitTermination()
 
-    files_per_batch = min(max(len(table_files) // _BACKFILL_BATCHES, 1), MAX_BATCH_FILES)
-    job.start(file_stream(spark, path, schema, files_per_batch)).awaitTermination()
-    return job.read()
+def _stream_folder(job: StreamJob, folder: str, schema: T.StructType) -> None:
+    """A new job first tries a single file, so that a wrong setting fails at once, then resumes."""
+    spark = job.spark
+    found = spark.read.schema(schema).parquet(folder).inputFiles()
+    if not files.exists(spark, job.progress_folder):
+        only_first = re.sub(r"(\W)", r"\\\1", unquote(posixpath.basename(min(found))))
+        job.start(file_stream(spark, folder, schema, name_pattern=only_first)).awaitTermination()
+    files_per_batch = min(max(len(found) // _BACKFILL_BATCHES, 1), MAX_BATCH_FILES)
+    job.start(file_stream(spark, folder, schema, files_per_batch)).awaitTermination()

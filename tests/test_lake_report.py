@@ -5,6 +5,8 @@ from dataclasses import replace
 from pathlib import Path
 
 import pytest
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 
 from lakecensus import Dataset, Keywords, Labels, Manifest, run_manifest
 from lakecensus.cli import main
@@ -84,6 +86,16 @@ def test_failing_entries_are_logged_and_skipped(spark, datasets, tmp_path, caplo
     assert "left out .height of type DoubleType" in caplog.text
 
 
+def test_a_fault_of_the_cluster_fails_the_run(spark, datasets, tmp_path, monkeypatch):
+    def lose_executors(*_):
+        return spark.range(1).selectExpr("string(raise_error('ExecutorLostFailure')) AS name")
+
+    monkeypatch.setattr(lake_report, "scan_dataset", lose_executors)
+    with pytest.raises((PySparkException, Py4JJavaError), match="ExecutorLostFailure"):
+        run_manifest(spark, Manifest(datasets, str(tmp_path / "report")))
+    assert not (tmp_path / "report").exists()
+
+
 def test_masked_samples_reach_neither_the_report_nor_the_progress(spark, datasets, tmp_path):
     report, progress = str(tmp_path / "report"), str(tmp_path / "progress")
     run_manifest(spark, Manifest(datasets, report, progress_path=progress, mask_samples=True))

@@ -131,3 +131,19 @@ def test_a_backfill_takes_every_file_however_old(spark, tmp_path, rows, files):
     result = backfill(DatasetStatus(spark, str(tmp_path / "job")), path, table.schema)
     assert_same_rows(result, [(1, MARCH, rows, 0)] if rows else [])
     assert len(list(tmp_path.glob("job/progress/commits/[0-9]"))) == (3 if rows else 1)
+
+
+@pytest.mark.parametrize("files", [1, 5])
+def test_a_stopped_backfill_resumes(spark, tmp_path, files):
+    class StopsInSecondBatch(DatasetStatus):
+        def store(self, batch, batch_no):
+            if batch_no == 1:
+                raise OSError("made-up loss of the machine")
+            super().store(batch, batch_no)
+
+    table = spark.createDataFrame([(1, MARCH, f".f{n}", "StringType") for n in range(40)], RECORD)
+    table.coalesce(1).repartition(files).write.parquet(path := str(tmp_path / "table"))
+    with pytest.raises(StreamingQueryException, match="made-up loss"):
+        backfill(StopsInSecondBatch(spark, str(tmp_path / "job")), path, table.schema)
+    result = backfill(DatasetStatus(spark, str(tmp_path / "job")), path, table.schema)
+    assert_same_rows(result, [(1, MARCH, 40, 0)])
