@@ -1,4 +1,4 @@
-"""The learned path model and the attribute concepts, judged on data they did not learn from."""
+"""The learned path model on held-out verdicts, and attribute concepts on known synonyms."""
 
 import pandas as pd
 import pytest
