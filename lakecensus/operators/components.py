@@ -9,24 +9,27 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakecensus.operators.partitioning import ROWS_PER_TASK, join_lookup
+from lakecensus.operators.partitioning import join_lookup
 from lakecensus.sources.workspace import materialize
 
+# A task follows the paths among about this many links at a time.
+_LINKS_IN_MEMORY = 1_000_000
 
-def connected_components(links: DataFrame, max_task_links: int = ROWS_PER_TASK) -> DataFrame:
+
+def connected_components(links: DataFrame) -> DataFrame:
     """Label each ``node`` of the columns ``a`` and ``b`` with a node of its ``component``.
 
-    The graph is contracted by merging every node into the neighbour with the lowest hash. Fresh
-    hashes on each pass shrink even a long chain by a constant factor, so the number of passes is
-    logarithmic. Once at most ``max_task_links`` links are left, one task finishes them.
+    The graph is contracted until no link is left. Each node merges into the node with the lowest
+    hash that any task can reach from it by the links that the task holds. Fresh hashes on each pass
+    shrink even a long chain by a constant factor, so the number of passes is logarithmic.
     """
     links = materialize(links.select("a", "b").where("a != b"), "links")
     merges = []
-    while links.count() > max_task_links:
+    while not links.isEmpty():
         merges.append(materialize(_choose_leaders(links, seed=len(merges)), "leaders"))
         links = materialize(_contract(links, merges[-1]), "links")
 
-    labels = materialize(_label_in_one_task(links), "components")
+    labels = (merges.pop() if merges else links).toDF("node", "component")
     for leaders in reversed(merges):
         above = labels.withColumnRenamed("node", "leader")
         joined = join_lookup(leaders, above, ["leader"], "left")
@@ -35,11 +38,40 @@ def connected_components(links: DataFrame, max_task_links: int = ROWS_PER_TASK)
     return labels
 
 
+def lowest_reachable(a: np.ndarray, b: np.ndarray, nodes: int) -> np.ndarray:
+    """For each of the nodes from 0, the lowest node that the links from ``a`` to ``b`` lead to."""
+    root = np.arange(nodes)
+    while (root[a] != root[b]).any():
+        np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
+        while (root != root[root]).any():
+            root = root[root]
+    return root
+
+
 def _choose_leaders(links: DataFrame, seed: int) -> DataFrame:
-    """Each node with the lowest-hashed of itself and its neighbours."""
-    choices = links.selectExpr("stack(4, a, a, a, b, b, a, b, b) AS (node, choice)")
-    leader = f"min_by(choice, xxhash64({seed}, choice)) AS leader"
-    return choices.groupBy("node").agg(F.expr(leader))
+    def propose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = []
+        for batch in batches:
+            held.append(batch)
+            if sum(map(len, held)) >= _LINKS_IN_MEMORY:
+                yield _local_leaders(pa.Table.from_batches(held))
+                held = []
+        if held:
+            yield _local_leaders(pa.Table.from_batches(held))
+
+    hashed = links.selectExpr("*", *(f"xxhash64({seed}, {end}) AS hash_{end}" for end in "ab"))
+    choices = hashed.mapInArrow(propose, "node bigint, choice bigint")
+    return choices.groupBy("node").agg(F.expr(f"min_by(choice, xxhash64({seed}, choice)) AS leader"))
+
+
+def _local_leaders(links: pa.Table) -> pa.RecordBatch:
+    ends = np.concatenate([links["a"], links["b"]])
+    # The hash of a bigint is one to one, so it both names and orders the nodes.
+    hashes = np.concatenate([links["hash_a"], links["hash_b"]])
+    _, first, ranks = np.unique(hashes, return_index=True, return_inverse=True)
+    nodes = ends[first]
+    roots = lowest_reachable(*ranks.reshape(2, -1), len(nodes))
+    return pa.record_batch({"node": nodes, "choice": nodes[roots]})
 
 
 def _contract(links: DataFrame, leaders: DataFrame) -> DataFrame:
@@ -49,20 +81,3 @@ def _contract(links: DataFrame, leaders: DataFrame) -> DataFrame:
         links = join_lookup(links, renamed, [end])
     ends = "least(leader_a, leader_b) AS a", "greatest(leader_a, leader_b) AS b"
     return links.selectExpr(*ends).where("a != b").distinct()
-
-
-def _label_in_one_task(links: DataFrame) -> DataFrame:
-    def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pairs = [np.stack([batch["a"].to_numpy(), batch["b"].to_numpy()]) for batch in batches]
-        if not pairs:
-            return
-        nodes, ends = np.unique(np.hstack(pairs), return_inverse=True)
-        a, b = ends.reshape(2, -1)
-        root = np.arange(len(nodes))
-        while (root[a] != root[b]).any():
-            np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
-            while (root != root[root]).any():
-                root = root[root]
-        yield pa.record_batch({"node": nodes, "component": nodes[root]})
-
-    return links.coalesce(1).mapInArrow(label, "node bigint, component bigint")

@@ -91,13 +91,13 @@ def test_no_sets(spark):
     assert similar_pairs(index).collect() == families(index).collect() == []
 
 
-@pytest.mark.parametrize("max_task_links", [10, 10_000])
-def test_connected_components(spark, max_task_links):
+@pytest.mark.parametrize("partitions", [1, 16])
+def test_connected_components(spark, partitions):
     chain = [(node, node + 1) for node in range(150)]
     star = [(1000 + node, -1) for node in range(40)]
     links = [*chain, *star, (500, 501), (501, 500), (500, 501)]
     frame = constant_frame(spark, links, a="bigint", b="bigint")
-    labels = dict(connected_components(frame, max_task_links).collect())
+    labels = dict(connected_components(frame.repartition(partitions)).collect())
     group = groups_of({node for link in links for node in link}, links)
     assert set(labels) == set(group)
     assert all(labels[node] in group[node] for node in group)
