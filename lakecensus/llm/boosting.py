@@ -13,7 +13,7 @@ import numpy as np
 
 _BINS = 64
 _FOLDS = 5
-_RIDGE = 1.0
+_RIDGE = 3.0
 
 
 @dataclass(frozen=True)

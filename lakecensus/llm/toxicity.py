@@ -64,9 +64,9 @@ _STAND_IN = np.frombuffer(byte_class("013457@$*!#"), bool)
 
 @dataclass(frozen=True)
 class Lexicon:
-    """Hashed words and stems, with the numbers of toxic and clean training texts that hold them.
+    """Hashed words and stems, with their uses in toxic and in clean training texts.
 
-    ``base_odds`` is the same ratio for an average term.
+    A word counts once in each text. ``base_odds`` is the ratio of the two for an average term.
     """
 
     terms: pd.Index
@@ -77,13 +77,16 @@ class Lexicon:
     def weigh(self, words: Words, own_labels: np.ndarray | None = None) -> np.ndarray:
         """The weight of each word. A training text is left out of the counts that judge it."""
         weights = np.zeros(len(words.hashes))
+        counted = None if own_labels is None else _first_uses(words)
         for at, hashes in _terms(words):
             term = self.terms.get_indexer(hashes)
             at, term = at[term >= 0], term[term >= 0]
             toxic, clean = self.toxic[term], self.clean[term]
             if own_labels is not None:
-                own = own_labels[words.owners[at]]
-                toxic, clean = toxic - own, clean - (1 - own)
+                text = words.owners[at]
+                pair = pd.factorize(term * len(own_labels) + text)[0]
+                own = np.bincount(pair, counted[at])[pair]
+                toxic, clean = toxic - own * own_labels[text], clean - own * (1 - own_labels[text])
             weights[at] = np.maximum(weights[at], _weight(toxic, clean, self.base_odds, np.log))
         return weights
 
@@ -235,8 +238,13 @@ def _terms(words: Words) -> Sequence[tuple[np.ndarray, np.ndarray]]:
     return terms
 
 
+def _first_uses(words: Words) -> np.ndarray:
+    """Whether each word is new to its text."""
+    return ~pd.Index(words.hashes + words.owners.astype(np.uint64)).duplicated()
+
+
 def _weight(toxic, clean, base_odds, log):
-    """The smoothed log ratio of a term's toxic texts to those expected, for arrays or columns."""
+    """The smoothed log ratio of a term's toxic uses to those expected, for arrays or columns."""
     return log((toxic + 0.5) / (clean * base_odds + 0.5 + base_odds))
 
 
@@ -244,11 +252,12 @@ def _learn_lexicon(sample: DataFrame, max_terms: int) -> Lexicon:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in in_chunks(batches):
             words, labels = letter_words(chunk["text"]), chunk["label"].to_numpy()
+            counted = _first_uses(words)
+            in_toxic = counted & (labels[words.owners] == 1)
             for at, hashes in _terms(words):
                 term, terms = pd.factorize(hashes)
-                term, text = np.divmod(pd.unique(term * len(labels) + words.owners[at]), len(labels))
-                toxic, clean = (np.bincount(term[labels[text] == y], None, len(terms)) for y in (1, 0))
-                yield pa.record_batch({"term": terms, "toxic": toxic, "clean": clean})
+                toxic, uses = (np.bincount(term[m[at]], None, len(terms)) for m in (in_toxic, counted))
+                yield pa.record_batch({"term": terms, "toxic": toxic, "clean": uses - toxic})
 
     sums = F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean")
     counts = sample.mapInArrow(count, "term long, toxic long, clean long")
