@@ -11,7 +11,7 @@ from lakecensus.functions.types import is_orderable
 from lakecensus.jobs.manifest import ALL_ROWS, Dataset, RowOrder
 from lakecensus.operators.field_records import left_out_slots
 from lakecensus.operators.inventory import INVENTORY_COLUMNS, Mode, field_records, label_records
-from lakecensus.operators.sampling import MAX_GATHERED_ROWS, ROW_KEY, first_rows, with_row_key
+from lakecensus.operators.sampling import MAX_GATHERED_ROWS, first_rows
 from lakecensus.sources.datasets import leading_files, read_dataset
 
 logger = logging.getLogger(__name__)
@@ -45,17 +45,10 @@ def scan_dataset(
 
     order_by = _first_column(df) if row_order == RowOrder.FIRST_COLUMN else None
     budget = None if dataset.budget == ALL_ROWS else dataset.budget
-    rows = first_rows(df, budget, order_by) if order_by else _first_in_scan_order(df, budget)
-    return label_records(field_records(rows, order_by, mode), dataset.labels, keywords)
-
-
-def _first_in_scan_order(dataset: DataFrame, budget: int | None) -> DataFrame:
-    if budget is None:
-        return dataset
-    if budget <= MAX_GATHERED_ROWS:
-        return leading_files(dataset, budget).limit(budget)
-    # Files yield their rows in the same order on every scan, so that order can serve as a key.
-    return first_rows(with_row_key(dataset, None), budget, ROW_KEY).drop(ROW_KEY)
+    if order_by is None and budget is not None and budget <= MAX_GATHERED_ROWS:
+        df = leading_files(df, budget)
+    records = field_records(first_rows(df, budget, order_by), order_by, mode)
+    return label_records(records, dataset.labels, keywords)
 
 
 def _first_column(df: DataFrame) -> str | None:

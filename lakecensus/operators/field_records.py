@@ -21,6 +21,7 @@ from lakecensus.functions.types import ASSESSED_TYPES, CONTAINER_TYPES, text_sql
 from lakecensus.operators.flatten import explode_cells
 from lakecensus.operators.sampling import (
     ROW_KEY,
+    anchor_rows,
     first_value_candidates,
     first_value_sql,
     sample_slots,
@@ -45,7 +46,8 @@ def first_value_records(
       and other types nothing (see ``left_out_slots``);
     * an array is represented by its first element, but the keys of an array of maps come from all
       its elements, the last entry winning;
-    * each map key gives a ``StringType`` row with the text of its value, which may be null;
+    * each map key gives a row of its value's type. A scalar has its text, which may be null, and a
+      nested value is walked, so that what it holds is flagged under its own path;
     * the string fields of a null struct are listed without that struct's path segment.
     """
     anchors = {field.name: f"_anchor{index}" for index, field in enumerate(df.schema.fields)}
@@ -58,7 +60,10 @@ def first_value_records(
         if _is_reached(slot) and _is_described(slot):
             arrays += _slot_records(slot, field_no, anchors[slot.route[0]])
     groups = [quote(name) for name in group_by]
-    rows = df if groups else first_value_candidates(df, _anchored_columns(df.schema), order_by)
+    if groups:
+        rows = anchor_rows(df, group_by, order_by)
+    else:
+        rows = first_value_candidates(df, _anchored_columns(df.schema), order_by)
     anchored = with_row_key(rows, order_by).groupBy(*groups).agg(*firsts)
     return anchored.selectExpr(*groups, f"inline(concat({', '.join(arrays)}))")
 
@@ -110,12 +115,29 @@ def _slot_records(slot: Slot, field_no: int, anchor: str) -> Iterator[str]:
     elif slot.is_scalar:
         yield f"if({value} IS NULL, array(), {own})"
 
+    def under_keys(holder: Slot, entries: str, path: str) -> str:
+        entry = f"_entry{len(holder.route)}"
+        name = f"concat({path}, '.', {text_sql(f'{entry}.key', holder.dtype.keyType)})"
+        records = in_map(holder.children[0], f"{entry}.value", name)
+        return f"coalesce(flatten(transform(map_entries({entries}), {entry} -> {records})), array())"
+
+    def in_map(inner: Slot, content: str, path: str) -> str:
+        text = text_sql(content, inner.dtype) if inner.is_scalar else "''"
+        itself = record(path, inner.enclosing_field.step, text, inner.label)
+        arrays = [f"array({itself})" if _has_full_record(inner) else "array()"]
+        for child in inner.children:
+            if child.step is Step.MAP_VALUE:
+                arrays.append(under_keys(inner, content, path))
+            elif child.step is Step.ELEMENT:
+                arrays.append(in_map(child, f"get({content}, 0)", path))
+            else:
+                below = f"concat({path}, {literal('.' + child.step)})"
+                arrays.append(in_map(child, f"{content}.{quote(child.step)}", below))
+        return f"concat({', '.join(arrays)})"
+
     if isinstance(slot.dtype, T.MapType):
-        owner = slot if slot.is_field else slot.holder
-        entries = value if slot.is_field else merged_map_sql(_within_anchor(owner, anchor))
-        name = f"concat({literal(slot.path + '.')}, {text_sql('_entry.key', slot.dtype.keyType)})"
-        key = record(name, owner.step, text_sql("_entry.value", slot.dtype.valueType), "StringType")
-        yield f"if({value} IS NULL, array(), transform(map_entries({entries}), _entry -> {key}))"
+        entries = value if slot.is_field else merged_map_sql(_within_anchor(slot.holder, anchor))
+        yield f"if({value} IS NULL, array(), {under_keys(slot, entries, literal(slot.path))})"
 
 
 def _name_sql(slot: Slot, anchor: str) -> str:

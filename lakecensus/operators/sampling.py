@@ -26,8 +26,10 @@ from lakecensus.operators.sizes import is_parquet_scan, reads_little
 from lakecensus.sources.workspace import materialize
 
 ROW_KEY = "_census_row_key"
-# Larger budgets are met by a filter, as a limit would gather their rows in one task.
-MAX_GATHERED_ROWS = 10_000
+_PLACE = "_census_place"
+# The next two limits choose between plans that give the same rows.
+# A larger budget is met by numbering rows in many tasks, as a limit would gather them in one.
+MAX_GATHERED_ROWS = 1000
 # Up to this many leaves are sampled by one aggregate each; beyond it, one over all is faster.
 MAX_AGGREGATED_LEAVES = 40
 # Most fields of a dataset have a value somewhere in this many of its first rows.
@@ -43,28 +45,35 @@ def with_row_key(df: DataFrame, order_by: str | None) -> DataFrame:
 
 
 def first_rows(df: DataFrame, budget: int | None, order_by: str | None = None) -> DataFrame:
-    """The first ``budget`` rows, or all for ``None``.
+    """Exactly the first ``budget`` rows, or all for ``None``.
 
-    The choice is repeatable if rows that are equal in ``order_by`` are copies. A budget above
-    ``MAX_GATHERED_ROWS`` keeps every copy of its last row, which cannot change an inventory.
+    Null keys come first, and rows that tie in ``order_by`` are ordered by a hash of their content,
+    so the choice does not depend on how the rows are laid out.
     """
     if budget is None:
         return df
     if budget < 0:
         raise ValueError(f"a row budget cannot be negative: {budget}")
-    if order_by is None or budget == 0:
+    if budget == 0 or (order_by is None and budget <= MAX_GATHERED_ROWS):
         return df.limit(budget)
-    if budget > MAX_GATHERED_ROWS:
-        return _up_to(df, _key_at_rank(df, budget, order_by), order_by)
-    if is_parquet_scan(df):
+    if order_by is None:
+        keyed = with_row_key(df, None)
+        return _up_to(keyed, _key_at_rank(keyed, budget, ROW_KEY), ROW_KEY).drop(ROW_KEY)
+
+    if budget > MAX_GATHERED_ROWS or is_parquet_scan(df):
         df = _up_to(df, _key_at_rank(df, budget, order_by), order_by)
-    return _lowest(df, budget, order_by)
+    content = F.xxhash64(F.to_json(F.struct(*map(quote, df.columns))))
+    if budget <= MAX_GATHERED_ROWS:
+        return _lowest(df, budget, quote(order_by), content)
+    place = F.struct(quote(order_by), content, F.monotonically_increasing_id())
+    numbered = number_rows(df.withColumn(ROW_KEY, place), [], [ROW_KEY], _PLACE)
+    return numbered.where(F.col(_PLACE) <= budget).drop(ROW_KEY, _PLACE)
 
 
-def _lowest(df: DataFrame, count: int, order_by: str) -> DataFrame:
+def _lowest(df: DataFrame, count: int, *order: Column | str) -> DataFrame:
     """A top-k in which the number of cores, not of files, bounds what the last task merges."""
     tasks = 4 * df.sparkSession.sparkContext.defaultParallelism
-    return df.coalesce(max(tasks, _MIN_TOP_K_TASKS)).orderBy(quote(order_by)).limit(count)
+    return df.coalesce(max(tasks, _MIN_TOP_K_TASKS)).orderBy(*order).limit(count)
 
 
 def _key_at_rank(df: DataFrame, rank: int, order_by: str) -> DataFrame:
@@ -110,6 +119,23 @@ def first_value_candidates(df: DataFrame, slots: Sequence[Slot], order_by: str |
     return leading.unionByName(later, allowMissingColumns=True)
 
 
+def anchor_rows(df: DataFrame, group_by: Sequence[str], order_by: str | None) -> DataFrame:
+    """A part of ``df`` that has each group's first non-null value of each column.
+
+    An aggregate over nested values sorts its input, so the few rows that matter are found first,
+    by an aggregate over their keys alone.
+    """
+    if order_by is None or reads_little(df):
+        return df
+    key = quote(order_by)
+    firsts = [f"min(if({quote(name)} IS NULL, NULL, {key}))" for name in df.columns]
+    keys = df.groupBy(*map(quote, group_by)).agg(F.expr(f"{array_of([*firsts, 'NULL'])} AS {ROW_KEY}"))
+    # In a struct, so that the rows with a null key, which come first of all, join too.
+    wrapped = F.struct(key).alias(ROW_KEY)
+    keys = keys.selectExpr(f"explode({ROW_KEY}) AS {key}").select(wrapped).distinct()
+    return join_lookup(df.select("*", wrapped), keys, [ROW_KEY], "left_semi").drop(ROW_KEY)
+
+
 def first_value_sql(value: str, dtype: T.DataType) -> str:
     """An aggregate: the struct ``(key, value)`` of the lowest ``ROW_KEY`` with a non-null value.
 
@@ -160,6 +186,7 @@ def sample_slots(df: DataFrame, slots: Sequence[Slot], order_by: str | None) ->
 
     Columns: ``field_no``, ``field_path``, ``parent_path``, ``data_type``, ``filled_rows``,
     ``sample_data`` and ``sample_id``. Each task sends on one value per slot, however many rows.
+    Of rows that tie in ``order_by``, the one with the smallest text gives the sample.
     """
     numbers = slot_numbers(df.schema)
     leaves = [slot for slot in slots if slot.is_scalar]
@@ -190,10 +217,11 @@ def _sample_side_by_side(keyed: DataFrame, leaves: Sequence[Slot]) -> DataFrame:
     values, firsts, entries = [], [], []
     for index, leaf in enumerate(leaves):
         name = f"leaf{index}"
-        values.append(f"{leaf.first_value_sql()} AS {name}")
-        firsts += [f"{first_value_sql(name, leaf.dtype)} AS {name}", f"count({name}) AS n{index}"]
-        text = text_sql(f"{name}.value", leaf.dtype)
-        entries += [str(index), struct_of(key=f"{name}.key", value=text, rows=f"n{index}")]
+        values.append(f"{text_sql(leaf.first_value_sql(), leaf.dtype)} AS {name}")
+        first = first_value_sql(name, T.StringType())
+        firsts += [f"{first} AS {name}", f"count({name}) AS n{index}"]
+        sample = struct_of(key=f"{name}.key", value=f"{name}.value", rows=f"n{index}")
+        entries += [str(index), sample]
     samples = "map(" + ", ".join(entries) + ") AS samples"
     return keyed.selectExpr(ROW_KEY, *values).selectExpr(*firsts).selectExpr(samples)
 

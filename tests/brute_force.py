@@ -46,14 +46,6 @@ def as_text(value, dtype):
     return format(value, "f") if isinstance(value, Decimal) else str(value)
 
 
-def whole_text(value, dtype):
-    """``as_text``, but a struct of scalars is spelled out."""
-    if value is None or not isinstance(dtype, T.StructType):
-        return as_text(value, dtype)
-    texts = (as_text(value[field.name], field.dataType) for field in dtype)
-    return "{" + ", ".join("null" if text is None else text for text in texts) + "}"
-
-
 def _float_text(value):
     if not math.isfinite(value):
         return {"nan": "NaN", "inf": "Infinity", "-inf": "-Infinity"}[str(value)]
@@ -102,6 +94,22 @@ def full_records(rows, schema):
     return [(path, sample or "", label) for (path, label), sample in samples.items()]
 
 
+def _map_value_records(path, parent, value, dtype, name=None, is_element=False):
+    nested, holder = isinstance(dtype, NESTED), parent if name is None else name
+    if not (nested and is_element):
+        yield path, parent, "" if nested else as_text(value, dtype), type_label(dtype)
+    if isinstance(dtype, T.StructType):
+        for f in dtype:
+            inner = (value or {}).get(f.name)
+            yield from _map_value_records(f"{path}.{f.name}", holder, inner, f.dataType, f.name)
+    elif isinstance(dtype, T.ArrayType):
+        first = (value or [None])[0]
+        yield from _map_value_records(path, holder, first, dtype.elementType, is_element=True)
+    elif isinstance(dtype, T.MapType):
+        for key, item in (value or {}).items():
+            yield from _map_value_records(f"{path}.{key}", holder, item, dtype.valueType)
+
+
 def first_value_records(rows, schema):
     """(name, parent, sample, type) from each column's first non-null value in the ordered rows."""
 
@@ -129,8 +137,7 @@ def first_value_records(rows, schema):
                 content = merged(value)
         if isinstance(element, T.MapType):
             for key, item in (content or {}).items():
-                text = whole_text(item, element.valueType)
-                records.append((f"{path}.{key}", names[-1], text, "StringType"))
+                records += _map_value_records(f"{path}.{key}", names[-1], item, element.valueType)
         if isinstance(element, T.StructType):
             is_null = element is dtype and value is None
             for f in element:

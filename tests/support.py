@@ -1,6 +1,7 @@
 """Helpers for building sessions, reading tables and comparing rows."""
 
 import csv
+import os
 from collections import Counter
 from contextlib import contextmanager
 from functools import cache
@@ -14,7 +15,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 def local_session() -> SparkSession:
     session = (
-        SparkSession.builder.master("local[*]")
+        SparkSession.builder.master(os.environ.get("TEST_SPARK_MASTER", "local[*]"))
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.driver.memory", "4g")
         .config("spark.sql.codegen.cache.maxEntries", "2000")

@@ -1,6 +1,7 @@
 """The inventory of small frames, row by row. All names and values are made up for the tests."""
 
 import datetime
+from collections import Counter
 from decimal import Decimal
 
 import pytest
@@ -8,7 +9,7 @@ import pytest
 from lakecensus import Dataset, Keywords, Labels, Mode, RowOrder, inventory, inventory_dataset
 from lakecensus.jobs.dataset_scan import BadBudget
 from lakecensus.operators import sampling
-from lakecensus.operators.inventory import INVENTORY_COLUMNS
+from lakecensus.operators.inventory import INVENTORY_COLUMNS, mask_samples
 from lakecensus.operators.structure import leaf_summary
 from lakecensus.sources.datasets import UnknownFileType, read_dataset, write_dataset
 from tests.support import assert_same_rows, physical_plan
@@ -241,6 +242,53 @@ def test_a_large_budget_is_met_without_gathering_rows(spark):
     assert "TakeOrdered" not in physical_plan(first)
 
 
+@pytest.mark.parametrize("key", ["1", "CAST(NULL AS INT)", "nullif(id % 4, 1)"])
+def test_every_budget_is_exact_on_tied_keys_whatever_the_layout(spark, key):
+    table = spark.range(50_000).selectExpr(f"{key} AS key", "id DIV 2 AS n", "map('k', id DIV 2) AS m")
+
+    def inspected(rows, budget):
+        return Counter(row.n for row in sampling.first_rows(rows, budget, "key").select("n").collect())
+
+    chosen = Counter()
+    for budget in (sampling.MAX_GATHERED_ROWS, sampling.MAX_GATHERED_ROWS + 1, 10_000, 10_001):
+        fewer, chosen = chosen, inspected(table.repartition(budget % 7 + 1), budget)
+        assert chosen.total() == budget and fewer <= chosen
+
+
+def test_a_large_budget_without_an_order_stays_in_many_tasks(spark):
+    first = sampling.first_rows(spark.range(0, 50_000, 1, 10), 10_001)
+    counts = first.selectExpr("count(*)", "max(id)").first()
+    tasks = first.selectExpr("spark_partition_id()").distinct().count()
+    assert (*counts, tasks) == (10_001, 10_000, 3)
+
+
+def test_tied_rows_give_the_same_sample_at_any_width(spark):
+    def sample(leaves):
+        columns = (f"id AS c{n}" for n in range(leaves - 1))
+        table = spark.range(9, 11).selectExpr("1 AS key", *columns)
+        return sampling.leaf_samples(table, "key").where("field_path = '.c0'").first().sample_data
+
+    assert sample(sampling.MAX_AGGREGATED_LEAVES) == sample(sampling.MAX_AGGREGATED_LEAVES + 1)
+
+
+def test_nested_map_values_are_walked_and_masked(spark):
+    # A made-up passport.
+    table = spark.sql(
+        """SELECT map('passport', struct('ZZ1' AS num, DATE '2033-01-02' AS expiry)) AS docs,
+                  map('seat', 5) AS fees"""
+    )
+    found = mask_samples(inventory(table)).where("name LIKE '.%.%'")
+    assert_same_rows(
+        found.selectExpr("name", "SAMPLE_DATA", "left(DATA_TYPE, 11)", "PERSONAL_DATA"),
+        [
+            (".docs.passport", "", "StructType(", "-"),
+            (".docs.passport.num", "***", "StringType", "Y"),
+            (".docs.passport.expiry", "2033-01-02", "DateType", "N"),
+            (".fees.seat", "5", "IntegerType", "N"),
+        ],
+    )
+
+
 def test_ties_take_the_smallest_value_and_null_keys_come_first(spark):
     rows = [(1, 10, "b"), (1, 9, "a"), (2, 0, "0"), (None, None, "z")]
     found = listed(spark, "id int, n int, s string", rows, order_by="id")
