@@ -16,9 +16,7 @@ from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from functools import partial
 
-from py4j.protocol import Py4JJavaError
 from pyspark import inheritable_thread_target
-from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,23 +26,11 @@ from lakecensus.operators.frames import constant_frame
 from lakecensus.operators.inventory import INVENTORY_COLUMNS, REPORT_COLUMNS, Mode, mask_samples
 from lakecensus.sources import files
 from lakecensus.sources.csv_report import write_csv
-from lakecensus.sources.workspace import scratch_folder
+from lakecensus.sources.datasets import read_fault
+from lakecensus.sources.workspace import scratch_folder, scratch_scope
 
 logger = logging.getLogger(__name__)
 
-# Most datasets are too small to fill a cluster, so several are scanned at a time.
-CONCURRENT_SCANS = 8
-
-# What Spark's errors say when the cluster is at fault and not the dataset.
-_CLUSTER_FAULTS = (
-    "ExecutorLostFailure",
-    "FetchFailed",
-    "OutOfMemoryError",
-    "No space left on device",
-    "SPARK_JOB_CANCELLED",
-    "SparkContext was shut down",
-)
-
 _STORED_SCHEMA = ", ".join(
     ["entry_no INT", "field_no INT", *(f"{name} STRING" for name in INVENTORY_COLUMNS)]
 )
@@ -99,20 +85,19 @@ class LakeReport:
         )
 
 
-def run_manifest(
-    spark: SparkSession, manifest: Manifest, concurrent_scans: int = CONCURRENT_SCANS
-) -> LakeReport:
-    """Inventory every dataset, skipping those that fail, and replace the CSV report."""
-    return LakeRun(spark, manifest, concurrent_scans).finish()
+def run_manifest(spark: SparkSession, manifest: Manifest) -> LakeReport:
+    """Inventory every dataset, skipping those that cannot be read, and replace the CSV report.
+
+    Any other failure, such as a failed write or a lost cluster, raises and leaves the last report.
+    """
+    return LakeRun(spark, manifest).finish()
 
 
 class LakeRun:
     """One run over a manifest. It takes over what earlier runs saved in the ``progress_path``."""
 
-    def __init__(
-        self, spark: SparkSession, manifest: Manifest, concurrent_scans: int = CONCURRENT_SCANS
-    ) -> None:
-        self._spark, self._manifest, self._concurrent_scans = spark, manifest, concurrent_scans
+    def __init__(self, spark: SparkSession, manifest: Manifest) -> None:
+        self._spark, self._manifest = spark, manifest
         self._progress = manifest.progress_path or scratch_folder(spark, "lake-run")
         files.make_folder(spark, f"{self._progress}/finished")
         self._outcomes = self._saved_outcomes()
@@ -124,7 +109,7 @@ class LakeRun:
         pending = [entry_no for entry_no in entry_nos if entry_no not in self._outcomes]
         # Each scan gets its own copy of the caller's job group and other thread properties.
         scans = [inheritable_thread_target(self._spark)(partial(self._scan, n)) for n in pending]
-        with ThreadPoolExecutor(self._concurrent_scans) as pool:
+        with ThreadPoolExecutor(self._manifest.concurrent_scans) as pool:
             self._outcomes.update(zip(pending, pool.map(lambda scan: scan(), scans)))
         return tuple(self._outcomes[entry_no] for entry_no in entry_nos)
 
@@ -142,18 +127,20 @@ class LakeRun:
         # Every attempt gets a new folder, so what a stopped run left half-written is never read.
         folder = f"inventories/entry{entry_no}-{uuid.uuid4().hex}"
         try:
-            df = scan_dataset(spark, dataset, manifest.keywords, manifest.mode, manifest.row_order)
-            df = mask_samples(df) if manifest.mask_samples else df
-            df.withColumn("entry_no", F.lit(entry_no)).write.parquet(f"{self._progress}/{folder}")
+            with scratch_scope(spark) as own_folders:
+                settings = manifest.keywords, manifest.mode, manifest.row_order
+                df = scan_dataset(spark, dataset, *settings).withColumn("entry_no", F.lit(entry_no))
+                df = mask_samples(df) if manifest.mask_samples else df
+                df.write.parquet(f"{self._progress}/{folder}")
         except FileNotFoundError as error:
             return self._skip(entry_no, "missing", str(error))
         except BadBudget as error:
             return self._skip(entry_no, "bad_budget", str(error))
-        except (PySparkException, Py4JJavaError) as error:
+        except Exception as error:
             # Skipping a sound dataset would publish a report that only looks complete.
-            if any(fault in str(error) for fault in _CLUSTER_FAULTS):
+            if (fault := read_fault(error, own_folders)) is None:
                 raise
-            return self._skip(entry_no, "unreadable", _root_cause(error))
+            return self._skip(entry_no, "unreadable", fault)
 
         saved = {"folder": folder, "finished_in_run": self._run_no}
         marker = f"{self._progress}/finished/{self._marker_name(entry_no)}"
@@ -213,12 +200,3 @@ class LakeRun:
 
 def _digest(*parts: object) -> str:
     return hashlib.sha256(json.dumps(parts).encode()).hexdigest()[:16]
-
-
-def _root_cause(error: Exception) -> str:
-    if not isinstance(error, Py4JJavaError):
-        return str(error)
-    cause = error.java_exception
-    while cause.getCause() is not None:
-        cause = cause.getCause()
-    return cause.toString()

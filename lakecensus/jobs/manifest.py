@@ -21,6 +21,8 @@ except ImportError:
     yaml = None
 
 ALL_ROWS = "all"
+# Most datasets are too small to fill a cluster, so several are scanned at a time.
+CONCURRENT_SCANS = 8
 _KEYWORD_KEYS = ("prfxSet", "sfxSet", "parAttSet")
 _Choice = TypeVar("_Choice", bound=Enum)
 
@@ -103,10 +105,13 @@ class Manifest:
     row_order: RowOrder = RowOrder.FIRST_COLUMN
     progress_path: str | None = None
     mask_samples: bool = False
+    concurrent_scans: int = CONCURRENT_SCANS
 
     def __post_init__(self) -> None:
         if not (self.output_path or "").strip():
             raise ManifestError("outputPath is required")
+        if self.concurrent_scans < 1:
+            raise ManifestError("concurrentScans must be at least 1")
         for number, dataset in enumerate(self.datasets, start=1):
             if dataset.file_type not in FILE_TYPES:
                 raise ManifestError(
@@ -134,6 +139,7 @@ class Manifest:
             row_order=_choice(settings, "rowOrder", RowOrder.FIRST_COLUMN),
             progress_path=_text(settings, "progressPath"),
             mask_samples=_switch(settings, "maskSamples", default=False),
+            concurrent_scans=_number(settings, "concurrentScans", default=CONCURRENT_SCANS),
         )
 
     def to_dict(self) -> dict[str, Any]:
@@ -148,6 +154,7 @@ class Manifest:
             "rowOrder": self.row_order.value,
             "progressPath": self.progress_path,
             "maskSamples": self.mask_samples,
+            "concurrentScans": self.concurrent_scans,
         }
 
 
@@ -204,6 +211,13 @@ def _budget(settings: Mapping[str, Any], key: str) -> int | str | None:
         raise ManifestError(f"{key} must be a whole number or {ALL_ROWS!r}, not {text!r}") from None
 
 
+def _number(settings: Mapping[str, Any], key: str, default: int) -> int:
+    text = _text(settings, key) or str(default)
+    if not text.isdecimal():
+        raise ManifestError(f"{key} must be a whole number, not {text!r}")
+    return int(text)
+
+
 def _switch(settings: Mapping[str, Any], key: str, default: bool) -> bool:
     text = (_text(settings, key) or str(default)).lower()
     if text not in ("true", "false"):

@@ -2,8 +2,14 @@
 
 from __future__ import annotations
 
+import posixpath
+from collections.abc import Iterator, Sequence
+
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+
+from lakecensus.sources.avro_schemas import UnreadableDataset, merged_avro_schema
 
 # Avro goes by class name because not every Spark distribution registers the short name.
 _DATA_SOURCES = {
@@ -12,6 +18,18 @@ _DATA_SOURCES = {
 }
 FILE_TYPES = tuple(_DATA_SOURCES)
 
+# Spark's error conditions for a file that is damaged, of another format or of an unusable layout.
+_READ_CONDITIONS = (
+    "CANNOT_MERGE_SCHEMAS",
+    "CANNOT_READ_FILE_FOOTER",
+    "COLUMN_ALREADY_EXISTS",
+    "CONFLICTING_DIRECTORY_STRUCTURES",
+    "CONFLICTING_PARTITION_COLUMN_NAMES",
+    "FAILED_READ_FILE",
+    "PARQUET_TYPE_",
+    "UNABLE_TO_INFER_SCHEMA",
+)
+
 
 class UnknownFileType(ValueError):
     """The format name is not exactly ``avro`` or ``parquet``."""
@@ -23,25 +41,64 @@ def _data_source(file_type: str | None) -> str:
     return _DATA_SOURCES[file_type]
 
 
+def dataset_reader(spark: SparkSession, file_type: str) -> DataFrameReader:
+    """Spark's reader for one of the ``FILE_TYPES``."""
+    return spark.read.format(_data_source(file_type))
+
+
 def read_dataset(
     spark: SparkSession, file_type: str, path: str | None, *, merge_schemas: bool = True
 ) -> DataFrame:
     """Open a file or folder. A missing path or a damaged file raises; neither is passed over.
 
-    With ``merge_schemas`` the footers of all Parquet files are read, in parallel, so that a field
-    held by only some files is not missed. Turn it off for folders known to have one schema.
+    With ``merge_schemas`` the schemas of all files are read, in parallel, so that a field held by
+    only some files is not missed. Turn it off for folders known to have one schema.
     """
-    reader = spark.read.format(_data_source(file_type))
+    reader = dataset_reader(spark, file_type).option("ignoreCorruptFiles", False)
     if not (path or "").strip():
         raise FileNotFoundError("the dataset has no path")
     try:
-        return reader.load(path, mergeSchema=merge_schemas, ignoreCorruptFiles=False)
+        if file_type == "avro":
+            found = sorted(reader.schema("_unused INT").load(path).inputFiles())
+            reader.schema(merged_avro_schema(spark, found if merge_schemas else found[:1]))
+        return reader.load(path, mergeSchema=merge_schemas)
     except AnalysisException as error:
         if error.getCondition() == "PATH_NOT_FOUND":
             raise FileNotFoundError(f"there is no dataset at {path}") from error
         raise
 
 
+def read_fault(error: Exception, own_folders: Sequence[str] = ()) -> str | None:
+    """The root cause if ``error`` says that a dataset cannot be read; ``None`` for any other error.
+
+    Errors are told apart by Spark's condition and the class of their causes, never by their text.
+    A file under one of ``own_folders`` is the job's own and no dataset.
+    """
+    if isinstance(error, UnreadableDataset):
+        return str(error)
+    causes = list(_causes(error))
+    if any(_is_a(cause, "java.lang.Error") for cause in causes):
+        return None
+    for cause in causes:
+        if _is_a(cause, "org.apache.spark.SparkThrowable"):
+            file = cause.getMessageParameters().getOrDefault("path", "")
+            is_own = any(posixpath.basename(folder) in file for folder in own_folders)
+            if (cause.getCondition() or "").startswith(_READ_CONDITIONS) and not is_own:
+                return causes[-1].toString()
+    return None
+
+
+def _causes(error: Exception) -> Iterator:
+    cause = error.java_exception if isinstance(error, Py4JJavaError) else getattr(error, "_origin", None)
+    while cause is not None:
+        yield cause
+        cause = cause.getCause()
+
+
+def _is_a(java_object, class_name: str) -> bool:
+    return java_object.getClass().forName(class_name).isInstance(java_object)
+
+
 def leading_files(dataset: DataFrame, rows: int) -> DataFrame:
     """An opened dataset narrowed to the files that its first ``rows`` rows come from.
 

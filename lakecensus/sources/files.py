@@ -3,7 +3,11 @@
 from __future__ import annotations
 
 import posixpath
+import re
 import uuid
+from collections.abc import Iterable
+from contextlib import closing
+from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
 
@@ -14,6 +18,16 @@ def locate(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def path_of(uri: str) -> str:
+    """The path of a file that Spark names by a URI."""
+    return unquote(uri)
+
+
+def escape_pattern(path: str) -> str:
+    """The path in a form that Spark's readers take literally, not as a pattern."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at ``path``."""
     filesystem, location = locate(spark, path)
@@ -29,6 +43,12 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(name for name in names if not name.startswith((".", "_")))
 
 
+def total_bytes(spark: SparkSession, path: str) -> int:
+    """The size of a file, or of all files under a folder."""
+    filesystem, location = locate(spark, path)
+    return filesystem.getContentSummary(location).getLength()
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     """Create a folder and its parents unless they exist."""
     filesystem, location = locate(spark, path)
@@ -84,3 +104,16 @@ def create_text(spark: SparkSession, path: str, text: str) -> None:
     finally:
         stream.close()
     move(spark, draft, path)
+
+
+def join_files(spark: SparkSession, sources: Iterable[str], path: str) -> None:
+    """Create a file of the sources' bytes, one after another. Readers see it whole or not at all."""
+    draft = f"{posixpath.dirname(path)}/_draft-{uuid.uuid4().hex}"
+    copy_bytes = getattr(spark._jvm, "org.apache.hadoop.io.IOUtils").copyBytes
+    filesystem, location = locate(spark, draft)
+    with closing(filesystem.create(location)) as target:
+        for source in sources:
+            filesystem, location = locate(spark, source)
+            with closing(filesystem.open(location)) as stream:
+                copy_bytes(stream, target, 1 << 20)
+    move(spark, draft, path)

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
 
@@ -35,12 +35,12 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
 
 
 @contextmanager
-def scratch_scope(spark: SparkSession) -> Iterator[None]:
-    """Remove the scratch folders made inside the block at its end, for runs that never end."""
+def scratch_scope(spark: SparkSession) -> Iterator[Sequence[str]]:
+    """List the scratch folders made inside the block, and remove them at its end."""
     folders: list[str] = []
     outer_scope = _scope_folders.set(folders)
     try:
-        yield
+        yield folders
     finally:
         _scope_folders.reset(outer_scope)
         for folder in folders:

@@ -8,12 +8,12 @@ import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 
-from lakecensus import Dataset, Keywords, Labels, Manifest, run_manifest
+from lakecensus import Dataset, Keywords, Labels, Manifest, Mode, inventory, run_manifest
 from lakecensus.cli import main
 from lakecensus.jobs import lake_report
 from lakecensus.jobs.lake_report import LakeRun
 from lakecensus.operators.inventory import REPORT_COLUMNS
-from lakecensus.sources.datasets import write_dataset
+from lakecensus.sources.datasets import UnreadableDataset, read_dataset, write_dataset
 from tests.support import assert_same_rows, csv_rows, file_stamps
 
 
@@ -96,6 +96,50 @@ def test_a_fault_of_the_cluster_fails_the_run(spark, datasets, tmp_path, monkeyp
     assert not (tmp_path / "report").exists()
 
 
+def test_a_failed_write_fails_the_run_and_leaves_the_last_report(spark, datasets, tmp_path):
+    manifest = Manifest(datasets, str(tmp_path / "report"))
+    run_manifest(spark, manifest)
+    published = file_stamps(tmp_path / "report")
+    (tmp_path / "progress").mkdir()
+    (tmp_path / "progress" / "inventories").write_text("a file where a folder is needed")
+    with pytest.raises((PySparkException, Py4JJavaError)):
+        run_manifest(spark, replace(manifest, progress_path=str(tmp_path / "progress")))
+    assert file_stamps(tmp_path / "report") == published
+
+
+def test_a_damaged_dataset_is_skipped_whatever_its_path_says(spark, datasets, tmp_path):
+    # Deliberately damaged or empty folders.
+    (folder := tmp_path / "FetchFailedEvents-OutOfMemoryError").mkdir()
+    (folder / "part-0").write_text("neither format")
+    (empty := tmp_path / "empty").mkdir()
+    content = next(Path(datasets[1].path).glob("*.avro")).read_bytes()
+    (tmp_path / "garbled.avro").write_bytes(content[:-30] + b"\xff" * 30)
+    broken = [entry(file_type, path) for file_type in ("avro", "parquet") for path in (folder, empty)]
+    entries = (*broken, entry("avro", tmp_path / "garbled.avro"), datasets[0])
+    result = run_manifest(spark, Manifest(entries, str(tmp_path / "report"), concurrent_scans=2))
+    assert [outcome.reason for outcome in result.outcomes] == ["unreadable"] * 5 + [None]
+
+
+def test_avro_files_of_several_schemas_show_all_their_fields(spark, tmp_path):
+    def add(name, columns):
+        write_dataset(spark.sql(f"SELECT {columns}"), "avro", f"{tmp_path}/a b/batch={name}")
+        return read_dataset(spark, "avro", f"{tmp_path}/a b")
+
+    add("old", "1 AS id, 'Ana' AS first_name, array(struct(1 AS age)) AS pax")
+    merged = add("new", "2L AS id, 'a@b.example' AS login_email, array(struct(1980 AS dob)) AS pax")
+    samples = dict(inventory(merged, order_by="id", mode=Mode.FULL)["name", "SAMPLE_DATA"].collect())
+    assert samples.items() >= {
+        (".id", "1"),
+        (".first_name", "Ana"),
+        (".login_email", "a@b.example"),
+        (".pax.age", "1"),
+        (".pax.dob", "1980"),
+        (".batch", "old"),
+    }
+    with pytest.raises(UnreadableDataset, match="both"):
+        add("bad", "'one' AS id")
+
+
 def test_masked_samples_reach_neither_the_report_nor_the_progress(spark, datasets, tmp_path):
     report, progress = str(tmp_path / "report"), str(tmp_path / "progress")
     run_manifest(spark, Manifest(datasets, report, progress_path=progress, mask_samples=True))
