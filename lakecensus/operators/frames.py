@@ -2,15 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from functools import reduce
+from itertools import islice
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from lakecensus.functions.sql_text import constant_rows
 
-# The most rows of a settings table, such as keyword lists, that are read into a query plan.
-MAX_SETTINGS_ROWS = 10_000
+# The rows of a settings table, such as keyword lists, that one pass over the data takes along.
+SETTINGS_PER_PASS = 5000
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -23,9 +24,9 @@ def constant_frame(spark: SparkSession, rows: Iterable[Sequence], **types: str)
     return spark.range(0, 1, 1, 1).selectExpr(f"inline({constant_rows(rows, **types)})")
 
 
-def collect_settings(settings: DataFrame) -> list[Row]:
-    """The rows of a table that configures a job, refused if it is too large to be one."""
-    rows = settings.take(MAX_SETTINGS_ROWS + 1)
-    if len(rows) > MAX_SETTINGS_ROWS:
-        raise ValueError(f"more than {MAX_SETTINGS_ROWS} rows of settings; run them in parts")
-    return rows
+def settings_blocks(settings: DataFrame) -> Iterator[str]:
+    """A settings table of any length as one or more SQL constants, each an array of its rows."""
+    rows, types = settings.toLocalIterator(), dict(settings.dtypes)
+    yield constant_rows(islice(rows, SETTINGS_PER_PASS), **types)
+    while block := list(islice(rows, SETTINGS_PER_PASS)):
+        yield constant_rows(block, **types)

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,7 +10,7 @@ from lakecensus.functions.keywords import DEFAULT_KEYWORDS, LIST_KINDS, Keywords
 from lakecensus.functions.sql_text import array_of, literal
 from lakecensus.functions.types import is_assessed
 from lakecensus.operators.catalog import FIELD_KEY, current_fields
-from lakecensus.operators.frames import collect_settings, constant_frame
+from lakecensus.operators.frames import constant_frame, settings_blocks, union_all
 
 # The columns of a table of proposed keyword sets that hold the three comma-separated lists.
 _LIST_COLUMNS = ("prfx_set", "sfx_set", "par_att_set")
@@ -115,32 +113,37 @@ def near_misses(catalog: DataFrame, keywords: Keywords = DEFAULT_KEYWORDS) -> Da
     )
 
 
-def parse_keyword_sets(keyword_sets: DataFrame) -> dict[str, Keywords]:
-    """The proposals in a settings table of ``set_name`` and three lists, by name."""
-    rows = collect_settings(keyword_sets.select("set_name", *_LIST_COLUMNS))
-    return {name: Keywords.parse(*lists) for name, *lists in rows}
-
-
 def flag_changes(
-    catalog: DataFrame, proposals: Mapping[str, Keywords], keywords: Keywords = DEFAULT_KEYWORDS
+    catalog: DataFrame, keyword_sets: DataFrame, keywords: Keywords = DEFAULT_KEYWORDS
 ) -> DataFrame:
     """Per proposed keyword set, the assessed current fields whose flag it would change.
 
-    Each proposal becomes one expression, so all are tried in a single pass and without a join.
+    The proposals are data to one expression, so thousands are tried in a pass without a join.
     """
-    dissenters = array_of(
-        f"if({proposal.personal_sql('field_path')} != personal, {literal(name)}, NULL)"
-        for name, proposal in proposals.items()
+    lists = (
+        f"array_remove(transform(split(coalesce({column}, ''), ','), k -> lower(trim(k))), '') {kind}"
+        for kind, column in zip(LIST_KINDS, _LIST_COLUMNS)
     )
-    return (
+    flags = """
+        exists(s.suffix, k -> contains(lowered, k)) AND (
+            exists(s.prefix, k -> contains(lowered, k))
+            OR exists(s.parent, k -> instr(lowered, k) BETWEEN 1 AND last_dot - 1)
+               AND exists(s.suffix, k -> contains(substring(lowered, last_dot), k)))"""
+    fields = (
         _assessed_fields(catalog)
-        .withColumn("personal", keywords.is_personal())
+        .withColumns({"personal": keywords.is_personal(), "lowered": F.lower("field_path")})
+        .withColumn("last_dot", F.length("lowered") - F.length(paths.attribute("lowered")))
+    )
+    return union_all(
+        fields.selectExpr("*", f"filter({proposals}, s -> ({flags}) != personal) AS dissenters")
         .selectExpr(
-            f"explode(array_compact(CAST({dissenters} AS ARRAY<STRING>))) AS set_name",
+            "explode_outer(dissenters.set_name) AS set_name",
             *FIELD_KEY,
             "if(personal, 'Y', 'N') AS old_flag",
             "if(personal, 'N', 'Y') AS new_flag",
         )
+        .where("set_name IS NOT NULL")
+        for proposals in settings_blocks(keyword_sets.selectExpr("set_name", *lists))
     )
 
 
@@ -153,16 +156,12 @@ def keyword_reach(catalog: DataFrame, keyword_sets: DataFrame) -> DataFrame:
         .withColumn("keyword", F.lower(F.trim("item")))
         .where("keyword != ''")
     )
-    wanted = sorted({row.keyword for row in collect_settings(proposed.select("keyword"))})
-    constants = f"CAST({array_of(map(literal, wanted))} AS ARRAY<STRING>)"
-    reach = (
-        catalog.select("field_path")
-        .distinct()
-        .select(F.lower("field_path").alias("lowered"))
-        .selectExpr(f"explode(filter({constants}, word -> contains(lowered, word))) AS keyword")
-        .groupBy("keyword")
-        .agg(F.count("*").alias("matching_paths"))
+    lowered = catalog.select("field_path").distinct().selectExpr("lower(field_path) AS path")
+    hits = union_all(
+        lowered.selectExpr(f"inline(filter({wanted}, word -> contains(path, word.keyword)))")
+        for wanted in settings_blocks(proposed.select("keyword").distinct())
     )
+    reach = hits.groupBy("keyword").agg(F.count("*").alias("matching_paths"))
     return (
         proposed.groupBy("set_name", "list_kind", "keyword")
         .agg(

@@ -9,7 +9,6 @@ from urllib.parse import quote
 from pyspark.sql import SparkSession
 
 from lakecensus.jobs.manifest import ALL_ROWS, Dataset, Manifest
-from lakecensus.operators.frames import collect_settings
 from lakecensus.operators.inventory import Labels, Mode
 from lakecensus.plans.tables import DATASETS, read_table, table_path
 from lakecensus.sources.datasets import FILE_TYPES, write_dataset
@@ -33,7 +32,7 @@ def scheduled_datasets(spark: SparkSession, lake_dir: str) -> dict[int, Dataset]
             return export_as_avro(spark, lake_dir, name)
         return table_path(lake_dir, name)
 
-    rows = collect_settings(read_table(spark, lake_dir, "scan_manifest"))
+    rows = read_table(spark, lake_dir, "scan_manifest").toLocalIterator()
     return {
         row.entry_id: Dataset(
             row.file_type,

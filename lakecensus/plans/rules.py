@@ -31,7 +31,7 @@ def keyword_lists(spark: SparkSession, lake_dir: str) -> DataFrame:
 
 def catalog_reclassify(spark: SparkSession, lake_dir: str) -> DataFrame:
     """The flags that each proposed keyword set would change, found without rescanning data."""
-    proposals = rules.parse_keyword_sets(read_table(spark, lake_dir, "keyword_sets"))
+    proposals = read_table(spark, lake_dir, "keyword_sets")
     return rules.flag_changes(read_catalog(spark, lake_dir), proposals)
 
 

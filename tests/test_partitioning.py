@@ -5,7 +5,6 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from lakecensus.operators import partitioning
-from lakecensus.operators.frames import MAX_SETTINGS_ROWS, collect_settings
 from lakecensus.operators.partitioning import join_lookup, lowest_per_group, number_rows
 from tests.support import assert_same_rows, physical_plan, session_settings, without_broadcasts
 
@@ -66,8 +65,3 @@ def test_number_rows_carries_counts_across_ranges(spark, skewed, keys):
     expected = skewed.withColumn("n", F.row_number().over(Window.partitionBy(*keys).orderBy("id")))
     with without_broadcasts(spark), session_settings(spark, FIXED_TASKS):
         assert_same_rows(number_rows(skewed, keys, ["id"], "n"), expected)
-
-
-def test_an_oversized_settings_table_is_refused(spark):
-    with pytest.raises(ValueError, match="settings"):
-        collect_settings(spark.range(MAX_SETTINGS_ROWS + 1))
