@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import re
+
+from pyspark.sql import DataFrame, SparkSession
 
 
 def estimated_bytes(df: DataFrame) -> int:
@@ -12,14 +14,14 @@ def estimated_bytes(df: DataFrame) -> int:
 
 def fits_broadcast(df: DataFrame) -> bool:
     """Whether the frame's estimated size is within the session's broadcast threshold."""
-    return estimated_bytes(df) <= df.sparkSession._jconf.autoBroadcastJoinThreshold()
+    return estimated_bytes(df) <= broadcast_bytes(df.sparkSession)
 
 
 def reads_little(df: DataFrame) -> bool:
     """Whether all that the frame reads is within that threshold, so no key can swamp a task."""
     sources = df._jdf.queryExecution().optimizedPlan().collectLeaves()
     size = sum(int(sources.apply(i).stats().sizeInBytes()) for i in range(sources.size()))
-    return size <= df.sparkSession._jconf.autoBroadcastJoinThreshold()
+    return size <= broadcast_bytes(df.sparkSession)
 
 
 def is_parquet_scan(df: DataFrame) -> bool:
@@ -32,4 +34,19 @@ def is_parquet_scan(df: DataFrame) -> bool:
 
 def shuffle_partitions(df: DataFrame) -> int:
     """The number of tasks that the session gives a shuffle."""
-    return df.sparkSession._jconf.numShufflePartitions()
+    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def split_bytes(spark: SparkSession) -> int:
+    """The most bytes of a file that the session gives one task."""
+    return _bytes_setting(spark, "spark.sql.files.maxPartitionBytes")
+
+
+def broadcast_bytes(spark: SparkSession) -> int:
+    """The session's broadcast threshold; negative if it forbids broadcasts."""
+    return _bytes_setting(spark, "spark.sql.autoBroadcastJoinThreshold")
+
+
+def _bytes_setting(spark: SparkSession, key: str) -> int:
+    number, unit = re.match(r"\s*(-?\d+)([bkmgtp]?)", spark.conf.get(key).lower()).groups()
+    return int(number) * 1024 ** "bkmgtp".index(unit)

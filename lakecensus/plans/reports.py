@@ -11,7 +11,7 @@ from lakecensus.operators.catalog import catalog_report, masked_fields
 from lakecensus.operators.inventory import REPORT_COLUMNS
 from lakecensus.plans.manifests import full_report_manifest, scheduled_datasets, whole_tables
 from lakecensus.plans.tables import read_catalog, read_register
-from lakecensus.sources.csv_report import read_csv, write_csv, write_csv_folders
+from lakecensus.sources.csv_report import read_csv, write_csv_folders, write_joined_csv
 from lakecensus.sources.workspace import materialize, output_folder, scratch_folder
 
 # The flat tables that other teams share in the lake, and keywords that suit their column names.
@@ -72,7 +72,7 @@ def report_csv_export(
     """Write the stored catalog's report as one CSV file, and return what reads back from it."""
     path = output_dir or output_folder(spark, "catalog-report")
     report = catalog_report(read_catalog(spark, lake_dir), read_register(spark, lake_dir))
-    write_csv(report, path, EXPORT_DELIMITER, single_file=True)
+    write_joined_csv(report, path, EXPORT_DELIMITER)
     return read_csv(spark, path, REPORT_COLUMNS, EXPORT_DELIMITER)
 
 

@@ -12,6 +12,11 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from lakecensus.operators.sizes import split_bytes
+from lakecensus.sources import files
+from lakecensus.sources.csv_splits import read_quoted_records
+from lakecensus.sources.workspace import scratch_folder, scratch_scope
+
 _DIALECT = {
     "header": True,
     "escape": '"',
@@ -37,8 +42,8 @@ def write_csv(
 ) -> None:
     """Replace the folder ``path`` with ``columns`` of ``df``, each file in ``sort_by`` order.
 
-    One file means one writing task, though the rows are still computed in parallel. Ask for it
-    only when the recipient needs a single file.
+    A ``single_file`` is sorted and written by one task, which suits reports as large as a lake's
+    schemas. For one file of a report that grows with the data, use ``write_joined_csv``.
     """
     if single_file:
         df = df.repartition(1)
@@ -47,6 +52,24 @@ def write_csv(
     _writer(df.select(*columns), delimiter).csv(path)
 
 
+def write_joined_csv(df: DataFrame, path: str, delimiter: str = ",") -> None:
+    """Replace the folder ``path`` with exactly one CSV file, however many rows there are.
+
+    All tasks encode parts without a header. Only then is the folder replaced, and the parts' bytes
+    are copied, undecoded, behind one header.
+    """
+    spark = df.sparkSession
+    with scratch_scope(spark):
+        header, body = (f"{scratch_folder(spark, 'csv')}/{name}" for name in ("header", "body"))
+        no_rows = spark.range(0).select(*(F.lit("").alias(name) for name in df.columns))
+        _writer(no_rows, delimiter).csv(header)
+        _writer(df, delimiter).csv(body, header=False)
+        # A partitioned write of no rows leaves a folder without any data file.
+        _writer(no_rows.withColumn("_part", F.lit(0)), delimiter).partitionBy("_part").csv(path)
+        parts = (f"{at}/{name}" for at in (header, body) for name in files.list_names(spark, at))
+        files.join_files(spark, parts, f"{path}/report.csv")
+
+
 def write_csv_folders(df: DataFrame, path: str, split_by: str, delimiter: str = ",") -> None:
     """Replace the folder ``path`` with one subfolder ``owner=<value>`` per value of ``split_by``.
 
@@ -62,7 +85,15 @@ def write_csv_folders(df: DataFrame, path: str, split_by: str, delimiter: str =
 def read_csv(
     spark: SparkSession, path: str, columns: Sequence[str], delimiter: str = ","
 ) -> DataFrame:
-    """Read a report back as strings. CSV cannot tell null from empty, so both come back empty."""
+    """Read a report back as strings. CSV cannot tell null from empty, so both come back empty.
+
+    Spark's own reader cannot split a file whose values hold line breaks, so it gets only the
+    reports that fit one split.
+    """
+    if files.total_bytes(spark, path) > split_bytes(spark):
+        values = F.regexp_extract_all("record", F.lit('"((?:[^"]++|"")*+)"')).alias("values")
+        unescaped = (F.expr(f"""replace(values[{i}], '""', '"')""") for i in range(len(columns)))
+        return read_quoted_records(spark, path).select(values).select(*unescaped).toDF(*columns)
     schema = T.StructType([T.StructField(name, T.StringType()) for name in columns])
     return spark.read.csv(path, schema, sep=delimiter, multiLine=True, **_DIALECT).fillna("")
 

@@ -3,7 +3,7 @@
 import random
 
 from lakecensus.plans.reports import masked_report_by_system, report_csv_export
-from lakecensus.sources.csv_report import read_csv, write_csv, write_csv_folders
+from lakecensus.sources.csv_report import read_csv, write_csv, write_csv_folders, write_joined_csv
 from tests.support import assert_same_rows, csv_rows, session_settings
 
 
@@ -18,6 +18,26 @@ def test_any_text_survives_the_round_trip(spark, tmp_path):
     assert_same_rows(csv_rows(tmp_path, ";")[1], [*rows, ("", "")])
 
 
+def test_one_file_is_encoded_and_parsed_by_many_tasks(spark, tmp_path):
+    rng = random.Random(4)
+    pieces = [*'"\\;,\n\r \t#aé😀\ufeff\0', "\r\n", '";"', '"\n"']
+    texts = ["".join(rng.choices(pieces, k=rng.randrange(9))) for _ in range(4000)]
+    rows = [*zip(texts[::2], texts[1::2]), ('"a";"b"\n' * 9000, "x" * 20_000), ("a", "b")]
+    frame = spark.createDataFrame([*rows, (None, None)], "a string, b string").repartition(5)
+    (tmp_path / "stale.csv").write_text("left by an earlier run")
+    write_joined_csv(frame, str(tmp_path), ";")
+
+    assert len(list(tmp_path.glob("[!_.]*"))) == 1
+    header, stored = csv_rows(tmp_path, ";")
+    assert header == ["a", "b"]
+    assert_same_rows(stored, [*rows, ("", "")])
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "8k"}):
+        parsed = read_csv(spark, str(tmp_path), header, ";")
+        parsed = parsed.selectExpr("*", "spark_partition_id() AS task").collect()
+    assert_same_rows([row[:2] for row in parsed], stored)
+    assert len({row.task for row in parsed}) > 5
+
+
 def test_each_value_gets_a_folder_and_a_rerun_replaces_them_all(spark, tmp_path):
     def write(*systems):
         frame = spark.createDataFrame([(system,) for system in systems], "system string")
