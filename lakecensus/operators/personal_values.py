@@ -9,9 +9,13 @@ from lakecensus.functions.contacts import has_email, has_phone
 from lakecensus.functions.keywords import DEFAULT_KEYWORDS, Keywords
 from lakecensus.functions.sql_text import quote
 from lakecensus.operators.flatten import STRINGS, leaf_values, strings_by_flag
+from lakecensus.operators.partitioning import join_lookup
+from lakecensus.operators.sizes import shuffle_partitions
 
 # Addresses are summarized in at most this many shapes, which bounds the broadcast of the summary.
 _SHAPES = 1 << 16
+# The paths that hold one value are paired in blocks of about this many a side.
+_BLOCK_PATHS = 200
 
 
 def count_contact_patterns(records: DataFrame, keywords: Keywords = DEFAULT_KEYWORDS) -> DataFrame:
@@ -45,7 +49,7 @@ def copied_personal_values(
     known = distinct_values(strings_by_flag(source, keywords, personal=True), "source_path")
     found = distinct_values(strings_by_flag(target, keywords, personal=False), "target_path")
     shared = (
-        found.join(known, "value")
+        pair_by_value(known, found)
         .groupBy("source_path", "target_path")
         .agg(F.count("*").alias("shared_values"))
     )
@@ -59,6 +63,31 @@ def copied_personal_values(
     )
 
 
+def pair_by_value(known: DataFrame, found: DataFrame) -> DataFrame:
+    """Join rows of ``source_path`` and of ``target_path`` on ``value``.
+
+    Where maps are keyed by identifiers, one value can be under very many paths on both sides. Each
+    side's paths are then dealt into blocks, and each pair of blocks is a join key of its own.
+    """
+    sides = {"source": known, "target": found}
+    needed = (F.expr(f"ceil(count({side}_path) / {_BLOCK_PATHS}) {side}_blocks") for side in sides)
+    crowded = known.unionByName(found, allowMissingColumns=True).groupBy("value").agg(*needed)
+    crowded = crowded.where("source_blocks * target_blocks > 1")
+    keys = ["value", "source_block", "target_block"]
+
+    def in_blocks(own: str, other: str) -> DataFrame:
+        dealt = join_lookup(sides[own], crowded, ["value"], "left").selectExpr(
+            "value",
+            f"{own}_path",
+            f"pmod(xxhash64({own}_path), coalesce({own}_blocks, 1)) AS {own}_block",
+            f"explode(sequence(0, coalesce({other}_blocks, 1) - 1)) AS {other}_block",
+        )
+        # An explicit count, or Spark would merge these small inputs into a few tasks again.
+        return dealt.repartition(shuffle_partitions(dealt), *keys)
+
+    return in_blocks("source", "target").join(in_blocks("target", "source"), keys).drop(*keys[1:])
+
+
 def locate_subjects(
     subjects: DataFrame,
     subject_id: str,

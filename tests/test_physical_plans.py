@@ -5,7 +5,9 @@ import re
 import pytest
 
 from lakecensus import Mode, inventory
-from lakecensus.operators.sampling import first_rows, leaf_samples
+from lakecensus.operators.field_records import first_value_records
+from lakecensus.operators.personal_values import pair_by_value
+from lakecensus.operators.sampling import anchor_rows, first_rows, leaf_samples
 from lakecensus.plans import budgets, catalog, personal_values, profiles, rules, structure
 from lakecensus.sources.datasets import leading_files, read_dataset, write_dataset
 from tests.support import assert_same_rows, physical_plan, session_settings, without_broadcasts
@@ -99,3 +101,26 @@ def test_a_budget_in_scan_order_opens_only_the_first_files(spark, tmp_path, file
     write_dataset(spark.range(0, 200, 1, 20), file_type, path := str(tmp_path / "a b%"))
     narrowed = leading_files(read_dataset(spark, file_type, path), 15)
     assert narrowed.count() == 20 and narrowed.rdd.getNumPartitions() <= 2
+
+
+def test_only_anchor_rows_reach_the_sort_of_a_grouped_inventory(spark):
+    table = spark.range(5000).selectExpr(
+        "nullif(id, 4000) AS id", "id % 3 AS feed", "if(id > 900, map('k', string(id)), NULL) AS late"
+    )
+    with without_broadcasts(spark):
+        anchors = {row.id for row in anchor_rows(table, ["feed"], "id").collect()}
+        narrowed = first_value_records(table, "id", ["feed"])
+    assert anchors == {None, 0, 1, 2, 901, 902, 903}
+    assert re.search("SortAggregate.*LeftSemi", physical_plan(narrowed), re.DOTALL)
+    assert_same_rows(narrowed, first_value_records(table, "id", ["feed"]))
+
+
+def test_the_pairs_of_one_hot_value_come_from_many_tasks(spark):
+    known, found = (
+        spark.range(700).selectExpr(f"string(id) AS {side}_path", "if(id < 699, 'hot', 'cold') value")
+        for side in ("source", "target")
+    )
+    with without_broadcasts(spark):
+        pairs = pair_by_value(known, found).selectExpr("spark_partition_id() AS task")
+        counts = [row["count"] for row in pairs.groupBy("task").count().collect()]
+    assert sum(counts) == 699 * 699 + 1 and max(counts) < sum(counts) / 2
