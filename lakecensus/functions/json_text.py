@@ -38,13 +38,35 @@ def avro_fields(text: Column | str) -> Column:
     return _for_each_object(_list_avro_fields, members, text)
 
 
+def rejection_reason(text: Column | str) -> Column:
+    """Why a text gave no fields: ``too_deep`` for the decoder, ``not_json``, or ``wrong_shape``."""
+
+    def reason(item: str | None) -> str:
+        try:
+            _decoder().decode(item or "")
+        except RecursionError:
+            return "too_deep"
+        except ValueError:
+            return "not_json"
+        return "wrong_shape"
+
+    def reasons(texts: pa.Array) -> pa.Array:
+        return pa.array(map(reason, texts.to_pylist()), pa.string())
+
+    return F.arrow_udf(reasons, "string")(text)
+
+
+def _decoder() -> json.JSONDecoder:
+    return json.JSONDecoder(parse_int=float, parse_constant=_reject_constant)
+
+
 def _for_each_object(
     describe: Callable[[dict], list[tuple] | None], members: list[tuple], text: Column | str
 ) -> Column:
     result_type = pa.list_(pa.struct(members))
 
     def describe_batch(texts: pa.Array) -> pa.Array:
-        decoder = json.JSONDecoder(parse_int=float, parse_constant=_reject_constant)
+        decoder = _decoder()
         objects = (_decode_object(decoder, item) for item in texts.to_pylist())
         return pa.array([None if item is None else describe(item) for item in objects], result_type)
 

@@ -7,7 +7,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakecensus.functions.json_text import json_scalars
+from lakecensus.functions.json_text import json_scalars, rejection_reason
 from lakecensus.functions.keywords import DEFAULT_KEYWORDS, Keywords
 from lakecensus.functions.sql_text import literal, quote
 from lakecensus.operators.partitioning import use_all_cores
@@ -15,7 +15,7 @@ from lakecensus.sources.workspace import materialize
 
 
 class JsonInventory(NamedTuple):
-    """The ``fields`` found, and the ``rejected`` rows whose text is not a JSON object."""
+    """The ``fields`` found, and the ``rejected`` rows that gave none, each with a ``reason``."""
 
     fields: DataFrame
     rejected: DataFrame
@@ -42,5 +42,5 @@ def inventory_json(
         )
         .withColumn("personal_data", keywords.path_flag())
     )
-    rejected = parsed.where("rejected IS NOT NULL").select("id", "rejected").toDF(id_column, column)
-    return JsonInventory(fields, rejected)
+    rejected = parsed.where("rejected IS NOT NULL").select("id", "rejected", rejection_reason("rejected"))
+    return JsonInventory(fields, rejected.toDF(id_column, column, "reason"))

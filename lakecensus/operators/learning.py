@@ -58,8 +58,8 @@ class PathModel:
         return cls(PipelineModel.load(path))
 
     def save(self, path: str) -> None:
-        """Store the model in a new folder."""
-        self._pipeline.save(path)
+        """Store the model, in place of one that was saved there before."""
+        self._pipeline.write().overwrite().save(path)
 
     def score(self, fields: DataFrame) -> DataFrame:
         """Add ``score``, from 0 to 1: how likely the ``field_path`` is personal."""

@@ -9,7 +9,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-from lakecensus.functions.json_text import avro_fields
+from lakecensus.functions.json_text import avro_fields, rejection_reason
 from lakecensus.functions.keywords import DEFAULT_KEYWORDS, Keywords
 from lakecensus.operators.history import change_kind
 from lakecensus.operators.partitioning import number_rows, use_all_cores
@@ -19,7 +19,7 @@ _VERSION_COLUMNS = ("schema_id", "topic_name", "version_no")
 
 
 class ParsedSchemas(NamedTuple):
-    """The ``usable`` versions with their ``fields``, and the ``rejected`` ones with their text."""
+    """The ``usable`` versions with their ``fields``, and the ``rejected`` with text and reason."""
 
     usable: DataFrame
     rejected: DataFrame
@@ -38,9 +38,10 @@ def parse_schemas(versions: DataFrame) -> ParsedSchemas:
         ),
         "avro-fields",
     )
+    rejected = parsed.where("NOT usable").select(*_VERSION_COLUMNS, "schema_json")
     return ParsedSchemas(
         usable=parsed.where("usable").select(*_VERSION_COLUMNS, "fields"),
-        rejected=parsed.where("NOT usable").select(*_VERSION_COLUMNS, "schema_json"),
+        rejected=rejected.withColumn("reason", rejection_reason("schema_json")),
     )
 
 

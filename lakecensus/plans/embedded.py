@@ -35,4 +35,4 @@ def schema_version_changes(spark: SparkSession, lake_dir: str) -> DataFrame:
 
 
 def _quarantine(rejected: DataFrame, folder: str) -> None:
-    rejected.hint("rebalance").write.parquet(f"{folder}/quarantine")
+    rejected.hint("rebalance").write.mode("overwrite").parquet(f"{folder}/quarantine")

@@ -49,5 +49,5 @@ def learned_review_queue(
     catalog, reviews = read_catalog(spark, lake_dir), read_reviews(spark, lake_dir)
     scored = materialize(review_queue(catalog, reviews, PathModel.train(reviews)), "scored-paths")
     queue = scored.where("queued").select("field_path", "score", "datasets")
-    queue.write.parquet(f"{output_dir or output_folder(spark, 'review')}/queue")
+    queue.write.mode("overwrite").parquet(f"{output_dir or output_folder(spark, 'review')}/queue")
     return scored

@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import types as T
 
 from lakecensus.functions.types import type_label
+from lakecensus.operators.json_columns import inventory_json
 from lakecensus.plans import budgets, embedded, inventories, reports, reviews, streams, structure
 from lakecensus.plans.manifests import SCHEDULED_DATASETS
 from lakecensus.plans.tables import CUSTOMER_DATASETS, DATASETS, FEED
@@ -287,7 +288,15 @@ def test_json_payload_inventory(spark, lake, tmp_path):
         for (path, kind), ids in holders.items()
     ]
     assert_same_rows(embedded.json_payload_inventory(spark, lake, str(tmp_path)), expected)
-    assert_same_rows(spark.read.parquet(str(tmp_path / "quarantine")), rejected)
+    embedded.json_payload_inventory(spark, lake, str(tmp_path))
+    assert_same_rows(spark.read.parquet(str(tmp_path / "quarantine")).drop("reason"), rejected)
+
+
+def test_a_rejected_payload_says_why(spark):
+    texts = ["{", "[]", '{"a":' * 200_000 + "1" + "}" * 200_000]
+    payloads = spark.createDataFrame(enumerate(texts), "id long, payload string")
+    reasons = inventory_json(payloads, "id", "payload").rejected.select("id", "reason")
+    assert_same_rows(reasons, enumerate(["not_json", "wrong_shape", "too_deep"]))
 
 
 def avro_fields(definition, path="", depth=1):
