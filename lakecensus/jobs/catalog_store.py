@@ -14,7 +14,8 @@ class CatalogStore:
     """The table at ``path``, with one row per dataset, path and type.
 
     Every stored fact is a minimum or a maximum. So batch borders and arrival order do not matter,
-    an old scan never overwrites newer facts, and loading a batch twice changes nothing.
+    an old scan never overwrites newer facts, and loading a batch twice changes nothing. It also
+    means that a load need only write its own fields' facts: readers combine them with the rest.
     """
 
     def __init__(self, spark: SparkSession, path: str, buckets: int = DEFAULT_BUCKETS) -> None:
@@ -29,22 +30,28 @@ class CatalogStore:
             "scanned_at AS last_seen",
             f"if(sample_data != '', {sample}, NULL) AS best_sample",
         )
-        self._table.merge(facts, _combine)
+        self._table.append(_combine(facts))
+
+    def compact(self) -> None:
+        """Store each field once again. That changes no result; run it when reads get slow."""
+        self._table.compact(_combine)
 
     def read(self) -> DataFrame:
         """Each field with when it was seen, its latest real sample, and whether it is current."""
-        sample = "coalesce(best_sample.sample_data, '') AS sample_data"
-        return self._table.read().selectExpr(
-            *FIELD_KEY, "first_seen", "last_seen", sample, "is_current"
+        facts = self._table.read()
+        latest = facts.groupBy("dataset_id").agg(F.max("last_seen").alias("last_scan"))
+        return join_lookup(_combine(facts), latest, ["dataset_id"]).selectExpr(
+            *FIELD_KEY,
+            "first_seen",
+            "last_seen",
+            "coalesce(best_sample.sample_data, '') AS sample_data",
+            "last_seen = last_scan AS is_current",
         )
 
 
 def _combine(facts: DataFrame) -> DataFrame:
-    fields = facts.groupBy(*FIELD_KEY).agg(
+    return facts.groupBy(*FIELD_KEY).agg(
         F.min("first_seen").alias("first_seen"),
         F.max("last_seen").alias("last_seen"),
         F.max("best_sample").alias("best_sample"),
     )
-    latest = facts.groupBy("dataset_id").agg(F.max("last_seen").alias("last_scan"))
-    joined = join_lookup(fields, latest, ["dataset_id"])
-    return joined.selectExpr("* EXCEPT (last_scan)", "last_seen = last_scan AS is_current")

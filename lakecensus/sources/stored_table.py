@@ -2,7 +2,8 @@
 
 Plain Parquet folders cannot be updated in place. Here a merge writes the hash buckets it changes
 to a new folder and then adds a small commit file that names the folder of every bucket. Readers
-follow the newest commit, so a merge that stops half-way is invisible. One writer at a time.
+follow the newest commit, so a merge that stops half-way is invisible. An append commits its rows
+as they are, and leaves combining them to readers and to a later compaction. One writer at a time.
 """
 
 from __future__ import annotations
@@ -10,7 +11,7 @@ from __future__ import annotations
 import json
 import posixpath
 from collections.abc import Callable, Iterable, Sequence
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,6 +23,8 @@ from lakecensus.sources import files
 DEFAULT_BUCKETS = 8
 # Each task writes a file per bucket. Beyond this many, a shuffle by bucket pays for itself.
 _MAX_UNSORTED_FILES = 1000
+# Beyond this many appends, listing their files costs readers more than a compaction would.
+_MAX_APPENDS = 200
 
 
 @dataclass(frozen=True)
@@ -31,6 +34,7 @@ class _Commit:
     batch_no: int = -1
     schema: dict | None = None
     folders: dict[str, str] = field(default_factory=dict)
+    appended: list[str] = field(default_factory=list)
 
     @property
     def file(self) -> str:
@@ -39,7 +43,8 @@ class _Commit:
     @property
     def paths(self) -> set[str]:
         """All that a reader of this commit needs, relative to the table."""
-        return {self.file, *self.folders.values(), *map(posixpath.dirname, self.folders.values())}
+        buckets = self.folders.values()
+        return {self.file, *self.appended, *buckets, *map(posixpath.dirname, buckets)}
 
 
 class StoredTable:
@@ -60,11 +65,31 @@ class StoredTable:
         self._own_paths: set[str] = set()
 
     def read(self) -> DataFrame:
-        """The rows as of the last finished merge."""
+        """The merged rows and those appended since, as of the last finished update."""
         commit = self._last_commit()
         if commit.schema is None:
             raise FileNotFoundError(f"nothing has been merged into {self._path} yet")
-        return self._read_folders(commit, commit.folders.values())
+        return self._read_folders(commit, [*commit.folders.values(), *commit.appended])
+
+    def append(self, rows: DataFrame) -> None:
+        """Add rows of the table's schema without reading or rewriting any that it has."""
+        previous = self._last_commit()
+        folder = self._new_folder(previous.version + 1)
+        rows.write.mode("append").parquet(f"{self._path}/{folder}")
+        self._commit(previous, schema=rows.schema.jsonValue(), appended=[*previous.appended, folder])
+
+    def compact(self, combine: Callable[[DataFrame], DataFrame]) -> None:
+        """Merge the appended rows into their buckets."""
+        self.merge(self.read().limit(0), combine)
+
+    def needs_compaction(self) -> bool:
+        """Whether the appends outweigh the buckets, which keeps rewriting in proportion to input."""
+        commit = self._last_commit()
+        appended, merged = (
+            sum(files.total_bytes(self._spark, f"{self._path}/{folder}") for folder in folders)
+            for folders in (commit.appended, commit.folders.values())
+        )
+        return appended > merged or len(commit.appended) > _MAX_APPENDS
 
     def merge(
         self,
@@ -79,6 +104,8 @@ class StoredTable:
         ``changes`` is read twice, so cache it if it is costly or comes out of a stream's state.
         """
         previous = self._last_commit()
+        if previous.appended:
+            changes = changes.unionByName(self._read_folders(previous, previous.appended))
         bucket = F.pmod(F.xxhash64(*self._bucket_by), F.lit(previous.buckets)).cast("string")
         # This also reads a replayed batch to its end, which a stream needs to save its state.
         touched = [row[0] for row in changes.select(bucket).distinct().collect()]
@@ -97,13 +124,16 @@ class StoredTable:
         written = self._write(bucketed, previous.version + 1)
 
         kept = {name: folder for name, folder in previous.folders.items() if name not in touched}
-        commit = _Commit(
-            buckets=previous.buckets,
-            version=previous.version + 1,
+        self._commit(
+            previous,
             batch_no=previous.batch_no if batch_no is None else batch_no,
             schema=merged.schema.jsonValue(),
             folders=kept | written,
+            appended=[],
         )
+
+    def _commit(self, previous: _Commit, **changes) -> None:
+        commit = replace(previous, version=previous.version + 1, **changes)
         files.create_text(self._spark, f"{self._path}/{commit.file}", json.dumps(asdict(commit)))
         self._own_paths.add(commit.file)
         self._remove_own_paths(keep=previous.paths | commit.paths)
@@ -119,15 +149,19 @@ class StoredTable:
         reader = self._spark.read.schema(T.StructType.fromJson(commit.schema))
         return reader.parquet(*(f"{self._path}/{folder}" for folder in folders))
 
-    def _write(self, rows: DataFrame, version: int) -> dict[str, str]:
-        """Write a new version's buckets and return their folders, relative to the table."""
+    def _new_folder(self, version: int) -> str:
         parent = f"{self._path}/data"
         target = files.make_unique_folder(self._spark, parent, f"v{version}", temporary=False)
-        rows.write.mode("append").partitionBy("bucket").parquet(target)
-        relative = target.removeprefix(f"{self._path}/")
-        names = files.list_names(self._spark, target)
-        written = {name.removeprefix("bucket="): f"{relative}/{name}" for name in names}
-        self._own_paths.update([relative, *written.values()])
+        self._own_paths.add(relative := target.removeprefix(f"{self._path}/"))
+        return relative
+
+    def _write(self, rows: DataFrame, version: int) -> dict[str, str]:
+        """Write a new version's buckets and return their folders, relative to the table."""
+        folder = self._new_folder(version)
+        rows.write.mode("append").partitionBy("bucket").parquet(f"{self._path}/{folder}")
+        names = files.list_names(self._spark, f"{self._path}/{folder}")
+        written = {name.removeprefix("bucket="): f"{folder}/{name}" for name in names}
+        self._own_paths.update(written.values())
         return written
 
     def _remove_own_paths(self, keep: set[str]) -> None:

@@ -4,6 +4,7 @@ import datetime
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
@@ -98,6 +99,33 @@ def test_the_catalog_store_does_not_depend_on_arrival_order(spark, tmp_path):
     )
 
 
+def test_a_small_batch_writes_only_its_own_rows_and_compaction_changes_nothing(spark, tmp_path):
+    def records(count, scan_day):
+        return spark.range(count).selectExpr(
+            "id AS record_id",
+            "id % 30 AS dataset_id",
+            f"TIMESTAMP_NTZ '{day(scan_day)}' AS scanned_at",
+            "'.f' || id AS field_path",
+            "'StringType' AS data_type",
+            "'x' AS sample_data",
+        )
+
+    def rows_written(action):
+        before = file_stamps(tmp_path)
+        action()
+        new = [path for path, _ in file_stamps(tmp_path).items() - before.items()]
+        return sum(pq.read_metadata(path).num_rows for path in new if path.suffix == ".parquet")
+
+    store = CatalogStore(spark, str(tmp_path))
+    store.load(records(6000, 1))
+    store.compact()
+    assert rows_written(lambda: store.load(records(30, 2))) == 30
+    loaded = store.read().collect()
+    assert sum(row.is_current for row in loaded) == 30
+    assert rows_written(store.compact) == 6000
+    assert_same_rows(store.read(), loaded)
+
+
 def test_inventories_feed_the_catalog(spark, tmp_path):
     store = CatalogStore(spark, str(tmp_path))
     store.load(catalog_records(inventory(spark.sql("SELECT 1 AS id, 1980 AS dob")), 7, day(1)))
