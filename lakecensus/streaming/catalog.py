@@ -11,7 +11,7 @@ from lakecensus.operators.catalog import FIELD_KEY, SCAN_KEY
 from lakecensus.operators.partitioning import join_lookup
 from lakecensus.sources.batch_log import BatchLog
 from lakecensus.sources.stored_table import DEFAULT_BUCKETS, StoredTable
-from lakecensus.sources.workspace import cached
+from lakecensus.sources.workspace import cached, materialize
 from lakecensus.streaming.job import StreamJob, first_sightings
 
 
@@ -49,8 +49,10 @@ class NewFieldAlerts(StreamJob):
 class DatasetStatus(StreamJob):
     """Per dataset: its newest scan, and how many fields and personal fields that scan lists.
 
-    State is kept per field of a scan, not per dataset, so a huge dataset spreads over all tasks.
-    Only fields not seen before reach the stored table, where they add to their scan's counts.
+    The stream has no state. The table ``fields`` holds each dataset's newest scan, a row per field
+    so that a huge dataset swamps no task. A superseded scan leaves it at the next compaction, so it
+    stays about as large as the current catalog, however long the history. Storing a batch twice
+    changes nothing, as a dataset is always counted afresh and its counts only move forward.
     """
 
     def __init__(
@@ -63,30 +65,34 @@ class DatasetStatus(StreamJob):
         super().__init__(spark, folder)
         self._keywords = keywords
         self._table = StoredTable(spark, f"{folder}/status", ["dataset_id"], buckets)
-
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        return first_sightings(stream, [*FIELD_KEY, "scanned_at"])
+        self.fields = StoredTable(spark, f"{folder}/fields", ["dataset_id"], buckets)
 
     def store(self, batch: DataFrame, batch_no: int) -> None:
-        counts = batch.groupBy(*SCAN_KEY).agg(
-            F.count("*").alias("fields"),
-            F.count_if(is_assessed() & self._keywords.is_personal()).alias("personal_fields"),
-        )
-        with cached(counts):
-            self._table.merge(counts, _newest_scan_totals, batch_no)
+        with cached(batch.select(*FIELD_KEY, "scanned_at")) as records:
+            self.fields.append(_newest_scans(records))
+            changed = records.select("dataset_id").distinct()
+            known = join_lookup(self.fields.read(), changed, ["dataset_id"], "left_semi")
+            counts = _newest_scans(known).groupBy(*SCAN_KEY).agg(
+                F.count("*").alias("fields"),
+                F.count_if(is_assessed() & self._keywords.is_personal()).alias("personal_fields"),
+            )
+            self._table.merge(materialize(counts, "scan-counts"), _furthest_status, batch_no)
+        if self.fields.needs_compaction():
+            self.compact()
+
+    def compact(self) -> None:
+        """Drop the superseded scans and repeated fields from ``fields``."""
+        self.fields.compact(_newest_scans)
 
     def read(self) -> DataFrame:
         return self._table.read().withColumnRenamed("scanned_at", "last_scan")
 
 
-def _newest_scan_totals(counts: DataFrame) -> DataFrame:
-    return (
-        counts.groupBy(*SCAN_KEY)
-        .agg(F.sum("fields").alias("fields"), F.sum("personal_fields").alias("personal_fields"))
-        .groupBy("dataset_id")
-        .agg(
-            F.max("scanned_at").alias("scanned_at"),
-            F.max_by("fields", "scanned_at").alias("fields"),
-            F.max_by("personal_fields", "scanned_at").alias("personal_fields"),
-        )
-    )
+def _newest_scans(fields: DataFrame) -> DataFrame:
+    newest = fields.groupBy("dataset_id").agg(F.max("scanned_at").alias("scanned_at"))
+    return join_lookup(fields, newest, SCAN_KEY, "left_semi").distinct()
+
+
+def _furthest_status(counts: DataFrame) -> DataFrame:
+    status = F.max(F.struct("scanned_at", "fields", "personal_fields")).alias("status")
+    return counts.groupBy("dataset_id").agg(status).select("dataset_id", "status.*")

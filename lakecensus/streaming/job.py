@@ -5,7 +5,8 @@ from __future__ import annotations
 import posixpath
 import re
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -23,6 +24,13 @@ _ANY_AGE = "36500d"
 # The fewest batches in the second run of a backfill, and the files that a small table is cut into.
 _BACKFILL_BATCHES = 2
 _COPY_FILES = 8
+# No record is ever too late for these jobs, so their state is large and belongs on disk.
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 class StreamJob(ABC):
@@ -44,14 +52,15 @@ class StreamJob(ABC):
                 self.store(batch, batch_no)
 
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
-        return (
+        writer = (
             self.prepare(stream)
             .writeStream.outputMode("update")
             .option("checkpointLocation", self.progress_folder)
             .foreachBatch(store)
             .trigger(**trigger)
-            .start()
         )
+        with _session_defaults(self.spark, _STATE_ON_DISK):
+            return writer.start()
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         """The steps that run on the stream itself, such as those that need state."""
@@ -66,6 +75,19 @@ class StreamJob(ABC):
         """The result as of the last stored batch."""
 
 
+@contextmanager
+def _session_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
+    """Fill in settings that the caller left open. A query copies them when it starts."""
+    unset = [key for key in defaults if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, defaults[key])
+    try:
+        yield
+    finally:
+        for key in unset:
+            spark.conf.unset(key)
+
+
 def first_sightings(stream: DataFrame, keys: Sequence[str], *summaries: Column) -> DataFrame:
     """Each value of ``keys`` once, in the batch that first shows it, with that batch's summaries.
 
@@ -100,20 +122,22 @@ def backfill(job: StreamJob, path: str, schema: T.StructType) -> DataFrame:
     """Feed a stored Parquet table through ``job`` in several batches, and return its result.
 
     The files are read where they lie. If they are too few to make batches of, a copy in more files
-    is kept in the job's folder until the end. Calling this again after a stop resumes it.
+    is kept in the job's folder until the end. Calling this again after a stop resumes it. A job is
+    backfilled once: after that, this only returns the result, and ``start`` takes in new files.
     """
     spark = job.spark
+    copy, receipt = f"{job.folder}/history", f"{job.folder}/_backfilled"
+    if files.exists(spark, receipt):
+        return job.read()
     table = spark.read.schema(schema).parquet(path)
-    copy = f"{job.folder}/history"
-    if len(table.inputFiles()) > _BACKFILL_BATCHES:
-        _stream_folder(job, path, schema)
-    elif files.exists(spark, copy):
-        _stream_folder(job, copy, schema)
-    else:
+    needs_copy = not files.exists(spark, copy) and len(table.inputFiles()) <= _BACKFILL_BATCHES
+    if needs_copy:
         draft = files.make_unique_folder(spark, job.folder, "draft", temporary=True)
         table.repartition(_COPY_FILES).write.mode("append").parquet(draft)
         files.move(spark, draft, copy)
-        _stream_folder(job, copy, schema)
+    _stream_folder(job, copy if files.exists(spark, copy) else path, schema)
+    files.create_text(spark, receipt, path)
+    if needs_copy:
         files.remove(spark, copy)
     return job.read()
 

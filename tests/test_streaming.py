@@ -105,6 +105,29 @@ def test_dataset_status(spark, tmp_path):
         [(1, MARCH, *dob), (1, MARCH, *code), (2, MARCH, *code), (3, JANUARY, *dob)],
     )
     assert_same_rows(job.read(), [(1, MARCH, 2, 1), (2, MARCH, 1, 0), (3, MARCH, 1, 0)])
+    job.compact()
+    newest = [(1, MARCH, *dob), *((dataset, MARCH, *code) for dataset in (1, 2, 3))]
+    assert_same_rows(job.fields.read(), newest)
+
+
+def test_superseded_scans_leave_the_store_by_themselves(spark, tmp_path):
+    job = DatasetStatus(spark, str(tmp_path))
+    for scan in range(4):
+        scanned_at = f"TIMESTAMP_NTZ '2025-01-0{scan + 1}' AS scanned_at"
+        fields = spark.range(50).selectExpr("1L AS dataset_id", scanned_at, "string(id) AS field_path")
+        job.store(fields.selectExpr("*", "'StringType' AS data_type"), scan)
+        assert job.fields.read().count() <= 100
+
+
+def test_state_is_on_disk_and_a_second_backfill_changes_nothing(spark, tmp_path):
+    table = spark.createDataFrame([(1, JANUARY, "A", None), (2, None, "A", None)], MESSAGE)
+    table.coalesce(1).write.parquet(path := str(tmp_path / "table"))
+    for _ in range(2):
+        job = DailyPersonalCounts(spark, str(tmp_path / "job"), "id", "at", "system")
+        assert_same_rows(backfill(job, path, table.schema), [(JANUARY.date(), "A", 1, 0, 0)])
+        assert job.quarantine.read().count() == 1
+    assert "RocksDBStateStoreProvider" in (tmp_path / "job/progress/offsets/0").read_text()
+    assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
 
 
 def test_copies_are_reduced_before_they_reach_the_state(spark, tmp_path):
