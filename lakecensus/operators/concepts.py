@@ -6,11 +6,14 @@ Three kinds of evidence are used, and no two names are ever compared directly:
   of its own, in any word order: ``oldBirthDate2`` and ``DATE_OF_BIRTH`` both become "birth date".
 * Context. The holder's last word may complete a name, so ``.phone.number`` is a "phone number"
   and ``.flight.number`` a "flight number".
-* Samples. A stem joins the more common stem that shows the same proper nouns or the same unusual
-  format. That is how "surname" finds "last name" and "msisdn" finds "phone number".
-
-The result is a proposal for stewards: fields that draw on the same values, such as first and
-middle names, end up together although they differ in meaning.
+* Samples. A stem may show the same proper nouns or unusual formats as a more common stem.
+
+Equal values alone prove little: passports and devices can be numbered alike. So a stem joins the
+one it shares values with only on a second ground: they share several formats or an exclusive one
+("msisdn" and "phone number"), their last words are akin ("surname" and "last name"), or it is a
+foreign word. Where several names differ only in what stands before one last word, as first, middle
+and nick name do, that part tells them apart and none is joined. Initials, such as "dob", join the
+name that they shorten.
 """
 
 from __future__ import annotations
@@ -31,6 +34,8 @@ _MIN_TELLING_SHARE = 0.6
 # It joins the stem that has this many, and this share, of the samples it has in common with others.
 _MIN_VOTES = 2
 _MIN_VOTE_SHARE = 0.15
+# A word that ends this many established names, such as "number", says little by itself.
+_VAGUE_ENDINGS = 4
 
 _READING = ["term", "name", "holder"]
 
@@ -40,21 +45,26 @@ def cluster_attributes(catalog: DataFrame) -> DataFrame:
 
     ``stem`` is the reading, ``concept`` the commonest stem of its group, ``concept_stems`` the
     number of stems in that group, and ``sightings`` the distinct fields and samples seen.
+    ``shares_values_with`` names the stem that the samples point to, joined or not, for stewards.
     """
     seen = materialize(_sightings(catalog), "attribute-sightings")
     readings = materialize(_read_names(seen), "attribute-readings")
     stems = readings.groupBy("stem").agg(
         F.sum("sightings").alias("uses"),
         F.expr("min_by(reading, struct(-sightings, reading)) AS label"),
+        F.bool_and("is_vague").alias("is_vague"),
     )
 
     # A reading that needed its context is a guess, so its samples do not speak for the stem.
     signed = join_lookup(seen, readings.where("context = ''").drop("sightings"), _READING)
-    components = connected_components(_sample_links(signed, stems))
+    alike = materialize(_shared_values(signed, stems), "attribute-likenesses")
+    links = _confirmed(alike).union(_initials(signed, stems))
+    components = connected_components(links.selectExpr("xxhash64(stem) a", "xxhash64(owner) b"))
     grouped = (
         stems.withColumn("node", F.xxhash64("stem"))
         .join(components, "node", "left")
-        .selectExpr("stem", "label", "uses", "coalesce(component, node) AS component")
+        .join(alike.select("stem", "owner_label"), "stem", "left")
+        .selectExpr("stem", "label", "uses", "owner_label", "coalesce(component, node) component")
     )
     concepts = grouped.groupBy("component").agg(
         F.expr("min_by(label, struct(-uses, label)) AS concept"),
@@ -65,12 +75,19 @@ def cluster_attributes(catalog: DataFrame) -> DataFrame:
         F.sum("sightings").alias("sightings"),
     )
     return join_lookup(terms, join_lookup(grouped, concepts, ["component"]), ["stem"]).selectExpr(
-        "term", "context", "label AS stem", "concept", "concept_stems", "sightings"
+        "term",
+        "context",
+        "label AS stem",
+        "concept",
+        "concept_stems",
+        "sightings",
+        "owner_label AS shares_values_with",
     )
 
 
 def _sightings(catalog: DataFrame) -> DataFrame:
     """Counts per ``term``, its words (``name``), the holder's last word and sample signature."""
+    first_letters = F.transform(paths.words(paths.attribute("field_path")), lambda w: w.substr(1, 1))
     return (
         named_leaves(catalog)
         .where(~F.col("term").rlike(paths.IDENTIFIER_DIGITS))
@@ -84,6 +101,7 @@ def _sightings(catalog: DataFrame) -> DataFrame:
             "term",
             F.expr("if(name = '', term, name) AS name"),
             F.expr("coalesce(holder, '') AS holder"),
+            F.array_join(first_letters, "").alias("initials"),
             "signature",
         )
         .agg(F.sum("count").alias("sightings"))
@@ -126,11 +144,11 @@ def _read_names(seen: DataFrame) -> DataFrame:
         .where("is_established")
         .selectExpr("ending AS name")
     )
-    # An ending of several established names, such as "number", is too vague to reduce a name to.
+    vague = f"NOT contains(ending, ' ') AND count(*) >= {_VAGUE_ENDINGS}"
     specific = (
         established.withColumn("ending", _endings("name"))
         .groupBy("ending")
-        .agg(F.expr("bool_or(ending = name) AND (contains(ending, ' ') OR count(*) < 4) AS usable"))
+        .agg(F.expr(f"bool_or(ending = name) AND NOT ({vague}) usable"), F.expr(f"{vague} vague"))
     )
     endings = (
         seen.groupBy(*_READING)
@@ -141,19 +159,50 @@ def _read_names(seen: DataFrame) -> DataFrame:
     return (
         join_lookup(endings, specific, ["ending"], "left")
         .groupBy(*_READING, "sightings")
-        .agg(F.expr("coalesce(max_by(ending, if(usable, length(ending), NULL)), name) AS reading"))
+        .agg(
+            F.expr("coalesce(max_by(ending, if(usable, length(ending), NULL)), name) AS reading"),
+            F.expr("(bool_or(vague) AND NOT bool_or(usable)) IS TRUE AS is_vague"),
+        )
         .selectExpr(
             *_READING,
             "sightings",
             "reading",
+            "is_vague",
             "array_join(sort_array(split(reading, ' ')), ' ') AS stem",
             "if(length(reading) > length(name), holder, '') AS context",
         )
     )
 
 
-def _sample_links(signed: DataFrame, stems: DataFrame) -> DataFrame:
-    """Links from stems to the stem that most of their shared samples vote for.
+def _confirmed(alike: DataFrame) -> DataFrame:
+    """The pairs of ``stem`` and ``owner`` that have a second ground besides their values."""
+    head, owner_head = (f"substring_index({name}, ' ', -1)" for name in ("label", "owner_label"))
+    pairs = alike.where("NOT is_vague").selectExpr(
+        "*",
+        f"least(length({head}), length({owner_head})) > 2"
+        f" AND (contains({head}, {owner_head}) OR contains({owner_head}, {head})) AS akin",
+        f"contains(label, ' ') AND {head} = {owner_head} AS qualified",
+        "octet_length(label) > length(label) AS foreign",
+    )
+    rivals = pairs.groupBy("owner").agg(F.count_if("qualified").alias("rivals"))
+    confirmed = "formats > 1 OR foreign OR (akin AND NOT (qualified AND rivals > 1))"
+    return join_lookup(pairs, rivals, ["owner"]).where(confirmed).select("stem", "owner")
+
+
+def _initials(signed: DataFrame, stems: DataFrame) -> DataFrame:
+    """Each ``stem`` that spells the initials of exactly one ``owner`` of three or more words."""
+    return (
+        signed.where("length(initials) > 2 AND reading = name AND NOT is_vague")
+        .groupBy("initials")
+        .agg(F.min("stem").alias("owner"), F.max("stem").alias("last"))
+        .where("owner = last")
+        .selectExpr("initials AS stem", "owner")
+        .join(stems, "stem", "left_semi")
+    )
+
+
+def _shared_values(signed: DataFrame, stems: DataFrame) -> DataFrame:
+    """Each stem with the ``owner`` that most of its shared samples vote for.
 
     Each signature votes for its owner, the commonest stem that shows it, so a signature that
     thousands of stems share costs one row for each of them and not one for each pair.
@@ -172,18 +221,26 @@ def _sample_links(signed: DataFrame, stems: DataFrame) -> DataFrame:
     shown = materialize(join_lookup(shown, telling, ["stem"]), "attribute-signatures")
     owners = (
         shown.groupBy("signature")
-        .agg(F.expr("min_by(stem, struct(-uses, stem)) AS owner"), F.count("*").alias("stems"))
+        .agg(
+            F.expr("min_by(stem, struct(-uses, stem)) AS owner"),
+            F.expr("min_by(label, struct(-uses, stem)) AS owner_label"),
+            F.count("*").alias("stems"),
+        )
         .where("stems > 1")
     )
     return (
         join_lookup(shown, owners, ["signature"])
-        .groupBy("stem", "owner")
-        .agg(F.sum("votes").alias("votes"))
-        .groupBy("stem")
+        .groupBy("stem", "label", "is_vague", "owner", "owner_label")
+        .agg(
+            F.sum("votes").alias("votes"),
+            # A format that no third stem shows counts double.
+            F.expr("sum(if(signature RLIKE '[9@]', if(stems = 2, 2, 1), 0)) AS formats"),
+        )
+        .groupBy("stem", "label", "is_vague")
         .agg(
-            F.expr("max(struct(votes, owner)) FILTER (WHERE owner != stem) AS winner"),
+            F.expr("max(struct(votes, owner, owner_label, formats)) FILTER (WHERE owner != stem) winner"),
             F.sum("votes").alias("all_votes"),
         )
         .where(f"winner.votes >= greatest({_MIN_VOTES}, {_MIN_VOTE_SHARE} * all_votes)")
-        .selectExpr("xxhash64(stem) AS a", "xxhash64(winner.owner) AS b")
+        .select("stem", "label", "is_vague", "winner.*")
     )

@@ -1,5 +1,7 @@
 """The learned path model on held-out verdicts, and attribute concepts on known synonyms."""
 
+from pathlib import Path
+
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
@@ -118,20 +120,29 @@ def test_concepts_on_made_up_fields(spark):
     )
 
 
-def test_concepts_in_the_lake(spark, medium_lake):
-    clusters = attribute_concept_clusters(spark, medium_lake).where("context = ''")
-    concept = dict(clusters.select("term", "concept").collect())
-    synonyms = [
-        ["surname", "lastname"],
-        ["givenname", "firstname", "prénom"],
-        ["email", "mailaddr", "emailaddress"],
-        ["msisdn", "mobile", "phonenumber"],
-        ["birthdate", "dateofbirth"],
-        ["origin"],
-        ["destination"],
-        ["flightnumber"],
-        ["emailsent"],
-    ]
-    found = [{concept[term] for term in terms} for terms in synonyms]
-    assert all(len(concepts) == 1 for concepts in found)
-    assert len(set.union(*found)) == len(synonyms)
+# Each list is one concept, and no two lists are the same concept.
+CONCEPTS = [
+    ["surname", "lastname"],
+    ["firstname", "prénom"],
+    ["email", "mailaddr", "emailaddress"],
+    ["msisdn", "mobile", "phonenumber", "contactnum"],
+    ["birthdate", "dateofbirth", "dob"],
+    *([term] for term in ("origin", "destination", "flightnumber", "emailsent", "flightdate")),
+    *([term] for term in ("middlename", "nickname", "fullname", "nextofkin", "cardholder")),
+    *([term] for term in ("passportnumber", "deviceid", "taxid", "nationalid")),
+    *([term] for term in ("mainid", "prevnum", "srcnumber")),
+]
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
+def test_concepts_in_the_lake(spark, medium_lake, scale):
+    clusters = attribute_concept_clusters(spark, str(Path(medium_lake).with_name(scale)))
+    terms = {row.term: row for row in clusters.where("context = ''").collect()}
+    present = [group for group in CONCEPTS if len(group) > 1 or group[0] in terms]
+    found = [{terms[term].concept for term in group} for group in present]
+    assert [concepts for concepts in found if len(concepts) > 1] == []
+    assert len(set.union(*found)) == len(present) >= 19
+    # Nothing in the catalog tells a given name from a middle name, so both are left to stewards.
+    assert {terms[term].shares_values_with for term in ("givenname", "middlename")} == {"first name"}
+    # A foreign name is found only by its values, of which the smaller lake shows too few.
+    assert scale == "sf0.01" or terms["фамилия"].concept == terms["lastname"].concept
