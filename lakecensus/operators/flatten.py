@@ -15,6 +15,7 @@ from lakecensus.functions.sql_text import literal, quote, struct_of
 from lakecensus.functions.types import ASSESSED_TYPES
 
 STRINGS = (T.StringType,)
+SCALARS = (T.AtomicType,)
 _VALUE_TYPE = "field_path STRING, value_text STRING"
 
 
@@ -77,12 +78,14 @@ def strings_by_flag(df: DataFrame, keywords: Keywords, *, personal: bool) -> Dat
     return explode_cells(df, cell, _VALUE_TYPE).where("value_text IS NOT NULL")
 
 
-def personal_value_count(schema: T.StructType, keywords: Keywords) -> Column:
-    """How many strings, ints and bigints a record holds at personal paths, without exploding it."""
+def personal_value_count(
+    schema: T.StructType, keywords: Keywords, types: tuple[type, ...] = ASSESSED_TYPES
+) -> Column:
+    """How many values of ``types`` a record holds at personal paths, without exploding it."""
 
     def cell(place: Place) -> str | None:
         value = _value_if_flagged(place, keywords, personal=True)
-        if value is None or not isinstance(place.slot.dtype, ASSESSED_TYPES):
+        if value is None or not isinstance(place.slot.dtype, types):
             return None
         return f"{value} IS NOT NULL"
 

@@ -16,6 +16,7 @@ from lakecensus.plans import (
     lookalikes,
     personal_values,
     profiles,
+    protection,
     reports,
     reviews,
     rules,
@@ -32,6 +33,7 @@ _TOPICS = (
     budgets,
     profiles,
     personal_values,
+    protection,
     rules,
     reviews,
     catalog,
