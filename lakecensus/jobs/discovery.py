@@ -86,7 +86,7 @@ def discover_and_report(
 def find_datasets(
     spark: SparkSession, root: str, keywords: Keywords = DEFAULT_KEYWORDS
 ) -> list[FoundDataset]:
-    """The datasets at any depth under ``root``, by path. Names starting with _ or a dot are hidden."""
+    """The datasets at any depth under ``root``. Names that start with _ or a dot are hidden."""
     data_files = materialize(_data_files(spark, root).sortWithinPartitions("folder"), "data-files")
     folders = data_files.groupBy("folder").agg(
         F.collect_set("file_type").alias("file_types"),
@@ -124,7 +124,7 @@ def _data_files(spark: SparkSession, root: str) -> DataFrame:
             "uri",
             "rows",
             "file_type",
-            F.substring(F.regexp_replace("within", "(/[^/=]+=[^/]*)+$", ""), 2, 1 << 30).alias("folder"),
+            F.regexp_replace("within", "(/[^/=]+=[^/]*)+$|^/", "").alias("folder"),
             F.regexp_extract_all(partition_folders, F.lit("/([^/=]+)=")).alias("partitions"),
         )
     )

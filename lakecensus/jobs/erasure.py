@@ -74,13 +74,15 @@ def erase(
     erasure in ``journal``. If the last erasure there was stopped, it is finished instead; the
     tables must take no other writes in between.
     """
-    done = sum(files.exists(spark, f"{journal}/{n}/record") for n in files.list_names(spark, journal))
+    earlier = files.list_names(spark, journal)
+    done = sum(files.exists(spark, f"{journal}/{name}/record") for name in earlier)
     folder = f"{journal}/erasure-{done + 1:06d}"
     resumed = files.exists(spark, f"{folder}/plan")
     if not resumed:
         draft = files.make_unique_folder(spark, folder, "outcome", temporary=False)
         with scratch_scope(spark):
-            tables = {name: spark.read.parquet(path, mergeSchema=True) for name, path in paths.items()}
+            reader = spark.read.option("mergeSchema", True)
+            tables = {name: reader.parquet(path) for name, path in paths.items()}
             for name, marked in mark(tables).items():
                 columns = [quote(column) for column in tables[name].drop(DAY).columns]
                 rows = marked.select(*columns, F.col(DAY).cast("date"), ERASED)
@@ -89,8 +91,8 @@ def erase(
 
     outcome = f"{folder}/{files.read_text(spark, f'{folder}/plan')}"
     accounts = [
-        _apply_outcome(spark, f"{outcome}/{name}", path).select(F.lit(name).alias("table_name"), "*")
-        for name, path in paths.items()
+        _apply_outcome(spark, f"{outcome}/{n}", path).select(F.lit(n).alias("table_name"), "*")
+        for n, path in paths.items()
     ]
     record = files.make_unique_folder(spark, folder, "_record", temporary=False)
     union_all(accounts).write.mode("append").parquet(record)
@@ -114,7 +116,8 @@ def _save_outcome(marked: DataFrame, folder: str, keywords: Keywords) -> None:
     # In a struct, so that the null day joins too.
     day = F.struct(DAY).alias("_day")
     affected = marked.sparkSession.read.parquet(f"{folder}/days").where("erased_rows > 0")
-    kept = join_lookup(marked.where(~F.col(ERASED)).select("*", day), affected.select(day), ["_day"])
+    kept = marked.where(~F.col(ERASED)).select("*", day)
+    kept = join_lookup(kept, affected.select(day), ["_day"])
     kept.drop("_day", ERASED).write.parquet(f"{folder}/kept")
 
 

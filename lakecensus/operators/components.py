@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakecensus.operators.partitioning import join_lookup
+from lakecensus.sources.shipping import ship_library
 from lakecensus.sources.workspace import materialize
 
 # A task follows the paths among about this many links at a time.
@@ -23,6 +24,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     hash that any task can reach from it by the links that the task holds. Fresh hashes on each pass
     shrink even a long chain by a constant factor, so the number of passes is logarithmic.
     """
+    ship_library(links.sparkSession)
     links = materialize(links.select("a", "b").where("a != b"), "links")
     merges = []
     while not links.isEmpty():
@@ -61,7 +63,8 @@ def _choose_leaders(links: DataFrame, seed: int) -> DataFrame:
 
     hashed = links.selectExpr("*", *(f"xxhash64({seed}, {end}) AS hash_{end}" for end in "ab"))
     choices = hashed.mapInArrow(propose, "node bigint, choice bigint")
-    return choices.groupBy("node").agg(F.expr(f"min_by(choice, xxhash64({seed}, choice)) AS leader"))
+    leader = f"min_by(choice, xxhash64({seed}, choice)) AS leader"
+    return choices.groupBy("node").agg(F.expr(leader))
 
 
 def _local_leaders(links: pa.Table) -> pa.RecordBatch:

@@ -87,7 +87,8 @@ def cluster_attributes(catalog: DataFrame) -> DataFrame:
 
 def _sightings(catalog: DataFrame) -> DataFrame:
     """Counts per ``term``, its words (``name``), the holder's last word and sample signature."""
-    first_letters = F.transform(paths.words(paths.attribute("field_path")), lambda w: w.substr(1, 1))
+    all_words = paths.words(paths.attribute("field_path"))
+    first_letters = F.transform(all_words, lambda word: word.substr(1, 1))
     return (
         named_leaves(catalog)
         .where(~F.col("term").rlike(paths.IDENTIFIER_DIGITS))
@@ -228,6 +229,7 @@ def _shared_values(signed: DataFrame, stems: DataFrame) -> DataFrame:
         )
         .where("stems > 1")
     )
+    ballot = F.struct("votes", "owner", "owner_label", "formats")
     return (
         join_lookup(shown, owners, ["signature"])
         .groupBy("stem", "label", "is_vague", "owner", "owner_label")
@@ -238,7 +240,7 @@ def _shared_values(signed: DataFrame, stems: DataFrame) -> DataFrame:
         )
         .groupBy("stem", "label", "is_vague")
         .agg(
-            F.expr("max(struct(votes, owner, owner_label, formats)) FILTER (WHERE owner != stem) winner"),
+            F.max(F.when(F.col("owner") != F.col("stem"), ballot)).alias("winner"),
             F.sum("votes").alias("all_votes"),
         )
         .where(f"winner.votes >= greatest({_MIN_VOTES}, {_MIN_VOTE_SHARE} * all_votes)")

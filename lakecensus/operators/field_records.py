@@ -119,7 +119,8 @@ def _slot_records(slot: Slot, field_no: int, anchor: str) -> Iterator[str]:
         entry = f"_entry{len(holder.route)}"
         name = f"concat({path}, '.', {text_sql(f'{entry}.key', holder.dtype.keyType)})"
         records = in_map(holder.children[0], f"{entry}.value", name)
-        return f"coalesce(flatten(transform(map_entries({entries}), {entry} -> {records})), array())"
+        per_entry = f"transform(map_entries({entries}), {entry} -> {records})"
+        return f"coalesce(flatten({per_entry}), array())"
 
     def in_map(inner: Slot, content: str, path: str) -> str:
         text = text_sql(content, inner.dtype) if inner.is_scalar else "''"

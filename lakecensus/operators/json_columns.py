@@ -42,5 +42,6 @@ def inventory_json(
         )
         .withColumn("personal_data", keywords.path_flag())
     )
-    rejected = parsed.where("rejected IS NOT NULL").select("id", "rejected", rejection_reason("rejected"))
+    reason = rejection_reason("rejected")
+    rejected = parsed.where("rejected IS NOT NULL").select("id", "rejected", reason)
     return JsonInventory(fields, rejected.toDF(id_column, column, "reason"))

@@ -17,7 +17,7 @@ from lakecensus.operators.flatten import SCALARS, explode_cells, leaf_values
 
 
 def pseudonymize(df: DataFrame, secret: str, keywords: Keywords = DEFAULT_KEYWORDS) -> DataFrame:
-    """The same rows and schema, with a token for each personal string and null for other such values.
+    """The same rows and schema, with tokens for personal strings and null for other such values.
 
     A token is the string's HMAC-SHA-256 under ``secret``, so equal strings still join across
     fields, tables and runs. Nulls, map keys, array lengths and element order stay. Nothing is
@@ -51,7 +51,7 @@ def pseudonymize(df: DataFrame, secret: str, keywords: Keywords = DEFAULT_KEYWOR
 def audit_copy(
     original: DataFrame, copy: DataFrame, keywords: Keywords = DEFAULT_KEYWORDS
 ) -> DataFrame:
-    """For each path that has a value in ``original``: its ``treatment``, and what ``copy`` holds."""
+    """For each path with a value in ``original``: its ``treatment``, and what ``copy`` holds."""
 
     def cell(place: Place) -> str | None:
         if not place.slot.is_scalar:

@@ -121,7 +121,7 @@ def flag_changes(
     The proposals are data to one expression, so thousands are tried in a pass without a join.
     """
     lists = (
-        f"array_remove(transform(split(coalesce({column}, ''), ','), k -> lower(trim(k))), '') {kind}"
+        f"array_remove(transform(split(nvl({column}, ''), ','), k -> lower(trim(k))), '') AS {kind}"
         for kind, column in zip(LIST_KINDS, _LIST_COLUMNS)
     )
     flags = """

@@ -129,7 +129,8 @@ def anchor_rows(df: DataFrame, group_by: Sequence[str], order_by: str | None) ->
         return df
     key = quote(order_by)
     firsts = [f"min(if({quote(name)} IS NULL, NULL, {key}))" for name in df.columns]
-    keys = df.groupBy(*map(quote, group_by)).agg(F.expr(f"{array_of([*firsts, 'NULL'])} AS {ROW_KEY}"))
+    wanted = F.expr(array_of([*firsts, "NULL"])).alias(ROW_KEY)
+    keys = df.groupBy(*map(quote, group_by)).agg(wanted)
     # In a struct, so that the rows with a null key, which come first of all, join too.
     wrapped = F.struct(key).alias(ROW_KEY)
     keys = keys.selectExpr(f"explode({ROW_KEY}) AS {key}").select(wrapped).distinct()

@@ -30,7 +30,8 @@ def pseudonymized_copy(
     audits = []
     for name in NESTED_DATASETS:
         original, path = read_table(spark, lake_dir, name), f"{folder}/{name}"
-        pseudonymize(use_all_cores(original), secret, keywords).write.mode("overwrite").parquet(path)
+        copy = pseudonymize(use_all_cores(original), secret, keywords)
+        copy.write.mode("overwrite").parquet(path)
         audit = audit_copy(original, spark.read.schema(original.schema).parquet(path), keywords)
         audits.append(audit.select(F.lit(name).alias("table_name"), "*"))
     return union_all(audits)

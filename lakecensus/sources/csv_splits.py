@@ -13,12 +13,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from lakecensus.sources.shipping import ship_library
+
 _SPLIT = ["file", "start"]
 _PIECES = "file string, start long, record string, opens boolean, closes boolean"
 
 
 def read_quoted_records(spark: SparkSession, path: str) -> DataFrame:
     """The text of each ``record`` of the files at ``path``, without their headers."""
+    ship_library(spark)
     lines = spark.read.text(path, lineSep="\n").selectExpr(
         "_metadata.file_path AS file",
         "_metadata.file_block_start AS start",
@@ -37,9 +40,10 @@ def read_quoted_records(spark: SparkSession, path: str) -> DataFrame:
         pieces.where("NOT (opens AND closes)")
         .withColumn("number", number)
         .groupBy("file", "number")
-        .agg(F.expr("array_join(sort_array(collect_list(struct(start, record))).record, '\\n') record"))
+        .agg(F.sort_array(F.collect_list(F.struct("start", "record"))).alias("pieces"))
+        .select(F.array_join("pieces.record", "\n").alias("record"))
     )
-    return pieces.where("opens AND closes").select("record").union(crossing.select("record"))
+    return pieces.where("opens AND closes").select("record").union(crossing)
 
 
 def _join_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -89,7 +89,8 @@ def read_fault(error: Exception, own_folders: Sequence[str] = ()) -> str | None:
 
 
 def _causes(error: Exception) -> Iterator:
-    cause = error.java_exception if isinstance(error, Py4JJavaError) else getattr(error, "_origin", None)
+    is_raw = isinstance(error, Py4JJavaError)
+    cause = error.java_exception if is_raw else getattr(error, "_origin", None)
     while cause is not None:
         yield cause
         cause = cause.getCause()

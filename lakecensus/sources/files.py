@@ -96,18 +96,23 @@ def read_text(spark: SparkSession, path: str) -> str:
 
 def create_text(spark: SparkSession, path: str, text: str) -> None:
     """Create a small UTF-8 file that readers see either whole or not at all."""
+    create_bytes(spark, path, text.encode("utf-8"))
+
+
+def create_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Create a small file that readers see either whole or not at all."""
     draft = f"{posixpath.dirname(path)}/_draft-{uuid.uuid4().hex}"
     filesystem, location = locate(spark, draft)
     stream = filesystem.create(location)
     try:
-        stream.write(text.encode("utf-8"))
+        stream.write(content)
     finally:
         stream.close()
     move(spark, draft, path)
 
 
 def join_files(spark: SparkSession, sources: Iterable[str], path: str) -> None:
-    """Create a file of the sources' bytes, one after another. Readers see it whole or not at all."""
+    """Create a file of the sources' bytes, in order. Readers see it whole or not at all."""
     draft = f"{posixpath.dirname(path)}/_draft-{uuid.uuid4().hex}"
     copy_bytes = getattr(spark._jvm, "org.apache.hadoop.io.IOUtils").copyBytes
     filesystem, location = locate(spark, draft)

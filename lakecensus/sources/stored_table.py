@@ -76,14 +76,15 @@ class StoredTable:
         previous = self._last_commit()
         folder = self._new_folder(previous.version + 1)
         rows.write.mode("append").parquet(f"{self._path}/{folder}")
-        self._commit(previous, schema=rows.schema.jsonValue(), appended=[*previous.appended, folder])
+        appended = [*previous.appended, folder]
+        self._commit(previous, schema=rows.schema.jsonValue(), appended=appended)
 
     def compact(self, combine: Callable[[DataFrame], DataFrame]) -> None:
         """Merge the appended rows into their buckets."""
         self.merge(self.read().limit(0), combine)
 
     def needs_compaction(self) -> bool:
-        """Whether the appends outweigh the buckets, which keeps rewriting in proportion to input."""
+        """Whether the appends outweigh the buckets, so that rewriting costs no more than input."""
         commit = self._last_commit()
         appended, merged = (
             sum(files.total_bytes(self._spark, f"{self._path}/{folder}") for folder in folders)

@@ -11,7 +11,8 @@ def test_content_and_layout_decide_what_is_a_dataset(spark, tmp_path, caplog):
 
     def put(folder, file_type, columns="id", rows=2):
         draft = tmp_path / f"draft{len(list(tmp_path.iterdir()))}"
-        write_dataset(spark.range(0, rows, 1, 1).selectExpr(*columns.split(",")), file_type, str(draft))
+        table = spark.range(0, rows, 1, 1).selectExpr(*columns.split(","))
+        write_dataset(table, file_type, str(draft))
         (root / folder).mkdir(parents=True, exist_ok=True)
         next(draft.glob("part-*")).rename(root / folder / f"{draft.name}.txt")
 

@@ -244,10 +244,11 @@ def test_a_large_budget_is_met_without_gathering_rows(spark):
 
 @pytest.mark.parametrize("key", ["1", "CAST(NULL AS INT)", "nullif(id % 4, 1)"])
 def test_every_budget_is_exact_on_tied_keys_whatever_the_layout(spark, key):
-    table = spark.range(50_000).selectExpr(f"{key} AS key", "id DIV 2 AS n", "map('k', id DIV 2) AS m")
+    table = spark.range(50_000).selectExpr(f"{key} AS key", "id DIV 2 AS n", "map('k', n) AS m")
 
     def inspected(rows, budget):
-        return Counter(row.n for row in sampling.first_rows(rows, budget, "key").select("n").collect())
+        first = sampling.first_rows(rows, budget, "key")
+        return Counter(row.n for row in first.select("n").collect())
 
     chosen = Counter()
     for budget in (sampling.MAX_GATHERED_ROWS, sampling.MAX_GATHERED_ROWS + 1, 10_000, 10_001):

@@ -114,7 +114,7 @@ def test_a_damaged_dataset_is_skipped_whatever_its_path_says(spark, datasets, tm
     (empty := tmp_path / "empty").mkdir()
     content = next(Path(datasets[1].path).glob("*.avro")).read_bytes()
     (tmp_path / "garbled.avro").write_bytes(content[:-30] + b"\xff" * 30)
-    broken = [entry(file_type, path) for file_type in ("avro", "parquet") for path in (folder, empty)]
+    broken = [entry(kind, path) for kind in ("avro", "parquet") for path in (folder, empty)]
     entries = (*broken, entry("avro", tmp_path / "garbled.avro"), datasets[0])
     result = run_manifest(spark, Manifest(entries, str(tmp_path / "report"), concurrent_scans=2))
     assert [outcome.reason for outcome in result.outcomes] == ["unreadable"] * 5 + [None]
@@ -127,7 +127,8 @@ def test_avro_files_of_several_schemas_show_all_their_fields(spark, tmp_path):
 
     add("old", "1 AS id, 'Ana' AS first_name, array(struct(1 AS age)) AS pax")
     merged = add("new", "2L AS id, 'a@b.example' AS login_email, array(struct(1980 AS dob)) AS pax")
-    samples = dict(inventory(merged, order_by="id", mode=Mode.FULL)["name", "SAMPLE_DATA"].collect())
+    fields = inventory(merged, order_by="id", mode=Mode.FULL)
+    samples = dict(fields.select("name", "SAMPLE_DATA").collect())
     assert samples.items() >= {
         (".id", "1"),
         (".first_name", "Ana"),

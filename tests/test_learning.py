@@ -143,6 +143,6 @@ def test_concepts_in_the_lake(spark, medium_lake, scale):
     assert [concepts for concepts in found if len(concepts) > 1] == []
     assert len(set.union(*found)) == len(present) >= 19
     # Nothing in the catalog tells a given name from a middle name, so both are left to stewards.
-    assert {terms[term].shares_values_with for term in ("givenname", "middlename")} == {"first name"}
+    assert all(terms[t].shares_values_with == "first name" for t in ("givenname", "middlename"))
     # A foreign name is found only by its values, of which the smaller lake shows too few.
     assert scale == "sf0.01" or terms["фамилия"].concept == terms["lastname"].concept

@@ -9,10 +9,10 @@ ROWS = 12_000
 
 def test_many_keyword_sets(spark):
     proposals = spark.range(ROWS).selectExpr(
-        "string(id) AS set_name", "'<' || id || '>' AS prfx_set", "'x' AS sfx_set", "'' AS par_att_set"
+        "string(id) set_name", "'<' || id || '>' prfx_set", "'x' sfx_set", "'' par_att_set"
     )
     catalog = spark.sql(
-        """SELECT 1L AS dataset_id, TIMESTAMP_NTZ '2025-01-01' AS scanned_at, 'StringType' data_type,
+        """SELECT 1L dataset_id, TIMESTAMP_NTZ '2025-01-01' scanned_at, 'StringType' data_type,
                   explode(array('.<7>x', '.<11999>.x', '.<8>')) AS field_path"""
     )
     changes = flag_changes(catalog, proposals).select("set_name", "field_path", "new_flag")
@@ -24,7 +24,7 @@ def test_many_keyword_sets(spark):
 def test_a_long_manifest_table(spark, tmp_path):
     labels = ("satellite_table", "message_type", "modelled_path", "source_system")
     entries = spark.range(ROWS).selectExpr(
-        "id AS entry_id", "'parquet' AS file_type", "1 AS records_to_scan", *(f"'x' {n}" for n in labels)
+        "id entry_id", "'parquet' file_type", "1 records_to_scan", *(f"'x' {n}" for n in labels)
     )
     entries.write.parquet(str(tmp_path / "scan_manifest.parquet"))
     assert list(scheduled_datasets(spark, str(tmp_path))) == list(range(ROWS))

@@ -105,7 +105,7 @@ def test_a_budget_in_scan_order_opens_only_the_first_files(spark, tmp_path, file
 
 def test_only_anchor_rows_reach_the_sort_of_a_grouped_inventory(spark):
     table = spark.range(5000).selectExpr(
-        "nullif(id, 4000) AS id", "id % 3 AS feed", "if(id > 900, map('k', string(id)), NULL) AS late"
+        "nullif(id, 4000) AS id", "id % 3 AS feed", "if(id > 900, map('k', id), NULL) AS late"
     )
     with without_broadcasts(spark):
         anchors = {row.id for row in anchor_rows(table, ["feed"], "id").collect()}
@@ -117,7 +117,7 @@ def test_only_anchor_rows_reach_the_sort_of_a_grouped_inventory(spark):
 
 def test_the_pairs_of_one_hot_value_come_from_many_tasks(spark):
     known, found = (
-        spark.range(700).selectExpr(f"string(id) AS {side}_path", "if(id < 699, 'hot', 'cold') value")
+        spark.range(700).selectExpr(f"id AS {side}_path", "if(id < 699, 'hot', 'cold') AS value")
         for side in ("source", "target")
     )
     with without_broadcasts(spark):

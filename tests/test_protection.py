@@ -51,7 +51,8 @@ def test_pseudonymized_copy(spark, lake, tmp_path):
                 held[path, "token"].append(token(text))
             else:
                 held[path, "nulled"] = []
-        expected += [(table, *k, len(v), len(set(v)), min(v, default=None)) for k, v in held.items()]
+        for key, texts in held.items():
+            expected.append((table, *key, len(texts), len(set(texts)), min(texts, default=None)))
 
     spark.range(1).write.parquet(str(tmp_path / "loyalty_members"))
     assert_same_rows(protection.pseudonymized_copy(spark, lake, str(tmp_path)), expected)
@@ -72,7 +73,7 @@ def test_reidentification_risk(spark, lake):
 
     schema, rows = load_table(lake, "loyalty_members")
     members = [dict(scalars(row, schema)) for row in rows]
-    paths = sorted(path for path in members[0] if not slow.is_personal(path) and path != ".member_id")
+    paths = sorted(p for p in members[0] if not slow.is_personal(p) and p != ".member_id")
     expected = []
     for chosen in (chosen for size in (1, 2, 3) for chosen in combinations(paths, size)):
         values = (tuple(member[path] for path in chosen) for member in members)
@@ -84,12 +85,13 @@ def test_reidentification_risk(spark, lake):
 
 def test_a_stopped_erasure_resumes_and_a_second_one_erases_nothing(spark, tmp_path, monkeypatch):
     one, two, three = (datetime.datetime(2025, 1, day) for day in (1, 2, 3))
-    kept_messages = [(one, 1, "A", 1), (one, None, "", 1), (three, 1, "C", 1), (None, None, None, 1)]
-    erased_messages = [(one, 9, "A", 1), (one, 9, "", None), (two, None, "A", 1), (two, None, "A", 1)]
+    kept_messages = [(one, 1, "A", 1), (one, None, "", 1), (three, 1, "C", 1), (None,) * 4]
+    erased_messages = [(one, 9, "A", 1), (one, 9, "", None), *[(two, None, "A", 1)] * 2]
     kept_checkins, erased_checkins = [(one, "a", 1.0), (one, "", 1.0)], [(None, "A", 1.0)]
     tables = {
         "booking_messages": spark.createDataFrame(
-            kept_messages + erased_messages, "at timestamp_ntz, member_id long, record_locator string, dob int"
+            kept_messages + erased_messages,
+            "at timestamp_ntz, member_id long, record_locator string, dob int",
         ),
         "checkin_records": spark.createDataFrame(
             kept_checkins + erased_checkins, "at timestamp_ntz, record_locator string, dob double"

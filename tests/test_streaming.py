@@ -114,7 +114,7 @@ def test_superseded_scans_leave_the_store_by_themselves(spark, tmp_path):
     job = DatasetStatus(spark, str(tmp_path))
     for scan in range(4):
         scanned_at = f"TIMESTAMP_NTZ '2025-01-0{scan + 1}' AS scanned_at"
-        fields = spark.range(50).selectExpr("1L AS dataset_id", scanned_at, "string(id) AS field_path")
+        fields = spark.range(50).selectExpr("1L dataset_id", scanned_at, "string(id) field_path")
         job.store(fields.selectExpr("*", "'StringType' AS data_type"), scan)
         assert job.fields.read().count() <= 100
 
