@@ -62,7 +62,7 @@ def fit_calibrated(features: np.ndarray, labels: np.ndarray) -> CalibratedTrees:
 def fit_trees(
     features: np.ndarray, labels: np.ndarray, trees: int = 60, depth: int = 3, rate: float = 0.15
 ) -> BoostedTrees:
-    """Second-order boosting of the logistic loss on histograms. Each tree sees half the features."""
+    """Second-order boosting of the logistic loss on histograms. A tree sees half the features."""
     cuts = np.array([_cuts(values) for values in features.T])
     bins = np.column_stack([np.searchsorted(c, values) for c, values in zip(cuts, features.T)])
     bias = np.log((labels.sum() + 1) / (len(labels) - labels.sum() + 1))

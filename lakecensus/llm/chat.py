@@ -117,10 +117,10 @@ def _message(turn: Column, system_speakers: Sequence[str], template: ChatTemplat
         .when(speaker == F.col("perspective"), "assistant")
         .otherwise("user")
     )
-    name = F.regexp_replace(template.defuse(F.coalesce(speaker, F.lit(UNKNOWN_SPEAKER))), r"\s", "_")
+    name = template.defuse(F.coalesce(speaker, F.lit(UNKNOWN_SPEAKER)))
     return F.struct(
         role.alias("role"),
-        F.when(role == "user", name).alias("name"),
+        F.when(role == "user", F.regexp_replace(name, r"\s", "_")).alias("name"),
         template.defuse(turn["text"]).alias("content"),
     )
 

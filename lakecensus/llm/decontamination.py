@@ -27,6 +27,7 @@ from lakecensus.llm.words import (
     spread,
 )
 from lakecensus.operators.partitioning import join_lookup
+from lakecensus.sources.shipping import ship_library
 from lakecensus.sources.workspace import materialize
 
 # The bitmap that keeps unrelated shingles out of the join has at most 2**28 bits, or 32 MB.
@@ -58,6 +59,7 @@ def find_contamination(
     """
     if not 0 < min_containment <= 1 or min(window, shingle) < 1:
         raise ValueError("containment must be in (0, 1], and window and shingle at least 1")
+    ship_library(docs.sparkSession)
     rows = pick(docs, id=id_column, text=text_column)
     rows = rows.selectExpr("struct(id, xxhash64(text) AS text_hash) AS document", "string(text)")
 
@@ -159,7 +161,8 @@ def _item_windows(items: DataFrame, window: int, shingle: int) -> DataFrame:
                 )
 
     items = items.selectExpr("item_id", "string(text)")
-    layout = f"{items.drop('text').schema.toDDL()}, words array<string>, tokens array<long>, width int"
+    item_id = items.drop("text").schema.toDDL()
+    layout = f"{item_id}, words array<string>, tokens array<long>, width int"
     name = F.unhex(F.md5(F.array_join("words", " ")))
     return items.mapInArrow(slide, layout).withColumn("window", name)
 
@@ -216,7 +219,8 @@ def _probe(rows: DataFrame, prefix_tokens: _TokenFilter, window: int) -> DataFra
                 length = np.minimum(at + window, words.bounds[text + 1]) - first
                 context = as_lists(words.strings(_ranges(first, length)), length)
                 document = chunk["document"].take(text), words.counts[text]
-                yield pa.record_batch([*document, tokens, at - start, first - start, context], names)
+                places = at - start, first - start
+                yield pa.record_batch([*document, tokens, *places, context], names)
 
     names = ["document", "n_words", "token", "position", "context_start", "context"]
     numbers = ", ".join(f"{name} long" for name in names[1:-1])

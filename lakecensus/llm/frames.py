@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from lakecensus.functions.sql_text import quote
 from lakecensus.operators.partitioning import MAX_BROADCAST_ROWS, join_lookup
+from lakecensus.operators.sizes import broadcast_bytes
 from lakecensus.sources.workspace import materialize
 
 
@@ -44,7 +45,6 @@ def join_narrow(
     Any other is joined by a shuffle in which the hot keys of ``rows`` are salted.
     """
     lookup = materialize(lookup, "lookup")
-    forbidden = rows.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
-    if not forbidden and lookup.count() <= MAX_BROADCAST_ROWS:
+    if broadcast_bytes(rows.sparkSession) >= 0 and lookup.count() <= MAX_BROADCAST_ROWS:
         return rows.join(F.broadcast(lookup), list(keys), how)
     return join_lookup(rows, lookup, keys, how)

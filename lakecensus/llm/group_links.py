@@ -60,7 +60,8 @@ def _near_centres(entrants: DataFrame, tokens: DataFrame, ratio: Fraction) -> Da
     most of one block hold make a good one.
     """
     blocks = F.expr(f"ceil(sum({_SET_WEIGHT}) / {BLOCK_TOKENS}) AS blocks")
-    crowded = join_narrow(entrants, entrants.groupBy("group").agg(blocks).where("blocks > 1"), ["group"])
+    large = entrants.groupBy("group").agg(blocks).where("blocks > 1")
+    crowded = join_narrow(entrants, large, ["group"])
     crowded = crowded.selectExpr("id", "group", "pmod(xxhash64(id), blocks) = 0 AS votes")
     crowded = join_narrow(tokens, crowded, ["id"])
 
@@ -72,7 +73,7 @@ def _near_centres(entrants: DataFrame, tokens: DataFrame, ratio: Fraction) -> Da
     voters = crowded.where("votes").select("group", "tokens").groupBy("group")
     centres = voters.applyInArrow(centre, "group long, centre array<long>")
     # Each centre is copied to the lanes in use, so that no task gets a whole group.
-    crowded = crowded.withColumn("lane", F.pmod(F.xxhash64("id"), F.lit(shuffle_partitions(tokens))))
+    crowded = crowded.selectExpr("*", f"pmod(xxhash64(id), {shuffle_partitions(tokens)}) AS lane")
     centres = centres.join(crowded.select("group", "lane").distinct(), "group")
     half_way = (1 + ratio) / 2
     return (

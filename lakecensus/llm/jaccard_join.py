@@ -21,6 +21,7 @@ from lakecensus.llm.frames import column, join_narrow, pack, unpack
 from lakecensus.llm.group_links import link_within_groups
 from lakecensus.operators.components import connected_components
 from lakecensus.operators.partitioning import drop_copies
+from lakecensus.sources.shipping import ship_library
 from lakecensus.sources.workspace import materialize
 
 # A token is rare if fewer sets than this hold it, so looking it up meets only a few groups.
@@ -49,6 +50,7 @@ def near_duplicates(
     """
     if not 0 < threshold <= 1 or width < 1:
         raise ValueError("the threshold must be in (0, 1] and the width at least 1")
+    ship_library(docs.sparkSession)
     ratio = Fraction(threshold).limit_denominator(10_000)
     rows = docs.select(
         column(id_column).cast("bigint").alias("id"),
@@ -62,8 +64,10 @@ def near_duplicates(
     passed_over = summaries.select(*_TEXT).join(distinct, list(_TEXT), "left_anti")
     texts = join_narrow(rows.where("id IS NOT NULL"), passed_over, _TEXT, "left_anti")
     sets = _linkable_sets(rows, texts, distinct, width, ratio)
-    grouped = materialize(_partition(sets, ratio).join(distinct.select("id", "copies"), "id"), "sets")
-    links = materialize(link_within_groups(grouped, _groups_to_open(grouped, ratio), ratio), "links")
+    grouped = _partition(sets, ratio).join(distinct.select("id", "copies"), "id")
+    grouped = materialize(grouped, "grouped-sets")
+    visits = _groups_to_open(grouped, ratio)
+    links = materialize(link_within_groups(grouped, visits, ratio), "links")
 
     unnamed = summaries.where("id IS NULL").selectExpr("size", "1L AS copies", "1L AS n_rows")
     described = join_narrow(members, _describe_sets(links), ["set_id"], "left")

@@ -16,6 +16,7 @@ from lakecensus.llm.frames import pick
 from lakecensus.llm.scoring import score_texts
 from lakecensus.llm.words import Words, hash_ranges, in_chunks, letter_words, spread, starts_run
 from lakecensus.operators.partitioning import join_lookup
+from lakecensus.sources.shipping import ship_library
 from lakecensus.sources.workspace import materialize
 
 UNDETERMINED = "und"
@@ -122,13 +123,15 @@ def train_language_model(
     of k languages, each keeps those with a frequency of k / ``max_terms`` or more. Rarer words are
     scored by their n-grams.
     """
+    ship_library(docs.sparkSession)
     rows = pick(docs, lang=label_column, text=text_column).where("lang IS NOT NULL")
-    words = rows.selectExpr("string(lang)", "string(text)")
+    words = rows.selectExpr("string(lang)", "make_valid_utf8(text) AS text")
     words = words.mapInArrow(_count_words, "lang string, term string, n long")
     words = materialize(words.groupBy("lang", "term").agg(F.sum("n").alias("n")), "word-counts")
+    from_each_character = F.regexp_extract_all("padded", F.lit(f"(?=(.{{1,{longest_ngram}}}))."))
     ngrams = (
         words.selectExpr("lang", "n", "concat(' ', term, ' ') AS padded")
-        .selectExpr("lang", "n", f"explode(regexp_extract_all(padded, '(?=(.{{1,{longest_ngram}}})).')) AS longest")
+        .select("lang", "n", F.explode(from_each_character).alias("longest"))
         .groupBy("lang", "longest")
         .agg(F.sum("n").alias("n"))
         .selectExpr("*", "explode(sequence(1, length(longest))) AS size")

@@ -6,7 +6,7 @@ each target that it counts towards. The multipliers minimise the convex dual
 
     sum(tokens * exp(multipliers of the document)) - sum(multiplier * target)
 
-Every table here, the multipliers included, stays distributed, so there may be any number of sources.
+All tables, the multipliers included, stay distributed, so there may be any number of sources.
 """
 
 from __future__ import annotations
@@ -194,5 +194,6 @@ def _last_tickets(rows: DataFrame, cells: DataFrame) -> DataFrame:
     last_lanes = materialize(last_lanes.select("cell", "lane", "quota"), "last-lanes")
     tickets = join_lookup(rows, last_lanes, ["cell", "lane"]).groupBy("cell", "quota", "ticket")
     tickets = tickets.agg(F.sum("size").alias("size")).withColumn("before", size_before("ticket"))
-    last = "coalesce(max(if(before + size / 2 <= quota, ticket, NULL)), try_subtract(min(ticket), 1))"
+    last_taken = "max(if(before + size / 2 <= quota, ticket, NULL))"
+    last = f"coalesce({last_taken}, try_subtract(min(ticket), 1))"
     return tickets.groupBy("cell").agg(F.expr(last).alias("last_ticket"))

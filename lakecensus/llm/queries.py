@@ -98,8 +98,9 @@ def exact_copies(spark: SparkSession, corpus_dir: str) -> DataFrame:
     """Each document's group of equal texts, and the fingerprint of its text for later audits."""
     docs = read_table(spark, corpus_dir, "documents")
     fingerprint = F.sha2(collapse_whitespace(F.col("text")), 256).alias("text_sha256")
-    fingerprints = docs.select("doc_id", fingerprint).dropDuplicates(["doc_id"])
-    return exact_duplicates(docs).drop("sha256").join(fingerprints, "doc_id", "left")
+    fingerprints = docs.select(F.col("doc_id").alias("id"), fingerprint).dropDuplicates(["id"])
+    found = exact_duplicates(docs).join(fingerprints, F.expr("doc_id <=> id"))
+    return found.drop("id", "sha256")
 
 
 def near_copies(spark: SparkSession, corpus_dir: str) -> DataFrame:
@@ -119,7 +120,13 @@ def balanced_shards(spark: SparkSession, corpus_dir: str) -> DataFrame:
     described = materialize(described, "document-sizes")
     placed = assign_shards(described, SHARDS, key=F.col("text_hash"), size=F.col("size"))
     return placed.selectExpr(
-        "doc_id", "size", "text_crc32", "'bytes' AS law", "shard", "slot", "int(NULL) AS grown_shard"
+        "doc_id",
+        "size",
+        "text_crc32",
+        "'bytes' AS law",
+        "shard",
+        "slot",
+        "int(NULL) AS grown_shard",
     )
 
 
@@ -140,13 +147,14 @@ def toxicity_scores(spark: SparkSession, corpus_dir: str) -> DataFrame:
     """Each document's toxicity, by a model that has not seen the labels of a held-out third."""
     docs, labels = (read_table(spark, corpus_dir, name) for name in ("documents", "labels"))
     held_out = in_fold(3, 1)
-    scored = train_toxicity_model(docs, labels.where(~held_out)).score(docs.select("doc_id", "text"))
+    model = train_toxicity_model(docs, labels.where(~held_out))
+    scored = model.score(docs.select("doc_id", "text"))
     predicted = (F.col("score") >= TOXIC_SCORE).cast("int").alias("predicted")
     return scored.select("doc_id", held_out.alias("held_out"), "score", predicted)
 
 
 def url_verdicts(spark: SparkSession, corpus_dir: str) -> DataFrame:
-    """Allow or block each page's URL: by the listed rules, or else by rules mined from the crawl."""
+    """Allow or block each page's URL: by the listed rules, else by rules mined from the crawl."""
     listed = constant_frame(spark, URL_RULES, host="string", path="string", verdict="string")
     judged = url_filter.apply_list(read_table(spark, corpus_dir, "pages"), listed)
     judged = materialize(judged, "listed-urls")

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from lakecensus.llm.frames import column, pack, unpack
 from lakecensus.llm.words import in_chunks
+from lakecensus.sources.shipping import ship_library
 
 
 def score_texts(
@@ -22,6 +23,7 @@ def score_texts(
 
     The model is sent to each executor once, and only the text column is handed to Python.
     """
+    ship_library(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     @F.arrow_udf(", ".join(f"{name} {sql_type}" for name, sql_type in types.items()))
@@ -32,5 +34,5 @@ def score_texts(
 
     # Otherwise Spark would copy the call into any filter on its result, and score each text twice.
     once = score.asNondeterministic()
-    scored = pack(docs, scores=once(column(text_column).cast("string")))
+    scored = pack(docs, scores=once(F.make_valid_utf8(column(text_column))))
     return unpack(scored, **{name: F.col("scores")[name] for name in types})

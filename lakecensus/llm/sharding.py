@@ -47,7 +47,7 @@ def assign_shards(
     follow a hash of the id, so they are numbered in many tasks however large a shard or group is.
 
     A null key or size counts as 0. Repeated rows and null ids get slots of their own. Input
-    columns named ``shard`` or ``slot`` are replaced. With too few groups, the last shards are empty.
+    columns named ``shard`` or ``slot`` are replaced. Too few groups leave the last shards empty.
     """
     packed = pack(
         rows,

@@ -27,7 +27,7 @@ _BUCKET_SHINGLES = 1_000_000
 
 
 def summarize_sets(texts: DataFrame, width: int) -> DataFrame:
-    """Replace ``text`` by ``size``, its number of distinct shingles, and a ``digest`` of the set."""
+    """Replace ``text`` by the ``size`` and a ``digest`` of its set of shingles."""
 
     def summarize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in in_chunks(batches):
@@ -37,7 +37,8 @@ def summarize_sets(texts: DataFrame, width: int) -> DataFrame:
             summary = chunk.drop_columns("text").append_column("size", pa.array(sizes))
             yield summary.append_column("digest", digests)
 
-    return texts.mapInArrow(summarize, f"{texts.drop('text').schema.toDDL()}, size long, digest binary")
+    others = texts.drop("text").schema.toDDL()
+    return texts.mapInArrow(summarize, f"{others}, size long, digest binary")
 
 
 def list_sets(texts: DataFrame, width: int) -> DataFrame:
@@ -93,7 +94,8 @@ def count_shared(texts: DataFrame, width: int, total_shingles: int) -> DataFrame
         return pa.table({"id": np.concatenate([holders[order[~alone]], settled])})
 
     layout = "bucket long, tokens array<int>, holders array<long>, settled array<long>"
-    postings = texts.select("id", "text").mapInArrow(post, layout)
+    # Sorted, so that a task that is run again forms the same chunks and sends the same postings.
+    postings = texts.select("id", "text").sortWithinPartitions("id").mapInArrow(post, layout)
     shared = postings.groupBy("bucket").applyInArrow(sharers, "id long")
     return shared.groupBy("id").agg(F.count("*").alias("shared"))
 

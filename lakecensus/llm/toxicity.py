@@ -24,6 +24,7 @@ from lakecensus.llm.words import (
     split_words,
 )
 from lakecensus.operators.partitioning import drop_copies
+from lakecensus.sources.shipping import ship_library
 from lakecensus.sources.workspace import materialize
 
 # Common English insults. The lexicon of other words and languages is learned from the labels.
@@ -133,12 +134,14 @@ def train_toxicity_model(
     are collected. Rows without an id or label are ignored, and equal texts of one label count once.
     With no labels every score is 0, and with labels of one kind every score is that label.
     """
+    ship_library(docs.sparkSession)
     chosen = pick(labels, id=id_column, label=label_column).dropna()
     chosen = chosen.selectExpr("xxhash64(string(id)) AS ticket", "int(boolean(label)) AS label")
     chosen = chosen.orderBy("ticket", "label").limit(max_training_rows)
     texts = pick(docs, id=id_column, text=text_column)
-    texts = texts.selectExpr("xxhash64(string(id)) AS ticket", "string(text)")
-    sample = join_narrow(texts, chosen, ["ticket"]).withColumn("ticket", F.xxhash64("label", "text"))
+    texts = texts.selectExpr("xxhash64(string(id)) AS ticket", "make_valid_utf8(text) AS text")
+    sample = join_narrow(texts, chosen, ["ticket"])
+    sample = sample.withColumn("ticket", F.xxhash64("label", "text"))
     sample = materialize(drop_copies(sample, ["ticket"]), "toxicity-sample")
 
     lexicon = _learn_lexicon(sample, max_lexicon_terms)
@@ -217,12 +220,13 @@ def _style_features(texts: pa.Array) -> dict[str, np.ndarray]:
     # Spaces and lower-case letters are most of a text, and none of what is counted here.
     signs = np.flatnonzero((data - np.uint8(ord("a")) > 25) & (data != ord(" ")))
     stand_ins = signs[_STAND_IN[data[signs]]]
+    inside_word = _LETTER[data[stand_ins - 1]] & _LETTER[data[stand_ins + 1]]
     return {
         "capitals_rate": np.bincount(capitals.owners, run, len(size)) / size,
         "shouting_rate": np.bincount(capitals.owners, run * (run > 2), len(size)) / size,
         "punctuation_rate": rate(signs[_PUNCTUATION[data[signs]]]),
         "exclamation_rate": rate(signs[data[signs] == ord("!")]),
-        "obfuscation_rate": rate(stand_ins[_LETTER[data[stand_ins - 1]] & _LETTER[data[stand_ins + 1]]]),
+        "obfuscation_rate": rate(stand_ins[inside_word]),
     }
 
 
@@ -256,7 +260,8 @@ def _learn_lexicon(sample: DataFrame, max_terms: int) -> Lexicon:
             in_toxic = counted & (labels[words.owners] == 1)
             for at, hashes in _terms(words):
                 term, terms = pd.factorize(hashes)
-                toxic, uses = (np.bincount(term[m[at]], None, len(terms)) for m in (in_toxic, counted))
+                toxic = np.bincount(term[in_toxic[at]], minlength=len(terms))
+                uses = np.bincount(term[counted[at]], minlength=len(terms))
                 yield pa.record_batch({"term": terms, "toxic": toxic, "clean": uses - toxic})
 
     sums = F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean")

@@ -10,21 +10,20 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakecensus.llm.frames import pick
+from lakecensus.operators.frames import constant_frame
 from lakecensus.operators.partitioning import join_lookup
 from lakecensus.operators.sizes import shuffle_partitions
 from lakecensus.sources.workspace import materialize
 
 ALLOW, BLOCK = "allow", "block"
 # Words that mark gambling, adult, pharmacy and advertising hosts.
-SEED_WORDS = (
-    "ads", "adult", "bets", "betting", "casino", "escort", "pills", "poker", "porn", "spam", "xxx",
-)
-_RULE_LAYOUT = "antecedent array<string>, support double, confidence double"
+SEED_WORDS = tuple("ads adult bets betting casino escort pills poker porn spam xxx".split())
+_RULE_TYPES = {"antecedent": "array<string>", "support": "double", "confidence": "double"}
 _PAGE = ("id", "url")
 
 
 def url_host(url: Column) -> Column:
-    """From the first ``://`` up to ``/``, ``?`` or ``#``, with A-Z lowered; empty if there is none."""
+    """From the first ``://`` up to ``/``, ``?`` or ``#``, with A-Z lowered; else empty."""
     return F.translate(_url_part(url, 1), string.ascii_uppercase, string.ascii_lowercase)
 
 
@@ -123,11 +122,12 @@ def mine_rules(
     frequent = baskets.withColumn("token", F.explode("tokens")).groupBy("token").agg(*totals)
     frequent = materialize(frequent.where(F.col("blocked") >= needed), "url-tokens")
     if frequent.isEmpty():
-        return spark.range(0).select(F.from_json(F.lit("{}"), _RULE_LAYOUT).alias("r")).select("r.*")
+        return constant_frame(spark, [], **_RULE_TYPES)
 
     transactions = _transactions(baskets, frequent, basket_tokens)
     # Half a URL less, so that rounding cannot lose a set that has just the needed count.
-    miner = FPGrowth(minSupport=(needed - 0.5) / n_blocked, numPartitions=shuffle_partitions(baskets))
+    support = (needed - 0.5) / n_blocked
+    miner = FPGrowth(minSupport=support, numPartitions=shuffle_partitions(baskets))
     itemsets = miner.fit(transactions).freqItemsets
     candidates = materialize(_rarest_first(itemsets, frequent), "url-itemsets")
 
@@ -177,7 +177,7 @@ def _rarest_first(itemsets: DataFrame, frequent: DataFrame) -> DataFrame:
 
 
 def _matches(rows: DataFrame, rules: DataFrame) -> DataFrame:
-    """Look ``tokens`` up in an index of the rules by their rarest token, and say if each ``fits``."""
+    """Look ``tokens`` up in an index of the rules by their rarest token; say if each ``fits``."""
     index = rules.withColumn("token", F.col("antecedent")[0])
     met = join_lookup(rows.withColumn("token", F.explode_outer("tokens")), index, ["token"], "left")
     return met.withColumn("fits", F.size(F.array_except("antecedent", "tokens")) == 0)

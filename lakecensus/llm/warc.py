@@ -8,8 +8,9 @@ import hashlib
 import io
 import uuid
 import zlib
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from datetime import datetime, timezone
+from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -24,6 +25,8 @@ from lakecensus.llm.warc_format import (
     parse_records,
     response_payload,
 )
+from lakecensus.sources import files
+from lakecensus.sources.shipping import ship_library
 from lakecensus.sources.workspace import materialize
 
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -64,7 +67,7 @@ def write_archives(
     """Write a record for each page into ``path``, a new or empty folder, as gzipped WARC 1.1.
 
     Of equal payloads of ``min_revisit_bytes`` or more, the page with the largest id is a response
-    and the others revisit it. A payload above ``chunk_bytes`` is framed in chunks, and a block above
+    and the others revisit it. A payload above ``chunk_bytes`` is framed in chunks. A block above
     ``segment_bytes`` goes on in continuation records, which may fall into the next archive. Each
     record is a gzip member of its own, and an archive holds ``archive_bytes`` of blocks at most.
 
@@ -73,6 +76,10 @@ def write_archives(
     """
     if not 0 < segment_bytes <= _MAX_RECORD_BYTES // 2 or chunk_bytes < 1:
         raise ValueError("segments must hold from 1 byte to 8 MB, and chunks at least 1 byte")
+    spark = pages.sparkSession
+    if files.list_names(spark, path):
+        raise FileExistsError(f"{path} is not empty")
+    ship_library(spark)
     payload = F.coalesce(column(payload_column).cast("binary"), F.lit(b""))
     rows = pages.select(
         column(id_column).cast("bigint").alias("id"),
@@ -84,12 +91,16 @@ def write_archives(
     repeated = repeated.agg(F.max("id").alias("owner"), F.count("*").alias("n")).where("n > 1")
     revisits = ~F.coalesce("owner", "id").eqNullSafe(F.col("id"))
     planned = join_narrow(rows, repeated, ["content"], "left").select(
-        _record_id("id"), F.when(revisits, _record_id("owner")), "id", "url", "payload"
+        _record_id("id").alias("record_id"),
+        F.when(revisits, _record_id("owner")).alias("refers_to"),
+        "id",
+        "url",
+        "payload",
     )
     date = datetime.now(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
 
-    def members(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[bytes]]:
-        for record_id, refers_to, page_id, url, body in _rows(batches):
+    def members(plans: Iterable[tuple]) -> Iterator[tuple[bytes]]:
+        for record_id, refers_to, page_id, url, body in plans:
             headers = {
                 "WARC-Type": "revisit" if refers_to else "response",
                 "WARC-Record-ID": record_id,
@@ -105,13 +116,13 @@ def write_archives(
             for record in _segment(headers, block, segment_bytes):
                 yield (_open_member(record),)
 
-    encoded = planned.toDF("record_id", "refers_to", "id", "url", "payload").mapInArrow(
-        lambda batches: _batches(members(batches), _MEMBERS), from_arrow_schema(_MEMBERS)
-    )
+    encoded = _map_rows(planned, members, _MEMBERS)
     # Spark's text sink stores these bytes as they are, on any file system and once per task.
     writer = encoded.selectExpr("string(member)").write.mode("append")
     writer = writer.option("maxRecordsPerFile", max(1, archive_bytes // segment_bytes))
     writer.text(path, compression="none", lineSep="\0")
+    for name in files.list_names(spark, path):
+        files.move(spark, f"{path}/{name}", f"{path}/{name.removesuffix('.txt')}.warc.gz")
 
 
 def read_archives(spark: SparkSession, path: str) -> DataFrame:
@@ -126,18 +137,13 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
     and an archive that breaks off each give a row that names the ``problem`` and has no payload.
     A segment stored twice counts once. A task holds one archive at a time, of 2 GB at most.
     """
+    ship_library(spark)
     archives = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
     archives = archives.select("path", "content")
-    layout = from_arrow_schema(_RECORDS)
-
-    whole = archives.mapInArrow(lambda files: _batches(_whole_records(files), _RECORDS), layout)
-    segments = archives.mapInArrow(
-        lambda files: _batches(_segments(files), _SEGMENTS), from_arrow_schema(_SEGMENTS)
-    )
     ordered = "sort_array(collect_list(struct(try_cast(number AS INT), record))).record AS records"
-    chains = segments.groupBy("origin").agg(F.expr(ordered))
-    joined = chains.mapInArrow(lambda rows: _batches(map(_reassemble, _rows(rows)), _RECORDS), layout)
-    return whole.unionByName(joined)
+    chains = _map_rows(archives, _segments, _SEGMENTS).groupBy("origin").agg(F.expr(ordered))
+    joined = _map_rows(chains, partial(map, _reassemble), _RECORDS)
+    return _map_rows(archives, _whole_records, _RECORDS).unionByName(joined)
 
 
 def index_pages(records: DataFrame) -> DataFrame:
@@ -175,7 +181,8 @@ def index_pages(records: DataFrame) -> DataFrame:
 def _record_id(page: str) -> Column:
     """A name-based UUID, so that a revisit can name its response and a retry writes the same."""
     digits = F.md5(F.concat_ws(" ", page, "content"))
-    return F.regexp_replace(digits, "(.{8})(.{4}).(.{3}).(.{3})(.{12})", "<urn:uuid:$1-$2-3$3-8$4-$5>")
+    groups = "(.{8})(.{4}).(.{3}).(.{3})(.{12})"
+    return F.regexp_replace(digits, groups, "<urn:uuid:$1-$2-3$3-8$4-$5>")
 
 
 def _digest(payload: bytes) -> str:
@@ -212,9 +219,9 @@ def _open_member(record: bytes) -> bytes:
     return gzip.compress(record, compresslevel=1, mtime=0)[:-1]
 
 
-def _stored_records(archives: Iterator[pa.RecordBatch]) -> Iterator[tuple[dict, bytes, str | None]]:
+def _stored_records(archives: Iterable[tuple]) -> Iterator[tuple[dict, bytes, str | None]]:
     """The headers and block of each stored record, and a problem where an archive breaks off."""
-    for path, content in _rows(archives):
+    for path, content in archives:
         stream = io.BytesIO(content)
         if content.startswith(b"\x1f\x8b"):
             stream = io.BufferedReader(gzip.GzipFile(fileobj=stream))
@@ -225,13 +232,13 @@ def _stored_records(archives: Iterator[pa.RecordBatch]) -> Iterator[tuple[dict,
             yield {}, b"", f"{path} is unreadable from here on: {error}"
 
 
-def _whole_records(archives: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+def _whole_records(archives: Iterable[tuple]) -> Iterator[tuple]:
     for headers, block, problem in _stored_records(archives):
         if "warc-segment-number" not in headers:
             yield _decode(headers, block, 1, problem)
 
 
-def _segments(archives: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+def _segments(archives: Iterable[tuple]) -> Iterator[tuple]:
     for headers, block, _ in _stored_records(archives):
         if "warc-segment-number" in headers:
             origin = headers.get("warc-segment-origin-id") or headers.get("warc-record-id")
@@ -277,6 +284,17 @@ def _checked_payload(headers: dict, block: bytes) -> tuple[bytes, str]:
     return payload, digest
 
 
+def _map_rows(
+    df: DataFrame, convert: Callable[[Iterable[tuple]], Iterable[tuple]], schema: pa.Schema
+) -> DataFrame:
+    """Stream each partition's rows through ``convert``, in Arrow batches both ways."""
+
+    def converted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return _batches(convert(_rows(batches)), schema)
+
+    return df.mapInArrow(converted, from_arrow_schema(schema))
+
+
 def _rows(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
     for batch in batches:
         for values in zip(*batch.columns):

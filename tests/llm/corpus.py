@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 DOCUMENTS = "doc_id long, text string"
 ASCII_LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 # Names that the operators use for working columns or results.
-CLASHING = ("id", "row", "size", "key", "cell", "ticket", "text_hash", "score", "slot", "_lane", "a.b")
+CLASHING = "id row size key cell ticket text_hash score slot _lane a.b".split()
 
 
 def frame(spark, rows, layout=DOCUMENTS):
@@ -22,7 +22,8 @@ def frame(spark, rows, layout=DOCUMENTS):
 
 
 def with_clashing_columns(df):
-    return df.selectExpr("*", *(f"'clash' AS `{name}`" for name in CLASHING if name not in df.columns))
+    added = (f"'clash' AS `{name}`" for name in CLASHING if name not in df.columns)
+    return df.selectExpr("*", *added)
 
 
 def table_rows(corpus_dir, name, *columns):

@@ -12,7 +12,8 @@ TURNS = "conv_id long, turn long, role string, text string"
 
 def rendered(turns, turns_per_part=512):
     conversations = defaultdict(list)
-    for conv_id, _, speaker, text in sorted(set(turns), key=lambda t: (t[1] is None, t[1], t[2] or "")):
+    ordered = sorted(set(turns), key=lambda turn: (turn[1] is None, turn[1], turn[2] or ""))
+    for conv_id, _, speaker, text in ordered:
         conversations[conv_id].append((speaker, text or ""))
     for conv_id, all_turns in conversations.items():
         for part, first in enumerate(range(0, len(all_turns), turns_per_part)):
@@ -46,7 +47,8 @@ def test_three_parties_with_odd_turns_and_a_long_conversation(spark):
         *((3, n // 2, "Ada" if n % 6 < 2 else "Bo", f"line {n // 2}") for n in range(50)),
     ]
     with without_broadcasts(spark):
-        examples = rotate_perspectives(with_clashing_columns(frame(spark, turns, TURNS)), turns_per_part=8)
+        table = with_clashing_columns(frame(spark, turns, TURNS))
+        examples = rotate_perspectives(table, turns_per_part=8)
         assert_same_rows(comparable(examples), rendered(turns, 8))
 
 

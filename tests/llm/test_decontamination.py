@@ -17,7 +17,8 @@ ITEMS = "item_id long, text string"
 
 
 def words_of(text):
-    return tuple(re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", (text or "").translate(ASCII_LOWER)))
+    lowered = (text or "").translate(ASCII_LOWER)
+    return tuple(re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", lowered))
 
 
 def windows_of(items):
@@ -53,10 +54,12 @@ def test_odd_rows_and_overlapping_windows_without_broadcasts(spark, containment)
     rng = random.Random(4)
     passage = random_words(rng, 25)
     items = [(n, " ".join(rng.choices("abc", k=n))) for n in range(4, 14)]
-    items += [(20, " ".join(passage)), (21, "Émile"), (22, "x-y"), (None, "z"), (23, None), (24, "?")]
+    items += [(20, " ".join(passage)), (21, "Émile"), (22, "x-y")]
+    items += [(None, "z"), (23, None), (24, "?")]
     items += [items[-6], (25, " ".join(passage[3:15]))]
     texts = [" ".join(rng.choices("abc", k=rng.randrange(150))) for _ in range(30)]
-    texts += [None, "", "Émile émile", "X, Y_z", "x", "y", ",".join(passage[:9]), "\n".join(passage[9:]).upper()]
+    texts += [None, "", "Émile émile", "X, Y_z", "x", "y"]
+    texts += [",".join(passage[:9]), "\n".join(passage[9:]).upper()]
     texts += [" ".join([*passage[:6], "changed", *passage[7:14]])]
     docs = [*enumerate(texts), (32, "Émile émile"), (32, "other"), (None, "z z")]
 
@@ -72,12 +75,14 @@ def test_odd_rows_and_overlapping_windows_without_broadcasts(spark, containment)
         assert len(hit) == row.n_hit
         actual.append((row.doc_id, repr((row.n_words, hit, row.item_ids))))
     owners = windows_of(items)
-    assert_same_rows(actual, [(i, repr(every_place(text, owners, containment))) for i, text in docs])
+    expected = [(doc_id, repr(every_place(text, owners, containment))) for doc_id, text in docs]
+    assert_same_rows(actual, expected)
 
 
 def test_a_passage_at_the_end_of_a_very_long_text_removes_it(spark):
     clean = [(1, None), (2, "one two"), (2, "one two"), (None, "three")]
-    docs = frame(spark, [*clean, (3, "filler " * 500_000 + "one two three"), (None, "one two three")])
+    long = "filler " * 500_000 + "one two three"
+    docs = frame(spark, [*clean, (3, long), (None, "one two three")])
     docs = with_clashing_columns(docs)
     kept = drop_contaminated(docs, frame(spark, [(1, "One, two, three!")], ITEMS))
     assert kept.columns == docs.columns

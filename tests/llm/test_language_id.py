@@ -11,7 +11,7 @@ LABELLED = "lang string, text string"
 
 
 def test_words_come_first_and_unseen_words_back_off(spark):
-    # Made-up languages. "tutu" is a word of the first, though its n-grams are typical of the second.
+    # Made-up languages. "tutu" is a word of the first, with the n-grams of the second.
     training = [
         ("first", "kala mala sala kalama " * 50 + "tutu"),
         ("second", "tutut ututu tutur rututu " * 40),

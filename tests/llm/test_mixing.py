@@ -43,14 +43,16 @@ def test_the_documents_table_with_odd_sources(spark, medium_lake, tmp_path):
         assert all(row.source_size == sizes[source] for row in rows)
         assert all(row.target == pytest.approx(target) for row in rows)
         assert all(math.floor(row.rate) <= row.copies <= math.ceil(row.rate) <= 3 for row in rows)
-        assert abs(sum(row.taken for row in rows) - target) <= max(row.size for row in rows) / 2 + 0.01
+        half_a_document = max(row.size for row in rows) / 2
+        assert abs(sum(row.taken for row in rows) - target) <= half_a_document + 0.01
 
 
 def test_two_columns_are_balanced_by_an_exponential_tilt(spark):
     rng = random.Random(2)
     rows = [(n, rng.choice("aab"), rng.choice(["x", None]), rng.randint(1, 19)) for n in range(400)]
     rows += [rows[0], (None, "a", "x", 5), (401, "a", "x", None), (402, "unwanted", "x", 7)]
-    docs = with_clashing_columns(frame(spark, rows, "doc_id long, source string, lang string, size long"))
+    layout = "doc_id long, source string, lang string, size long"
+    docs = with_clashing_columns(frame(spark, rows, layout))
     wanted = {"source": [("a", 2000), ("b", 2500)], "lang": [("x", 1500), (None, 3000)]}
     targets = {name: frame(spark, wanted[name], f"{name} string, target long") for name in wanted}
     mix = entropy_balance(docs, targets, tolerance=1e-3)
@@ -76,5 +78,6 @@ def test_a_target_beyond_the_copies_allowed_is_refused(spark):
 
 
 def test_the_excess_is_reshared_until_no_source_is_above(spark):
-    sources = frame(spark, [(1, 1), (12, 1), (77, 1), (5, 0), (5, None)], "tokens long, weight long")
+    rows = [(1, 1), (12, 1), (77, 1), (5, 0), (5, None)]
+    sources = frame(spark, rows, "tokens long, weight long")
     assert_same_rows(share_budget(sources).select("target"), [(3,), (36,), (61,), (0,), (0,)])

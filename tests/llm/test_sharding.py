@@ -18,7 +18,7 @@ def smallest_largest_shard(sizes, shards):
     ends = [0, *accumulate(sizes)]
     best = ends
     for _ in range(shards - 1):
-        best = [min(max(best[j], end - ends[j]) for j in range(i + 1)) for i, end in enumerate(ends)]
+        best = [min(max(best[j], e - ends[j]) for j in range(i + 1)) for i, e in enumerate(ends)]
     return best[-1]
 
 
@@ -51,7 +51,8 @@ def test_no_contiguous_cut_is_better(spark, monkeypatch, shards, giant):
     in_key_order = [shard for _, shard in sorted({(row.key, row.shard) for row in placed})]
     assert in_key_order == sorted(in_key_order) and len(in_key_order) == len(groups)
     assert max(loads) < shards
-    assert max(loads.values()) == smallest_largest_shard([groups[k] for k in sorted(groups)], shards)
+    sizes = [groups[key] for key in sorted(groups)]
+    assert max(loads.values()) == smallest_largest_shard(sizes, shards)
     assert len(loads) == min(shards, len(groups))
 
 

@@ -1,4 +1,4 @@
-"""Toxicity: the features, the trees, and held-out accuracy. The insults are made up for the test."""
+"""Toxicity: the features, the trees, and held-out accuracy. The insults are made up."""
 
 import random
 import zlib
@@ -50,13 +50,15 @@ def test_new_insults_are_learned_and_odd_rows_are_judged(spark):
     vocabulary = random_words(rng, 200)
 
     def text(words, insults):
-        return " ".join(rng.choices(vocabulary, k=words) + rng.choices(["zorgly", "zorgon"], k=insults))
+        chosen = rng.choices(vocabulary, k=words) + rng.choices(["zorgly", "zorgon"], k=insults)
+        return " ".join(chosen)
 
     labels = [(n, int(n % 5 == 0)) for n in range(300)]
     training = [(n, text(rng.randint(5, 90), 3 * toxic)) for n, toxic in labels]
+    odd_labels = [labels[0], (300, 0), (1, None), (None, 1)]
     model = train_toxicity_model(
         with_clashing_columns(frame(spark, [*training, training[0], (300, None), (None, "x")])),
-        with_clashing_columns(frame(spark, [*labels, labels[0], (300, 0), (1, None), (None, 1)], LABELS)),
+        with_clashing_columns(frame(spark, labels + odd_labels, LABELS)),
     )
     clean = [(1, None), (2, ""), (3, text(50, 0)), (None, text(300_000, 0)), (2, "")]
     toxic = [(4, text(50, 0) + " Zorgish zorgers, ZORGED!"), (None, text(300_000, 15_000))]

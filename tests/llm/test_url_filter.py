@@ -43,7 +43,8 @@ def test_the_list_on_odd_urls_without_broadcasts(spark):
     ]
     pages = [*enumerate(urls), (None, urls[4]), (None, urls[5])]
     with without_broadcasts(spark):
-        judged = apply_list(with_clashing_columns(frame(spark, pages * 2, PAGES)), frame(spark, URL_RULES, LISTED))
+        table = with_clashing_columns(frame(spark, pages * 2, PAGES))
+        judged = apply_list(table, frame(spark, URL_RULES, LISTED))
         assert_same_rows(judged, [(i, url, *listed_verdict(url, URL_RULES)) for i, url in pages])
 
 
@@ -54,7 +55,8 @@ def test_mined_rules_equal_an_enumeration_and_judge_unseen_urls(spark):
         host, path = rng.sample(["free", "win", "news", "shop", "blog"], 2), rng.choice("abcd")
         blocked = {"free", "win"} <= set(host) or ("shop" in host and path == "a")
         tokens = [*(f"host:{word}" for word in [*host, "example"]), f"path:{path}"]
-        return f"http://{'-'.join(host)}.example/{path}/{rng.randrange(999)}", blocked, sorted(tokens)
+        url = f"http://{'-'.join(host)}.example/{path}/{rng.randrange(999)}"
+        return url, blocked, sorted(tokens)
 
     labelled, unseen = ([example() for _ in range(300)] for _ in range(2))
     seen, bad = Counter(), Counter()
@@ -70,7 +72,8 @@ def test_mined_rules_equal_an_enumeration_and_judge_unseen_urls(spark):
     assert {frozenset(rule.antecedent) for rule in rules.collect()} == minimal and len(minimal) == 2
 
     pages = frame(spark, enumerate(url for url, *_ in unseen), PAGES)
-    judged = apply_rules(apply_list(pages, frame(spark, [("example", "/d/", "allow")], LISTED)), rules)
+    listed = frame(spark, [("example", "/d/", "allow")], LISTED)
+    judged = apply_rules(apply_list(pages, listed), rules)
     expected = [(url, blocked and "/d/" not in url) for url, blocked, _ in unseen]
     assert_same_rows(judged.selectExpr("url", "verdict = 'block'"), expected)
 

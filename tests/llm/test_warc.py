@@ -23,7 +23,8 @@ def expected_index(pages, min_revisit_bytes=0):
         owner = max(i for i, other in pages if other == payload)
         revisits = owner != page_id and len(payload) >= min_revisit_bytes
         digest = base64.b32encode(hashlib.sha1(payload).digest()).decode()
-        yield page_id, len(payload), digest, *(("revisit", owner) if revisits else ("response", None))
+        kind = ("revisit", owner) if revisits else ("response", None)
+        yield page_id, len(payload), digest, *kind
 
 
 def record(block, **headers):
@@ -35,10 +36,12 @@ def record(block, **headers):
 def test_any_payload_survives_segments_across_archives(spark, tmp_path):
     noise = random.Random(3).randbytes
     nested = record(CHUNKED + b"0\r\n\r\n", Type="response") * 40
-    payloads = [None, b"", b"ab", b"ab", nested, nested, nested, noise(300_000), "é😀".encode() * 500]
+    payloads = [None, b"", b"ab", b"ab", *[nested] * 3, noise(300_000), "é😀".encode() * 500]
     payloads += [noise(size) for size in range(890, 920)]
-    pages = [(n, "http://a.example/\r\nWARC-Type: x" if n % 2 else None, p) for n, p in enumerate(payloads)]
-    table = with_clashing_columns(frame(spark, [*pages, pages[2], pages[6], (None, None, b"?")], PAGES))
+    urls = None, "http://a.example/\r\nWARC-Type: x"
+    pages = [(n, urls[n % 2], payload) for n, payload in enumerate(payloads)]
+    rows = [*pages, pages[2], pages[6], (None, None, b"?")]
+    table = with_clashing_columns(frame(spark, rows, PAGES))
     with without_broadcasts(spark):
         sizes = {"chunk_bytes": 333, "segment_bytes": 1000, "archive_bytes": 50_000}
         warc.write_archives(table, str(tmp_path), min_revisit_bytes=2, **sizes)
@@ -50,7 +53,7 @@ def test_any_payload_survives_segments_across_archives(spark, tmp_path):
     assert max(row.segments for row in index) > 300 and not any(row.problem for row in index)
     assert {row.payload for row in records.collect()} == {payload for _, payload in full} | {None}
 
-    archives = [path.read_bytes() for path in tmp_path.glob("part-*") if path.stat().st_size]
+    archives = [path.read_bytes() for path in tmp_path.glob("*.warc.gz") if path.stat().st_size]
     assert len(archives) > 6
     for archive in archives:
         first_member = zlib.decompressobj(wbits=31).decompress(archive)
