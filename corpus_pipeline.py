@@ -14,7 +14,7 @@ from lakecensus.llm.decontamination import drop_contaminated
 from lakecensus.llm.jaccard_join import drop_near_duplicates
 from lakecensus.llm.mixing import entropy_balance
 from lakecensus.llm.toxicity import train_toxicity_model
-from lakecensus.sources.workspace import materialize
+from lakecensus.sources.workspace import scratch_folder, scratch_scope
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -57,5 +57,9 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to ``documents``, each to the stored result of the one before it."""
     docs = queries.read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir), name)
+        path = scratch_folder(spark, name)
+        with scratch_scope(spark):
+            kept = stage(spark, docs, sf_dir)
+            kept.write.mode("append").parquet(path)
+        docs = spark.read.schema(kept.schema).parquet(path)
     return docs
