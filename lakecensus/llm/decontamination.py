@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakecensus.llm.frames import column, join_narrow, pack, pick, unpack
+from lakecensus.llm.frames import column, filter_by_keys, join_narrow, pack, pick, unpack
 from lakecensus.llm.words import (
     ALPHANUMERIC,
     Words,
@@ -104,7 +104,7 @@ def drop_contaminated(
     id_hash = F.xxhash64(column(id_column))
     hit = found.where("n_hit > 0").select(id_hash.alias("id_hash"), "text_hash")
     packed = pack(docs, id_hash=id_hash, text_hash=F.xxhash64(column(text_column)))
-    return unpack(join_narrow(packed, hit, hit.columns, "left_anti"))
+    return unpack(filter_by_keys(packed, hit, keep=False))
 
 
 class _TokenFilter:

@@ -7,14 +7,9 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lakecensus.llm.frames import join_narrow, pick
+from lakecensus.llm.frames import KeyFilter, join_narrow, pick
 from lakecensus.sources.workspace import materialize
 
-# The ids that need a full hash are marked in a bitmap of this many 64-bit words.
-_BITMAP_WORDS = 1 << 20
-_ID_WORD = f"pmod(shiftright(xxhash64(id), 6), {_BITMAP_WORDS})"
-_ID_BIT = "shiftleft(1L, CAST(xxhash64(id) & 63 AS INT))"
-
 
 def collapse_whitespace(text: Column) -> Column:
     """The text with each run of ASCII white space as one space; null counts as empty."""
@@ -50,13 +45,14 @@ def exact_duplicates(
     )
     outlines = materialize(outlines, "outlines")
     survivors = _not_alone(_not_alone(outlines, "length"), "length", "prefix_hash")
-    bitmap = _id_bitmap(survivors)
+    # An id that passes the filter by chance only costs a hash.
+    unsettled = KeyFilter(survivors.select("id"))
+    (open_rows, _), (_, settled) = unsettled.split(rows), unsettled.split(outlines.select("id"))
 
-    hashed = _mark(rows, bitmap).where("marked").select("id", F.sha2(content, 256).alias("sha256"))
+    hashed = open_rows.select("id", F.sha2(content, 256).alias("sha256"))
     hashed = materialize(hashed.distinct(), "hashes")
     groups = hashed.groupBy("sha256").agg(F.min("id").alias("first"), F.count("*").alias("size"))
     refined = join_narrow(hashed, groups.where("size > 1"), ["sha256"], "left")
-    settled = _mark(outlines, bitmap).where("NOT marked").select("id")
 
     keep_id = F.coalesce("first", "id")
     return refined.unionByName(settled, allowMissingColumns=True).select(
@@ -71,14 +67,3 @@ def exact_duplicates(
 def _not_alone(outlines: DataFrame, *keys: str) -> DataFrame:
     shared = outlines.groupBy(*keys).count().where("count > 1").select(*keys)
     return join_narrow(outlines, shared, keys, "left_semi")
-
-
-def _id_bitmap(ids: DataFrame) -> DataFrame:
-    """A filter of bounded size for the ids. An id that passes by chance only costs a hash."""
-    words = ids.groupBy(F.expr(_ID_WORD).alias("word"))
-    return materialize(words.agg(F.expr(f"bit_or({_ID_BIT}) AS bits")), "bitmap")
-
-
-def _mark(rows: DataFrame, bitmap: DataFrame) -> DataFrame:
-    joined = rows.withColumn("word", F.expr(_ID_WORD)).join(F.broadcast(bitmap), "word", "left")
-    return joined.withColumn("marked", F.expr(f"(coalesce(bits, 0) & {_ID_BIT}) != 0"))

@@ -12,6 +12,9 @@ from lakecensus.operators.partitioning import MAX_BROADCAST_ROWS, join_lookup
 from lakecensus.operators.sizes import broadcast_bytes
 from lakecensus.sources.workspace import materialize
 
+# A key filter is a bitmap of at most this many 64-bit words, which bounds its broadcast.
+_BITMAP_WORDS = 1 << 20
+
 
 def column(name: str) -> Column:
     """The column of exactly that name, even if it holds dots or backticks."""
@@ -45,6 +48,41 @@ def join_narrow(
     Any other is joined by a shuffle in which the hot keys of ``rows`` are salted.
     """
     lookup = materialize(lookup, "lookup")
-    if broadcast_bytes(rows.sparkSession) >= 0 and lookup.count() <= MAX_BROADCAST_ROWS:
+    if _may_broadcast(lookup):
         return rows.join(F.broadcast(lookup), list(keys), how)
     return join_lookup(rows, lookup, keys, how)
+
+
+def filter_by_keys(rows: DataFrame, keys: DataFrame, *, keep: bool) -> DataFrame:
+    """Keep or drop the rows that match a row of ``keys``, which has a few fixed-width columns.
+
+    This is for rows too wide to shuffle lightly. Few keys are broadcast. Of more, a bitmap is, and
+    only the rows that it marks are shuffled for the exact join.
+    """
+    keys, how = materialize(keys, "keys"), "left_semi" if keep else "left_anti"
+    if _may_broadcast(keys):
+        return rows.join(F.broadcast(keys), keys.columns, how)
+    marked, unmarked = KeyFilter(keys).split(rows)
+    joined = marked.join(keys, keys.columns, how)
+    return joined if keep else joined.unionByName(unmarked)
+
+
+class KeyFilter:
+    """A bitmap of bounded size that marks every row of ``keys``, and some others by chance."""
+
+    def __init__(self, keys: DataFrame) -> None:
+        hashed = f"xxhash64({', '.join(map(quote, keys.columns))})"
+        self._word = F.expr(f"pmod(shiftright({hashed}, 6), {_BITMAP_WORDS}) AS word")
+        self._bit = f"shiftleft(1L, int({hashed} & 63))"
+        words = keys.groupBy(self._word).agg(F.expr(f"bit_or({self._bit}) AS bits"))
+        self._words = materialize(words, "bitmap")
+
+    def split(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The rows that are marked and those that are not, without a shuffle."""
+        joined = rows.select("*", self._word).join(F.broadcast(self._words), "word", "left")
+        marked = F.expr(f"(coalesce(bits, 0) & {self._bit}) != 0")
+        return joined.where(marked).drop("word", "bits"), joined.where(~marked).drop("word", "bits")
+
+
+def _may_broadcast(stored: DataFrame) -> bool:
+    return broadcast_bytes(stored.sparkSession) >= 0 and stored.count() <= MAX_BROADCAST_ROWS

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakecensus.llm import shingles
-from lakecensus.llm.frames import column, join_narrow, pack, unpack
+from lakecensus.llm.frames import column, filter_by_keys, join_narrow, pack, unpack
 from lakecensus.llm.group_links import link_within_groups
 from lakecensus.operators.components import connected_components
 from lakecensus.operators.partitioning import drop_copies
@@ -26,6 +26,8 @@ from lakecensus.sources.workspace import materialize
 
 # A token is rare if fewer sets than this hold it, so looking it up meets only a few groups.
 _POPULAR_SETS = 8
+# The sets that look up one token are dealt into lanes of at most about this many.
+LANE_SETS = 100_000
 _TEXT = ("id", "text_hash")
 
 
@@ -62,7 +64,7 @@ def near_duplicates(
     distinct = members.where("id = set_id AND size > 0").select(*_TEXT, "size", "copies")
 
     passed_over = summaries.select(*_TEXT).join(distinct, list(_TEXT), "left_anti")
-    texts = join_narrow(rows.where("id IS NOT NULL"), passed_over, _TEXT, "left_anti")
+    texts = filter_by_keys(rows.where("id IS NOT NULL"), passed_over, keep=False)
     sets = _linkable_sets(rows, texts, distinct, width, ratio)
     grouped = _partition(sets, ratio).join(distinct.select("id", "copies"), "id")
     grouped = materialize(grouped, "grouped-sets")
@@ -89,10 +91,10 @@ def drop_near_duplicates(docs: DataFrame, *, id_column: str = "doc_id", **option
     found = found.select(column(id_column).alias("id"), "component_id", "n_rows")
     touched = materialize(found.where("id != component_id OR n_rows > 1"), "near-duplicates")
     packed = pack(docs, id=column(id_column).cast("bigint"))
-    kept = join_narrow(packed, touched.select("id"), ["id"], "left_anti")
+    kept = filter_by_keys(packed, touched.select("id"), keep=False)
     repeated = touched.where("id = component_id").select("id")
     if not repeated.isEmpty():
-        kept = kept.unionByName(drop_copies(join_narrow(packed, repeated, ["id"]), ["id"]))
+        kept = kept.unionByName(drop_copies(filter_by_keys(packed, repeated, keep=True), ["id"]))
     return unpack(kept)
 
 
@@ -121,7 +123,7 @@ def _linkable_sets(
     total = distinct.agg(F.sum("size")).first()[0] or 0
     shared = shingles.count_shared(texts, width, total).join(distinct, "id")
     linkable = shared.where(F.col("shared") >= _needed(ratio)).select(*_TEXT)
-    chosen = join_narrow(rows, linkable, _TEXT, "left_semi")
+    chosen = filter_by_keys(rows, linkable, keep=True)
     return materialize(shingles.list_sets(chosen, width), "sets")
 
 
@@ -153,6 +155,7 @@ def _partition(sets: DataFrame, ratio: Fraction) -> DataFrame:
             "greatest(prefix, size(rare)) AS listed",
             "concat(rare, ranked.token) AS tokens",
             "size(rare) AS rare",
+            "ranked.holders",
         )
     )
 
@@ -164,15 +167,19 @@ def _groups_to_open(grouped: DataFrame, ratio: Fraction) -> DataFrame:
     Popular tokens are taken to be in every union, so they are stored only from prefixes, where
     they lead to groups that no rare token does. Of two groups, the one with the higher key visits.
     """
-    listed = grouped.selectExpr(
-        "id", "group", "size", "rare", "posexplode(slice(tokens, 1, listed)) AS (place, token)"
+    listed = grouped.selectExpr("*", "posexplode(slice(tokens, 1, listed)) AS (place, token)")
+    listed = listed.selectExpr(
+        "* EXCEPT (tokens, holders)",
+        "place < rare AS is_rare",
+        f"ceil(coalesce(get(holders, place - rare), 1) / {LANE_SETS}) AS lanes",
     )
-    matrix = listed.groupBy("token", F.col("group").alias("host"))
+    matrix = listed.groupBy("token", "lanes", F.col("group").alias("host"))
     matrix = matrix.agg(F.min("size").alias("smallest"), F.max("size").alias("largest"))
+    in_all_lanes = matrix.withColumn("lane", F.expr("explode(sequence(0, lanes - 1))"))
     p, q = ratio.numerator, ratio.denominator
     return (
-        listed.selectExpr("id", "group", "size", "rare", "token", "place < rare AS is_rare")
-        .join(matrix, "token")
+        listed.withColumn("lane", F.expr("pmod(xxhash64(id), lanes)"))
+        .join(in_all_lanes, ["token", "lane"])
         .where(f"host < group AND {q} * largest >= {p} * size AND {q} * size >= {p} * smallest")
         .groupBy("id", "host", "size", "rare")
         .agg(F.count_if("is_rare").alias("rare_hits"))

@@ -7,7 +7,7 @@ from itertools import combinations
 
 import pytest
 
-from lakecensus.llm import group_links
+from lakecensus.llm import group_links, jaccard_join
 from lakecensus.llm.jaccard_join import drop_near_duplicates, near_duplicates
 from lakecensus.llm.queries import near_copies
 from tests.llm.corpus import (
@@ -61,6 +61,7 @@ def hard_corpus():
 @pytest.mark.parametrize(("width", "threshold"), [(5, Fraction(3, 4)), (2, Fraction(1, 2))])
 def test_chains_boilerplate_and_a_group_of_many_blocks(spark, monkeypatch, width, threshold):
     monkeypatch.setattr(group_links, "BLOCK_TOKENS", 4000)
+    monkeypatch.setattr(jaccard_join, "LANE_SETS", 20)
     docs = hard_corpus()
     found = near_duplicates(frame(spark, docs), width=width, threshold=float(threshold))
     assert_same_rows(found.drop("n_rows"), all_pairs(docs, width, threshold))
