@@ -14,6 +14,8 @@ import numpy as np
 _BINS = 64
 _FOLDS = 5
 _RIDGE = 3.0
+# The calibration has flat steps. This much of the trees' own estimate keeps the order within them.
+_TIE_BREAK = 0.01
 
 
 @dataclass(frozen=True)
@@ -46,7 +48,10 @@ class CalibratedTrees:
 
     def probability(self, features: np.ndarray) -> np.ndarray:
         """The probability of label 1 for each row of features."""
-        return np.interp(self.trees.margin(features), self.margins, self.shares)
+        margin = self.trees.margin(features)
+        calibrated = np.interp(margin, self.margins, self.shares)
+        own = 1 / (1 + np.exp(-margin))
+        return calibrated + _TIE_BREAK * np.ptp(self.shares) * (own - calibrated)
 
 
 def fit_calibrated(features: np.ndarray, labels: np.ndarray) -> CalibratedTrees:
