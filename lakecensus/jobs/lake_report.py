@@ -11,9 +11,10 @@ import hashlib
 import json
 import logging
 import uuid
+from collections import defaultdict
 from collections.abc import Iterable
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 from pyspark import inheritable_thread_target
@@ -106,32 +107,45 @@ class LakeRun:
     def settle(self, entry_nos: Iterable[int]) -> tuple[Outcome, ...]:
         """Scan those entries that are not finished. Failures are not saved: a later run retries."""
         entry_nos = list(entry_nos)
-        pending = [entry_no for entry_no in entry_nos if entry_no not in self._outcomes]
+        pending = defaultdict(list)
+        for entry_no in dict.fromkeys(entry_nos):
+            if entry_no not in self._outcomes:
+                pending[self._manifest.datasets[entry_no]].append(entry_no)
         # Each scan gets its own copy of the caller's job group and other thread properties.
-        scans = [inheritable_thread_target(self._spark)(partial(self._scan, n)) for n in pending]
+        scans = [
+            inheritable_thread_target(self._spark)(partial(self._settle_equal, equal))
+            for equal in pending.values()
+        ]
         with ThreadPoolExecutor(self._manifest.concurrent_scans) as pool:
-            self._outcomes.update(zip(pending, pool.map(lambda scan: scan(), scans)))
+            for outcomes in pool.map(lambda scan: scan(), scans):
+                self._outcomes.update((outcome.entry_no, outcome) for outcome in outcomes)
         return tuple(self._outcomes[entry_no] for entry_no in entry_nos)
 
     def finish(self) -> LakeReport:
         """Settle all remaining entries, and only then publish the report."""
         outcomes = self.settle(range(len(self._manifest.datasets)))
-        folders = [f"{self._progress}/{outcome.folder}" for outcome in outcomes if outcome.folder]
-        result = LakeReport(outcomes, self._spark.read.schema(_STORED_SCHEMA).parquet(*folders))
+        result = LakeReport(outcomes, self._stored(outcomes))
         self._publish(result)
         return result
 
+    def _settle_equal(self, entry_nos: list[int]) -> list[Outcome]:
+        """Scan a dataset once, however many entries repeat it."""
+        first = self._scan(entry_nos[0])
+        if first.folder is None:
+            return [replace(first, entry_no=entry_no) for entry_no in entry_nos]
+        return [first, *(self._save(entry_no, self._stored([first])) for entry_no in entry_nos[1:])]
+
+    def _stored(self, outcomes: Iterable[Outcome]) -> DataFrame:
+        folders = (f"{self._progress}/{outcome.folder}" for outcome in outcomes if outcome.folder)
+        return self._spark.read.schema(_STORED_SCHEMA).parquet(*folders)
+
     def _scan(self, entry_no: int) -> Outcome:
-        spark, manifest = self._spark, self._manifest
-        dataset = manifest.datasets[entry_no]
-        # Every attempt gets a new folder, so what a stopped run left half-written is never read.
-        folder = f"inventories/entry{entry_no}-{uuid.uuid4().hex}"
+        manifest = self._manifest
+        settings = manifest.keywords, manifest.mode, manifest.row_order
         try:
-            with scratch_scope(spark) as own_folders:
-                settings = manifest.keywords, manifest.mode, manifest.row_order
-                df = scan_dataset(spark, dataset, *settings).withColumn("entry_no", F.lit(entry_no))
-                df = mask_samples(df) if manifest.mask_samples else df
-                df.write.parquet(f"{self._progress}/{folder}")
+            with scratch_scope(self._spark) as own_folders:
+                df = scan_dataset(self._spark, manifest.datasets[entry_no], *settings)
+                return self._save(entry_no, mask_samples(df) if manifest.mask_samples else df)
         except FileNotFoundError as error:
             return self._skip(entry_no, "missing", str(error))
         except BadBudget as error:
@@ -142,10 +156,15 @@ class LakeRun:
                 raise
             return self._skip(entry_no, "unreadable", fault)
 
+    def _save(self, entry_no: int, inventory: DataFrame) -> Outcome:
+        # Every attempt gets a new folder, so what a stopped run left half-written is never read.
+        folder = f"inventories/entry{entry_no}-{uuid.uuid4().hex}"
+        numbered = inventory.withColumn("entry_no", F.lit(entry_no))
+        numbered.write.parquet(f"{self._progress}/{folder}")
         saved = {"folder": folder, "finished_in_run": self._run_no}
         marker = f"{self._progress}/finished/{self._marker_name(entry_no)}"
-        files.create_text(spark, marker, json.dumps(saved))
-        logger.info("%s: inventory finished", dataset.path)
+        files.create_text(self._spark, marker, json.dumps(saved))
+        logger.info("%s: inventory finished", self._manifest.datasets[entry_no].path)
         return Outcome(entry_no, **saved)
 
     def _skip(self, entry_no: int, reason: str, error: str) -> Outcome:

@@ -44,7 +44,7 @@ def scanned(monkeypatch):
     return seen
 
 
-def test_the_report_is_one_quoted_file_in_manifest_order(spark, datasets, tmp_path):
+def test_the_report_is_one_quoted_file_in_manifest_order(spark, datasets, tmp_path, scanned):
     (tmp_path / "stale.csv").write_text("left by an earlier run")
     parquet, avro = datasets
     run_manifest(spark, Manifest((parquet, avro, parquet), str(tmp_path), "|"))
@@ -57,6 +57,7 @@ def test_the_report_is_one_quoted_file_in_manifest_order(spark, datasets, tmp_pa
     )
     paths = [row[2] for row in csv_rows(tmp_path, "|")[1]]
     assert paths == [parquet.path] * 3 + [avro.path] * 3 + [parquet.path] * 3
+    assert sorted(scanned) == ["avro", "parquet"]
 
 
 def test_failing_entries_are_logged_and_skipped(spark, datasets, tmp_path, caplog):
