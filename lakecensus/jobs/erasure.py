@@ -33,7 +33,8 @@ Tables = Mapping[str, DataFrame]
 
 def store_by_day(df: DataFrame, time_column: str, path: str) -> None:
     """Write a new table with one folder for each date of ``time_column``; null is one day."""
-    df.withColumn(DAY, F.to_date(quote(time_column))).write.partitionBy(DAY).parquet(path)
+    dated = df.withColumn(DAY, F.to_date(quote(time_column)))
+    dated.hint("rebalance", DAY).write.partitionBy(DAY).parquet(path)
     if not files.list_names(df.sparkSession, path):
         _write_empty_day(df, path, None)
 

@@ -60,14 +60,15 @@ def write_joined_csv(df: DataFrame, path: str, delimiter: str = ",") -> None:
     """
     spark = df.sparkSession
     with scratch_scope(spark):
-        header, body = (f"{scratch_folder(spark, 'csv')}/{name}" for name in ("header", "body"))
-        no_rows = spark.range(0).select(*(F.lit("").alias(name) for name in df.columns))
-        _writer(no_rows, delimiter).csv(header)
+        body = f"{scratch_folder(spark, 'csv')}/parts"
         _writer(df, delimiter).csv(body, header=False)
-        # A partitioned write of no rows leaves a folder without any data file.
-        _writer(no_rows.withColumn("_part", F.lit(0)), delimiter).partitionBy("_part").csv(path)
-        parts = (f"{at}/{name}" for at in (header, body) for name in files.list_names(spark, at))
-        files.join_files(spark, parts, f"{path}/report.csv")
+        _writer(df.limit(0), delimiter).csv(path)
+        # Hidden, so that a stop before the end leaves nothing that looks like a finished report.
+        (written,), header = files.list_names(spark, path), f"{path}/_header"
+        files.move(spark, f"{path}/{written}", header)
+        parts = (f"{body}/{name}" for name in files.list_names(spark, body))
+        files.join_files(spark, [header, *parts], f"{path}/report.csv")
+        files.remove(spark, header)
 
 
 def write_csv_folders(df: DataFrame, path: str, split_by: str, delimiter: str = ",") -> None:
