@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import io
+import threading
 import zipfile
 from pathlib import Path
 
@@ -13,13 +14,18 @@ from lakecensus.sources.workspace import shared_folder
 
 _PACKAGE = Path(__file__).resolve().parents[1]
 _ARCHIVE = f"{_PACKAGE.name}.zip"
+_ONE_AT_A_TIME = threading.Lock()
 
 
 def ship_library(spark: SparkSession) -> None:
     """Send the package along once, unless it came as an archive by ``--py-files`` anyway."""
     context = spark.sparkContext
-    if not _PACKAGE.is_dir() or any(name.endswith(_ARCHIVE) for name in context.listFiles):
-        return
+    with _ONE_AT_A_TIME:
+        if _PACKAGE.is_dir() and not any(name.endswith(_ARCHIVE) for name in context.listFiles):
+            context.addPyFile(_store_archive(spark))
+
+
+def _store_archive(spark: SparkSession) -> str:
     content = io.BytesIO()
     with zipfile.ZipFile(content, "w", strict_timestamps=False) as archive:
         for module in _PACKAGE.rglob("*.py"):
@@ -27,4 +33,4 @@ def ship_library(spark: SparkSession) -> None:
     parent = f"{shared_folder(spark)}/lakecensus/scratch"
     path = f"{files.make_unique_folder(spark, parent, 'code', temporary=True)}/{_ARCHIVE}"
     files.create_bytes(spark, path, content.getvalue())
-    context.addPyFile(path)
+    return path
