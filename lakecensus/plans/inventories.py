@@ -49,8 +49,8 @@ def frame_inventory(spark: SparkSession, lake_dir: str) -> DataFrame:
         "member_id", "struct(first_name, birth_date, passport, phone) AS passenger"
     )
     # The join keeps each message exactly once, so the budget can be applied ahead of it.
-    messages = first_rows(read_messages(spark, lake_dir), FRAME_ROW_BUDGET, "msg_id")
-    frame = messages.join(passengers, "member_id", "left")
+    messages = read_messages(spark, lake_dir).select("msg_id", "member_id", "contact_array")
+    frame = first_rows(messages, FRAME_ROW_BUDGET, "msg_id").join(passengers, "member_id", "left")
     return inventory(
         frame.select("msg_id", "contact_array", "passenger"),
         Labels(satellite_table="booked_members"),
