@@ -5,8 +5,7 @@ from __future__ import annotations
 import posixpath
 import re
 from abc import ABC, abstractmethod
-from collections.abc import Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from collections.abc import Sequence
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -15,7 +14,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from lakecensus.sources import files
-from lakecensus.sources.workspace import scratch_scope
+from lakecensus.sources.workspace import scratch_scope, session_defaults
 
 # Bounds a batch, and with it the work that a stop can cost.
 MAX_BATCH_FILES = 512
@@ -59,7 +58,8 @@ class StreamJob(ABC):
             .foreachBatch(store)
             .trigger(**trigger)
         )
-        with _session_defaults(self.spark, _STATE_ON_DISK):
+        # A query copies the session's settings when it starts.
+        with session_defaults(self.spark, _STATE_ON_DISK):
             return writer.start()
 
     def prepare(self, stream: DataFrame) -> DataFrame:
@@ -75,19 +75,6 @@ class StreamJob(ABC):
         """The result as of the last stored batch."""
 
 
-@contextmanager
-def _session_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
-    """Fill in settings that the caller left open. A query copies them when it starts."""
-    unset = [key for key in defaults if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, defaults[key])
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)
-
-
 def first_sightings(stream: DataFrame, keys: Sequence[str], *summaries: Column) -> DataFrame:
     """Each value of ``keys`` once, in the batch that first shows it, with that batch's summaries.
 
