@@ -2,6 +2,10 @@
 
 A group's entrants are its members and the sets that visit it. Two entrants are compared unless both
 are visitors. Pairs never leave a task: it reports link counts and enough links to connect them.
+
+In a large group, bounds settle most pairs at once. *Tight* entrants are so near the group's centre
+that any two are linked. *Far* ones have so many tokens of their own that no two are. So a huge
+group of near copies, or of texts in one template, takes linear work. The rest are *loose*.
 """
 
 from __future__ import annotations
@@ -22,24 +26,27 @@ from lakecensus.sources.workspace import materialize
 
 # A block holds about this many tokens, and each set counts as at least a few hundred.
 BLOCK_TOKENS = 1 << 17
-_SET_WEIGHT = "greatest(size, 256)"
+_SMALLEST_WEIGHT = 256
 _SLAB_COLUMNS = 2048
 
 
 def link_within_groups(sets: DataFrame, visits: DataFrame, ratio: Fraction) -> DataFrame:
     """Rows of ``id``, ``links`` (to be summed) and ``linked_to`` (a set of the same component).
 
-    ``sets`` has ``id``, ``group``, ``size``, ``tokens`` and ``copies``, by which a link to the set
-    is weighted. ``visits`` has the ``id`` of a set and another ``group`` that it opens.
+    ``sets`` has ``id``, ``group``, ``size``, ``tokens``, an upper bound on the tokens ``shared``
+    with any other set, and ``copies``, by which a link to the set is weighted. ``visits`` has the
+    ``id`` of a set and another ``group`` that it opens.
     """
     entrants = sets.selectExpr("id", "group", "true AS member").unionByName(
         visits.withColumn("member", F.lit(False))
     )
-    entrants = materialize(entrants.join(sets.select("id", "size", "copies"), "id"), "entrants")
+    entrants = entrants.join(sets.select("id", "size", "shared", "copies"), "id")
+    weight = F.expr(f"least(greatest(size, {_SMALLEST_WEIGHT}), {BLOCK_TOKENS // 2})")
+    entrants = materialize(entrants.withColumn("weight", weight), "entrants")
     tokens = sets.select("id", "tokens")
 
-    tight = _near_centres(entrants, tokens, ratio).withColumn("tight", F.lit(True))
-    entrants = join_narrow(entrants, tight, ["group", "id"], "left").fillna({"tight": False})
+    kinds = _kinds_in_large_groups(entrants, tokens, ratio)
+    entrants = join_narrow(entrants, kinds, ["group", "id"], "left").fillna({"kind": "loose"})
     units = join_narrow(tokens, _deal_into_units(entrants), ["id"])
 
     def compare(unit: pa.Table) -> pa.Table:
@@ -49,20 +56,21 @@ def link_within_groups(sets: DataFrame, visits: DataFrame, ratio: Fraction) -> D
     unit = "group", "low_block", "high_block"
     compared = units.repartition(shuffle_partitions(units), *unit).groupBy(*unit)
     compared = compared.applyInArrow(compare, "id long, links long, linked_to long")
-    return compared.unionByName(_link_cliques(entrants.where("tight")))
+    return compared.unionByName(_link_cliques(entrants.where("kind = 'tight'")))
 
 
-def _near_centres(entrants: DataFrame, tokens: DataFrame, ratio: Fraction) -> DataFrame:
-    """The entrants of large groups that lie within half the allowed distance of the group's centre.
+def _kinds_in_large_groups(entrants: DataFrame, tokens: DataFrame, ratio: Fraction) -> DataFrame:
+    """The ``kind`` of each entrant of a group of several blocks.
 
-    Jaccard distance is a metric, so any two of them are linked and need no comparison. That keeps
-    the work on a huge group of near copies linear. Any set would do as a centre; the tokens that
-    most of one block hold make a good one.
+    Two sets that lack m1 and m2 tokens of a centre of c, and add e1 and e2, have a similarity of at
+    least (c - m1 - m2) / (c + e1 + e2). A tight set uses up at most half of what that allows. Any
+    set would do as a centre; the tokens that most of one block hold make a good one.
     """
-    blocks = F.expr(f"ceil(sum({_SET_WEIGHT}) / {BLOCK_TOKENS}) AS blocks")
+    blocks = F.expr(f"ceil(sum(weight) / {BLOCK_TOKENS}) AS blocks")
     large = entrants.groupBy("group").agg(blocks).where("blocks > 1")
-    crowded = join_narrow(entrants, large, ["group"])
-    crowded = crowded.selectExpr("id", "group", "pmod(xxhash64(id), blocks) = 0 AS votes")
+    crowded = join_narrow(entrants, large, ["group"]).selectExpr(
+        "id", "group", "size", "shared", "pmod(xxhash64(id), blocks) = 0 AS votes"
+    )
     crowded = join_narrow(tokens, crowded, ["id"])
 
     def centre(voters: pa.Table) -> pa.Table:
@@ -75,15 +83,17 @@ def _near_centres(entrants: DataFrame, tokens: DataFrame, ratio: Fraction) -> Da
     # Each centre is copied to the lanes in use, so that no task gets a whole group.
     crowded = crowded.selectExpr("*", f"pmod(xxhash64(id), {shuffle_partitions(tokens)}) AS lane")
     centres = centres.join(crowded.select("group", "lane").distinct(), "group")
-    half_way = (1 + ratio) / 2
+    p, q = ratio.numerator, ratio.denominator
+    kind = f"""
+        CASE WHEN {q} * (c - overlap) + {p} * (size - overlap) <= {q - p} * c / 2 THEN 'tight'
+             WHEN {p + q} * shared < {2 * p} * size THEN 'far'
+             ELSE 'loose'
+        END AS kind"""
     return (
         crowded.join(centres, ["group", "lane"])
+        .withColumn("c", F.size("centre").cast("bigint"))
         .withColumn("overlap", F.size(F.array_intersect("tokens", "centre")))
-        .where(
-            f"{half_way.denominator + half_way.numerator}L * overlap"
-            f" >= {half_way.numerator}L * (size(tokens) + size(centre))"
-        )
-        .select("group", "id")
+        .selectExpr("group", "id", kind)
     )
 
 
@@ -101,18 +111,26 @@ def _link_cliques(tight: DataFrame) -> DataFrame:
 def _deal_into_units(entrants: DataFrame) -> DataFrame:
     """Put each entrant in a ``block``, and list the pairs of blocks in which it takes part.
 
-    The loose entrants fill a group's first blocks, and two tight blocks are never paired.
+    A block holds one kind. Tight blocks are not paired with each other, nor are far ones.
     """
-    plans = entrants.groupBy("group").agg(
-        F.count("*").alias("entrants"),
-        F.expr(f"ceil(sum(if(tight, 0, {_SET_WEIGHT})) / {BLOCK_TOKENS}) AS n_loose"),
-        F.expr(f"ceil(sum(if(tight, {_SET_WEIGHT}, 0)) / {BLOCK_TOKENS}) AS n_tight"),
+    counts = (
+        F.expr(f"ceil(sum(if(kind = '{kind}', weight, 0)) / {BLOCK_TOKENS}) AS {kind}")
+        for kind in ("loose", "tight", "far")
     )
-    block = "if(tight, n_loose + pmod(xxhash64(id), n_tight), pmod(xxhash64(id), n_loose))"
+    plans = entrants.groupBy("group").agg(F.count("*").alias("entrants"), *counts)
     return (
-        join_narrow(entrants, plans.where("entrants > 1 AND n_loose > 0"), ["group"])
-        .withColumn("block", F.expr(block))
-        .withColumn("other", F.expr("explode(sequence(0, n_loose + if(tight, 0, n_tight) - 1))"))
+        join_narrow(entrants, plans.where("entrants > 1"), ["group"])
+        .selectExpr(
+            "*",
+            "CASE kind WHEN 'loose' THEN 0 WHEN 'tight' THEN loose ELSE loose + tight END AS first",
+            "CASE kind WHEN 'loose' THEN loose WHEN 'tight' THEN tight ELSE far END AS own",
+            "first + pmod(xxhash64(id), own) AS block",
+            "if(kind = 'loose', 0, own) AS skipped",
+            "loose + tight + far - skipped AS partners",
+        )
+        .where("partners > 0")
+        .withColumn("partner", F.expr("explode(sequence(0, partners - 1))"))
+        .withColumn("other", F.expr("if(partner < first, partner, partner + skipped)"))
         .selectExpr(
             "id",
             "group",

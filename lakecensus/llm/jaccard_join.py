@@ -65,8 +65,10 @@ def near_duplicates(
 
     passed_over = summaries.select(*_TEXT).join(distinct, list(_TEXT), "left_anti")
     texts = filter_by_keys(rows.where("id IS NOT NULL"), passed_over, keep=False)
-    sets = _linkable_sets(rows, texts, distinct, width, ratio)
-    grouped = _partition(sets, ratio).join(distinct.select("id", "copies"), "id")
+    linkable = materialize(_linkable(texts, distinct, width, ratio), "linkable")
+    chosen = filter_by_keys(rows, linkable.select(*_TEXT), keep=True)
+    sets = materialize(shingles.list_sets(chosen, width), "sets")
+    grouped = _partition(sets, ratio).join(linkable.select("id", "shared", "copies"), "id")
     grouped = materialize(grouped, "grouped-sets")
     visits = _groups_to_open(grouped, ratio)
     links = materialize(link_within_groups(grouped, visits, ratio), "links")
@@ -116,15 +118,11 @@ def _name_sets(summaries: DataFrame) -> DataFrame:
     )
 
 
-def _linkable_sets(
-    rows: DataFrame, texts: DataFrame, distinct: DataFrame, width: int, ratio: Fraction
-) -> DataFrame:
-    """The tokens of the sets that share enough with the union of all other sets."""
+def _linkable(texts: DataFrame, distinct: DataFrame, width: int, ratio: Fraction) -> DataFrame:
+    """The distinct sets of which enough is ``shared`` with the union of all other sets."""
     total = distinct.agg(F.sum("size")).first()[0] or 0
     shared = shingles.count_shared(texts, width, total).join(distinct, "id")
-    linkable = shared.where(F.col("shared") >= _needed(ratio)).select(*_TEXT)
-    chosen = filter_by_keys(rows, linkable, keep=True)
-    return materialize(shingles.list_sets(chosen, width), "sets")
+    return shared.where(F.col("shared") >= _needed(ratio))
 
 
 def _partition(sets: DataFrame, ratio: Fraction) -> DataFrame:

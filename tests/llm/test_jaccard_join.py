@@ -67,6 +67,20 @@ def test_chains_boilerplate_and_a_group_of_many_blocks(spark, monkeypatch, width
     assert_same_rows(found.drop("n_rows"), all_pairs(docs, width, threshold))
 
 
+def test_huge_groups_of_near_copies_and_of_templates_need_no_comparisons(spark, monkeypatch):
+    rng = random.Random(2)
+    original, template = random_words(rng, 150), random_words(rng, 100)
+    texts = [[*original, f"tail{n}"] for n in range(3000)]
+    texts += [template + [f"own{n}.{k}" for k in range(20)] for n in range(3000)]
+    dealt, deal = [], group_links._deal_into_units
+    monkeypatch.setattr(group_links, "_deal_into_units", lambda df: dealt.append(df) or deal(df))
+
+    found = near_duplicates(frame(spark, enumerate(map(" ".join, texts))))
+    expected = [(n, 0, 2999) if n < 3000 else (n, n, 0) for n in range(6000)]
+    assert_same_rows(found.select("doc_id", "component_id", "n_links"), expected)
+    assert deal(dealt[0]).isEmpty()
+
+
 def test_odd_rows_without_broadcasts(spark):
     long = random_words(random.Random(1), 400_000)
     texts = [None, "", " \n", "A b", "a\tB ", "a b c", "É", "é", " ".join(long), " ".join(long[9:])]
