@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from lakecensus.llm.frames import column, filter_by_keys, join_narrow, pack, pick, unpack
 from lakecensus.llm.words import (
     ALPHANUMERIC,
+    SMALL_BATCHES,
     Words,
     as_lists,
     hash_shingles,
@@ -28,7 +29,7 @@ from lakecensus.llm.words import (
 )
 from lakecensus.operators.partitioning import join_lookup
 from lakecensus.sources.shipping import ship_library
-from lakecensus.sources.workspace import materialize
+from lakecensus.sources.workspace import materialize, session_defaults
 
 # The bitmap that keeps unrelated shingles out of the join has at most 2**28 bits, or 32 MB.
 _MAX_FILTER_BITS = 28
@@ -69,8 +70,9 @@ def find_contamination(
     windows = materialize(windows.withColumn("needed", needed), "windows")
     widths = [row.width for row in windows.select("width").distinct().collect()]
 
-    prefixes = materialize(_prefixes(windows, rows, widths), "prefixes")
-    probes = materialize(_probe(rows, _TokenFilter(prefixes, widths), window), "probes")
+    with session_defaults(docs.sparkSession, SMALL_BATCHES):
+        prefixes = materialize(_prefixes(windows, rows, widths), "prefixes")
+        probes = materialize(_probe(rows, _TokenFilter(prefixes, widths), window), "probes")
     found = _occurrences(probes.where("token IS NOT NULL"), prefixes, windows)
     hits = _per_document(join_lookup(found, owned.select("window", "item_id"), ["window"]))
 

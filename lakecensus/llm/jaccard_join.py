@@ -19,10 +19,11 @@ from pyspark.sql import functions as F
 from lakecensus.llm import shingles
 from lakecensus.llm.frames import column, filter_by_keys, join_narrow, pack, unpack
 from lakecensus.llm.group_links import link_within_groups
+from lakecensus.llm.words import SMALL_BATCHES
 from lakecensus.operators.components import connected_components
 from lakecensus.operators.partitioning import drop_copies
 from lakecensus.sources.shipping import ship_library
-from lakecensus.sources.workspace import materialize
+from lakecensus.sources.workspace import materialize, session_defaults
 
 # A token is rare if fewer sets than this hold it, so looking it up meets only a few groups.
 _POPULAR_SETS = 8
@@ -59,15 +60,17 @@ def near_duplicates(
         F.xxhash64(column(text_column)).alias("text_hash"),
         column(text_column).cast("string").alias("text"),
     )
-    summaries = materialize(shingles.summarize_sets(rows, width), "set-summaries")
-    members = materialize(_name_sets(summaries.where("id IS NOT NULL")), "set-members")
-    distinct = members.where("id = set_id AND size > 0").select(*_TEXT, "size", "copies")
-
-    passed_over = summaries.select(*_TEXT).join(distinct, list(_TEXT), "left_anti")
-    texts = filter_by_keys(rows.where("id IS NOT NULL"), passed_over, keep=False)
-    linkable = materialize(_linkable(texts, distinct, width, ratio), "linkable")
-    chosen = filter_by_keys(rows, linkable.select(*_TEXT), keep=True)
-    sets = materialize(shingles.list_sets(chosen, width), "sets")
+    with session_defaults(docs.sparkSession, SMALL_BATCHES):
+        summaries = materialize(shingles.summarize_sets(rows, width), "set-summaries")
+        members = materialize(_name_sets(summaries.where("id IS NOT NULL")), "set-members")
+        distinct = members.where("id = set_id AND size > 0").select(*_TEXT, "size", "copies")
+
+        passed_over = summaries.select(*_TEXT).join(distinct, list(_TEXT), "left_anti")
+        texts = filter_by_keys(rows.where("id IS NOT NULL"), passed_over, keep=False)
+        linkable = materialize(_linkable(texts, distinct, width, ratio), "linkable")
+        chosen = filter_by_keys(rows, linkable.select(*_TEXT), keep=True)
+        sets = materialize(shingles.list_sets(chosen, width), "sets")
+
     grouped = _partition(sets, ratio).join(linkable.select("id", "shared", "copies"), "id")
     grouped = materialize(grouped, "grouped-sets")
     visits = _groups_to_open(grouped, ratio)

@@ -14,6 +14,8 @@ import pyarrow.compute as pc
 
 # Texts are worked on in chunks of about this size, which bounds a task's memory.
 CHUNK_BYTES = 1 << 21
+# Spark's batches of 64 MB would be held outside the heap, on both sides, only to be cut up.
+SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "7m"}
 
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 _LOW_BYTES = np.array([(1 << 8 * n) - 1 for n in range(9)], np.uint64)
