@@ -32,8 +32,9 @@ def exact_duplicates(
     A document alone in its length, or in its length and prefix, is settled there, and its
     ``sha256`` is null. Only the others are hashed whole. No text is ever shuffled.
 
-    A null text counts as empty. Rows equal in id and text are one document, reported once. A null
-    id loses to any other id. Further columns are ignored, and no rows give no rows.
+    A null text counts as empty. Rows equal in id and text are one document, reported once. Other
+    texts under that id get rows of their own, and all are hashed if one is. A null id loses to any
+    other id. Further columns are ignored, and no rows give no rows.
     """
     rows = pick(docs, id=id_column, text=text_column)
     content = normalize(F.coalesce("text", F.lit("")))

@@ -97,10 +97,14 @@ def warc_round_trip(spark: SparkSession, corpus_dir: str) -> DataFrame:
 def exact_copies(spark: SparkSession, corpus_dir: str) -> DataFrame:
     """Each document's group of equal texts, and the fingerprint of its text for later audits."""
     docs = read_table(spark, corpus_dir, "documents")
-    fingerprint = F.sha2(collapse_whitespace(F.col("text")), 256).alias("text_sha256")
-    fingerprints = docs.select(F.col("doc_id").alias("id"), fingerprint).dropDuplicates(["id"])
-    found = exact_duplicates(docs).join(fingerprints, F.expr("doc_id <=> id"))
-    return found.drop("id", "sha256")
+    found = materialize(exact_duplicates(docs), "exact-copies")
+    # Only the documents that were settled early lack a hash. Rows of one id are settled alike.
+    document = F.struct("doc_id").alias("document")
+    settled = found.where("sha256 IS NULL").drop("sha256").distinct().select("*", document)
+    hashes = docs.select(document, F.sha2(collapse_whitespace(F.col("text")), 256).alias("sha256"))
+    completed = join_lookup(hashes, settled, ["document"]).drop("document")
+    found = found.where("sha256 IS NOT NULL").unionByName(completed)
+    return found.withColumnRenamed("sha256", "text_sha256")
 
 
 def near_copies(spark: SparkSession, corpus_dir: str) -> DataFrame:

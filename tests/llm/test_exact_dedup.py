@@ -43,3 +43,10 @@ def test_no_rows(spark):
 def test_the_documents_table(spark, medium_lake):
     docs = table_rows(medium_lake, "documents", "doc_id", "text")
     assert_same_rows(exact_copies(spark, medium_lake), by_dictionary(docs))
+
+
+def test_each_text_under_a_shared_id_has_its_own_fingerprint(spark, tmp_path):
+    docs = [(1, "a"), (1, "bb"), (2, "ccc"), (2, "dddd"), (3, "ccc"), (3, "ccc"), (4, None)]
+    docs += [(None, "eeeee"), (None, "ffffff")]
+    frame(spark, docs).write.parquet(str(tmp_path / "documents.parquet"))
+    assert_same_rows(exact_copies(spark, str(tmp_path)), by_dictionary(docs))
