@@ -74,7 +74,7 @@ def find_contamination(
         prefixes = materialize(_prefixes(windows, rows, widths), "prefixes")
         probes = materialize(_probe(rows, _TokenFilter(prefixes, widths), window), "probes")
     found = _occurrences(probes.where("token IS NOT NULL"), prefixes, windows)
-    hits = _per_document(join_lookup(found, owned.select("window", "item_id"), ["window"]))
+    hits = _per_document(materialize(found, "occurrences"), owned.select("window", "item_id"))
 
     def or_empty(name: str):
         return F.coalesce(name, F.array().cast(hits.schema[name].dataType)).alias(name)
@@ -248,14 +248,23 @@ def _occurrences(probes: DataFrame, prefixes: DataFrame, windows: DataFrame) ->
     )
 
 
-def _per_document(found: DataFrame) -> DataFrame:
+def _per_document(found: DataFrame, owners: DataFrame) -> DataFrame:
+    """The hit words of each document, and the items that own its windows.
+
+    Many items may share a window, such as their instructions, and a leaked copy of the benchmark
+    repeats it as often. So a window's items are looked up once per document, not per occurrence.
+    """
+    held = found.select("document", "window").distinct()
+    items = join_lookup(held, owners.distinct(), ["window"])
+    place = "struct(start, start + length - 1 AS last)"
     hit = "array_sort(array_distinct(flatten(transform(places, p -> sequence(p.start, p.last)))))"
     starts = "filter(hit, (word, i) -> NOT get(hit, i - 1) <=> word - 1)"
     ends = "transform(filter(hit, (word, i) -> NOT get(hit, i + 1) <=> word + 1), word -> word + 1)"
     return (
-        found.groupBy("document")
+        found.unionByName(items, allowMissingColumns=True)
+        .groupBy("document")
         .agg(
-            F.expr("collect_set(struct(start, start + length - 1 AS last)) AS places"),
+            F.expr(f"collect_set({place}) FILTER (WHERE start IS NOT NULL) AS places"),
             F.expr("sort_array(collect_set(item_id)) AS item_ids"),
         )
         .withColumn("hit", F.expr(hit))

@@ -89,6 +89,15 @@ def test_a_passage_at_the_end_of_a_very_long_text_removes_it(spark):
     assert_same_rows(kept.select("doc_id", "text"), clean)
 
 
+def test_a_leak_of_a_whole_benchmark_whose_items_share_their_instructions(spark):
+    instructions = "read the question below and then answer it with one single letter"
+    items = [(n, f"{instructions} q{n}") for n in range(20_000)]
+    docs = [(1, " ".join(text for _, text in items)), (2, f"please {instructions}")]
+    found = find_contamination(frame(spark, docs), frame(spark, items, ITEMS))
+    counts = found.selectExpr("doc_id", "n_words", "n_hit", "size(item_ids)")
+    assert_same_rows(counts, [(1, 260_000, 260_000, 20_000), (2, 13, 12, 20_000)])
+
+
 def test_without_items_nothing_is_hit(spark):
     found = find_contamination(frame(spark, [(1, "a b")]), frame(spark, [], ITEMS))
     assert [row[:5] for row in found.collect()] == [(1, 2, 0, [], [])]
