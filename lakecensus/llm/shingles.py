@@ -21,9 +21,13 @@ from lakecensus.llm.words import (
     spread,
     starts_run,
 )
+from lakecensus.operators.sizes import shuffle_partitions
 
 # About the most shingles that a task sorts at a time.
 _BUCKET_SHINGLES = 1_000_000
+# Up to this many buckets, a chunk of texts still has about ten shingles for each.
+_MAX_DIRECT_BUCKETS = 30_000
+_PARCEL = "bucket long, tokens array<{token}>, holders array<long>, settled array<long>"
 
 
 def summarize_sets(texts: DataFrame, width: int) -> DataFrame:
@@ -56,50 +60,85 @@ def list_sets(texts: DataFrame, width: int) -> DataFrame:
 def count_shared(texts: DataFrame, width: int, total_shingles: int) -> DataFrame:
     """For each ``id``, an upper bound ``shared`` on its shingles that another row has too.
 
-    This is the one shuffle of all shingles, so it is packed: a shingle travels as 32 hash bits in
+    All shingles are shuffled for this, so they are packed: a shingle travels as 32 hash bits in
     a bucket chosen by the other bits. A chance match only loosens the bound. A chunk sends each
     shingle twice at most, which proves it shared. Its further holders are ``settled`` and go to
     any bucket, so even a shingle that is in every document swamps no task.
     """
-    buckets = max(1, math.ceil(total_shingles / _BUCKET_SHINGLES))
-
-    def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in in_chunks(batches):
-            tokens, sizes = _sets(chunk["text"], width)
-            order = np.argsort(tokens)
-            tokens, holders = tokens[order], np.repeat(chunk["id"].to_numpy(), sizes)[order]
-            settled = np.zeros(len(tokens), bool)
-            settled[2:] = tokens[2:] == tokens[:-2]
-            tokens = tokens[~settled]
-            bucket = ((tokens >> np.uint64(32)) * np.uint64(buckets)) >> np.uint64(32)
-            firsts = np.flatnonzero(starts_run(bucket))
-            counts = np.diff(firsts, append=len(tokens))
-            shares = np.diff(np.linspace(0, settled.sum(), len(firsts) + 1).astype(np.int64))
-            yield pa.record_batch(
-                {
-                    "bucket": bucket[firsts].view(np.int64),
-                    "tokens": as_lists(tokens.astype(np.int32), counts),
-                    "holders": as_lists(holders[~settled], counts),
-                    "settled": as_lists(holders[settled], shares),
-                }
-            )
 
     def sharers(bucket: pa.Table) -> pa.Table:
-        tokens, holders, settled = (
-            pc.list_flatten(bucket[name]).to_numpy() for name in ("tokens", "holders", "settled")
-        )
+        tokens, holders, settled = _unpack(bucket)
         order = np.argsort(tokens)
         fresh = starts_run(tokens[order])
         alone = fresh & np.append(fresh[1:], True)
         return pa.table({"id": np.concatenate([holders[order[~alone]], settled])})
 
-    layout = "bucket long, tokens array<int>, holders array<long>, settled array<long>"
-    # Sorted, so that a task that is run again forms the same chunks and sends the same postings.
-    postings = texts.select("id", "text").sortWithinPartitions("id").mapInArrow(post, layout)
-    shared = postings.groupBy("bucket").applyInArrow(sharers, "id long")
+    buckets = max(1, math.ceil(total_shingles / _BUCKET_SHINGLES))
+    shared = post_shingles(texts, width, buckets).groupBy("bucket").applyInArrow(sharers, "id long")
     return shared.groupBy("id").agg(F.count("*").alias("shared"))
 
 
+def post_shingles(texts: DataFrame, width: int, buckets: int) -> DataFrame:
+    """Parcels for each ``bucket``: its ``tokens`` with their ``holders``, and ``settled`` holders.
+
+    With very many buckets, a chunk of texts would send each a parcel of one shingle. Then the
+    shingles go by way of depots, the square root of the buckets in number, where they are repacked.
+    All input is sorted, so that a task that is run again sends the very same parcels.
+    """
+    direct = buckets <= _MAX_DIRECT_BUCKETS
+    targets = buckets if direct else math.isqrt(buckets)
+
+    def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in in_chunks(batches):
+            tokens, sizes = _sets(chunk["text"], width)
+            holders = np.repeat(chunk["id"].to_numpy(), sizes)
+            yield _pack(tokens, holders, holders[:0], targets, np.int32 if direct else np.int64)
+
+    def repack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for tokens, holders, settled in map(_unpack, batches):
+            yield _pack(tokens.view(np.uint64), holders, settled, buckets, np.int32)
+
+    texts = texts.select("id", "text").sortWithinPartitions("id")
+    if direct:
+        return texts.mapInArrow(post, _PARCEL.format(token="int"))
+    lane = F.pmod(F.xxhash64("holders"), F.lit(math.ceil(4 * shuffle_partitions(texts) / targets)))
+    return (
+        texts.mapInArrow(post, _PARCEL.format(token="long"))
+        .repartition("bucket", lane)
+        .sortWithinPartitions("bucket", "tokens", "holders", "settled")
+        .mapInArrow(repack, _PARCEL.format(token="int"))
+    )
+
+
+def _pack(
+    tokens: np.ndarray, holders: np.ndarray, settled: np.ndarray, buckets: int, token_type: type
+) -> pa.RecordBatch:
+    """A parcel for each bucket that one of the 64-bit ``tokens`` falls into."""
+    # Stable, since the faster sort orders ties differently from one processor to another.
+    order = np.argsort(tokens, kind="stable")
+    tokens, holders = tokens[order], holders[order]
+    sent = np.ones(len(tokens), bool)
+    sent[2:] = tokens[2:] != tokens[:-2]
+    tokens, holders, settled = tokens[sent], holders[sent], np.append(settled, holders[~sent])
+
+    bucket = ((tokens >> np.uint64(32)) * np.uint64(buckets)) >> np.uint64(32)
+    firsts = np.flatnonzero(starts_run(bucket))
+    counts = np.diff(firsts, append=len(tokens))
+    shares = np.diff(np.linspace(0, len(settled), len(firsts) + 1).astype(np.int64))
+    return pa.record_batch(
+        {
+            "bucket": bucket[firsts].view(np.int64),
+            "tokens": as_lists(tokens.astype(token_type), counts),
+            "holders": as_lists(holders, counts),
+            "settled": as_lists(settled, shares),
+        }
+    )
+
+
+def _unpack(parcels: pa.Table | pa.RecordBatch) -> list[np.ndarray]:
+    return [pc.list_flatten(parcels[name]).to_numpy() for name in ("tokens", "holders", "settled")]
+
+
 def _sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
     """The sorted distinct shingle hashes of each text, one text after another, and their counts."""
     words = split_words(pc.ascii_lower(texts), NOT_WHITESPACE)
