@@ -64,6 +64,10 @@ class StoredTable:
         self._bucket_by, self._buckets = [quote(name) for name in bucket_by], buckets
         self._own_paths: set[str] = set()
 
+    def exists(self) -> bool:
+        """Whether any update has finished, so that there is a table to read."""
+        return self._last_commit().schema is not None
+
     def read(self) -> DataFrame:
         """The merged rows and those appended since, as of the last finished update."""
         commit = self._last_commit()

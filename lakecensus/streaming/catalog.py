@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -50,9 +52,9 @@ class DatasetStatus(StreamJob):
     """Per dataset: its newest scan, and how many fields and personal fields that scan lists.
 
     The stream has no state. The table ``fields`` holds each dataset's newest scan, a row per field
-    so that a huge dataset swamps no task. A superseded scan leaves it at the next compaction, so it
-    stays about as large as the current catalog, however long the history. Storing a batch twice
-    changes nothing, as a dataset is always counted afresh and its counts only move forward.
+    so that a huge dataset swamps no task. A late older scan never enters it, and a superseded one
+    leaves at the next compaction, so it stays about as large as the current catalog. Storing a
+    batch twice changes nothing, as a scan is always counted afresh and counts only move forward.
     """
 
     def __init__(
@@ -69,28 +71,34 @@ class DatasetStatus(StreamJob):
 
     def store(self, batch: DataFrame, batch_no: int) -> None:
         with cached(batch.select(*FIELD_KEY, "scanned_at")) as records:
-            self.fields.append(_newest_scans(records))
-            changed = records.select("dataset_id").distinct()
-            known = join_lookup(self.fields.read(), changed, ["dataset_id"], "left_semi")
-            counts = _newest_scans(known).groupBy(*SCAN_KEY).agg(
-                F.count("*").alias("fields"),
-                F.count_if(is_assessed() & self._keywords.is_personal()).alias("personal_fields"),
-            )
-            self._table.merge(materialize(counts, "scan-counts"), _furthest_status, batch_no)
+            scans = materialize(self._current_scans(records), "current-scans")
+            self.fields.append(_fields_of(scans, records))
+        counts = _fields_of(scans, self.fields.read()).groupBy(*SCAN_KEY).agg(
+            F.count("*").alias("fields"),
+            F.count_if(is_assessed() & self._keywords.is_personal()).alias("personal_fields"),
+        )
+        self._table.merge(materialize(counts, "scan-counts"), _furthest_status, batch_no)
         if self.fields.needs_compaction():
             self.compact()
 
     def compact(self) -> None:
         """Drop the superseded scans and repeated fields from ``fields``."""
-        self.fields.compact(_newest_scans)
+        self.fields.compact(partial(_fields_of, self._table.read().select(*SCAN_KEY)))
 
     def read(self) -> DataFrame:
         return self._table.read().withColumnRenamed("scanned_at", "last_scan")
 
+    def _current_scans(self, records: DataFrame) -> DataFrame:
+        """Each dataset's newest scan in ``records``, unless its status is of a newer one."""
+        arrived = records.groupBy("dataset_id").agg(F.max("scanned_at").alias("scanned_at"))
+        if not self._table.exists():
+            return arrived
+        compared = arrived.join(self.read(), "dataset_id", "left")
+        return compared.where("last_scan IS NULL OR last_scan <= scanned_at").select(*SCAN_KEY)
+
 
-def _newest_scans(fields: DataFrame) -> DataFrame:
-    newest = fields.groupBy("dataset_id").agg(F.max("scanned_at").alias("scanned_at"))
-    return join_lookup(fields, newest, SCAN_KEY, "left_semi").distinct()
+def _fields_of(scans: DataFrame, records: DataFrame) -> DataFrame:
+    return join_lookup(records, scans, SCAN_KEY, "left_semi").distinct()
 
 
 def _furthest_status(counts: DataFrame) -> DataFrame:

@@ -119,6 +119,15 @@ def test_superseded_scans_leave_the_store_by_themselves(spark, tmp_path):
         assert job.fields.read().count() <= 100
 
 
+def test_a_late_older_scan_is_never_stored(spark, tmp_path):
+    job = DatasetStatus(spark, str(tmp_path))
+    newest = [(1, MARCH, f".field{number}", "StringType") for number in range(50)]
+    for batch_no, records in enumerate([newest, [(1, JANUARY, ".dob", "StringType")]]):
+        job.store(spark.createDataFrame(records, RECORD), batch_no)
+    assert_same_rows(job.fields.read(), newest)
+    assert_same_rows(job.read(), [(1, MARCH, 50, 0)])
+
+
 def test_state_is_on_disk_and_a_second_backfill_changes_nothing(spark, tmp_path):
     table = spark.createDataFrame([(1, JANUARY, "A", None), (2, None, "A", None)], MESSAGE)
     table.coalesce(1).write.parquet(path := str(tmp_path / "table"))
