@@ -21,7 +21,7 @@ from lakecensus.llm.frames import column, filter_by_keys, join_narrow, pack, unp
 from lakecensus.llm.group_links import link_within_groups
 from lakecensus.llm.words import SMALL_BATCHES
 from lakecensus.operators.components import connected_components
-from lakecensus.operators.partitioning import drop_copies
+from lakecensus.operators.partitioning import lowest_per_group
 from lakecensus.sources.shipping import ship_library
 from lakecensus.sources.workspace import materialize, session_defaults
 
@@ -87,19 +87,25 @@ def near_duplicates(
     )
 
 
-def drop_near_duplicates(docs: DataFrame, *, id_column: str = "doc_id", **options) -> DataFrame:
+def drop_near_duplicates(
+    docs: DataFrame, *, id_column: str = "doc_id", text_column: str = "text", **options
+) -> DataFrame:
     """The rows that stay, columns unchanged: one of the smallest id of each component.
 
-    Texts without words and rows without an id all stay. ``options`` go to ``near_duplicates``.
+    Of several rows with that id, the one whose text was compared stays, and a hash of the other
+    columns breaks ties. Texts without words and rows without an id all stay. ``options`` go to
+    ``near_duplicates``.
     """
-    found = near_duplicates(docs, id_column=id_column, **options)
+    found = near_duplicates(docs, id_column=id_column, text_column=text_column, **options)
     found = found.select(column(id_column).alias("id"), "component_id", "n_rows")
     touched = materialize(found.where("id != component_id OR n_rows > 1"), "near-duplicates")
     packed = pack(docs, id=column(id_column).cast("bigint"))
     kept = filter_by_keys(packed, touched.select("id"), keep=False)
     repeated = touched.where("id = component_id").select("id")
     if not repeated.isEmpty():
-        kept = kept.unionByName(drop_copies(filter_by_keys(packed, repeated, keep=True), ["id"]))
+        order = F.xxhash64(F.col("row").getField(text_column)), F.xxhash64(F.to_json("row"))
+        rivals = filter_by_keys(packed, repeated, keep=True)
+        kept = kept.unionByName(lowest_per_group(rivals, ["id"], order, 1, "rank").drop("rank"))
     return unpack(kept)
 
 

@@ -100,6 +100,20 @@ def test_one_row_of_each_class_stays(spark):
     assert_same_rows(result.select("doc_id", "text"), kept)
 
 
+def test_the_compared_text_stays_for_a_repeated_id(spark):
+    rng = random.Random(4)
+    texts = [" ".join(random_words(rng, 8)) for _ in range(6)]
+    rivals = [(1, text, {"copy": str(n)}) for text in texts for n in range(3)]
+    rows = [*rivals, *((n, text, None) for n, text in enumerate(texts, 2))]
+    layout = "doc_id long, text string, notes map<string, string>"
+    forward, backward = (
+        sorted(drop_near_duplicates(frame(spark, ordered, layout)).collect())
+        for ordered in (rows, rows[::-1])
+    )
+    assert forward == backward
+    assert sorted(row.text for row in forward) == sorted(texts)
+
+
 def test_the_documents_table(spark, medium_lake):
     expected = all_pairs(table_rows(medium_lake, "documents", "doc_id", "text"))
     assert_same_rows(near_copies(spark, medium_lake), expected)
