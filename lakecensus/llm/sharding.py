@@ -44,17 +44,15 @@ def assign_shards(
 
     ``key`` is a bigint that orders the rows, and rows of one key are never parted. A hash of the
     text keeps copies together and shuffles the corpus. See ``plan_shards`` for the cuts. Slots
-    follow a hash of the id, so they are numbered in many tasks however large a shard or group is.
+    follow a hash of id and key, so many tasks number them, however large a shard or group is and
+    however many rows lack an id.
 
     A null key or size counts as 0. Repeated rows and null ids get slots of their own. Input
     columns named ``shard`` or ``slot`` are replaced. Too few groups leave the last shards empty.
     """
-    packed = pack(
-        rows,
-        key=F.coalesce(key.cast("bigint"), F.lit(0)),
-        size=size.cast("bigint"),
-        ticket=F.xxhash64(column(id_column)),
-    )
+    key = F.coalesce(key.cast("bigint"), F.lit(0))
+    ticket = F.xxhash64(column(id_column), key)
+    packed = pack(rows, key=key, size=size.cast("bigint"), ticket=ticket)
     outlines = materialize(packed.drop("row"), "shard-sizes")
     plan = plan_shards(outlines, shards)
 

@@ -66,6 +66,13 @@ def test_odd_rows(spark):
     assert shard_documents(frame(spark, [])).isEmpty()
 
 
+def test_rows_without_an_id_are_spread_over_the_lanes(spark, monkeypatch):
+    outlines = []
+    monkeypatch.setattr(sharding, "materialize", lambda df, _: outlines.append(df) or df)
+    assert_gapless(shard_documents(frame(spark, [(None, str(n)) for n in range(500)])).collect())
+    assert outlines[0].select(F.shiftright("ticket", 60)).distinct().count() == 16
+
+
 def test_the_documents_table(spark, medium_lake):
     texts = dict(table_rows(medium_lake, "documents", "doc_id", "text"))
     placed = balanced_shards(spark, medium_lake).collect()
