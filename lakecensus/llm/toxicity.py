@@ -22,6 +22,7 @@ from lakecensus.llm.words import (
     in_chunks,
     letter_words,
     split_words,
+    spread,
 )
 from lakecensus.operators.partitioning import drop_copies
 from lakecensus.sources.shipping import ship_library
@@ -61,6 +62,10 @@ _PUNCTUATION = np.frombuffer(byte_class(string.punctuation), bool)
 _LETTER = np.frombuffer(byte_class(string.ascii_letters, non_ascii=True), bool)
 # What stands in for a letter in spellings such as "id1ot" and "st*pid".
 _STAND_IN = np.frombuffer(byte_class("013457@$*!#"), bool)
+# The stand-ins that show which letter is meant, and those letters.
+_LOOKALIKES, _LETTERS_MEANT = "013457@$", "oieastas"
+_LOOKALIKE = byte_class(_LOOKALIKES)
+_AS_MEANT = np.frombuffer(bytes.maketrans(_LOOKALIKES.encode(), _LETTERS_MEANT.encode()), np.uint8)
 
 
 @dataclass(frozen=True)
@@ -162,10 +167,22 @@ def dense_features(
     texts: pa.Array, lexicon: Lexicon, own_labels: np.ndarray | None = None
 ) -> np.ndarray:
     """One row of ``FEATURES`` for each text. Densities are per word and rates per byte."""
-    named = _word_features(letter_words(texts), lexicon, own_labels) | _style_features(texts)
+    named = _word_features(_words_meant(texts), lexicon, own_labels) | _style_features(texts)
     return np.column_stack([named[name] for name in FEATURES])
 
 
+def _words_meant(texts: pa.Array) -> Words:
+    """The words with lookalikes between letters read as letters, so that "f00l" is "fool"."""
+    runs = split_words(texts, _LOOKALIKE)
+    data = runs.data.copy()
+    inside_word = _LETTER[data[runs.starts - 1]] & _LETTER[data[runs.ends]]
+    run, step = spread((runs.ends - runs.starts) * inside_word)
+    places = runs.starts[run] + step
+    data[places] = _AS_MEANT[data[places]]
+    buffers = pa.py_buffer(runs.text_starts), pa.py_buffer(data)
+    return letter_words(pa.StringArray.from_buffers(len(texts), *buffers))
+
+
 def _word_features(
     words: Words, lexicon: Lexicon, own_labels: np.ndarray | None
 ) -> dict[str, np.ndarray]:
@@ -255,7 +272,7 @@ def _weight(toxic, clean, base_odds, log):
 def _learn_lexicon(sample: DataFrame, max_terms: int) -> Lexicon:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in in_chunks(batches):
-            words, labels = letter_words(chunk["text"]), chunk["label"].to_numpy()
+            words, labels = _words_meant(chunk["text"]), chunk["label"].to_numpy()
             counted = _first_uses(words)
             in_toxic = counted & (labels[words.owners] == 1)
             for at, hashes in _terms(words):

@@ -23,13 +23,24 @@ def test_dense_features():
     texts = pa.array(["YOU big idiot!", "you", "idiot", "st*pid l0ser", None])
     table = dense_features(texts, Lexicon(pd.Index(nothing), nothing, nothing, 1.0))
     feature = dict(zip(FEATURES, table.T))
-    assert feature["seed_density"] == pytest.approx([1 / 3, 0, 1, 0, 0])
+    assert feature["seed_density"] == pytest.approx([1 / 3, 0, 1, 1 / 3, 0])
     assert feature["second_person_proximity"] == pytest.approx([1 / 2, 0, 0, 0, 0])
     assert feature["shouting_rate"] == pytest.approx([3 / 15, 0, 0, 0, 0])
     assert feature["punctuation_rate"] == pytest.approx([1 / 15, 0, 0, 1 / 13, 0])
     assert feature["obfuscation_rate"] == pytest.approx([0, 0, 0, 2 / 13, 0])
 
 
+@pytest.mark.parametrize(
+    ("text", "hits"),
+    [("Id1ot f00l a$$hole", 3), ("@idiot idiot1 idiot!fool", 4), ("é1é 1", 0), ("", 0), (None, 0)],
+)
+def test_lookalikes_hide_no_insult(text, hits):
+    nothing = np.zeros(0, np.int64)
+    texts = pa.array(["skipped", "f0", text, "0l"])[1:]
+    table = dense_features(texts, Lexicon(pd.Index(nothing), nothing, nothing, 1.0))
+    assert list(table[:, FEATURES.index("strong_hits")]) == [0, hits, 0]
+
+
 def test_isotonic_pools_violators_and_ties():
     scores, labels = np.array([1.0, 2, 3, 4, 5, 5, 5, 6]), np.array([0, 1, 0, 0, 1, 0, 1, 1])
     fitted = np.interp(scores, *isotonic(scores, labels))
@@ -62,6 +73,7 @@ def test_new_insults_are_learned_and_odd_rows_are_judged(spark):
     )
     clean = [(1, None), (2, ""), (3, text(50, 0)), (None, text(300_000, 0)), (2, "")]
     toxic = [(4, text(50, 0) + " Zorgish zorgers, ZORGED!"), (None, text(300_000, 15_000))]
+    toxic.append((5, text(50, 0) + " z0rgly z0rg0n Z0RGLY"))
     docs = with_clashing_columns(frame(spark, clean + toxic))
     kept = model.drop_toxic(docs)
     assert kept.columns == docs.columns
