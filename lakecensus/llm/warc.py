@@ -140,7 +140,9 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
     ship_library(spark)
     archives = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
     archives = archives.select("path", "content")
-    ordered = "sort_array(collect_list(struct(try_cast(number AS INT), record))).record AS records"
+    # A set, so that the copies of a much repeated segment are merged ahead of the shuffle.
+    ordered = "sort_array(collect_set(struct(try_cast(number AS INT), string(record) AS record)))"
+    ordered = f"CAST({ordered}.record AS ARRAY<BINARY>) AS records"
     chains = _map_rows(archives, _segments, _SEGMENTS).groupBy("origin").agg(F.expr(ordered))
     joined = _map_rows(chains, partial(map, _reassemble), _RECORDS)
     return _map_rows(archives, _whole_records, _RECORDS).unionByName(joined)
@@ -249,7 +251,7 @@ def _segments(archives: Iterable[tuple]) -> Iterator[tuple]:
 
 def _reassemble(chain: tuple[str, Sequence[bytes]]) -> tuple:
     origin, records = chain
-    heads, blocks = zip(*parse_records(io.BytesIO(b"".join(dict.fromkeys(records)))))
+    heads, blocks = zip(*parse_records(io.BytesIO(b"".join(records))))
     block, problem = b"".join(blocks), None
     if any(head["warc-segment-number"].lstrip("0") != str(n) for n, head in enumerate(heads, 1)):
         problem = "segments are missing or in conflict"

@@ -101,6 +101,18 @@ def test_foreign_segments_are_reassembled_and_damage_is_named(spark, tmp_path):
     assert all(problems[name] in row.problem and row.payload is None for name, row in found.items())
 
 
+def test_a_much_repeated_record_reaches_its_task_once(spark, tmp_path, monkeypatch):
+    payload = random.Random(5).randbytes(3000)
+    pages = frame(spark, [(1, None, payload)] * 2000, PAGES)
+    warc.write_archives(pages, str(tmp_path), segment_bytes=1000, archive_bytes=500_000)
+
+    inputs, map_rows = [], warc._map_rows
+    monkeypatch.setattr(warc, "_map_rows", lambda df, *how: inputs.append(df) or map_rows(df, *how))
+    assert [row.payload for row in warc.read_archives(spark, str(tmp_path)).collect()] == [payload]
+    (chains,) = (df for df in inputs if "records" in df.columns)
+    assert [len(row.records) for row in chains.collect()] == [4]
+
+
 @pytest.mark.parametrize("body", [b"", b"3\r\nabc\r\n", b"3\r\nabcd\r\n0\r\n\r\n", b"-1\r\n\r\n"])
 def test_broken_framing_is_refused(body):
     with pytest.raises(DamagedRecord):
