@@ -20,6 +20,7 @@ ALLOW, BLOCK = "allow", "block"
 SEED_WORDS = tuple("ads adult bets betting casino escort pills poker porn spam xxx".split())
 _RULE_TYPES = {"antecedent": "array<string>", "support": "double", "confidence": "double"}
 _PAGE = ("id", "url")
+_COUNTS = ("urls", "blocked")
 
 
 def url_host(url: Column) -> Column:
@@ -104,38 +105,41 @@ def mine_rules(
 ) -> DataFrame:
     """Mine rules "a URL with all these tokens is blocked" from rows of ``url`` and ``blocked``.
 
-    FP-growth finds the token sets that blocked URLs share: ``min_support`` of all labelled URLs,
-    and ``min_count`` at least. As n tokens form 2**n sets, it is shown the ``basket_tokens`` most
-    telling frequent tokens of each URL. ``support`` and ``confidence`` are then counted on all
-    tokens of all labelled URLs. A rule below ``min_confidence``, or implied by a shorter one, is
-    pruned. Each ``antecedent`` starts with its rarest token. Null labels are ignored.
+    A rule's tokens are shared by blocked URLs: ``min_support`` of all labelled URLs, and
+    ``min_count`` at least. Every such rule that reaches ``min_confidence`` and is not implied by a
+    shorter one is returned, however long the URLs are. Each ``antecedent`` starts with its rarest
+    token. Null labels are ignored.
+
+    A token that is confident alone is a rule, and only the weak ones are combined. FP-growth lists
+    all 2**n sets of n tokens, so it does that if no blocked URL has more than ``basket_tokens``
+    weak ones. Otherwise the sets are grown a token at a time. The rules are the same either way.
     """
     spark = labelled.sparkSession
     tokens = F.sort_array(url_tokens(F.col("url"))).alias("tokens")
     baskets = labelled.where("blocked IS NOT NULL").groupBy(tokens)
     baskets = baskets.agg(F.count("*").alias("urls"), F.count_if("blocked").alias("blocked"))
     baskets = materialize(baskets, "url-baskets")
-    totals = F.sum("urls").alias("urls"), F.sum("blocked").alias("blocked")
-    n_urls, n_blocked = baskets.agg(*totals).first()
+    n_urls, n_blocked = baskets.agg(*_totals()).first()
     needed = max(min_count, min_support * (n_urls or 0), 1)
 
-    frequent = baskets.withColumn("token", F.explode("tokens")).groupBy("token").agg(*totals)
+    frequent = baskets.withColumn("token", F.explode("tokens")).groupBy("token").agg(*_totals())
     frequent = materialize(frequent.where(F.col("blocked") >= needed), "url-tokens")
     if frequent.isEmpty():
         return constant_frame(spark, [], **_RULE_TYPES)
 
-    transactions = _transactions(baskets, frequent, basket_tokens)
-    # Half a URL less, so that rounding cannot lose a set that has just the needed count.
-    support = (needed - 0.5) / n_blocked
-    miner = FPGrowth(minSupport=support, numPartitions=shuffle_partitions(baskets))
-    itemsets = miner.fit(transactions).freqItemsets
-    candidates = materialize(_rarest_first(itemsets, frequent), "url-itemsets")
-
-    counted = _matches(baskets, candidates).where("fits").groupBy("antecedent").agg(*totals)
-    confidence = (F.col("blocked") / F.col("urls")).alias("confidence")
-    rules = counted.where((F.col("blocked") >= needed) & (confidence >= min_confidence))
-    rules = rules.select("antecedent", (F.col("blocked") / n_urls).alias("support"), confidence)
-    return materialize(_without_implied(materialize(rules, "url-rules")), "url-rules")
+    confidence = F.col("blocked") / F.col("urls")
+    confident = confidence >= min_confidence
+    rules = _singletons(frequent.where(confident))
+    # A token that every allowed URL holds cannot raise the confidence of any set.
+    weak = frequent.where(~confident & (F.col("urls") - F.col("blocked") < n_urls - n_blocked))
+    baskets = materialize(_reduced_to(baskets, weak), "url-weak-baskets")
+    longest = baskets.where("blocked > 0").agg(F.max(F.size("tokens"))).first()[0]
+    if longest > 1:
+        combine = _by_fp_growth if longest <= basket_tokens else _by_levels
+        rules = rules.unionByName(combine(baskets, weak, needed, confident))
+    support = (F.col("blocked") / n_urls).alias("support")
+    rules = rules.select("antecedent", support, confidence.alias("confidence"))
+    return materialize(rules, "url-rules")
 
 
 def apply_rules(judged: DataFrame, rules: DataFrame) -> DataFrame:
@@ -156,14 +160,77 @@ def apply_rules(judged: DataFrame, rules: DataFrame) -> DataFrame:
     )
 
 
-def _transactions(baskets: DataFrame, frequent: DataFrame, basket_tokens: int) -> DataFrame:
+def _totals() -> tuple[Column, Column]:
+    return F.sum("urls").alias("urls"), F.sum("blocked").alias("blocked")
+
+
+def _singletons(tokens: DataFrame) -> DataFrame:
+    return tokens.selectExpr("array(token) AS antecedent", *_COUNTS)
+
+
+def _reduced_to(baskets: DataFrame, weak: DataFrame) -> DataFrame:
+    """The baskets with just their ``weak`` tokens, rarest first; equal ones are merged."""
+    ranks = weak.selectExpr("token", "struct(urls, token) AS rank")
+    held = baskets.withColumn("token", F.explode_outer("tokens"))
+    held = join_lookup(held, ranks, ["token"], "left").groupBy("tokens", *_COUNTS)
+    kept = held.agg(F.sort_array(F.collect_list("rank"))["token"].alias("kept"))
+    return kept.groupBy(F.col("kept").alias("tokens")).agg(*_totals())
+
+
+def _by_fp_growth(
+    baskets: DataFrame, weak: DataFrame, needed: float, confident: Column
+) -> DataFrame:
+    """The shortest confident sets and their counts, picked from all frequent sets."""
+    # Half a URL less, so that rounding cannot lose a set that has just the needed count.
+    support = (needed - 0.5) / baskets.agg(F.sum("blocked")).first()[0]
+    miner = FPGrowth(minSupport=support, numPartitions=shuffle_partitions(baskets))
+    itemsets = miner.fit(_transactions(baskets)).freqItemsets
+    candidates = materialize(_rarest_first(itemsets, weak), "url-itemsets")
+    counted = _matches(baskets, candidates).where("fits").groupBy("antecedent").agg(*_totals())
+    rules = counted.where((F.col("blocked") >= needed) & confident)
+    return _without_implied(materialize(rules, "url-rules"))
+
+
+def _by_levels(baskets: DataFrame, weak: DataFrame, needed: float, confident: Column) -> DataFrame:
+    """The shortest confident sets and their counts, in one pass for each size of set.
+
+    A set grows while it is frequent, is not yet confident, and each of its tokens shuts out an
+    allowed URL that the others let in. Without a token that shuts out none, any longer set is at
+    least as frequent and as confident, so no shortest rule is missed.
+    """
+    held = _extended(baskets.selectExpr("array() AS antecedent", "tokens", *_COUNTS))
+    growing = _singletons(weak)
+    rules = growing.limit(0)
+    while not growing.isEmpty():
+        held = _extended(join_lookup(held, growing.drop(*_COUNTS), ["antecedent"], "left_semi"))
+        counted = held.groupBy("antecedent").agg(*_totals()).where(F.col("blocked") >= needed)
+        subsets = "explode(transform(antecedent, token -> array_remove(antecedent, token)))"
+        shorter = growing.selectExpr("antecedent AS subset", "urls - blocked AS let_in")
+        level = (
+            counted.withColumn("subset", F.expr(subsets))
+            .join(shorter, "subset")
+            .where("urls - blocked < let_in")
+            .groupBy("antecedent", *_COUNTS)
+            .count()
+            .where("count = size(antecedent)")
+        )
+        level = materialize(level.drop("count"), "url-itemsets")
+        rules, growing = rules.unionByName(level.where(confident)), level.where(~confident)
+    return rules
+
+
+def _extended(held: DataFrame) -> DataFrame:
+    """Each ``antecedent`` with each of the ``tokens`` added, and the tokens after that one."""
+    return held.selectExpr("*", "posexplode(tokens) AS (place, token)").selectExpr(
+        "concat(antecedent, array(token)) AS antecedent",
+        "slice(tokens, place + 2, size(tokens)) AS tokens",
+        *_COUNTS,
+    )
+
+
+def _transactions(baskets: DataFrame) -> DataFrame:
     """One row of ``items`` for each blocked URL."""
-    telling = frequent.selectExpr("token", "blocked / urls AS blocked_share")
-    held = baskets.where("blocked > 0").withColumn("token", F.explode_outer("tokens"))
-    ranked = F.when(F.col("blocked_share").isNotNull(), F.struct("blocked_share", "token"))
-    items = F.slice(F.sort_array(F.collect_list(ranked), asc=False)["token"], 1, basket_tokens)
-    chosen = join_lookup(held, telling, ["token"], "left").groupBy("tokens", "blocked")
-    chosen = materialize(chosen.agg(items.alias("items")).drop("tokens"), "url-transactions")
+    chosen = baskets.where("blocked > 0").selectExpr("tokens AS items", "blocked")
     # FP-growth takes no weights. A much repeated basket is expanded in batches, by many tasks.
     batches = chosen.selectExpr("*", "explode(sequence(1, blocked, 10000)) AS first")
     batches = batches.repartition(shuffle_partitions(baskets))

@@ -86,6 +86,46 @@ def test_a_common_url_of_many_tokens_does_not_explode(spark):
     assert_same_rows(judged.select("id", "verdict"), [(1, "block"), (2, "allow"), (3, "allow")])
 
 
+def address(words):
+    return "http://site.example/" + "/".join(words)
+
+
+def test_two_weak_tokens_form_a_rule_in_urls_of_many_frequent_tokens(spark):
+    others = random_words(random.Random(2), 40)
+    rows = [(address(["free", "win", *others]), True), (address(others), False)] * 10
+    rows += [(address([word, *others]), False) for word in ("free", "win")] * 5
+    rows += [(address([word]), False) for word in ("free", "win")] * 50
+    rules = mine_rules(frame(spark, rows, LABELLED))
+    assert rules.collect() == [(["path:free", "path:win"], 10 / len(rows), 1)]
+
+    pages = frame(spark, [(1, address(["win", "free"])), (2, address(["win", *others]))], PAGES)
+    judged = apply_rules(apply_list(pages, frame(spark, [], LISTED)), rules)
+    assert_same_rows(judged.select("id", "verdict"), [(1, "block"), (2, "allow")])
+
+
+def test_rules_of_long_urls_equal_an_enumeration(spark):
+    rng = random.Random(5)
+    paths = [sorted(rng.sample("abcdefghijklmn", rng.randint(3, 13))) for _ in range(60)]
+    rows = [(path, {"a", "b"} <= set(path) or rng.random() < 0.2) for path in paths]
+    seen, bad = Counter(), Counter()
+    for path, blocked in rows:
+        subsets = [frozenset(s) for n in range(len(path)) for s in combinations(path, n + 1)]
+        seen.update(subsets)
+        bad.update(subsets * blocked)
+    minimal = []
+    for words in sorted(bad, key=len):
+        if bad[words] >= 3 and bad[words] / seen[words] >= 0.95:
+            minimal += [] if any(other < words for other in minimal) else [words]
+    assert set(map(len, minimal)) == {2, 4, 5, 6}
+
+    rules = mine_rules(frame(spark, [(address(path), label) for path, label in rows], LABELLED))
+    found = rules.selectExpr(
+        "replace(array_join(sort_array(antecedent), ''), 'path:')", "support", "confidence"
+    )
+    expected = [("".join(sorted(s)), bad[s] / len(rows), bad[s] / seen[s]) for s in minimal]
+    assert_same_rows(found, expected)
+
+
 def test_no_rows(spark, tmp_path):
     frame(spark, [], PAGES).write.parquet(str(tmp_path / "pages.parquet"))
     assert url_verdicts(spark, str(tmp_path)).isEmpty()
