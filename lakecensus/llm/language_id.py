@@ -2,26 +2,37 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lakecensus.llm.frames import pick
+from lakecensus.llm.frames import column, pack, pick, unpack
 from lakecensus.llm.scoring import score_texts
-from lakecensus.llm.words import Words, hash_ranges, in_chunks, letter_words, spread, starts_run
-from lakecensus.operators.partitioning import join_lookup
+from lakecensus.llm.words import (
+    Words,
+    as_lists,
+    hash_ranges,
+    in_chunks,
+    letter_words,
+    spread,
+    starts_run,
+)
+from lakecensus.operators.partitioning import drop_copies, join_lookup
 from lakecensus.sources.shipping import ship_library
 from lakecensus.sources.workspace import materialize
 
 UNDETERMINED = "und"
-# A language that lacks a word or n-gram is given this share of the lowest frequency that is kept.
+# A language that lacks a word or n-gram is given this share of the lowest frequency.
 _ABSENT_SHARE = 0.1
+# A small corpus overstates the lowest frequency, so it counts as one of this many words.
+_LEAST_CORPUS_WORDS = 2_000_000
 
 
 @dataclass(frozen=True)
@@ -52,6 +63,13 @@ class _Frequencies:
         gains = np.bincount(cell, self.gain[entry] * weight[which], scores.size)
         scores += gains.reshape(scores.shape)
 
+    def add_words(self, scores: np.ndarray, words: Words) -> np.ndarray:
+        """Add the gains of the known words, and return the positions of the others."""
+        term = self.find(words.hashes)
+        known = term >= 0
+        self.add(scores, words.owners[known], term[known], np.ones(known.sum()))
+        return np.flatnonzero(~known)
+
 
 @dataclass(frozen=True)
 class LanguageModel:
@@ -74,15 +92,12 @@ class LanguageModel:
     def _identify(self, texts: pa.Array) -> list[pa.Array]:
         words = letter_words(texts)
         scores = np.zeros((len(texts), max(1, len(self.languages))))
-        term = self.words.find(words.hashes)
-        known = term >= 0
-        self.words.add(scores, words.owners[known], term[known], np.ones(known.sum()))
-        self._back_off(scores, words, np.flatnonzero(~known))
+        unseen = self.words.add_words(scores, words)
+        self._back_off(scores, words, unseen)
 
         # The words of a text are not independent, so their evidence is tempered.
         lead = (scores - scores.max(axis=1, keepdims=True)) / np.sqrt(words.counts + 1)[:, None]
-        decided = pc.match_substring_regex(texts, r"\pL").fill_null(False)
-        decided = decided.to_numpy(zero_copy_only=False) & bool(self.languages)
+        decided = _has_letter(texts).to_numpy(zero_copy_only=False) & bool(self.languages)
         choice = np.where(decided, scores.argmax(axis=1), len(self.languages))
         names = pa.array([*self.languages, UNDETERMINED])
         return [names.take(choice), pa.array(decided / np.exp(lead).sum(axis=1))]
@@ -108,6 +123,74 @@ class LanguageModel:
             first, length, text = first[found == 0], length[found == 0], text[found == 0]
 
 
+@dataclass(frozen=True)
+class StoredLanguageModel:
+    """A model too large for a task: tables of each ``term`` and its ``gains`` in all ``languages``.
+
+    The ``common`` words are also sent to the tasks, so only the other words of a text are joined.
+    """
+
+    languages: tuple[str, ...]
+    common: _Frequencies
+    words: DataFrame
+    ngrams: DataFrame
+    longest_ngram: int
+
+    def identify(self, docs: DataFrame, text_column: str = "text") -> DataFrame:
+        """The same as ``LanguageModel.identify``. The rows are read more than once."""
+        text = F.make_valid_utf8(F.coalesce(column(text_column), F.lit("")))
+        digest = F.unhex(F.sha2(text, 256))
+        texts = score_texts(
+            docs.select(digest.alias("digest"), text.alias("text")),
+            "text",
+            partial(_common_evidence, self.common, len(self.languages)),
+            common="array<double>",
+            rare="array<string>",
+            n_words="long",
+            decided="boolean",
+        )
+        texts = drop_copies(texts.drop("text"), ["digest"])
+        texts = materialize(texts.withColumn("number", F.monotonically_increasing_id()), "evidence")
+
+        rare = texts.select("number", F.explode("rare").alias("term"))
+        rare = join_lookup(rare, self._gains_of(rare.select("term").distinct()), ["term"])
+        rare = rare.groupBy("number").agg(self._each_language(F.sum))
+        scores = "coalesce(zip_with(common, gains, (a, b) -> a + b), common) AS scores"
+        scored = texts.join(rare, "number", "left").selectExpr("*", scores)
+        scored = scored.withColumn("best", F.array_max("scores"))
+        winner = F.lit(list(self.languages))[F.expr("int(array_position(scores, best)) - 1")]
+        share = "1 / aggregate(scores, 0D, (sum, s) -> sum + exp((s - best) / sqrt(n_words + 1)))"
+        found = scored.select(
+            "digest",
+            F.when(F.col("decided"), winner).otherwise(UNDETERMINED).alias("lang_pred"),
+            F.when(F.col("decided"), F.expr(share)).otherwise(0.0).alias("score"),
+        )
+        rows = join_lookup(pack(docs, digest=digest), found, ["digest"])
+        return unpack(rows, lang_pred=F.col("lang_pred"), score=F.col("score"))
+
+    def _gains_of(self, words: DataFrame) -> DataFrame:
+        """Each word's own gains, or the mean of its longest n-grams that some language knows."""
+        words = materialize(words.join(self.words, "term", "left"), "word-gains")
+        settled = words.where("gains IS NOT NULL")
+        for n in range(self.longest_ngram, 0, -1):
+            unseen = words.where("gains IS NULL")
+            if unseen.isEmpty():
+                break
+            padded = F.expr("concat(' ', term, ' ')")
+            pieces = F.regexp_extract_all(padded, F.lit(f"(?=(.{{{n}}}))."))
+            pieces = unseen.select("term", F.explode_outer(pieces).alias("ngram"))
+            known = self.ngrams.where(f"size = {n}").selectExpr("term AS ngram", "gains")
+            met = join_lookup(pieces, known, ["ngram"], "left")
+            words = materialize(met.groupBy("term").agg(self._each_language(F.avg)), "word-gains")
+            settled = settled.unionByName(words.where("gains IS NOT NULL"))
+        return settled
+
+    def _each_language(self, aggregate: Callable[[Column], Column]) -> Column:
+        """The aggregate of a group's ``gains`` in each language; null if the group has none."""
+        gains = [aggregate(F.col("gains")[number]) for number in range(len(self.languages))]
+        return F.when(gains[0].isNotNull(), F.array(*gains)).alias("gains")
+
+
 def train_language_model(
     docs: DataFrame,
     *,
@@ -115,13 +198,13 @@ def train_language_model(
     label_column: str = "lang",
     longest_ngram: int = 4,
     max_terms: int = 2_000_000,
-) -> LanguageModel:
+) -> LanguageModel | StoredLanguageModel:
     """Count the words and n-grams of all labelled texts; rows without a label or text are ignored.
 
     Words are lower-cased runs of letters, and n-grams include the space on either side of a word.
-    The model has to reach every task, so it holds ``max_terms`` words and as many n-grams at most:
-    of k languages, each keeps those with a frequency of k / ``max_terms`` or more. Rarer words are
-    scored by their n-grams.
+    Every word and n-gram is kept. A model of at most ``max_terms`` words and as many n-grams is
+    sent to every task. A larger one stays in tables, and only its commonest words, ``max_terms`` at
+    most, are sent. The results are the same either way.
     """
     ship_library(docs.sparkSession)
     rows = pick(docs, lang=label_column, text=text_column).where("lang IS NOT NULL")
@@ -142,29 +225,73 @@ def train_language_model(
     ngrams = materialize(ngrams, "ngram-counts").withColumn("size", F.length("term"))
     counts = words.withColumn("size", F.lit(0)).unionByName(ngrams)
 
-    totals = materialize(counts.groupBy("lang", "size").agg(F.sum("n").alias("total")), "totals")
-    ranked = sorted(totals.where("size = 0").collect(), key=lambda row: (-row.total, row.lang))
-    languages = tuple(row.lang for row in ranked)
-    lowest = F.expr(f"if(size = 0, 1, {longest_ngram})") * (max(1, len(languages)) / max_terms)
+    totals = counts.groupBy("lang", "size").agg(
+        F.sum("n").alias("total"), F.min("n").alias("least"), F.count("*").alias("terms")
+    )
+    totals = materialize(totals, "totals")
+    ranked = sorted(totals.collect(), key=lambda row: (-row.total, row.lang))
+    of_words = [row for row in ranked if row.size == 0]
+    of_ngrams = [row for row in ranked if row.size > 0]
+    languages = tuple(row.lang for row in of_words)
+    once = max(1, len(languages)) / _LEAST_CORPUS_WORDS
+    lowest_word = min([once, *(row.least / row.total for row in of_words)])
+    lowest_ngram = min([once * longest_ngram, *(row.least / row.total for row in of_ngrams)])
+    lowest = F.when(F.col("size") == 0, lowest_word).otherwise(lowest_ngram)
     frequency = F.col("n") / F.col("total")
     number = F.array_position(F.lit(list(languages)).cast("array<string>"), F.col("lang")) - 1
-    entries = (
-        join_lookup(counts, totals, ["lang", "size"])
-        .where(frequency >= lowest)
-        .select(
-            "term",
-            number.cast("int").alias("language"),
-            F.log(frequency / (lowest * _ABSENT_SHARE)).cast("float").alias("gain"),
-            (F.col("size") == 0).alias("is_word"),
-        )
-        .mapInArrow(_hash_terms, "term long, language int, gain float, is_word boolean")
-        .toArrow()
+    entries = join_lookup(counts, totals, ["lang", "size"]).select(
+        "term",
+        "size",
+        number.cast("int").alias("language"),
+        F.log(frequency / (lowest * _ABSENT_SHARE)).cast("float").alias("gain"),
+        frequency.alias("frequency"),
     )
-    is_word = entries["is_word"]
+    if any(sum(row.terms for row in kind) > max_terms for kind in (of_words, of_ngrams)):
+        return _stored_model(entries, languages, longest_ngram, max_terms)
+    entries = _collect_hashed(entries)
+    is_word = pc.equal(entries["size"], 0)
     tables = (_Frequencies.of(entries.filter(kind)) for kind in (is_word, pc.invert(is_word)))
     return LanguageModel(languages, *tables, longest_ngram)
 
 
+def _stored_model(
+    entries: DataFrame, languages: tuple[str, ...], longest_ngram: int, max_terms: int
+) -> StoredLanguageModel:
+    gains = (F.expr(f"max(if(language = {number}, gain, 0F))") for number in range(len(languages)))
+    # The frequencies of a language add up to 1, so the common words have max_terms entries at most.
+    is_common = (F.avg("frequency") * max_terms >= len(languages)).alias("is_common")
+    terms = entries.groupBy("size", "term").agg(F.array(*gains).alias("gains"), is_common)
+    terms = materialize(terms, "term-gains")
+    words, ngrams = terms.where("size = 0"), terms.where("size > 0")
+    common = words.where("is_common").selectExpr("*", "posexplode(gains) AS (language, gain)")
+    common = _Frequencies.of(_collect_hashed(common.where("gain > 0")))
+    rare = words.where("NOT is_common").select("term", "gains")
+    return StoredLanguageModel(languages, common, rare, ngrams, longest_ngram)
+
+
+def _collect_hashed(entries: DataFrame) -> pa.Table:
+    entries = entries.select("term", "size", "language", "gain")
+    hashed = entries.mapInArrow(_hash_terms, "term long, size int, language int, gain float")
+    return hashed.toArrow()
+
+
+def _common_evidence(common: _Frequencies, n_languages: int, texts: pa.Array) -> list[pa.Array]:
+    """Each text's scores by common words, its other words, its length, and if it has a letter."""
+    words = letter_words(texts)
+    scores = np.zeros((len(texts), n_languages))
+    rare = common.add_words(scores, words)
+    return [
+        as_lists(scores.ravel(), np.full(len(texts), n_languages)),
+        as_lists(words.strings(rare), np.bincount(words.owners[rare], minlength=len(texts))),
+        pa.array(words.counts),
+        _has_letter(texts),
+    ]
+
+
+def _has_letter(texts: pa.Array) -> pa.Array:
+    return pc.match_substring_regex(texts, r"\pL").fill_null(False)
+
+
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for chunk in in_chunks(batches):
         words = letter_words(chunk["text"])

@@ -1,10 +1,13 @@
 """Language identification: held-out accuracy, the order of the backoff, and odd texts."""
 
+import random
 import zlib
 
+import pytest
+
 from lakecensus.llm.language_id import train_language_model
 from lakecensus.llm.queries import document_languages
-from tests.llm.corpus import frame, table_rows, with_clashing_columns
+from tests.llm.corpus import frame, random_words, table_rows, with_clashing_columns
 from tests.support import assert_same_rows
 
 LABELLED = "lang string, text string"
@@ -39,6 +42,33 @@ def test_words_come_first_and_unseen_words_back_off(spark):
     assert scores[None] == 0 and scores["中文"] == 1 / 3 and 0.9 < scores["Tutu!"] <= 1
 
 
+def test_a_word_or_ngram_seen_once_in_a_large_corpus_counts(spark):
+    # Made-up languages. Only the first has "tutu" and the letter z, once in a million words.
+    training = [("first", "kala " * 1_100_000 + "tutu zz"), ("second", "tutut ututu")]
+    model = train_language_model(frame(spark, training, LABELLED))
+    found = model.identify(frame(spark, [(1, "tutu"), (2, "zzz")])).collect()
+    assert [(row.lang_pred, row.score > 0.8) for row in found] == [("first", True)] * 2
+
+
+def test_a_model_too_large_for_a_task_gives_the_same_results(spark):
+    # Made-up languages of random words.
+    rng = random.Random(7)
+    words = {"first": random_words(rng, 90, "abcdé"), "second": random_words(rng, 60, "cdé𐐨g")}
+    training = [(lang, " ".join(own + own[:2] * 40)) for lang, own in words.items()]
+    training = frame(spark, [*training, ("second", words["first"][0])], LABELLED)
+    known = [*words["first"], *words["second"]]
+    texts = [" ".join(rng.sample(known, 2) + random_words(rng, 2, "ac𐐨xy")) for _ in range(40)]
+    texts += [*known, "a", "xax xax", "中文", "12 ́", "", None, None, texts[0]]
+    docs = with_clashing_columns(frame(spark, enumerate(texts)))
+
+    def identified(**settings):
+        return sorted(train_language_model(training, **settings).identify(docs).collect())
+
+    stored, whole = identified(max_terms=20), identified()
+    assert [row[:-1] for row in stored] == [row[:-1] for row in whole]
+    assert [row.score for row in stored] == pytest.approx([row.score for row in whole])
+
+
 def test_nothing_to_learn_from_and_nothing_to_identify(spark):
     nothing = frame(spark, [], LABELLED)
     model = train_language_model(nothing)
