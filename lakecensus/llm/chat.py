@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakecensus.llm.frames import column
@@ -60,12 +60,14 @@ def rotate_perspectives(
     ranges of code points that cover the assistant's contents and end markers and nothing else.
 
     A conversation of more than ``turns_per_part`` turns continues in further rows, numbered in
-    ``part``, each for those who speak in it. So no turn is lost and no task holds all of it.
+    ``part``, so that no task holds all of it. Every participant gets every part, without loss spans
+    if they are silent in it. A later part repeats the conversation's leading system turns and, if
+    it opens with the assistant, the last user turn before it. Repeated turns bear no loss.
 
     Turns without a number come last; ties are ordered by speaker, then by a hash of the text.
     Repeated rows count once. A null text is empty. A null speaker is the user ``unknown`` and gets
-    no example. Rows without a conversation form one. Further columns are ignored, and no rows give
-    no rows.
+    no example, so a conversation of only null and system speakers gives none. Rows without a
+    conversation form one. Further columns are ignored, and no rows give no rows.
     """
     if turns_per_part < 1:
         raise ValueError("a part must hold at least one turn")
@@ -78,14 +80,8 @@ def rotate_perspectives(
         F.xxhash64(text).alias("text_hash"),
         text.alias("text"),
     )
-    participant = F.when(~F.col("speaker").isin(*system_speakers), F.col("speaker"))
-    dialogues = _in_parts(rows, turns_per_part).groupBy("conversation", "part")
-    dialogues = dialogues.agg(
-        F.sort_array(F.collect_set(F.struct(*_TURN_ORDER, "text"))).alias("turns"),
-        F.collect_set(participant).alias("participants"),
-    )
+    views = _views(rows, system_speakers, turns_per_part)
     messages = F.transform("turns", lambda turn: _message(turn, system_speakers, template))
-    views = dialogues.withColumn("perspective", F.explode("participants"))
     return views.withColumn("messages", messages).select(
         F.col("conversation.id").alias(conversation_column),
         "part",
@@ -96,18 +92,63 @@ def rotate_perspectives(
     )
 
 
-def _in_parts(rows: DataFrame, turns_per_part: int) -> DataFrame:
-    """Add ``part``. Only the turns of long conversations need numbering, in sorted ranges."""
+def _views(rows: DataFrame, system_speakers: Sequence[str], turns_per_part: int) -> DataFrame:
+    """The ``turns`` of each ``part`` and ``perspective``. Only long conversations are numbered."""
+
+    def dialogues(turns: DataFrame, part: Column) -> DataFrame:
+        participant = F.when(~F.col("speaker").isin(*system_speakers), F.col("speaker"))
+        return turns.groupBy("conversation", part.cast("bigint").alias("part")).agg(
+            F.sort_array(F.collect_set(F.struct(*_TURN_ORDER, "text"))).alias("turns"),
+            F.collect_set(participant).alias("participants"),
+        )
+
+    def in_one_part(turns: DataFrame) -> DataFrame:
+        views = dialogues(turns, F.lit(0)).withColumn("perspective", F.explode("participants"))
+        return views.drop("participants")
+
     lengths = rows.groupBy("conversation").count()
     long = materialize(lengths.where(F.col("count") > turns_per_part).drop("count"), "long-chats")
-    first_part = F.lit(0).cast("bigint")
     if long.isEmpty():
-        return rows.withColumn("part", first_part)
-    whole = join_lookup(rows, long, ["conversation"], "left_anti").withColumn("part", first_part)
+        return in_one_part(rows)
+    whole = in_one_part(join_lookup(rows, long, ["conversation"], "left_anti"))
     parted = join_lookup(rows, long, ["conversation"], "left_semi").distinct()
     parted = number_rows(parted, ["conversation"], _TURN_ORDER, "number")
-    parted = parted.withColumn("part", F.expr(f"(number - 1) DIV {turns_per_part}"))
-    return whole.unionByName(parted.drop("number"))
+    parts = dialogues(parted, F.expr(f"(number - 1) DIV {turns_per_part}"))
+    return whole.unionByName(_with_context(materialize(parts, "chat-parts"), system_speakers))
+
+
+def _with_context(parts: DataFrame, system_speakers: Sequence[str]) -> DataFrame:
+    """Each part for everyone in its conversation, behind the earlier turns that it depends on."""
+
+    def is_spoken(turn: Column) -> Column:
+        return turn["speaker"].isNull() | ~turn["speaker"].isin(*system_speakers)
+
+    def is_own(turn: Column) -> Column:
+        return turn["speaker"].eqNullSafe(F.col("perspective"))
+
+    people = parts.select("conversation", F.explode("participants").alias("perspective")).distinct()
+    spoken = F.filter("turns", is_spoken)
+    first_spoken = F.array_position(F.transform("turns", is_spoken), True).cast("int")
+    leading = F.when(first_spoken > 0, first_spoken - 1).otherwise(F.size("turns"))
+    edges = join_lookup(parts, people, ["conversation"]).select(
+        "conversation",
+        "part",
+        "perspective",
+        (first_spoken > 0).alias("begun"),
+        F.slice("turns", 1, leading).alias("leading"),
+        is_own(F.get(spoken, 0)).alias("answers"),
+        F.try_element_at(F.filter(spoken, lambda turn: ~is_own(turn)), F.lit(-1)).alias("heard"),
+    )
+    earlier = Window.partitionBy("conversation", "perspective").orderBy("part")
+    earlier = earlier.rowsBetween(Window.unboundedPreceding, -1)
+    edges = edges.withColumn("opening", F.count_if("begun").over(earlier) == 0)
+    instructions = F.collect_list(F.when(F.col("opening"), F.col("leading"))).over(earlier)
+    prompt = F.when(F.col("answers"), F.last("heard", ignorenulls=True).over(earlier))
+    context = F.concat(F.flatten(instructions), F.array_compact(F.array(prompt))).alias("context")
+    contexts = edges.select("conversation", "part", "perspective", context)
+    return parts.join(contexts, ["conversation", "part"]).select(
+        "conversation", "part", "perspective", F.concat("context", "turns").alias("turns")
+    )
 
 
 def _message(turn: Column, system_speakers: Sequence[str], template: ChatTemplate) -> Column:
