@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 from lakecensus.operators.sizes import split_bytes
 from lakecensus.sources import files
 from lakecensus.sources.csv_splits import read_quoted_records
-from lakecensus.sources.workspace import scratch_folder, scratch_scope
+from lakecensus.sources.workspace import scratch_folder
 
 _DIALECT = {
     "header": True,
@@ -55,20 +55,30 @@ def write_csv(
 def write_joined_csv(df: DataFrame, path: str, delimiter: str = ",") -> None:
     """Replace the folder ``path`` with exactly one CSV file, however many rows there are.
 
-    All tasks encode parts without a header. Only then is the folder replaced, and the parts' bytes
-    are copied, undecoded, behind one header.
+    All tasks encode parts without a header. Only then is the folder replaced, and the parts are
+    put behind one header. A store that can join files gets the parts beside ``path`` and joins them
+    itself. For any other, or if it refuses, their bytes are copied, undecoded, in one stream.
     """
     spark = df.sparkSession
-    with scratch_scope(spark):
-        body = f"{scratch_folder(spark, 'csv')}/parts"
+    in_store = files.can_concat(spark, path)
+    if in_store:
+        beside = files.parent_folder(spark, path)
+        work = files.make_unique_folder(spark, beside, "_csv", temporary=True)
+    else:
+        work = scratch_folder(spark, "csv")
+    try:
+        body, report = f"{work}/parts", f"{path}/report.csv"
         _writer(df, delimiter).csv(body, header=False)
         _writer(df.limit(0), delimiter).csv(path)
         # Hidden, so that a stop before the end leaves nothing that looks like a finished report.
-        (written,), header = files.list_names(spark, path), f"{path}/_header"
+        (written,), header = files.list_names(spark, path), f"{body if in_store else path}/_header"
         files.move(spark, f"{path}/{written}", header)
-        parts = (f"{body}/{name}" for name in files.list_names(spark, body))
-        files.join_files(spark, [header, *parts], f"{path}/report.csv")
+        pieces = [header, *(f"{body}/{name}" for name in files.list_names(spark, body))]
+        if not (in_store and files.concat_files(spark, pieces, report)):
+            files.join_files(spark, pieces, report)
         files.remove(spark, header)
+    finally:
+        files.remove(spark, work)
 
 
 def write_csv_folders(df: DataFrame, path: str, split_by: str, delimiter: str = ",") -> None:

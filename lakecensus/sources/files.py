@@ -2,15 +2,20 @@
 
 from __future__ import annotations
 
+import logging
 import posixpath
 import re
 import uuid
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from contextlib import closing
 from urllib.parse import unquote
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import SparkSession
 
+logger = logging.getLogger(__name__)
+
 
 def locate(spark: SparkSession, path: str):
     """The Hadoop file system that serves ``path``, and the path as a Hadoop object."""
@@ -111,6 +116,42 @@ def create_bytes(spark: SparkSession, path: str, content: bytes) -> None:
     move(spark, draft, path)
 
 
+def parent_folder(spark: SparkSession, path: str) -> str:
+    """The full path of the folder that holds ``path``."""
+    filesystem, location = locate(spark, path)
+    return filesystem.makeQualified(location).getParent().toString()
+
+
+def can_concat(spark: SparkSession, path: str) -> bool:
+    """Whether the store that serves ``path`` can join files by itself, as HDFS does."""
+    filesystem, location = locate(spark, path)
+    return filesystem.hasPathCapability(location, "fs.capability.paths.concat")
+
+
+def concat_files(spark: SparkSession, sources: Sequence[str], path: str) -> bool:
+    """Have the store join files of one folder, in order; false if it refuses.
+
+    The store may use up the sources, so the caller must have created them earlier in this run.
+    """
+    draft = f"{posixpath.dirname(sources[0])}/_draft-{uuid.uuid4().hex}"
+    filesystem, location = locate(spark, draft)
+    # HDFS takes no empty source. The target is empty, as some stores append and others overwrite.
+    filled = [locate(spark, source)[1] for source in sources if total_bytes(spark, source)]
+    pieces = spark.sparkContext._gateway.new_array(
+        getattr(spark._jvm, "org.apache.hadoop.fs.Path"), len(filled)
+    )
+    for place, piece in enumerate(filled):
+        pieces[place] = piece
+    filesystem.create(location).close()
+    try:
+        filesystem.concat(location, pieces)
+    except (Py4JJavaError, PySparkException) as refusal:
+        logger.warning("the store did not join the parts of %s: %s", path, refusal)
+        return False
+    move(spark, draft, path)
+    return True
+
+
 def join_files(spark: SparkSession, sources: Iterable[str], path: str) -> None:
     """Create a file of the sources' bytes, in order. Readers see it whole or not at all."""
     draft = f"{posixpath.dirname(path)}/_draft-{uuid.uuid4().hex}"

@@ -2,7 +2,10 @@
 
 import random
 
+import pytest
+
 from lakecensus.plans.reports import masked_report_by_system, report_csv_export
+from lakecensus.sources import files
 from lakecensus.sources.csv_report import read_csv, write_csv, write_csv_folders, write_joined_csv
 from tests.support import assert_same_rows, csv_rows, session_settings
 
@@ -38,6 +41,41 @@ def test_one_file_is_encoded_and_parsed_by_many_tasks(spark, tmp_path):
     assert len({row.task for row in parsed}) > 5
 
 
+@pytest.fixture
+def joining_store(spark):
+    """The local disk without checksums, on which Hadoop offers to join files."""
+    settings = spark._jsc.hadoopConfiguration()
+    changes = {
+        "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+        "fs.file.impl.disable.cache": "true",
+    }
+    before = {key: settings.get(key) for key in changes}
+    for key, value in changes.items():
+        settings.set(key, value)
+    yield
+    for key, value in before.items():
+        settings.unset(key) if value is None else settings.set(key, value)
+
+
+def assert_joins_into_one_file(spark, parent):
+    folder = parent / "report"
+    write_joined_csv(spark.range(0, 100, 1, 5).where("id >= 30"), str(folder))
+    assert list(parent.iterdir()) == [folder]
+    assert [file.name for file in folder.glob("[!_.]*")] == ["report.csv"]
+    lines = (folder / "report.csv").read_text().splitlines()
+    assert lines == [f'"{value}"' for value in ["id", *range(30, 100)]]
+
+
+def test_a_store_that_joins_files_needs_no_copy(spark, tmp_path, joining_store, monkeypatch):
+    monkeypatch.setattr(files, "join_files", lambda *_: pytest.fail("the parts were copied"))
+    assert_joins_into_one_file(spark, tmp_path)
+
+
+def test_the_parts_are_copied_if_the_store_refuses_to_join_them(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(files, "can_concat", lambda *_: True)
+    assert_joins_into_one_file(spark, tmp_path)
+
+
 def test_each_value_gets_a_folder_and_a_rerun_replaces_them_all(spark, tmp_path):
     def write(*systems):
         frame = spark.createDataFrame([(system,) for system in systems], "system string")
