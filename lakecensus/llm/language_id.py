@@ -10,12 +10,13 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakecensus.llm.frames import column, pack, pick, unpack
 from lakecensus.llm.scoring import score_texts
 from lakecensus.llm.words import (
+    SMALL_BATCHES,
     Words,
     as_lists,
     hash_ranges,
@@ -26,13 +27,15 @@ from lakecensus.llm.words import (
 )
 from lakecensus.operators.partitioning import drop_copies, join_lookup
 from lakecensus.sources.shipping import ship_library
-from lakecensus.sources.workspace import materialize
+from lakecensus.sources.workspace import materialize, session_defaults
 
 UNDETERMINED = "und"
 # A language that lacks a word or n-gram is given this share of the lowest frequency.
 _ABSENT_SHARE = 0.1
 # A small corpus overstates the lowest frequency, so it counts as one of this many words.
 _LEAST_CORPUS_WORDS = 2_000_000
+# Rivals with less than this share of the evidence leave the winner a score of exactly 1.0.
+_VANISHING_SHARE = np.finfo(np.float64).eps / 8
 
 
 @dataclass(frozen=True)
@@ -94,13 +97,7 @@ class LanguageModel:
         scores = np.zeros((len(texts), max(1, len(self.languages))))
         unseen = self.words.add_words(scores, words)
         self._back_off(scores, words, unseen)
-
-        # The words of a text are not independent, so their evidence is tempered.
-        lead = (scores - scores.max(axis=1, keepdims=True)) / np.sqrt(words.counts + 1)[:, None]
-        decided = _has_letter(texts).to_numpy(zero_copy_only=False) & bool(self.languages)
-        choice = np.where(decided, scores.argmax(axis=1), len(self.languages))
-        names = pa.array([*self.languages, UNDETERMINED])
-        return [names.take(choice), pa.array(decided / np.exp(lead).sum(axis=1))]
+        return _verdicts(self.languages, scores, words, _has_letter(texts))
 
     def _back_off(self, scores: np.ndarray, words: Words, unseen: np.ndarray) -> None:
         """Score each unseen word by the mean of its longest n-grams that some language knows."""
@@ -127,7 +124,8 @@ class LanguageModel:
 class StoredLanguageModel:
     """A model too large for a task: tables of each ``term`` and its ``gains`` in all ``languages``.
 
-    The ``common`` words are also sent to the tasks, so only the other words of a text are joined.
+    The ``common`` words are sent to the tasks. The other words of a text are joined unless they
+    cannot change its language or its score, as no word adds more than ``highest_gain``.
     """
 
     languages: tuple[str, ...]
@@ -135,6 +133,7 @@ class StoredLanguageModel:
     words: DataFrame
     ngrams: DataFrame
     longest_ngram: int
+    highest_gain: float
 
     def identify(self, docs: DataFrame, text_column: str = "text") -> DataFrame:
         """The same as ``LanguageModel.identify``. The rows are read more than once."""
@@ -143,15 +142,25 @@ class StoredLanguageModel:
         texts = score_texts(
             docs.select(digest.alias("digest"), text.alias("text")),
             "text",
-            partial(_common_evidence, self.common, len(self.languages)),
+            partial(_common_evidence, self.languages, self.common, self.highest_gain),
+            lang_pred="string",
+            score="double",
             common="array<double>",
             rare="array<string>",
             n_words="long",
-            decided="boolean",
         )
         texts = drop_copies(texts.drop("text"), ["digest"])
-        texts = materialize(texts.withColumn("number", F.monotonically_increasing_id()), "evidence")
+        texts = texts.withColumn("number", F.monotonically_increasing_id())
+        with session_defaults(docs.sparkSession, SMALL_BATCHES):
+            texts = materialize(texts, "evidence")
+
+        settled = texts.where("size(rare) = 0").select("digest", "lang_pred", "score")
+        found = settled.unionByName(self._with_rare_words(texts.where("size(rare) > 0")))
+        rows = join_lookup(pack(docs, digest=digest), found, ["digest"])
+        return unpack(rows, lang_pred=F.col("lang_pred"), score=F.col("score"))
 
+    def _with_rare_words(self, texts: DataFrame) -> DataFrame:
+        """Each text's language and score, once its ``rare`` words are added to the ``common``."""
         rare = texts.select("number", F.explode("rare").alias("term"))
         rare = join_lookup(rare, self._gains_of(rare.select("term").distinct()), ["term"])
         rare = rare.groupBy("number").agg(self._each_language(F.sum))
@@ -160,17 +169,14 @@ class StoredLanguageModel:
         scored = scored.withColumn("best", F.array_max("scores"))
         winner = F.lit(list(self.languages))[F.expr("int(array_position(scores, best)) - 1")]
         share = "1 / aggregate(scores, 0D, (sum, s) -> sum + exp((s - best) / sqrt(n_words + 1)))"
-        found = scored.select(
-            "digest",
-            F.when(F.col("decided"), winner).otherwise(UNDETERMINED).alias("lang_pred"),
-            F.when(F.col("decided"), F.expr(share)).otherwise(0.0).alias("score"),
-        )
-        rows = join_lookup(pack(docs, digest=digest), found, ["digest"])
-        return unpack(rows, lang_pred=F.col("lang_pred"), score=F.col("score"))
+        return scored.select("digest", winner.alias("lang_pred"), F.expr(share).alias("score"))
 
     def _gains_of(self, words: DataFrame) -> DataFrame:
         """Each word's own gains, or the mean of its longest n-grams that some language knows."""
-        words = materialize(words.join(self.words, "term", "left"), "word-gains")
+        # Stored, so that few words are broadcast and the vocabulary is not shuffled for them.
+        words = materialize(words, "rare-words")
+        seen = self.words.join(words, "term", "left_semi")
+        words = materialize(words.join(seen, "term", "left"), "word-gains")
         settled = words.where("gains IS NOT NULL")
         for n in range(self.longest_ngram, 0, -1):
             unseen = words.where("gains IS NULL")
@@ -244,10 +250,12 @@ def train_language_model(
         "size",
         number.cast("int").alias("language"),
         F.log(frequency / (lowest * _ABSENT_SHARE)).cast("float").alias("gain"),
-        frequency.alias("frequency"),
+        "n",
     )
     if any(sum(row.terms for row in kind) > max_terms for kind in (of_words, of_ngrams)):
-        return _stored_model(entries, languages, longest_ngram, max_terms)
+        # No frequency is above 1.
+        highest_gain = -np.log(min(lowest_word, lowest_ngram) * _ABSENT_SHARE)
+        return _stored_model(entries, languages, longest_ngram, highest_gain, max_terms)
     entries = _collect_hashed(entries)
     is_word = pc.equal(entries["size"], 0)
     tables = (_Frequencies.of(entries.filter(kind)) for kind in (is_word, pc.invert(is_word)))
@@ -255,18 +263,30 @@ def train_language_model(
 
 
 def _stored_model(
-    entries: DataFrame, languages: tuple[str, ...], longest_ngram: int, max_terms: int
+    entries: DataFrame,
+    languages: tuple[str, ...],
+    longest_ngram: int,
+    highest_gain: float,
+    max_terms: int,
 ) -> StoredLanguageModel:
     gains = (F.expr(f"max(if(language = {number}, gain, 0F))") for number in range(len(languages)))
-    # The frequencies of a language add up to 1, so the common words have max_terms entries at most.
-    is_common = (F.avg("frequency") * max_terms >= len(languages)).alias("is_common")
-    terms = entries.groupBy("size", "term").agg(F.array(*gains).alias("gains"), is_common)
+    terms = entries.groupBy("size", "term")
+    terms = terms.agg(F.array(*gains).alias("gains"), F.sum("n").alias("n"))
     terms = materialize(terms, "term-gains")
     words, ngrams = terms.where("size = 0"), terms.where("size > 0")
-    common = words.where("is_common").selectExpr("*", "posexplode(gains) AS (language, gain)")
-    common = _Frequencies.of(_collect_hashed(common.where("gain > 0")))
-    rare = words.where("NOT is_common").select("term", "gains")
-    return StoredLanguageModel(languages, common, rare, ngrams, longest_ngram)
+    known = words.selectExpr("*", "posexplode(gains) AS (language, gain)").where("gain > 0")
+    is_common = F.col("n") > _highest_rare_count(known, max_terms)
+    common = _Frequencies.of(_collect_hashed(known.where(is_common)))
+    rare = words.where(~is_common).select("term", "gains")
+    return StoredLanguageModel(languages, common, rare, ngrams, longest_ngram, highest_gain)
+
+
+def _highest_rare_count(entries: DataFrame, max_terms: int) -> int:
+    """The lowest count such that at most ``max_terms`` entries have a higher ``n``."""
+    # One task can rank them: a corpus of N words has fewer than sqrt(2 N) different counts.
+    so_far = F.sum("count").over(Window.orderBy(F.desc("n")))
+    counts = entries.groupBy("n").count().withColumn("so_far", so_far)
+    return counts.where(F.col("so_far") > max_terms).agg(F.max("n")).first()[0] or 0
 
 
 def _collect_hashed(entries: DataFrame) -> pa.Table:
@@ -275,21 +295,49 @@ def _collect_hashed(entries: DataFrame) -> pa.Table:
     return hashed.toArrow()
 
 
-def _common_evidence(common: _Frequencies, n_languages: int, texts: pa.Array) -> list[pa.Array]:
-    """Each text's scores by common words, its other words, its length, and if it has a letter."""
-    words = letter_words(texts)
-    scores = np.zeros((len(texts), n_languages))
+def _common_evidence(
+    languages: tuple[str, ...], common: _Frequencies, highest_gain: float, texts: pa.Array
+) -> list[pa.Array]:
+    """Each text's verdict and scores by common words, its other words, and its length.
+
+    The scores and the other words are left out where the verdict is final.
+    """
+    words, has_letter = letter_words(texts), _has_letter(texts)
+    scores = np.zeros((len(texts), len(languages)))
     rare = common.add_words(scores, words)
+    n_rare = np.bincount(words.owners[rare], minlength=len(texts))
+
+    # At worst, every rare word gives the highest gain to all rivals and nothing to the leader.
+    rivals = scores - scores.max(axis=1, keepdims=True) + highest_gain * n_rare[:, None]
+    rivals[np.arange(len(texts)), scores.argmax(axis=1)] = -np.inf
+    contested = _tempered(rivals, words).max(axis=1) > np.log(_VANISHING_SHARE / len(languages))
+    unsettled = contested & has_letter & (n_rare > 0)
     return [
-        as_lists(scores.ravel(), np.full(len(texts), n_languages)),
-        as_lists(words.strings(rare), np.bincount(words.owners[rare], minlength=len(texts))),
+        *_verdicts(languages, scores, words, has_letter),
+        as_lists(scores[unsettled].ravel(), len(languages) * unsettled),
+        as_lists(words.strings(rare[unsettled[words.owners[rare]]]), n_rare * unsettled),
         pa.array(words.counts),
-        _has_letter(texts),
     ]
 
 
-def _has_letter(texts: pa.Array) -> pa.Array:
-    return pc.match_substring_regex(texts, r"\pL").fill_null(False)
+def _verdicts(
+    languages: tuple[str, ...], scores: np.ndarray, words: Words, has_letter: np.ndarray
+) -> list[pa.Array]:
+    """Each text's winning language and its share of the evidence."""
+    lead = _tempered(scores - scores.max(axis=1, keepdims=True), words)
+    decided = has_letter & bool(languages)
+    choice = np.where(decided, scores.argmax(axis=1), len(languages))
+    names = pa.array([*languages, UNDETERMINED])
+    return [names.take(choice), pa.array(decided / np.exp(lead).sum(axis=1))]
+
+
+def _tempered(scores: np.ndarray, words: Words) -> np.ndarray:
+    """The words of a text are not independent, so their evidence is tempered."""
+    return scores / np.sqrt(words.counts + 1)[:, None]
+
+
+def _has_letter(texts: pa.Array) -> np.ndarray:
+    return pc.match_substring_regex(texts, r"\pL").fill_null(False).to_numpy(zero_copy_only=False)
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -2,13 +2,16 @@
 
 import random
 import zlib
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 
 from lakecensus.llm.language_id import train_language_model
 from lakecensus.llm.queries import document_languages
+from lakecensus.sources.workspace import scratch_scope
 from tests.llm.corpus import frame, random_words, table_rows, with_clashing_columns
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, without_broadcasts
 
 LABELLED = "lang string, text string"
 
@@ -69,6 +72,44 @@ def test_a_model_too_large_for_a_task_gives_the_same_results(spark):
     assert [row.score for row in stored] == pytest.approx([row.score for row in whole])
 
 
+def test_a_model_just_too_large_still_sends_as_many_words_as_fit(spark):
+    # Made-up languages, in which a word occurs as often as it has letters.
+    training = [("first", ("a" * n + " ") * n) for n in range(1, 41)] + [("second", "a" * 40)]
+    model = train_language_model(frame(spark, training, LABELLED), max_terms=39)
+    assert len(model.common.gain) == 39
+    assert_same_rows(model.words.select("term"), [("a",), ("aa",)])
+
+
+def test_rare_words_that_cannot_change_a_verdict_are_not_stored(spark):
+    # Made-up languages. Every tenth word of the texts is a random one.
+    rng = random.Random(3)
+    rare = [" ".join(random_words(rng, 500)) for _ in range(40)]
+    texts = [("first", "kala " * 4500 + words) for words in rare[:20]]
+    texts += [("second", "tutu " * 4500 + words) for words in rare[20:]]
+    docs = frame(spark, texts, LABELLED)
+    model = train_language_model(docs, max_terms=2)
+    with scratch_scope(spark) as folders:
+        found = model.identify(docs).select("lang_pred", "text", "score").collect()
+        files = [file for one in folders for file in Path(urlparse(one).path).glob("*.parquet")]
+        stored = sum(file.stat().st_size for file in files)
+    assert sorted(found) == sorted((lang, text, 1.0) for lang, text in texts)
+    assert 0 < stored < sum(map(len, rare)) / 5
+
+
+def test_rare_words_can_overturn_any_lead_of_the_common_ones(spark):
+    # Made-up languages. "tutut" is a rare word of the second, and "ututu" has only its n-grams.
+    training = [("first", "kala " * 50), ("second", "tutu " * 50 + "tutut " * 49), ("third", "xy")]
+    training = frame(spark, training, LABELLED)
+    texts = ["kala " * 200 + word * n for word in ("tutut ", "ututu ") for n in range(0, 300, 3)]
+    docs = frame(spark, enumerate(texts))
+    whole = sorted(train_language_model(training).identify(docs).collect())
+    with without_broadcasts(spark):
+        stored = sorted(train_language_model(training, max_terms=2).identify(docs).collect())
+    assert len({(row.lang_pred, row.score == 1) for row in whole}) == 4
+    assert [row[:-1] for row in stored] == [row[:-1] for row in whole]
+    assert [row.score for row in stored] == pytest.approx([row.score for row in whole], abs=1e-12)
+
+
 def test_nothing_to_learn_from_and_nothing_to_identify(spark):
     nothing = frame(spark, [], LABELLED)
     model = train_language_model(nothing)
